@@ -1,0 +1,71 @@
+"""Condensing any number of points into a bounded number of weighted ones. Every point counts in the result."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aerosol_qc.models.points import GROUP, Points, apply_to_batches, arrays, coordinates, hash_below
+
+SUMMARY = f"{GROUP} bigint, shard bigint, point array<double>, weight double"
+SUMMARY_POINTS = 4096
+FIRST_SHARD_ROWS = 50_000
+MERGED_SHARDS = 32
+
+
+def summarise(points: Points) -> DataFrame:
+    """At most `SUMMARY_POINTS` weighted points per group: shards are condensed, then their summaries, and so on."""
+    shard = hash_below(F.ceil(F.col("group_size") / FIRST_SHARD_ROWS))
+    summary = points.rows.select(GROUP, shard.alias("shard"), "point")
+    last_shard = (points.largest_group - 1) // FIRST_SHARD_ROWS
+    while True:
+        summary = apply_to_batches(summary, [GROUP, "shard"], _condense_batch, SUMMARY)
+        if last_shard <= 0:
+            return summary
+        summary = summary.withColumn("shard", F.floor(F.col("shard") / MERGED_SHARDS))
+        last_shard //= MERGED_SHARDS
+
+
+def _condense_batch(batch: pa.Table) -> pa.Table:
+    points, weights = condense(*weighted_points(batch), SUMMARY_POINTS)
+    keys = {key: pa.repeat(batch[key][0], len(points)) for key in (GROUP, "shard")}
+    return pa.table(keys | {"point": arrays(points), "weight": weights})
+
+
+def weighted_points(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct points of a batch or a summary, in sorted order, and how many rows each stands for."""
+    points = coordinates(batch)
+    weights = batch["weight"].to_numpy() if "weight" in batch.column_names else np.ones(len(points))
+    order = np.lexsort(points.T[::-1])
+    points = points[order]
+    starts = np.flatnonzero(np.concatenate([[True], (points[1:] != points[:-1]).any(axis=1)]))
+    return points[starts], np.add.reduceat(weights[order], starts)
+
+
+def cell_sums(cells: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sums of a matrix's rows within each of `count` cells."""
+    return np.column_stack([np.bincount(cells, column, count) for column in values.T])
+
+
+def condense(points: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and weights of at most `size` cells, made by splitting the cells of largest scatter again and again.
+
+    Far points soon get cells of their own, so the tails stay sharp while the crowded middle is merged.
+    """
+    if len(points) <= size:
+        return points, weights
+    cells, count = np.zeros(len(points), dtype=int), 1
+    while True:
+        mass = np.bincount(cells, weights, count)
+        means = cell_sums(cells, points * weights[:, None], count) / mass[:, None]
+        offsets = points - means[cells]
+        scatter = cell_sums(cells, offsets**2 * weights[:, None], count)
+        above = offsets[np.arange(len(points)), scatter.argmax(axis=1)[cells]] > 0
+        mass_above = np.bincount(cells, weights * above, count)
+        divisible = np.flatnonzero((mass_above > 0) & (mass_above < mass))
+        chosen = divisible[np.argsort(-scatter.sum(axis=1)[divisible], kind="stable")][: min(count // 2 + 1, size - count)]
+        if not len(chosen):
+            return means, mass
+        new_cell = np.arange(count)
+        new_cell[chosen] = count + np.arange(len(chosen))
+        cells, count = np.where(above, new_cell[cells], cells), count + len(chosen)
