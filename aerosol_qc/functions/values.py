@@ -41,8 +41,8 @@ def decode_sentinel(name: str) -> Column:
 
 
 def encode_sentinel(name: str) -> Column:
-    """A number for a file, with null as the sentinel."""
-    return F.expr(f"coalesce(`{name}`, double({SENTINEL}))")
+    """A number as the text of a cell, with null as the sentinel."""
+    return F.expr(f"coalesce(string(`{name}`), '{SENTINEL}')")
 
 
 def count_present(names: Iterable[str]) -> Column:

@@ -6,14 +6,14 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosol_qc.functions.values import ColumnOrName, clearly_exceeds
+from aerosol_qc.functions.values import clearly_exceeds, translate
 from aerosol_qc.models import detectors
 from aerosol_qc.models.isolation import isolation_scores
 from aerosol_qc.models.one_class import one_class_scores
-from aerosol_qc.models.points import GROUP, POINT_KEY, Points
+from aerosol_qc.models.points import GROUP, POINT_KEY, Points, in_small_group
 from aerosol_qc.operators.joins import join_salted
 from aerosol_qc.operators.quantiles import exact_percentiles
 from aerosol_qc.session import materialize
@@ -54,15 +54,33 @@ def named_detectors(names: Sequence[str]) -> dict[str, Detector]:
     return {name: DETECTORS[name] for name in names}
 
 
-def _label(threshold: ColumnOrName) -> Column:
-    return F.when(clearly_exceeds("score", threshold), 1).otherwise(0).alias("label")
+def _with_labels(scores: DataFrame, points: Points, contaminations: Mapping[str, float]) -> DataFrame:
+    """Add `label` 1 to the highest scores of each group and `detector`, and 0 to all others, null scores included.
+
+    The percentile of a small group comes from a window; that of a large one is selected across tasks, which reads
+    the scores several times.
+    """
+    keys, shares = [GROUP, "detector"], sorted({1 - share for share in contaminations.values()})
+    own = translate("detector", {name: shares.index(1 - share) for name, share in contaminations.items()})
+
+    def labelled(rows: DataFrame, thresholds: Column) -> DataFrame:
+        label = F.when(clearly_exceeds("score", F.get("thresholds", own)), 1).otherwise(0)
+        return rows.withColumn("thresholds", thresholds).select(*scores.columns, label.alias("label"))
+
+    by_window = F.percentile("score", shares).over(Window.partitionBy(*keys))
+    if not points.has_large_groups:
+        return labelled(scores, by_window)
+    small, large = scores.where(in_small_group()), scores.where(~in_small_group())
+    names = {f"threshold{i}": share for i, share in enumerate(shares)}
+    large = join_salted(large, exact_percentiles(large, keys, "score", names), keys)
+    return labelled(small, by_window).unionByName(labelled(large, F.array(*names)))
 
 
 def find_outliers(points: Points, detector: Detector, seed: int) -> DataFrame:
-    """One detector's scores, with `label` 1 on its share of the highest in each group. A null score has label 0."""
-    scores = materialize(detector.score(points, seed))
-    thresholds = exact_percentiles(scores, [GROUP], "score", {"threshold": 1 - detector.contamination})
-    return join_salted(scores, thresholds, [GROUP]).select(*scores.drop(GROUP).columns, _label("threshold"))
+    """One detector's scores, with `label` 1 on its share of the highest in each group."""
+    scores = detector.score(points, seed).withColumn("detector", F.lit("only"))
+    scores = materialize(scores) if points.has_large_groups else scores
+    return _with_labels(scores, points, {"only": detector.contamination}).drop(GROUP, "group_size", "detector")
 
 
 def labels_by_detector(points: Points, voters: Mapping[str, Detector], seed: int) -> DataFrame:
@@ -78,14 +96,8 @@ def labels_by_detector(points: Points, voters: Mapping[str, Detector], seed: int
 
     with ThreadPoolExecutor(len(voters)) as pool:
         scores = reduce(DataFrame.unionByName, pool.map(score, voters))
-    shares = sorted({1 - detector.contamination for detector in voters.values()})
-    keys = [GROUP, "detector"]
-    thresholds = exact_percentiles(scores, keys, "score", {f"threshold{i}": share for i, share in enumerate(shares)})
-    own_threshold = F.coalesce(*[
-        F.when(F.col("detector") == name, F.col(f"threshold{shares.index(1 - detector.contamination)}"))
-        for name, detector in voters.items()
-    ])
-    return join_salted(scores, thresholds, keys).select(*HOUR_KEY, "detector", _label(own_threshold))
+    contaminations = {name: detector.contamination for name, detector in voters.items()}
+    return _with_labels(scores, points, contaminations).select(*HOUR_KEY, "detector", "label")
 
 
 def vote(points: Points, voters: Mapping[str, Detector], seed: int) -> DataFrame:

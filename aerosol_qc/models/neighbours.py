@@ -49,10 +49,10 @@ class NeighbourSearch:
         if references.groupBy(GROUP).count().where(F.col("count") > TILE_ROWS).isEmpty():
             return self._search(queries, references, [GROUP])
 
-        tiling = Tiling.of(materialize(self._thin(references)), max(TILE_ROWS, 4 * self.k))
+        # No cut can part equal points, and a frozen instrument makes any number of them; only the earliest matter.
+        tiling = Tiling.of(materialize(self._earliest(references, [GROUP, "point"])), max(TILE_ROWS, 4 * self.k))
         at_home = materialize(self._search(tiling.locate(queries), tiling.points, TILE_KEY))
-        reach = F.coalesce(F.get("neighbours", self.k - 1)["squared_distance"], F.lit(float("inf")))
-        travellers = at_home.select(GROUP, *HOUR_KEY, "point", reach.alias("reach"), F.col("tile").alias("home"))
+        travellers = self._with_reach(at_home.select(GROUP, *HOUR_KEY, "point", F.col("tile").alias("home"), "neighbours"), tiling)
         visits = materialize(tiling.cover(travellers, F.col("reach")).where(F.col("tile") != F.col("home")))
         abroad = (
             self._search(visits, tiling.points, TILE_KEY)
@@ -93,16 +93,25 @@ class NeighbourSearch:
     def _search(self, queries: DataFrame, references: DataFrame, keys: Sequence[str]) -> DataFrame:
         return apply_to_shards(queries, references, keys, self.search_batch, self._schema(queries, references))
 
-    def _thin(self, references: DataFrame) -> DataFrame:
-        """Drop the references that can be nobody's neighbour, because enough earlier ones share their position.
+    def _with_reach(self, searched: DataFrame, tiling: Tiling) -> DataFrame:
+        """Replace the neighbours found at home by the squared distance, `reach`, within which the true ones lie.
 
-        No cut can part equal points, and a frozen instrument makes any number of them. With at most k kept for each
-        owner, and 2k in all, k remain whichever owner a query excludes.
+        A query that found fewer than k takes its bound from a few delegates of every tile, or else it would visit all.
         """
+        reach = F.get("neighbours", self.k - 1)["squared_distance"]
+        stranded = searched.where(reach.isNull()).drop("neighbours")
+        if not stranded.isEmpty():
+            delegates = materialize(self._earliest(tiling.points, TILE_KEY))
+            if 2 * delegates.count() < tiling.points.count():
+                searched = searched.where(reach.isNotNull()).unionByName(self.join(stranded, delegates))
+        return searched.withColumn("reach", F.coalesce(reach, F.lit(float("inf")))).drop("neighbours")
+
+    def _earliest(self, references: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each key's first 2k references, at most k of them from one owner, so that k remain whoever is excluded."""
         order = [TIME, STATION]
         if self.exclude and set(self.exclude) != set(HOUR_KEY):
-            references = top_k(references, [GROUP, "point", *self.exclude], order, self.k).drop("place")
-        return top_k(references, [GROUP, "point"], order, 2 * self.k).drop("place")
+            references = top_k(references, [*keys, *self.exclude], order, self.k).drop("place")
+        return top_k(references, keys, order, 2 * self.k).drop("place")
 
     def _owners(self, queries: pa.Table, references: pa.Table) -> list[np.ndarray]:
         """Numbers for the rows of both batches that are equal just where the `exclude` columns are."""

@@ -20,8 +20,8 @@ from aerosol_qc.session import materialize, shuffle_partitions
 from aerosol_qc.species import HOUR_KEY, STATION, TIME
 
 GROUP = "group"
-POINT_KEY = (GROUP, *HOUR_KEY)
-SCORES = f"{GROUP} bigint, {STATION} bigint, {TIME} timestamp_ntz, score double"
+POINT_KEY = (GROUP, "group_size", *HOUR_KEY)
+SCORES = f"{GROUP} bigint, group_size bigint, {STATION} bigint, {TIME} timestamp_ntz, score double"
 
 # A group of up to this many points, a good two years of one station, is small: one task may see all of it.
 SMALL_GROUP_ROWS = 20_000
@@ -38,6 +38,10 @@ def as_points(
     return rows.select(group.alias(GROUP), *HOUR_KEY, F.array(*features).alias("point"), *keep)
 
 
+def in_small_group() -> Column:
+    return F.col("group_size") <= SMALL_GROUP_ROWS
+
+
 @dataclass(frozen=True)
 class Points:
     """A stored table of points, each with its `group_size`, that many models can read."""
@@ -53,6 +57,10 @@ class Points:
         stored = materialize(with_group_stats(as_points(rows, features, pooled, keep), [GROUP], group_size=F.count("*")))
         return cls(stored, len(features), stored.agg(F.max("group_size")).first()[0] or 0)
 
+    @property
+    def has_large_groups(self) -> bool:
+        return self.largest_group > SMALL_GROUP_ROWS
+
     def in_groups_of(self, at_least: int) -> "Points":
         return replace(self, rows=self.rows.where(F.col("group_size") >= at_least))
 
@@ -63,11 +71,10 @@ class Points:
 
     def by_size(self, small: Callable[[pa.Table], pa.Table], schema, large: Callable[["Points"], DataFrame]) -> DataFrame:
         """Run `small` on each small group in one task, and the distributed equivalent `large` on all other groups."""
-        is_small = F.col("group_size") <= SMALL_GROUP_ROWS
-        result = apply_to_batches(self.rows.where(is_small), [GROUP], small, schema)
-        if self.largest_group <= SMALL_GROUP_ROWS:
+        result = apply_to_batches(self.rows.where(in_small_group()), [GROUP], small, schema)
+        if not self.has_large_groups:
             return result
-        return result.unionByName(large(replace(self, rows=self.rows.where(~is_small))))
+        return result.unionByName(large(replace(self, rows=self.rows.where(~in_small_group()))))
 
 
 def hash_below(bound: ColumnOrName, seed: int = 0) -> Column:

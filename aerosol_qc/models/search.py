@@ -2,94 +2,128 @@
 
 import numpy as np
 
-LEAF_POINTS = 32
-BLOCK_QUERIES = 128
-
-
-def _compact_sets(points: np.ndarray, size: int) -> list[np.ndarray]:
-    """The indices of the points, halved along the widest axis until each set has at most `size`."""
-    pending, done = [np.arange(len(points))], []
-    while pending:
-        members = pending.pop()
-        if len(members) <= size:
-            done.append(members)
-            continue
-        values, half = np.ascontiguousarray(points[members].T), len(members) // 2
-        ordered = members[np.argpartition(values[np.ptp(values, axis=1).argmax()], half)]
-        pending += [ordered[:half], ordered[half:]]
-    return done
+MIN_LEAF_POINTS = 16
+CHUNK_QUERIES = 256
+MAX_OPEN_PAIRS = 100_000
 
 
 def _sum_of_squares(differences) -> np.ndarray:
     """Summed in the order of the coordinates, so that a bound and the distance it bounds round alike."""
     total = 0.0
     for difference in differences:
-        total = total + difference * difference
+        total += np.square(difference, out=difference)
     return total
 
 
+def _levels(leaves: np.ndarray, merge: np.ufunc) -> list[np.ndarray]:
+    """Values of the leaves, merged pairwise up to the root; the root's level comes first."""
+    levels = [leaves]
+    while levels[0].shape[-1] > 1:
+        levels.insert(0, merge(levels[0][..., ::2], levels[0][..., 1::2]))
+    return levels
+
+
 class BatchIndex:
-    """Reference points in small leaves with bounding boxes, so that a query is compared with only a few leaves.
+    """A balanced k-d tree that many queries descend at once.
 
     A query and a reference with the same owner are never neighbours. Of equally distant references the first wins.
     """
 
     def __init__(self, points: np.ndarray, owners: np.ndarray):
-        leaves = _compact_sets(points, LEAF_POINTS)
-        sizes = np.array([len(leaf) for leaf in leaves])
-        self.is_real = np.arange(sizes.max()) < sizes[:, None]
-        self.members = np.repeat([[leaf[0]] for leaf in leaves], sizes.max(), axis=1)
-        self.members[self.is_real] = np.concatenate(leaves)
-        self.points = np.ascontiguousarray(points.T[:, self.members])
-        self.owners = owners[self.members]
-        self.low, self.high = self.points.min(axis=2), self.points.max(axis=2)
+        self.points, self.owners = points, owners
+        depth = int(np.log2(max(len(points) // MIN_LEAF_POINTS, 1)))
+        # Repeats of the first points, with indices beyond the last, fill all leaves to the same size.
+        members, self.cuts = np.arange(len(points) + -len(points) % 2**depth)[None, :], []
+        by_axis = np.ascontiguousarray(points.T)
+        for _ in range(depth):
+            values, nodes, half = by_axis.take(members, 1, mode="wrap"), np.arange(len(members)), members.shape[1] // 2
+            axes = values.std(axis=2).argmax(axis=0)
+            order = np.argpartition(values[axes, nodes], half)
+            self.cuts.append((axes, values[axes, nodes, order[:, half]]))
+            members = np.take_along_axis(members, order, axis=1).reshape(-1, half)
+        self.members, self.member_owners = members, owners.take(members, mode="wrap")
+        values = by_axis.take(members, 1, mode="wrap")
+        self.boxes = list(zip(_levels(values.min(axis=2), np.minimum), _levels(values.max(axis=2), np.maximum)))
+        first, last = _levels(self.member_owners.min(axis=1), np.minimum), _levels(self.member_owners.max(axis=1), np.maximum)
+        self.sole_owners = [np.where(low == high, low, -1) for low, high in zip(first, last)]
+        self.values = np.where(members < len(points), values, np.nan)
 
     def nearest(self, queries: np.ndarray, owners: np.ndarray, k: int, reach: np.ndarray | None = None):
         """Each query's k nearest references, within its squared `reach` if given.
 
         Returns their squared distances and their indices, nearest first, padded with infinity and -1.
         """
+        reach = self._bounds(queries, owners, k) if reach is None else reach
         distances, indices = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
-        for block in _compact_sets(queries, BLOCK_QUERIES):
-            points, own = queries[block].T, owners[block]
-            bound = self._first_bound(points, own, k) if reach is None else reach[block]
-            query, index, distance = self._within(points, own, bound)
-            order = np.lexsort((index, distance, query.astype(np.int16)))
-            query, index, distance = query[order], index[order], distance[order]
-            place = np.arange(len(query)) - np.searchsorted(query, np.arange(len(block)))[query]
-            kept = place < k
-            distances[block[query[kept]], place[kept]] = distance[kept]
-            indices[block[query[kept]], place[kept]] = index[kept]
+        chunks = _chunks(np.arange(len(queries)))
+        while chunks:
+            chunk = chunks.pop()
+            chosen = np.ascontiguousarray(queries[chunk].T), owners[chunk], reach[chunk]
+            query, leaf = self._leaves_in_reach(*chosen)
+            if len(query) > MAX_OPEN_PAIRS and len(chunk) > 1:
+                chunks += np.array_split(chunk, 2)
+                continue
+            query, index, distance = self._references_in_reach(query, leaf, *chosen)
+            place = np.arange(len(query)) - np.searchsorted(query, np.arange(len(chunk)))[query]
+            kept = np.flatnonzero(place < k)
+            cells = chunk[query[kept]], place[kept]
+            distances[cells], indices[cells] = distance[kept], index[kept]
         return distances, indices
 
-    def _gaps(self, low: np.ndarray, high: np.ndarray, leaves=slice(None)) -> np.ndarray:
-        """Squared distances from boxes, one per column of `low` and `high`, to the boxes of the leaves."""
-        return _sum_of_squares(
-            np.maximum(np.maximum(leaf_low[leaves] - top[:, None], bottom[:, None] - leaf_high[leaves]), 0)
-            for bottom, top, leaf_low, leaf_high in zip(low, high, self.low, self.high)
-        )
-
-    def _first_bound(self, points: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
-        """An upper bound on each query's k-th distance, from as many leaves around the block as it takes."""
-        middle = np.median(points, axis=1, keepdims=True)
-        gaps, count = self._gaps(middle, middle)[0], (2 * BLOCK_QUERIES + 4 * k) // self.members.shape[1]
-        while True:
-            leaves = np.argpartition(gaps, min(count, len(gaps) - 1))[:count]
-            found = _sum_of_squares(axis[:, None] - held[leaves].ravel() for axis, held in zip(points, self.points))
-            found[~self.is_real[leaves].ravel() | (owners[:, None] == self.owners[leaves].ravel())] = np.inf
-            bound = np.partition(found, k - 1)[:, k - 1] if found.shape[1] >= k else np.full(len(owners), np.inf)
-            if count >= len(gaps) or np.isfinite(bound).all():
-                return bound
-            count *= 4
-
-    def _within(self, points: np.ndarray, owners: np.ndarray, bound: np.ndarray):
-        """The query, reference and squared distance of every eligible pair that lies within the query's bound."""
-        box = points.min(axis=1, keepdims=True), points.max(axis=1, keepdims=True)
-        near = np.flatnonzero(self._gaps(*box)[0] <= bound.max())
-        query, slot = np.nonzero(self._gaps(points, points, near) <= bound[:, None])
-        leaf = near[slot]
-        found = _sum_of_squares(axis[query, None] - held[leaf] for axis, held in zip(points, self.points))
-        pair, member = np.nonzero((found <= bound[query, None]) & self.is_real[leaf])
-        eligible = self.owners[leaf[pair], member] != owners[query[pair]]
-        pair, member = pair[eligible], member[eligible]
-        return query[pair], self.members[leaf[pair], member], found[pair, member]
+    def _bounds(self, queries: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
+        """An upper bound on each query's k-th distance.
+
+        A query that is surrounded by its own owner's points takes its bound from a tree without that owner. Two such
+        trees serve them all, each leaving out half of those owners.
+        """
+        bounds = self._bounds_nearby(queries, owners, k)
+        surrounded = np.unique(owners[np.isinf(bounds)])
+        for half in (surrounded[::2], surrounded[1::2]):
+            stuck, others = np.isinf(bounds) & np.isin(owners, half), ~np.isin(self.owners, half)
+            if stuck.any() and others.any():
+                without = BatchIndex(self.points[others], self.owners[others])
+                bounds[stuck] = without._bounds_nearby(queries[stuck], owners[stuck], k)
+        return bounds
+
+    def _bounds_nearby(self, queries: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
+        """The k-th distance within the smallest node around each query that has several times k points."""
+        nodes, size = np.zeros(len(queries), dtype=int), self.members.size
+        for axes, cuts in self.cuts:
+            if size // 2 < 2 * k + 8 * queries.shape[1]:
+                break
+            nodes, size = 2 * nodes + (queries[np.arange(len(queries)), axes[nodes]] >= cuts[nodes]), size // 2
+        bounds = np.full(len(queries), np.inf)
+        for chunk in _chunks(np.arange(len(queries))) if size >= k else []:
+            held = self.values.reshape(len(self.values), -1, size)
+            found = _sum_of_squares(values[nodes[chunk]] - axis[:, None] for values, axis in zip(held, queries[chunk].T))
+            found[np.isnan(found) | (self.member_owners.reshape(-1, size)[nodes[chunk]] == owners[chunk, None])] = np.inf
+            bounds[chunk] = np.partition(found, k - 1)[:, k - 1]
+        return bounds
+
+    def _leaves_in_reach(self, points: np.ndarray, owners: np.ndarray, reach: np.ndarray):
+        """Pairs of a query and a leaf whose box it reaches, and that has points of another owner."""
+        query, node = np.arange(len(owners)), np.zeros(len(owners), dtype=int)
+        for level, ((low, high), sole_owner) in enumerate(zip(self.boxes, self.sole_owners)):
+            if level:
+                query, node = query.repeat(2), (2 * node[:, None] + [0, 1]).ravel()
+            at = points.take(query, axis=1)
+            gap = _sum_of_squares(np.minimum(np.maximum(at, low.take(node, axis=1)), high.take(node, axis=1)) - at)
+            is_open = np.flatnonzero((gap <= reach[query]) & (sole_owner[node] != owners[query]))
+            query, node = query[is_open], node[is_open]
+        return query, node
+
+    def _references_in_reach(self, query, leaf, points: np.ndarray, owners: np.ndarray, reach: np.ndarray):
+        """The query, index and squared distance of the eligible references in those leaves, by query, nearest first."""
+        found = _sum_of_squares(values.take(leaf, axis=0) - axis[query, None] for values, axis in zip(self.values, points))
+        hits = np.flatnonzero(found <= reach[query, None])
+        pair, member = np.divmod(hits, self.members.shape[1])
+        query, index = query[pair], self.members[leaf[pair], member]
+        eligible = self.owners[index] != owners[query]
+        query, index, distance = query[eligible], index[eligible], found.take(hits[eligible])
+        distance_rank = np.unique(distance, return_inverse=True)[1]
+        order = np.argsort((query * len(distance) + distance_rank) * len(self.points) + index)
+        return query[order], index[order], distance[order]
+
+
+def _chunks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // CHUNK_QUERIES + 1)

@@ -16,6 +16,9 @@ from aerosol_qc.species import MONTH, STATION, TIME
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 
+# With this size, 99 in 100 estimates from a KLL sketch are off by less than 0.0005 in rank.
+SKETCH_SIZE = 6000
+
 
 def describe(values: DataFrame, keys: Sequence[str], percents: Sequence[int] = (25, 50, 75)) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles. A group of only nulls keeps its row."""
@@ -33,6 +36,23 @@ def describe(values: DataFrame, keys: Sequence[str], percents: Sequence[int] = (
     return described.select(*keys, "n", "mean", "std", "minimum", *shares, "maximum")
 
 
+def sketched_percentiles(series: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Estimated percentiles of each measure per `period`: each month, and 'all' from the merged monthly sketches."""
+    shares = percentile_names(percents)
+    sketches = ", ".join(f"'{m}', count(`{m}`), kll_sketch_agg_double(`{m}`, {SKETCH_SIZE})" for m in measures)
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), F.lit(list(shares.values())))
+    return (
+        with_month(series)
+        .groupBy(MONTH)
+        .agg(F.expr(f"stack({len(measures)}, {sketches}) AS (measure, n, sketch)"))
+        .where(F.col("n") > 0)
+        .withColumn("period", F.explode(F.array(MONTH, F.lit("all"))))
+        .groupBy("measure", "period")
+        .agg(F.sum("n").alias("n"), estimates.alias("estimates"))
+        .select("measure", "period", "n", *[F.col("estimates")[i].alias(name) for i, name in enumerate(shares)])
+    )
+
+
 def box_stats(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The numbers behind a box plot: quartiles, the last values within the fences, and the counts beyond them."""
     quartiles = exact_percentiles(values, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions.values import ColumnOrName, as_column, ratio
-from aerosol_qc.operators.joins import Lookup, join_salted
+from aerosol_qc.operators.joins import join_salted
 from aerosol_qc.operators.moments import moments, pearson
 from aerosol_qc.operators.series import complete_rows
-from aerosol_qc.session import materialize
 
 MAX_SQUARED_CORRELATION = 1 - 1e-9
 RESIDUAL_TOLERANCE = 1e-9
@@ -72,10 +71,6 @@ def on_plane(u: str, v: str) -> Column:
     return F.col("intercept") + F.col(f"b_{u}") * F.col(u) + F.col(f"b_{v}") * F.col(v)
 
 
-def _residual_limit(deviation: Column, deviations: float) -> Column:
-    return deviations * deviation + RESIDUAL_TOLERANCE
-
-
 def flag_far_from_line(rows: DataFrame, keys: Sequence[str], x: str, y: str, deviations: float) -> DataFrame:
     """Add each row's `expected` y, its group's `residual_std`, and whether it is `suspect` for lying far off.
 
@@ -84,44 +79,7 @@ def flag_far_from_line(rows: DataFrame, keys: Sequence[str], x: str, y: str, dev
     lines = fit_lines(rows, keys, x, y).select(*keys, "intercept", "slope")
     residual = F.col(y) - on_line(x)
     spreads = join_salted(rows, lines, keys).groupBy(*lines.columns).agg(F.stddev_samp(residual).alias("residual_std"))
-    suspect = F.abs(residual) > _residual_limit(F.col("residual_std"), deviations)
+    suspect = F.abs(residual) > deviations * F.col("residual_std") + RESIDUAL_TOLERANCE
     return join_salted(rows, spreads, keys).select(
         *rows.columns, on_line(x).alias("expected"), "residual_std", suspect.alias("suspect")
     )
-
-
-def clip_repeatedly(
-    rows: DataFrame, keys: Sequence[str], x: str, y: str, deviations: float, max_passes: int
-) -> DataFrame:
-    """Refit each group's line without the rows that lay far off, until a pass removes nothing.
-
-    Adds `removed_in`, the pass that removed the row, and `expected`, its value on the group's last line. The rows
-    are stored once. All that changes between passes is each group's short history of lines and limits, from which
-    any row's fate follows.
-    """
-    if max_passes < 1:
-        raise ValueError("at least one pass is needed")
-    rows = materialize(rows)
-    outside = F.expr(f"transform(limits, (limit, i) -> abs(`{y}` - (intercepts[i] + slopes[i] * `{x}`)) > limit)")
-    removed_in = F.nullif(F.array_position(outside, True), F.lit(0)).cast("int")
-    limit = _residual_limit(F.sqrt(ratio("rss", F.col("n") - 1)), deviations)
-    entries = {"intercepts": F.col("intercept"), "slopes": F.col("slope"), "limits": limit, "sizes": F.col("n")}
-
-    def fit(remaining: DataFrame) -> DataFrame:
-        return fit_lines(remaining, keys, x, y).where(F.col("slope").isNotNull())
-
-    first = fit(rows).select(*keys, *[F.array(entry).alias(name) for name, entry in entries.items()])
-    history = Lookup(materialize(first), keys)
-    for passes in range(1, max_passes):
-        remaining = history.join(rows, "inner").where((F.size("sizes") == passes) & removed_in.isNull())
-        shrank = F.col("n") < F.element_at("sizes", -1)
-        extended = history.table.join(fit(remaining), list(keys), "left").select(
-            *keys,
-            *[F.when(shrank, F.array_append(name, entry)).otherwise(F.col(name)).alias(name)
-              for name, entry in entries.items()],
-        )
-        size_before, history = history.size, Lookup(materialize(extended), keys)
-        if history.size == size_before:
-            break
-    expected = F.element_at("intercepts", -1) + F.element_at("slopes", -1) * F.col(x)
-    return history.join(rows).select(*rows.columns, expected.alias("expected"), removed_in.alias("removed_in"))

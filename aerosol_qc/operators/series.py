@@ -21,14 +21,15 @@ def series_from_lines(
     at most 744 rows. Copies thus vanish before the shuffle, and the result is laid out by station and month, which
     lets windows run in place and aggregates by station combine early.
     """
-    cleaned = [(decode_sentinel if name in COORDINATES else positive)(name).alias(name) for name in columns]
-    typed = lines.select(STATION, parse_hour_text("time_text").alias(TIME), *cleaned)
+    cleaned = {name: (decode_sentinel if name in COORDINATES else positive)(name) for name in columns}
+    typed = complete_rows(lines.withColumns(cleaned | {TIME: parse_hour_text("time_text")}), [STATION, *required])
     return (
-        with_month(complete_rows(typed, [*HOUR_KEY, *required]))
+        with_month(typed)
+        .selectExpr(STATION, MONTH, f"if({TIME} IS NULL, NULL, struct({', '.join([TIME, *columns])})) AS hour")
         .groupBy(STATION, MONTH)
-        .agg(F.collect_set(F.struct(TIME, *columns)).alias("hours"))
+        .agg(F.collect_set("hour").alias("hours"))
         .select(STATION, MONTH, F.inline("hours"))
-        .select(*HOUR_KEY, MONTH, *columns)
+        .selectExpr(*HOUR_KEY, MONTH, *columns)
     )
 
 

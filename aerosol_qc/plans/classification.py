@@ -22,6 +22,19 @@ from aerosol_qc.session import materialize, output_folder
 from aerosol_qc.sources.tables import read_complete, write_table
 from aerosol_qc.species import CARBON_VIEW, HOUR_KEY, STATION, TIME
 
+__all__ = [
+    "carbon_label_counts",
+    "carbon_training_set",
+    "carbon_classifier_training",
+    "carbon_cross_station_validation",
+    "carbon_bayes_labels",
+    "carbon_knn_labels",
+    "carbon_svm_labels",
+    "carbon_classification_report",
+    "leave_one_station_out_validation",
+    "approx_network_knn_labels",
+]
+
 DIMENSIONS = 8
 TEST_SHARE = 0.2
 

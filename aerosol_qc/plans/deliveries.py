@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerosol_qc.functions.hours import in_span, month_key, month_span
+from aerosol_qc.functions.hours import month_key
 from aerosol_qc.functions.values import positive
 from aerosol_qc.operators.assembly import accepted_readings, choose_methods, parameter_values
 from aerosol_qc.operators.series import series_from_lines, with_month
 from aerosol_qc.operators.stations import station_spellings
 from aerosol_qc.plans.ingestion import delivered_hour_files
-from aerosol_qc.session import output_folder
+from aerosol_qc.session import materialize, output_folder, scratch_folder
 from aerosol_qc.sources.hour_files import parse_hour_files
 from aerosol_qc.sources.merging import MergedTable
 from aerosol_qc.sources.tables import read_catalog, read_table, table_path
 from aerosol_qc.species import COORDINATES, HOUR_KEY, MEASURES, MONTH
 
+__all__ = ["upsert_late_readings", "merge_hours_into_series"]
+
 
 def upsert_late_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge readings into a wide station-hour table, one month of arrivals at a time, so that late ones revise it.
@@ -26,15 +28,17 @@ def upsert_late_readings(spark: SparkSession, data_dir: str, output_dir: str | N
     readings, catalog = read_table(spark, data_dir, "readings"), read_catalog(spark, data_dir)
     accepted = accepted_readings(readings, station_spellings(read_table(spark, data_dir, "station_list")), catalog)
     values = [*parameter_values(catalog), F.max("received_at").alias("last_received")]
-
-    def station_hours(delivery: DataFrame) -> DataFrame:
-        return with_month(delivery.groupBy(*HOUR_KEY).agg(*values))
-
+    arrival = month_key("received_at").alias("arrival")
+    delivered = with_month(accepted.groupBy(arrival, *HOUR_KEY).agg(*values))
     path = table_path(output_folder(spark, output_dir), "station_hours")
-    table = MergedTable(spark, path, station_hours(accepted).schema, MONTH)
-    for month, size in sorted(readings.groupBy(month_key("received_at")).count().collect()):
-        delivery = accepted.where(in_span("received_at", *month_span(month)))
-        table.merge(station_hours(delivery), _keep_largest, delivery=f"{month}-{size}-rows")
+    table = MergedTable(spark, path, delivered.drop("arrival").schema, MONTH)
+
+    names = {month: f"{month}-{size}-rows" for month, size in sorted(readings.groupBy(arrival).count().collect())}
+    if pending := [month for month, name in names.items() if not table.holds(name)]:
+        # Parquet scans cannot skip by a zone-less time, so one pass sorts all pending deliveries apart.
+        split = write_table(delivered.where(F.col("arrival").isin(pending)), scratch_folder(spark), "deliveries", "arrival")
+        for month in pending:
+            table.merge(split.where(F.col("arrival") == month).drop("arrival"), _keep_largest, names[month])
     return choose_methods(table.read(), catalog, "station", keep=["last_received"])
 
 
@@ -57,7 +61,7 @@ def merge_hours_into_series(
     table.load_once(series)
     delivered = parse_hour_files(delivered_hour_files(spark, delivery_dir or data_dir), read_catalog(spark, data_dir))
     delivered = delivered.withColumns({name: positive(name) for name in MEASURES}).drop("file_path")
-    table.merge(with_month(delivered), _replace_hours)
+    table.merge(materialize(with_month(delivered)), _replace_hours)
     return table.read().select(*HOUR_KEY, "origin", *COORDINATES, *MEASURES)
 
 

@@ -9,15 +9,32 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import parse_hour_text
 from aerosol_qc.functions.rules import ions_balanced, verdict_counts
-from aerosol_qc.operators.assembly import assemble_hourly, months_with_readings
+from aerosol_qc.operators.assembly import assemble_hourly, fill_grid, months_with_readings, pivot_months
 from aerosol_qc.operators.series import invalid_lines, series_from_lines, with_month
 from aerosol_qc.session import output_folder
 from aerosol_qc.sources import hour_files, station_files
 from aerosol_qc.sources.progress import run_steps
 from aerosol_qc.sources.sheets import read_station_list
-from aerosol_qc.sources.tables import SCHEMAS, has_table, read_catalog, read_table, table_path, write_months, write_table
+from aerosol_qc.sources.tables import (
+    SCHEMAS,
+    has_table,
+    read_catalog,
+    read_like,
+    read_table,
+    table_path,
+    write_months,
+    write_table,
+)
 from aerosol_qc.species import HOUR_KEY, MONTH, STATION, TIME
 
+__all__ = [
+    "assemble_hour_files",
+    "regroup_station_files",
+    "load_station_series",
+    "readings_to_balance_report",
+    "hour_file_header_audit",
+]
+
 
 def delivered_hour_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """A folder's `hour_files` table or, if it has none, the files that lie in it."""
@@ -38,18 +55,23 @@ def assemble_hour_files(
     """Turn raw readings into one wide file per hour that holds every listed station, and return what the files hold.
 
     `months` are `yyyyMM` and default to all that have readings. `station_list` is a CSV file to use in place of the
-    folder's table. Each month goes to `hour_files/yyyyMM`, and a stopped run resumes at its first unfinished month.
+    folder's table. One pass over the readings stores `parameter_hours`; each month then goes from there to
+    `hour_files/yyyyMM`, and a stopped run resumes at its first unfinished month.
     """
     folder = output_folder(spark, output_dir)
     readings, catalog = read_table(spark, data_dir, "readings"), read_catalog(spark, data_dir)
     stations = read_station_list(spark, station_list) if station_list else read_table(spark, data_dir, "station_list")
     months = months_with_readings(readings) if months is None else sorted(set(months))
+    pivoted = with_month(pivot_months(readings, stations, catalog, months, merge))
 
     def write_month(month: str) -> None:
-        hourly = assemble_hourly(readings, stations, catalog, [month], method_scope, merge)
+        stored = read_like(pivoted, folder, "parameter_hours").where(F.col(MONTH) == month)
+        hourly = fill_grid(stored, stations, catalog, [month], method_scope)
         hour_files.write_hour_files(hourly, catalog, f"{folder}/hour_files", month)
 
-    run_steps(spark, folder, "assemble_hour_files", {month: partial(write_month, month) for month in months})
+    steps = {"pivot": partial(write_table, pivoted, folder, "parameter_hours", split_by=MONTH)}
+    steps |= {month: partial(write_month, month) for month in months}
+    run_steps(spark, folder, "assemble_hour_files", steps, settings=[data_dir, station_list, method_scope, merge])
     return hour_files.read_complete_hour_files(spark, [f"{folder}/hour_files/{month}" for month in months])
 
 
@@ -108,7 +130,8 @@ def readings_to_balance_report(spark: SparkSession, data_dir: str, output_dir: s
         months = read_table(spark, folder, "hourly_series").groupBy(STATION, MONTH)
         write_table(months.agg(F.count("*").alias("n_hours"), *verdict_counts(ions_balanced())), folder, "balance_report")
 
-    run_steps(spark, folder, "readings_to_balance_report", {"assemble": assemble, "regroup": regroup, "check": check})
+    stages = {"assemble": assemble, "regroup": regroup, "check": check}
+    run_steps(spark, folder, "readings_to_balance_report", stages, settings=[data_dir])
     return spark.read.parquet(table_path(folder, "balance_report"))
 
 

@@ -23,6 +23,24 @@ from aerosol_qc.session import output_folder
 from aerosol_qc.sources.tables import read_complete, read_series, write_table
 from aerosol_qc.species import CARBON, CARBON_VIEW, HOUR_KEY, ION_VIEW, SNA, STATION
 
+__all__ = [
+    "abod_outliers",
+    "cblof_outliers",
+    "feature_bagging_outliers",
+    "hbos_outliers",
+    "isolation_forest_outliers",
+    "knn_distance_outliers",
+    "pca_outliers",
+    "one_class_svm_outliers",
+    "lof_outliers",
+    "ion_outlier_ensemble",
+    "carbon_outlier_ensemble",
+    "imputation_partners",
+    "detector_rule_agreement",
+    "network_knn_outliers",
+    "network_carbon_clusters",
+]
+
 SEED = 42
 ALL_DETECTORS = tuple(DETECTORS)
 UNSEEDED_DETECTORS = ("abod", "hbos", "knn_distance", "pca", "lof")

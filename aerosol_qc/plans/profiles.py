@@ -34,6 +34,30 @@ from aerosol_qc.species import (
     TIME,
 )
 
+__all__ = [
+    "monthly_data_capture",
+    "incomplete_rows",
+    "ion_missing_patterns",
+    "measure_completeness",
+    "fullest_stations",
+    "complete_row_gaps",
+    "measure_summary",
+    "rule_ratio_summary",
+    "step_size_percentiles",
+    "network_quantiles",
+    "approx_monthly_percentiles",
+    "mean_composition",
+    "carbon_box_stats",
+    "measure_histograms",
+    "carbon_density_grid",
+    "metal_values_in_range",
+    "pollution_episode",
+    "top_carbon_hours",
+    "peak_hours",
+    "review_sample",
+    "export_complete_ion_rows",
+]
+
 STATION_MEASURE = (STATION, "measure")
 
 
@@ -118,20 +142,10 @@ def network_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int
 
 
 def approx_monthly_percentiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 50, 90, 95, 99), accuracy: int = 2000
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 50, 90, 95, 99)
 ) -> DataFrame:
-    """Estimate network-wide percentiles of every measure, for each month and for 'all', in a single pass.
-
-    The rank of an estimate is off by at most one in `accuracy` of the values.
-    """
-    shares = percentile_names(percents)
-    estimates = F.percentile_approx("value", list(shares.values()), accuracy)
-    return (
-        melt(read_series(spark, data_dir), [MONTH], MEASURES)
-        .withColumn("period", F.explode(F.array(MONTH, F.lit("all"))))
-        .groupBy("measure", "period")
-        .agg(F.count("*").alias("n"), *[estimates[i].alias(name) for i, name in enumerate(shares)])
-    )
+    """Estimate network-wide percentiles of every measure, for each month and for 'all', in a single pass."""
+    return profile.sketched_percentiles(read_series(spark, data_dir), MEASURES, percents)
 
 
 def mean_composition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,24 @@ from aerosol_qc.session import output_folder
 from aerosol_qc.sources.tables import read_complete, read_series, write_months, write_table
 from aerosol_qc.species import CARBON, CARBON_VIEW, HOUR_KEY, ION_VIEW, IONS, METAL_VIEW, METALS, MONTH, PM, SNA, STATION
 
+__all__ = [
+    "pm_quality_control",
+    "ion_quality_control",
+    "carbon_quality_control",
+    "metal_quality_control",
+    "publish_cleaned_series",
+    "rule_retention",
+    "contextual_validity_review",
+    "charge_balance",
+    "clean_dust_balance",
+    "sulfate_jump_mask",
+    "station_threshold_jumps",
+    "sna_neighbour_spikes",
+    "metal_isolated_spikes",
+    "metal_limit_exceedances",
+    "carbon_bounded_steps",
+]
+
 RULED_MEASURES = PM + SNA + CARBON + METALS
 
 
@@ -105,8 +123,10 @@ def metal_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
         {"clean": rules.is_clean(), "dusty": rules.is_dusty(), **chemistry.metals_in_micrograms()}
     )
     low, high = rules.metal_limits("measure")
-    below, above = F.col("value") < low, F.col("value") > high
-    return melt(series, [STATION, "clean", "dusty"], METALS).groupBy(STATION, "measure").agg(
+    values = melt(series, [STATION, "clean", "dusty"], METALS)
+    judged = values.withColumns({"below": F.col("value") < low, "above": F.col("value") > high})
+    below, above = F.col("below"), F.col("above")
+    return judged.groupBy(STATION, "measure").agg(
         F.count_if(~below & ~above).alias("n_within"),
         F.count_if(below).alias("n_below"),
         F.count_if(above).alias("n_above"),

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from aerosol_qc.functions import chemistry
 from aerosol_qc.functions.rules import carbon_strict
 from aerosol_qc.functions.values import all_present, ratio
+from aerosol_qc.models.clipping import clip_repeatedly
+from aerosol_qc.models.points import Points
 from aerosol_qc.operators import imputation, regression
 from aerosol_qc.operators.joins import join_salted, with_group_stats
 from aerosol_qc.operators.moments import correlations, in_both_directions, moments, pairwise_moments, pearson
@@ -15,6 +17,21 @@ from aerosol_qc.session import materialize, output_folder
 from aerosol_qc.sources.tables import read_complete, read_series, write_table
 from aerosol_qc.species import CARBON_VIEW, HOUR_KEY, ION_VIEW, IONS, METAL_VIEW, SNA, STATION, TIME
 
+__all__ = [
+    "ion_correlations",
+    "metal_correlations",
+    "strict_carbon_correlations",
+    "station_regressions",
+    "pairwise_fit_lines",
+    "nitrate_regression",
+    "ion_mass_closure",
+    "iterative_mass_closure",
+    "ion_daily_trend_agreement",
+    "ion_gap_filling",
+    "ec_gap_filling",
+    "partner_gap_filling",
+]
+
 MIN_DAILY_HOURS = 3
 MIN_DAILY_RANGE = 1e-9
 
@@ -91,8 +108,8 @@ def iterative_mass_closure(
     spark: SparkSession, data_dir: str, deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Refit the ion total on PM2.5 while removing far points, so that gross errors cannot hide smaller ones."""
-    masses = _ion_masses(spark, data_dir)
-    return regression.clip_repeatedly(masses, [STATION], "pm25", "ionic", deviations, max_passes).drop("pm25")
+    points = Points.of(_ion_masses(spark, data_dir), ["pm25", "ionic"])
+    return clip_repeatedly(points, deviations, max_passes).withColumnRenamed("y", "ionic")
 
 
 def ion_daily_trend_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

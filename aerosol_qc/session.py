@@ -52,9 +52,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder a job writes to: the chosen one, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """The folder a job writes to: the chosen one, or else a scratch folder."""
+    return chosen or scratch_folder(spark)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

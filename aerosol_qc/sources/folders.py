@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_type = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _entry(self, name: str):
@@ -17,11 +18,15 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._entry(name))
 
-    def names(self, name: str = "") -> list[str]:
-        """The sorted entries of this folder or of one inside it; none if it is absent."""
+    def names(self, name: str = "", depth: int = 1) -> list[str]:
+        """The sorted entries that lie `depth` levels under this folder, or under one inside it; none if it is absent."""
         if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry(name)))
+        paths = self._entry(name)
+        for _ in range(depth):
+            paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(paths))
+        listing = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
 
     def mark(self, name: str) -> None:
         """Leave an empty file as a marker."""

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import hour_key, local_time, parse_hour_key
-from aerosol_qc.functions.values import ColumnOrName, decode_sentinel, encode_sentinel, within
+from aerosol_qc.functions.values import SENTINEL, ColumnOrName, decode_sentinel, encode_sentinel, within
 from aerosol_qc.operators.ranking import top_k
-from aerosol_qc.session import shuffle_partitions
 from aerosol_qc.sources.folders import Folder
+from aerosol_qc.sources.sheets import write_lines
 from aerosol_qc.species import COORDINATES, FILE_LABELS, HOUR_KEY, MEASURES, STATION, TIME, Catalog
 
 FILE_NAME = "obs_com_%s.txt"
@@ -108,30 +108,22 @@ def write_hour_files(hourly: DataFrame, catalog: Catalog, folder: str, month: st
     """Replace a month's subfolder with one file per hour of `hourly`, each with the complete header."""
     spark, target = hourly.sparkSession, f"{folder}/{month}"
     line = F.concat_ws(",", STATION, *map(encode_sentinel, NUMBERS))
-    (
-        hourly.select(F.format_string(FILE_NAME, hour_key(TIME)).alias("file"), STATION, line.alias("line"))
-        .repartition(shuffle_partitions(spark), "file")
-        .sortWithinPartitions("file", STATION)
-        # The CSV writer refuses labels that differ only in case, so a line is one cell, headed by all the labels.
-        .select("file", F.col("line").alias(",".join(expected_header(catalog))))
-        .write.partitionBy("file")
-        .csv(target, mode="overwrite", header=True, sep="\t")
-    )
-    _name_files_by_hour(Folder(spark, target))
-
-
-def _name_files_by_hour(month: Folder) -> None:
-    """Turn each freshly written partition, of which a month has at most 744, into a plain file."""
-    for partition in month.names():
-        if partition.startswith("file="):
-            (part,) = month.names(partition)
-            month.move(f"{partition}/{part}", partition.removeprefix("file="))
-            month.remove(partition)
+    lines = hourly.select(F.format_string(FILE_NAME, hour_key(TIME)).alias("file"), STATION, line.alias("line"))
+    write_lines(lines, target, file_column="file", order=STATION, header=expected_header(catalog))
+    # Each partition just written, of which a month has at most 744, becomes a plain file under its own name.
+    written = Folder(spark, target)
+    for part in written.names(depth=2):
+        if (partition := part.partition("/")[0]).startswith("file="):
+            written.move(part, partition.removeprefix("file="))
+            written.remove(partition)
 
 
 def read_complete_hour_files(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Files as `write_hour_files` makes them. Their columns never drift, so large ones can be read in splits."""
-    schema = ", ".join([f"{STATION} bigint", *[f"{name} double" for name in NUMBERS]])
-    lines = spark.read.csv(folders, schema=schema, header=True, mode="FAILFAST")
-    numbers = [decode_sentinel(name).alias(name) for name in NUMBERS]
-    return lines.select(STATION, file_hour("_metadata.file_name").alias(TIME), *numbers)
+    numbers = [f"double(nullif(cells[{i}], '{SENTINEL}')) AS {name}" for i, name in enumerate(NUMBERS, start=1)]
+    return (
+        spark.read.text(folders)
+        .where(~F.col("value").startswith(STATION))
+        .select(file_hour("_metadata.file_name").alias(TIME), F.split("value", ",").alias("cells"))
+        .selectExpr(f"bigint(cells[0]) AS {STATION}", TIME, *numbers)
+    )

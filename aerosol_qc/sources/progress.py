@@ -1,7 +1,8 @@
 """Resuming a job of several steps after a stop."""
 
+import hashlib
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -12,16 +13,20 @@ FINISHED = "_finished"
 logger = logging.getLogger(__name__)
 
 
-def run_steps(spark: SparkSession, output_dir: str, job: str, steps: Mapping[str, Callable[[], object]]) -> None:
+def run_steps(
+    spark: SparkSession, output_dir: str, job: str, steps: Mapping[str, Callable[[], object]], settings: Sequence = ()
+) -> None:
     """Run named steps in order, leaving a marker after each.
 
-    If the job's last run in this folder stopped early, its finished steps are skipped. If it finished, all steps
-    run again. A step must therefore replace its own output.
+    If the job's last run in this folder had the same steps and settings and stopped early, its finished steps are
+    skipped. Otherwise all steps run again, so a step must replace its own output.
     """
     runs = Folder(spark, f"{output_dir}/_progress/{job}")
-    run = max(map(int, runs.names()), default=1)
-    if runs.exists(f"{run}/{FINISHED}"):
+    run = max(map(int, runs.names()), default=0)
+    request = "_request-" + hashlib.sha256(repr([*steps, *settings]).encode()).hexdigest()
+    if runs.exists(f"{run}/{FINISHED}") or not runs.exists(f"{run}/{request}"):
         run += 1
+        runs.mark(f"{run}/{request}")
     for name, step in steps.items():
         if runs.exists(f"{run}/{name}"):
             logger.info("%s: skipping %s, which an earlier attempt finished", job, name)

@@ -1,11 +1,13 @@
 """Headed UTF-8 CSV: exports for other teams, and the hand-kept lists."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosol_qc.operators.stations import station_number
+from aerosol_qc.session import shuffle_partitions
+from aerosol_qc.sources.tables import replacing
 from aerosol_qc.species import COORDINATES, STATION
 
 # RFC 4180 quoting, with nothing trimmed, so that any name survives.
@@ -29,6 +31,16 @@ def export_csv(rows: DataFrame, folder: str, name: str, labels: Mapping[str, str
     return path
 
 
+def write_lines(lines: DataFrame, path: str, file_column: str, order: str, header: Sequence[str] | None) -> None:
+    """Replace a folder with one file of ordered, ready-made `line`s for each value of `file_column`.
+
+    The CSV writer refuses labels that differ only in case, so it gets each line as one cell, headed by all labels.
+    """
+    in_files = lines.repartition(shuffle_partitions(lines.sparkSession), file_column).sortWithinPartitions(file_column, order)
+    cells = in_files.select(file_column, F.col("line").alias(",".join(header or ["line"])))
+    replacing(cells).partitionBy(file_column).csv(path, header=header is not None, sep="\t", encoding="UTF-8")
+
+
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """An export under the names and types of the frame it was made from. Only text can span lines."""
     has_text = "string" in dict(like.dtypes).values()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aerosol_qc.functions.hours import hour_text
 from aerosol_qc.functions.values import decode_sentinel, encode_sentinel
 from aerosol_qc.sources.hour_files import NUMBERS, expected_header
+from aerosol_qc.sources.sheets import write_lines
 from aerosol_qc.sources.tables import SCHEMAS
 from aerosol_qc.species import STATION, TIME, Catalog
 
@@ -18,14 +19,9 @@ def write_station_files(series: DataFrame, catalog: Catalog, folder: str, header
     """
     path = f"{folder}/station_files"
     line = F.concat_ws(",", hour_text(TIME), STATION, *map(encode_sentinel, NUMBERS))
-    (
-        series.select(F.col(STATION).alias("station"), TIME, line.alias("line"))
-        .repartition("station")
-        .sortWithinPartitions("station", TIME)
-        .select("station", F.col("line").alias(",".join(["time", *expected_header(catalog)])))
-        .write.partitionBy("station")
-        .csv(path, mode="overwrite", header=header, sep="\t")
-    )
+    lines = series.select(F.col(STATION).alias("station"), TIME, line.alias("line"))
+    labels = ["time", *expected_header(catalog)] if header else None
+    write_lines(lines, path, file_column="station", order=TIME, header=labels)
     return path
 
 

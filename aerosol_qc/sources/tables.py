@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,14 +90,20 @@ def read_complete(spark: SparkSession, data_dir: str, measures: Sequence[str]) -
     return read_series(spark, data_dir, measures, required=measures)
 
 
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def read_like(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """A table under the schema of the frame that it was written from, which also holds if the table is empty."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name)).selectExpr(*rows.columns)
+
+
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the whole of its target, whatever the session says about overwriting partitions."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_table(rows: DataFrame, folder: str, name: str, split_by: str | None = None) -> DataFrame:
     """Replace a whole table in a folder, and return what it now holds."""
-    rows.write.parquet(table_path(folder, name), mode="overwrite", partitionBy=split_by)
-    return _read_back(rows, table_path(folder, name))
+    replacing(rows).parquet(table_path(folder, name), partitionBy=split_by)
+    return read_like(rows, folder, name)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -108,7 +114,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
 def write_months(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the months of a table that the rows fall in, and return what the whole table now holds."""
     replace_partitions(rows, table_path(folder, name), MONTH)
-    return _read_back(rows, table_path(folder, name))
+    return read_like(rows, folder, name)
 
 
 def read_reading_archive(

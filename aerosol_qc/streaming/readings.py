@@ -17,6 +17,14 @@ from aerosol_qc.sources.tables import read_catalog, read_table
 from aerosol_qc.species import HOUR_KEY, SNA, STATION, TIME, Catalog
 from aerosol_qc.streaming.view import PERIOD, Feed, StoredView, Transform, reduce_by
 
+__all__ = [
+    "follow_hourly_values",
+    "follow_station_activity",
+    "follow_pm_jump_alerts",
+    "follow_ion_balance",
+    "follow_service_spells",
+]
+
 LATE_AFTER = timedelta(hours=24)
 
 

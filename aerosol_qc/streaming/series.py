@@ -14,6 +14,8 @@ from aerosol_qc.sources.tables import read_catalog, table_path, write_table
 from aerosol_qc.species import CARBON_VIEW, HOUR_KEY, STATION, TIME
 from aerosol_qc.streaming.view import PERIOD, Feed, StoredView, reduce_by
 
+__all__ = ["follow_hour_files", "follow_carbon_scores"]
+
 
 def follow_hour_files(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None = None) -> DataFrame:
     """Extend `regrouped_series` as hour files arrive in any order; a line from a smaller path replaces a stored one."""

@@ -66,13 +66,17 @@ class StoredView:
             return self.summarise(batch).withColumn(PERIOD, PERIOD_KEYS[feed.period](self.time))
 
         def merge(batch: DataFrame, number: int) -> None:
-            table = MergedTable(batch.sparkSession, path, schema, PERIOD)
-            table.merge(summarise(batch), self._combine_with_stored, delivery=f"batch-{number}")
+            table, summary = MergedTable(batch.sparkSession, path, schema, PERIOD), summarise(batch).persist()
+            try:
+                table.merge(summary, self._combine_with_stored, delivery=f"batch-{number}")
+            finally:
+                summary.unpersist()
 
         path = table_path(output_folder(spark, output_dir), self.name)
-        schema = self.combine(summarise(spark.createDataFrame([], SCHEMAS[self.source]))).schema
+        stream = feed.read(spark, self.source)
+        schema = self.combine(summarise(stream)).schema
         trigger = {"processingTime": f"{feed.poll_seconds} seconds"} if feed.poll_seconds else {"availableNow": True}
-        writer = feed.read(spark, self.source).writeStream.foreachBatch(merge).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(merge).trigger(**trigger)
         writer.option("checkpointLocation", f"{path}/_stream/checkpoint").start().awaitTermination()
         return MergedTable(spark, path, schema, PERIOD).read()
 
