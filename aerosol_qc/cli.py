@@ -46,9 +46,9 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
 
 
-def _values(function: Callable, given: argparse.Namespace) -> dict:
+def job_arguments(function: Callable, given: argparse.Namespace) -> dict:
     return {
-        p.name: p.annotation(**_values(p.annotation, given)) if is_dataclass(p.annotation) else getattr(given, p.name)
+        p.name: p.annotation(**job_arguments(p.annotation, given)) if is_dataclass(p.annotation) else getattr(given, p.name)
         for p in _parameters(function)
     }
 
@@ -71,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("aerosol_qc").setLevel(logging.INFO)
     job = JOBS[given.job]
-    result = job(build_session(), **_values(job, given))
+    result = job(build_session(), **job_arguments(job, given))
     if given.save:
         result.write.parquet(given.save)
     else:

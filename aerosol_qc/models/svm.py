@@ -29,9 +29,10 @@ PREDICTIONS = f"{STATION} bigint, {TIME} timestamp_ntz, label int, margin double
 
 MAX_LANDMARKS = 400
 CHUNK_ROWS = 2048
-# Half-widths of the rounded corner of the hinge, from coarse to final. Many points need no sharp corner.
+# Half-widths of the rounded corner of the hinge, from coarse to final. Where many equal points sit on the margin,
+# all margins can be off by the final width. Large groups stop one short, since each of their steps is a Spark job.
 SMALL_GROUP_CORNERS = (1.0, 0.2, 0.04, 0.01)
-LARGE_GROUP_CORNERS = (1.0, 0.3, 0.1)
+LARGE_GROUP_CORNERS = SMALL_GROUP_CORNERS[:-1]
 LARGE_GROUP_FRACTIONS = (1.0, 0.4, 0.1, 0.0)
 LARGE_GROUP_TOLERANCE = 0.03
 MAX_STEPS = 50

@@ -12,7 +12,7 @@ from aerosol_qc.plans.ingestion import delivered_hour_files
 from aerosol_qc.session import materialize, output_folder, scratch_folder
 from aerosol_qc.sources.hour_files import parse_hour_files
 from aerosol_qc.sources.merging import MergedTable
-from aerosol_qc.sources.tables import read_catalog, read_table, table_path
+from aerosol_qc.sources.tables import read_catalog, read_table, table_path, write_table
 from aerosol_qc.species import COORDINATES, HOUR_KEY, MEASURES, MONTH
 
 __all__ = ["upsert_late_readings", "merge_hours_into_series"]
@@ -54,7 +54,8 @@ def merge_hours_into_series(
     """Extend the stored series with delivered hour files, whose rows replace hours that were issued before.
 
     The first run in an output folder stores the series as `merged_series`; every run then merges the hour files of
-    `delivery_dir`, by default the data folder. `origin` tells whether a row was 'kept', 'added' or 'replaced'.
+    `delivery_dir`, by default the data folder. `origin` tells whether an hour of the first series was 'kept' or
+    'replaced', or whether deliveries 'added' it, so merging a delivery again changes nothing.
     """
     series = series_from_lines(read_table(spark, data_dir, "station_series")).withColumn("origin", F.lit("kept"))
     table = MergedTable(spark, table_path(output_folder(spark, output_dir), "merged_series"), series.schema, MONTH)
@@ -66,6 +67,6 @@ def merge_hours_into_series(
 
 
 def _replace_hours(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    reissued = stored.select(*HOUR_KEY, F.lit("replaced").alias("origin"))
+    reissued = stored.where(F.col("origin") != "added").select(*HOUR_KEY, F.lit("replaced").alias("origin"))
     arrivals = delivered.join(reissued, list(HOUR_KEY), "left").fillna({"origin": "added"})
     return stored.join(delivered, list(HOUR_KEY), "left_anti").unionByName(arrivals)

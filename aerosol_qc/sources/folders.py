@@ -25,8 +25,7 @@ class Folder:
         paths = self._entry(name)
         for _ in range(depth):
             paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(paths))
-        listing = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-        return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
+        return sorted("/".join(path.toString().split("/")[-depth:]) for path in paths)
 
     def mark(self, name: str) -> None:
         """Leave an empty file as a marker."""

@@ -20,6 +20,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# On reading, only a cell with nothing in it is null. By default a quoted empty text would be too.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0"}
+
 SITE_SHEET_LABELS = {"unique_code": "UniqueCode", "position_name": "Position", STATION: "Stationcode"}
 
 
@@ -44,11 +47,11 @@ def write_lines(lines: DataFrame, path: str, file_column: str, order: str, heade
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """An export under the names and types of the frame it was made from. Only text can span lines."""
     has_text = "string" in dict(like.dtypes).values()
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=like.schema, multiLine=has_text)
+    return spark.read.options(**READ_OPTIONS).csv(path, schema=like.schema, multiLine=has_text)
 
 
 def _read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).csv(path, multiLine=True)
+    return spark.read.options(**READ_OPTIONS).csv(path, multiLine=True)
 
 
 def read_station_list(spark: SparkSession, path: str) -> DataFrame:
