@@ -3,13 +3,15 @@
 Totals count a missing measure as zero. Equivalents and ratios are null when any of their terms is.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions.values import ratio
-from aerosol_qc.species import IONS, METALS, SNA
+from aerosol_qc.species import IONS, METALS, OTHER_IONS, PM, SNA
 
 NANOGRAMS_PER_MICROGRAM = 1000
 
@@ -19,15 +21,6 @@ def mass_total(names: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"coalesce(`{name}`, 0)" for name in names))
 
 
-def ion_totals() -> dict[str, Column]:
-    """The mass of all eight ions, of sulfate, nitrate and ammonium (SNA), and of the other five."""
-    return {
-        "ionic": mass_total(IONS),
-        "sna": mass_total(SNA),
-        "other_ions": mass_total(ion for ion in IONS if ion not in SNA),
-    }
-
-
 def metals_in_micrograms() -> dict[str, Column]:
     """Every metal in µg/m³, the unit of the other measures; metals are stored in ng/m³."""
     return {metal: F.expr(f"`{metal}` / {NANOGRAMS_PER_MICROGRAM}") for metal in METALS}
@@ -83,11 +76,46 @@ def charge_ratio() -> Column:
     return ratio(anion_equivalents(), cation_equivalents())
 
 
+def carbon_share() -> Column:
+    """Organic and elemental carbon together, over PM2.5."""
+    return ratio(F.col("oc") + F.col("ec"), "pm25")
+
+
+class Quantity(NamedTuple):
+    """How a derived quantity is computed, and from which measures."""
+
+    compute: Callable[[], Column]
+    measures: Sequence[str]
+
+
+QUANTITIES = {
+    "pm_ratio": Quantity(pm_ratio, PM),
+    "fine_share": Quantity(fine_share, PM),
+    "coarse": Quantity(coarse_mass, PM),
+    "ionic": Quantity(partial(mass_total, IONS), IONS),
+    "sna": Quantity(partial(mass_total, SNA), SNA),
+    "other_ions": Quantity(partial(mass_total, OTHER_IONS), OTHER_IONS),
+    "acid_eq": Quantity(acid_equivalents, ("so4", "no3")),
+    "nh4_eq": Quantity(ammonium_equivalents, ("nh4",)),
+    "balance": Quantity(sna_balance, SNA),
+    "ae": Quantity(anion_equivalents, IONS),
+    "ce": Quantity(cation_equivalents, IONS),
+    "ae_ce": Quantity(charge_ratio, IONS),
+    "oc_pm25": Quantity(partial(ratio, "oc", "pm25"), ("oc", "pm25")),
+    "ec_pm25": Quantity(partial(ratio, "ec", "pm25"), ("ec", "pm25")),
+    "ocec_pm25": Quantity(carbon_share, ("oc", "ec", "pm25")),
+    "oc_ec": Quantity(partial(ratio, "oc", "ec"), ("oc", "ec")),
+    "total": Quantity(metal_total, METALS),
+}
+ION_TOTALS = ("ionic", "sna", "other_ions")
+CARBON_RATIOS = ("oc_pm25", "ec_pm25", "ocec_pm25", "oc_ec")
+
+
+def derived(*names: str) -> dict[str, Column]:
+    """Some of the `QUANTITIES`, by name."""
+    return {name: QUANTITIES[name].compute() for name in names}
+
+
 def carbon_ratios() -> dict[str, Column]:
     """The shares of organic, elemental and all carbon in PM2.5, and organic over elemental carbon."""
-    return {
-        "oc_pm25": ratio("oc", "pm25"),
-        "ec_pm25": ratio("ec", "pm25"),
-        "ocec_pm25": ratio(F.col("oc") + F.col("ec"), "pm25"),
-        "oc_ec": ratio("oc", "ec"),
-    }
+    return derived(*CARBON_RATIOS)

@@ -60,6 +60,16 @@ def missing_names(names: Iterable[str]) -> Column:
     return F.concat_ws(",", *[F.expr(f"if(`{name}` IS NULL, '{name}', NULL)") for name in names])
 
 
+def packed(names: Iterable[str]) -> Column:
+    """The columns as one array."""
+    return F.expr(f"array({', '.join(f'`{name}`' for name in names)})")
+
+
+def name_at(names: Iterable[str], position: str) -> Column:
+    """The name of the column at a position, from 0, of `packed(names)`."""
+    return F.expr(f"array({', '.join(map(repr, names))})[{position}]")
+
+
 def blank_where(condition: Column, value: ColumnOrName) -> Column:
     """Null where the condition holds. Where it is false or unknown the value stays."""
     return F.when(condition, None).otherwise(as_column(value))

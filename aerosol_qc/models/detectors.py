@@ -6,14 +6,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions.values import ratio
 from aerosol_qc.models.kmeans import cluster_points, squared_distances_to
-from aerosol_qc.models.neighbours import NeighbourSearch
+from aerosol_qc.models.neighbours import NeighbourSearch, kth_squared_distance
 from aerosol_qc.models.points import GROUP, POINT_KEY, SCORES, Points, coordinates, in_time_order, scored
-from aerosol_qc.models.search import BatchIndex
+from aerosol_qc.models.search import nearest_in_batch
 from aerosol_qc.operators.joins import join_salted, with_group_stats
 from aerosol_qc.operators.profile import with_bins
 from aerosol_qc.operators.regression import MAX_SQUARED_CORRELATION
@@ -30,7 +30,7 @@ def knn_distance_scores(points: Points, k: int = 5) -> DataFrame:
     return NeighbourSearch(k, exclude=HOUR_KEY).among(points.in_groups_of(k + 1)).select(
         *POINT_KEY,
         (F.aggregate(distances, F.lit(0.0), lambda total, distance: total + distance) / k).alias("score"),
-        F.sqrt(F.get("neighbours", k - 1)["squared_distance"]).alias("kth_distance"),
+        F.sqrt(kth_squared_distance(k)).alias("kth_distance"),
     )
 
 
@@ -65,7 +65,7 @@ def lof_scores(points: Points, k: int = 20) -> DataFrame:
 def _lof_in_task(group: pa.Table, k: int) -> pa.Table:
     group = in_time_order(group)
     points, rows = coordinates(group), np.arange(group.num_rows)
-    squared, neighbours = BatchIndex(points, rows).nearest(points, rows, k)
+    squared, neighbours = nearest_in_batch(points, rows, points, rows, k)
     reach = np.sqrt(np.maximum(squared, squared[:, -1][neighbours]))
     density = 1 / (reach.mean(axis=1) + MIN_REACH)
     return scored(group, density[neighbours].mean(axis=1) / density)
@@ -74,32 +74,25 @@ def _lof_in_task(group: pa.Table, k: int) -> pa.Table:
 def _lof_by_joins(points: Points, k: int) -> DataFrame:
     """Two joins fetch the neighbours' radius and density.
 
-    Equal points all have the same earliest neighbours, which would make those keys hot. But from the (k + 1)-th on
-    they also have the same score and are nobody's neighbour, so one of them goes through the joins for all.
+    Equal points all have the same earliest neighbours, which would make those keys hot. But where more than k pile
+    up, their density and score are known without a look at the neighbours, so they ask for nothing.
     """
-    neighbourhoods = materialize(NeighbourSearch(k, exclude=HOUR_KEY).join(points.rows, points.rows))
-    last = F.get("neighbours", k - 1)
-    is_late_copy = (last["squared_distance"] == 0) & (F.struct(last[TIME], last[STATION]) < F.struct(TIME, STATION))
-    late_copies, joined = neighbourhoods.where(is_late_copy), neighbourhoods.where(~is_late_copy)
-
-    def as_neighbour(table: DataFrame, name: str, value) -> DataFrame:
-        return table.select(F.col(STATION).alias("_station"), F.col(TIME).alias("_time"), value.alias(name))
-
-    key = ["_station", "_time"]
-    edges = joined.select(*POINT_KEY, F.inline("neighbours").alias("squared_distance", "_time", "_station"))
-    reach = F.sqrt(F.greatest("squared_distance", "squared_radius"))
-    densities = materialize(
-        edges.join(as_neighbour(joined, "squared_radius", last["squared_distance"]).hint("shuffle_hash"), key)
-        .groupBy(*POINT_KEY)
-        .agg((1 / (F.avg(reach) + MIN_REACH)).alias("density"))
-    )
-    around = (
-        edges.join(as_neighbour(densities, "density", F.col("density")).hint("shuffle_hash"), key)
-        .groupBy(*POINT_KEY)
-        .agg(F.avg("density").alias("around"))
-    )
-    scores = around.join(densities, list(POINT_KEY)).select(*POINT_KEY, ratio("around", "density").alias("score"))
-    return scores.unionByName(late_copies.select(*POINT_KEY, F.lit(1.0).alias("score")))
+    found = NeighbourSearch(k, exclude=HOUR_KEY).join(points.rows, points.rows)
+    found = materialize(found.select(*POINT_KEY, "neighbours", kth_squared_distance(k).alias("squared_radius")))
+    is_piled, neighbour = F.col("squared_radius") == 0, {STATION: "_station", TIME: "_time"}
+    piled = found.where(is_piled).select(*POINT_KEY)
+    edges = found.where(~is_piled).select(*POINT_KEY, F.inline("neighbours").alias("squared", "_time", "_station"))
+
+    def mean_over_neighbours(known: DataFrame, column: str, value: Column) -> DataFrame:
+        theirs = known.select(*HOUR_KEY, column).withColumnsRenamed(neighbour)
+        return edges.join(theirs, list(neighbour.values())).groupBy(*POINT_KEY).agg(F.avg(value).alias("mean"))
+
+    reaches = mean_over_neighbours(found, "squared_radius", F.sqrt(F.greatest("squared", "squared_radius")))
+    reaches = reaches.unionByName(piled.withColumn("mean", F.lit(0.0)))
+    densities = materialize(reaches.select(*POINT_KEY, (1 / (F.col("mean") + MIN_REACH)).alias("density")))
+    compared = mean_over_neighbours(densities, "density", F.col("density")).join(densities, list(POINT_KEY))
+    scores = compared.select(*POINT_KEY, ratio("mean", "density").alias("score"))
+    return scores.unionByName(piled.withColumn("score", F.lit(1.0)))
 
 
 def draw_subsets(dimensions: int, seed: int, count: int = 10) -> Counter:

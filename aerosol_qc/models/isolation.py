@@ -4,16 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aerosol_qc.models.points import (
-    GROUP,
-    SCORES,
-    Points,
-    apply_to_shards,
-    coordinates,
-    hash_below,
-    in_time_order,
-    scored,
-)
+from aerosol_qc.models.points import GROUP, SCORES, Points, Shards, coordinates, hash_below, in_time_order, scored
 
 SCORING_ROWS = 512
 
@@ -31,7 +22,7 @@ def isolation_scores(points: Points, seed: int, trees: int = 100, tree_points: i
 
     def score_large(large: Points) -> DataFrame:
         pool = large.rows.where(hash_below("group_size", seed) < trees * tree_points)
-        return apply_to_shards(large.rows, pool, [GROUP], score, SCORES)
+        return Shards(large.rows, [GROUP]).apply(pool, score, SCORES)
 
     return points.in_groups_of(2).by_size(lambda group: score(group, group), SCORES, score_large)
 

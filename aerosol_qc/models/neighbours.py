@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from aerosol_qc.models.points import GROUP, Points, apply_to_shards, coordinates, in_time_order
-from aerosol_qc.models.search import BatchIndex
+from aerosol_qc.models.points import GROUP, Points, Shards, coordinates, in_time_order
+from aerosol_qc.models.search import nearest_in_batch
 from aerosol_qc.models.tiling import TILE_KEY, Tiling
 from aerosol_qc.operators.ranking import top_k
 from aerosol_qc.session import materialize
@@ -23,6 +23,11 @@ from aerosol_qc.species import HOUR_KEY, STATION, TIME
 TILE_ROWS = 200_000
 
 
+def kth_squared_distance(k: int) -> Column:
+    """The squared distance to the k-th of a row's `neighbours`; null if it has fewer."""
+    return F.get("neighbours", k - 1)["squared_distance"]
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds `neighbours`: an array, nearest first, of up to k structs with the `squared_distance`, hour and station.
@@ -51,8 +56,8 @@ class NeighbourSearch:
 
         # No cut can part equal points, and a frozen instrument makes any number of them; only the earliest matter.
         tiling = Tiling.of(materialize(self._earliest(references, [GROUP, "point"])), max(TILE_ROWS, 4 * self.k))
-        at_home = materialize(self._search(tiling.locate(queries), tiling.points, TILE_KEY))
-        travellers = self._with_reach(at_home.select(GROUP, *HOUR_KEY, "point", F.col("tile").alias("home"), "neighbours"), tiling)
+        at_home = materialize(self._search(materialize(tiling.locate(queries)), tiling.points, TILE_KEY))
+        travellers = self._with_reach(at_home, tiling)
         visits = materialize(tiling.cover(travellers, F.col("reach")).where(F.col("tile") != F.col("home")))
         abroad = (
             self._search(visits, tiling.points, TILE_KEY)
@@ -71,8 +76,9 @@ class NeighbourSearch:
         if queries.num_rows and references.num_rows:
             query_owners, reference_owners = self._owners(queries, references)
             reach = queries["reach"].to_numpy() if "reach" in queries.column_names else None
-            index = BatchIndex(coordinates(references), reference_owners)
-            distances, indices = index.nearest(coordinates(queries), query_owners, self.k, reach)
+            distances, indices = nearest_in_batch(
+                coordinates(queries), query_owners, coordinates(references), reference_owners, self.k, reach
+            )
         exists = indices >= 0
         found = references.select(self._reported).take(indices[exists])
         found = found.add_column(0, "squared_distance", pa.array(distances[exists]))
@@ -91,14 +97,15 @@ class NeighbourSearch:
         return StructType([*queries.schema, StructField("neighbours", ArrayType(neighbour))])
 
     def _search(self, queries: DataFrame, references: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return apply_to_shards(queries, references, keys, self.search_batch, self._schema(queries, references))
+        return Shards(queries, keys).apply(references, self.search_batch, self._schema(queries, references))
 
-    def _with_reach(self, searched: DataFrame, tiling: Tiling) -> DataFrame:
+    def _with_reach(self, at_home: DataFrame, tiling: Tiling) -> DataFrame:
         """Replace the neighbours found at home by the squared distance, `reach`, within which the true ones lie.
 
         A query that found fewer than k takes its bound from a few delegates of every tile, or else it would visit all.
         """
-        reach = F.get("neighbours", self.k - 1)["squared_distance"]
+        reach = kth_squared_distance(self.k)
+        searched = at_home.select(GROUP, *HOUR_KEY, "point", F.col("tile").alias("home"), "neighbours")
         stranded = searched.where(reach.isNull()).drop("neighbours")
         if not stranded.isEmpty():
             delegates = materialize(self._earliest(tiling.points, TILE_KEY))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aerosol_qc.models.points import GROUP, SCORES, Points, apply_to_shards, coordinates, scored, squared_distances
+from aerosol_qc.models.points import GROUP, SCORES, Points, Shards, coordinates, scored, squared_distances
 from aerosol_qc.models.summary import condense, summarise, weighted_points
 
 TRAINING_POINTS = 768
@@ -33,7 +33,7 @@ def one_class_scores(points: Points, nu: float = 0.5, gamma: float | None = None
     return points.by_size(
         small=lambda group: score(group, group),
         schema=SCORES,
-        large=lambda large: apply_to_shards(large.rows, summarise(large), [GROUP], score, SCORES),
+        large=lambda large: Shards(large.rows, [GROUP]).apply(summarise(large), score, SCORES),
     )
 
 

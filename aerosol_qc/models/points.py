@@ -10,12 +10,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerosol_qc.functions.values import ColumnOrName
-from aerosol_qc.operators.joins import join_salted, with_group_stats
+from aerosol_qc.operators.joins import Lookup, with_group_stats
 from aerosol_qc.session import materialize, shuffle_partitions
 from aerosol_qc.species import HOUR_KEY, STATION, TIME
 
@@ -82,12 +82,6 @@ def hash_below(bound: ColumnOrName, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), TIME, STATION), bound)
 
 
-def shard_count(rows: Column, spark: SparkSession) -> Column:
-    """Into how many shards a key with this many rows is split."""
-    for_idle_tasks = F.least(F.ceil(rows / SHARD_ROWS[0]), F.lit(shuffle_partitions(spark)))
-    return F.greatest(for_idle_tasks, F.ceil(rows / SHARD_ROWS[1]))
-
-
 def _grouped(rows: DataFrame, keys: Sequence[str]):
     """Batches take long for their size, so their tasks must not be merged as small ones otherwise are."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
@@ -100,25 +94,35 @@ def apply_to_batches(
     return _grouped(rows, keys).applyInArrow(lambda batch: function(batch), schema)
 
 
-def apply_to_shards(
-    rows: DataFrame,
-    side: DataFrame,
-    keys: Sequence[str],
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
-) -> DataFrame:
-    """Call `function(shard, side rows)` on bounded shards of each key's rows.
-
-    A key may have any number of rows, but only a bounded number of side rows, such as a model, which every shard
-    receives. They are spread over the tasks before they are copied, so that no single task makes all the copies.
-    """
-    shards = rows.groupBy(*keys).agg(shard_count(F.count("*"), rows.sparkSession).alias("_shards"))
-    sharded = join_salted(rows, shards, keys).select(*rows.columns, hash_below("_shards").alias("_shard"))
-    spread = side.repartition(F.xxhash64(*side.columns)).toDF(*side.columns)
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    copies = join_salted(spread, shards, keys).select(*side.columns, every_shard.alias("_shard"))
-    both = _grouped(sharded, [*keys, "_shard"]).cogroup(_grouped(copies, [*keys, "_shard"]))
-    return both.applyInArrow(lambda shard, copy: function(shard.drop("_shard"), copy.drop("_shard")), schema)
+class Shards:
+    """Stored station-hours, with those of each key split into shards of a bounded size."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        sizes = rows.groupBy(*keys).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        size = int(np.clip((total or 0) // shuffle_partitions(rows.sparkSession), *SHARD_ROWS))
+        self.most_per_key = -(-(largest or 0) // size)
+        self._rows = rows
+        if self.most_per_key > 1:
+            split = sizes.where(F.col("count") > size).select(*keys, F.ceil(F.col("count") / size).alias("_shards"))
+            self._split_keys = Lookup(materialize(split), keys)
+
+    def apply(self, side: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
+        """Call `function(shard, side rows)` on every shard.
+
+        A key may have only a bounded number of side rows, such as a model, and each of its shards receives them.
+        They are spread over the tasks before they are copied, so that no single task makes all the copies.
+        """
+        rows, side = self._rows, side.toDF(*side.columns)
+        if self.most_per_key <= 1:
+            rows, side = rows.withColumn("_shard", F.lit(0)), side.withColumn("_shard", F.lit(0))
+        else:
+            count, spread = F.coalesce("_shards", F.lit(1)), side.repartition(F.xxhash64(*side.columns))
+            rows = self._split_keys.join(rows).withColumn("_shard", hash_below(count)).drop("_shards")
+            side = self._split_keys.join(spread).withColumn("_shard", F.explode(F.sequence(F.lit(0), count - 1)))
+        both = _grouped(rows, [*self.keys, "_shard"]).cogroup(_grouped(side.drop("_shards"), [*self.keys, "_shard"]))
+        return both.applyInArrow(lambda shard, copy: function(shard.drop("_shard"), copy.drop("_shard")), schema)
 
 
 def coordinates(batch: pa.Table) -> np.ndarray:

@@ -7,6 +7,41 @@ CHUNK_QUERIES = 256
 MAX_OPEN_PAIRS = 100_000
 
 
+def nearest_in_batch(
+    queries: np.ndarray,
+    query_owners: np.ndarray,
+    references: np.ndarray,
+    reference_owners: np.ndarray,
+    k: int,
+    reach: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's k nearest references, within its squared `reach` if given.
+
+    Returns their squared distances and their indices, nearest first, padded with infinity and -1. A query and a
+    reference with the same owner are never neighbours. Of equally distant references the first wins.
+    """
+    useful = _useful_references(references, reference_owners, k)
+    distances, indices = _Tree(references[useful], reference_owners[useful]).nearest(queries, query_owners, k, reach)
+    return distances, np.where(indices >= 0, useful[indices], -1)
+
+
+def _useful_references(points: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
+    """Of equal points only the first 2k, at most k of them from one owner, can be anybody's neighbour."""
+    useful = np.arange(len(points))
+    if _earlier_copies(points).max() >= 2 * k:
+        useful = useful[_earlier_copies(np.column_stack([points, owners])) < k]
+        useful = useful[_earlier_copies(points[useful]) < 2 * k]
+    return useful
+
+
+def _earlier_copies(rows: np.ndarray) -> np.ndarray:
+    order, places = np.lexsort(rows.T), np.arange(len(rows))
+    is_new = np.concatenate([[True], (rows[order[1:]] != rows[order[:-1]]).any(axis=1)])
+    copies = np.empty(len(rows), dtype=int)
+    copies[order] = places - np.maximum.accumulate(places * is_new)
+    return copies
+
+
 def _sum_of_squares(differences) -> np.ndarray:
     """Summed in the order of the coordinates, so that a bound and the distance it bounds round alike."""
     total = 0.0
@@ -23,11 +58,8 @@ def _levels(leaves: np.ndarray, merge: np.ufunc) -> list[np.ndarray]:
     return levels
 
 
-class BatchIndex:
-    """A balanced k-d tree that many queries descend at once.
-
-    A query and a reference with the same owner are never neighbours. Of equally distant references the first wins.
-    """
+class _Tree:
+    """A balanced k-d tree that many queries descend at once."""
 
     def __init__(self, points: np.ndarray, owners: np.ndarray):
         self.points, self.owners = points, owners
@@ -48,11 +80,7 @@ class BatchIndex:
         self.sole_owners = [np.where(low == high, low, -1) for low, high in zip(first, last)]
         self.values = np.where(members < len(points), values, np.nan)
 
-    def nearest(self, queries: np.ndarray, owners: np.ndarray, k: int, reach: np.ndarray | None = None):
-        """Each query's k nearest references, within its squared `reach` if given.
-
-        Returns their squared distances and their indices, nearest first, padded with infinity and -1.
-        """
+    def nearest(self, queries: np.ndarray, owners: np.ndarray, k: int, reach: np.ndarray | None):
         reach = self._bounds(queries, owners, k) if reach is None else reach
         distances, indices = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
         chunks = _chunks(np.arange(len(queries)))
@@ -81,7 +109,7 @@ class BatchIndex:
         for half in (surrounded[::2], surrounded[1::2]):
             stuck, others = np.isinf(bounds) & np.isin(owners, half), ~np.isin(self.owners, half)
             if stuck.any() and others.any():
-                without = BatchIndex(self.points[others], self.owners[others])
+                without = _Tree(self.points[others], self.owners[others])
                 bounds[stuck] = without._bounds_nearby(queries[stuck], owners[stuck], k)
         return bounds
 

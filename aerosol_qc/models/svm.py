@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosol_qc.models import points as batches
-from aerosol_qc.models.points import GROUP, apply_to_batches, apply_to_shards, coordinates, hash_below, in_time_order
+from aerosol_qc.models.points import GROUP, Shards, apply_to_batches, coordinates, hash_below, in_time_order
 from aerosol_qc.operators.joins import join_salted
 from aerosol_qc.session import materialize
 from aerosol_qc.species import HOUR_KEY, STATION, TIME
@@ -51,26 +51,26 @@ def train_svm(training: DataFrame, dimensions: int, cost: float = 1.0) -> DataFr
         )
     )
     # The last bits of a variance depend on the order of summation, and must not reach the choice of landmarks.
-    described = materialize(described.withColumn("gamma", F.col("gamma").cast("float").cast("double")))
+    described = described.withColumn("gamma", F.col("gamma").cast("float").cast("double"))
     in_first_shard = hash_below(F.ceil(F.col("size") / batches.SMALL_GROUP_ROWS)) == 0
     first_shards = join_salted(training, described, [GROUP]).where(in_first_shard)
     models = materialize(apply_to_batches(first_shards, [GROUP], lambda shard: _fit_shard(shard, cost), MODELS))
 
-    finished = []
+    finished, shards = [], None
     for _ in range(MAX_STEPS):
         unfinished = models.where(F.col("step").isNotNull())
-        largest = unfinished.join(described, GROUP).agg(F.max("size")).first()[0]
-        if largest is None:
+        if unfinished.isEmpty():
             break
+        if shards is None:
+            shards = Shards(materialize(join_salted(training, unfinished.select(GROUP), [GROUP], "left_semi")), [GROUP])
         finished.append(models.where(F.col("step").isNull()))
-        models = materialize(_step_on_all_points(training, unfinished, largest, cost))
+        models = materialize(_step_on_all_points(shards, unfinished, cost))
     return reduce(DataFrame.unionByName, finished, models).drop("step")
 
 
 def predict_svm(points: DataFrame, models: DataFrame) -> DataFrame:
     """The `margin` and `prediction` of each point whose group has a model. A sole label has no margin."""
-    labelled = points.select(GROUP, *HOUR_KEY, "point", "label")
-    return apply_to_shards(labelled, models, [GROUP], _predict_shard, PREDICTIONS)
+    return Shards(points.select(GROUP, *HOUR_KEY, "point", "label"), [GROUP]).apply(models, _predict_shard, PREDICTIONS)
 
 
 def _kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
@@ -180,11 +180,9 @@ def _fit_shard(shard: pa.Table, cost: float) -> pa.Table:
     return _with_vector(_with_vector(model, "weights", weights), "step", None if is_final else np.zeros(len(weights)))
 
 
-def _step_on_all_points(training: DataFrame, models: DataFrame, largest_group: int, cost: float) -> DataFrame:
+def _step_on_all_points(shards: Shards, models: DataFrame, cost: float) -> DataFrame:
     """One Newton step. The sums of the shards are added up in a tree, so that no task receives many of them."""
-    points = join_salted(training, models.select(GROUP), [GROUP], "left_semi")
-    sums = apply_to_shards(points, models, [GROUP], _sum_shard, SUMS)
-    most_shards = models.select(batches.shard_count(F.lit(largest_group), models.sparkSession)).first()[0]
+    sums, most_shards = shards.apply(models, _sum_shard, SUMS), shards.most_per_key
     while most_shards > SUM_FAN_IN:
         most_shards = -(-most_shards // SUM_FAN_IN)
         parts = sums.withColumn("part", F.pmod(F.xxhash64(F.col("sums")[1]), F.lit(most_shards)))
@@ -194,6 +192,8 @@ def _step_on_all_points(training: DataFrame, models: DataFrame, largest_group: i
 
 def _sum_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
     """The row count, how far the step moves the margins, and the loss and its derivatives at each fraction of it."""
+    if not model.num_rows:
+        return model.append_column("sums", model["weights"])
     feature_map, weights, step = FeatureMap.of(model), _vector(model, "weights"), _vector(model, "step")
     corner, moved = LARGE_GROUP_CORNERS[-1], 0.0
     losses = np.zeros(len(LARGE_GROUP_FRACTIONS))

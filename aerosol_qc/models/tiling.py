@@ -15,16 +15,15 @@ TILE_KEY = (GROUP, "tile")
 ROOT_TILE = 1
 MAX_DEPTH = 6
 CUT_SAMPLE_ROWS = 4096
-CUTS = f"{GROUP} bigint, tile bigint, depth int, axes array<int>, cuts array<double>"
+CUTS = f"{GROUP} bigint, tile bigint, axes array<int>, cuts array<double>"
 
-# The leaves of a tile's tree that a ball of squared radius `_reach` touches. Node i has children 2i + 1 and 2i + 2.
-TOUCHED_LEAVES = """
-    aggregate(sequence(1, depth), array(0), (nodes, level) -> flatten(transform(nodes, node ->
-        CASE WHEN (point[axes[node]] - cuts[node]) * (point[axes[node]] - cuts[node]) <= _reach
-             THEN array(2 * node + 1, 2 * node + 2)
-             WHEN point[axes[node]] <= cuts[node] THEN array(2 * node + 1)
-             ELSE array(2 * node + 2) END)))
-"""
+# One step down a tile's tree, to each child that a ball of squared radius `_reach` touches. Node i has the children
+# 2i + 1 and 2i + 2; a leaf has no cut, and stays where it is.
+PAST_CUT = "(get(point, get(axes, _node)) - get(cuts, _node))"
+STEP_DOWN = f"""explode(CASE WHEN {PAST_CUT} * {PAST_CUT} <= _reach THEN array(2 * _node + 1, 2 * _node + 2)
+                             WHEN {PAST_CUT} <= 0 THEN array(2 * _node + 1)
+                             WHEN {PAST_CUT} > 0 THEN array(2 * _node + 2)
+                             ELSE array(_node) END)"""
 
 
 @dataclass(frozen=True)
@@ -69,10 +68,11 @@ def _in_root(points: DataFrame) -> DataFrame:
 
 
 def _descend(tiled: DataFrame, level: Lookup, squared_radius: Column) -> DataFrame:
-    leaves = F.explode_outer(F.expr(TOUCHED_LEAVES))
-    child = F.col("tile") * 2 ** (MAX_DEPTH + 1) + F.col("_leaf")
-    joined = level.join(tiled).withColumn("_reach", squared_radius).withColumn("_leaf", leaves)
-    return joined.withColumn("tile", F.coalesce(child, "tile")).select(*tiled.columns)
+    walking = level.join(tiled).withColumns({"_reach": squared_radius, "_node": F.lit(0)})
+    for _ in range(MAX_DEPTH):
+        walking = walking.withColumn("_node", F.expr(STEP_DOWN))
+    child = F.when(F.col("_node") > 0, F.col("tile") * 2 ** (MAX_DEPTH + 1) + F.col("_node"))
+    return walking.withColumn("tile", F.coalesce(child, "tile")).select(*tiled.columns)
 
 
 def _grow_tree(sample: pa.Table, tile_rows: int) -> pa.Table:
@@ -85,7 +85,7 @@ def _grow_tree(sample: pa.Table, tile_rows: int) -> pa.Table:
         nodes += [nodes[node][goes_left], nodes[node][~goes_left]]
         axes.append(axis)
         cuts.append(cut)
-    tree = {"depth": pa.array([depth], pa.int32()), "axes": pa.array([axes], pa.list_(pa.int32())), "cuts": [cuts]}
+    tree = {"axes": pa.array([axes], pa.list_(pa.int32())), "cuts": [cuts]}
     return pa.table({key: sample[key][:1] for key in TILE_KEY} | tree)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions import chemistry, rules
+from aerosol_qc.functions.hours import add_hours
 from aerosol_qc.functions.values import all_present, blank_where, clearly_exceeds, count_present, named
 from aerosol_qc.operators.joins import join_salted
 from aerosol_qc.operators.quantiles import exact_percentiles
 from aerosol_qc.operators.ranking import drop_top_k, flag_top_k
-from aerosol_qc.operators.series import complete_rows, values_with_neighbours, with_adjacent, with_changes
+from aerosol_qc.operators.series import complete_rows, values_with_neighbours, with_adjacent, with_changes, with_month
+from aerosol_qc.operators.spells import join_across_periods, merge_spells
 from aerosol_qc.session import materialize
 from aerosol_qc.species import CARBON_VIEW, HOUR_KEY, ION_VIEW, IONS, MEASURES, METALS, MONTH, PM, SNA, STATION, TIME
 
@@ -22,8 +24,7 @@ def check_pm(series: DataFrame) -> DataFrame:
     """Size ratios and steps of particle mass, and PM2.5 under each of the two jump masks."""
     return with_changes(series, PM).select(
         *HOUR_KEY,
-        chemistry.pm_ratio().alias("pm_ratio"),
-        chemistry.coarse_mass().alias("coarse"),
+        *named(chemistry.derived("pm_ratio", "coarse")),
         (~rules.pm_consistent()).alias("inconsistent"),
         *[f"{name}_diff" for name in PM],
         *[f"{name}_change" for name in PM],
@@ -38,18 +39,16 @@ def check_ions(series: DataFrame, exempt_clean_or_dusty: bool = False) -> DataFr
 
     The balance is not expected to hold in clean or dusty air, so such hours can be exempted from the blanking.
     """
-    totals, rejected = chemistry.ion_totals(), ~rules.ions_balanced()
+    quantities = chemistry.derived(*chemistry.ION_TOTALS, "acid_eq", "nh4_eq", "balance")
+    rejected = ~rules.ions_balanced()
     if exempt_clean_or_dusty:
         rejected &= ~F.coalesce(rules.is_clean() | rules.is_dusty(), F.lit(False))
     return series.select(
         *HOUR_KEY,
         count_present(IONS).alias("n_ions"),
-        *named(totals),
-        chemistry.acid_equivalents().alias("acid_eq"),
-        chemistry.ammonium_equivalents().alias("nh4_eq"),
-        chemistry.sna_balance().alias("balance"),
+        *named(quantities),
         rules.ions_balanced().alias("balance_ok"),
-        blank_where(rejected, totals["sna"]).alias("sna_checked"),
+        blank_where(rejected, quantities["sna"]).alias("sna_checked"),
         all_present(ION_VIEW).alias("complete"),
     )
 
@@ -128,6 +127,15 @@ def isolated_spikes(series: DataFrame, measures: Sequence[str], limit: float = r
     return spikes.select(*HOUR_KEY, "measure", direction.alias("direction"), "value", *neighbours)
 
 
+def frozen_runs(series: DataFrame, measures: Sequence[str], min_hours: int) -> DataFrame:
+    """The runs of at least `min_hours`, and at least two, consecutive hours with one and the same value."""
+    keys = [STATION, "measure", "value"]
+    repeats = values_with_neighbours(series, measures, max_gap_hours=1).where(F.col("value") == F.col("prev_value"))
+    pieces = with_month(repeats).withColumns({"first_hour": add_hours(TIME, -1), "last_hour": F.col(TIME)})
+    runs = join_across_periods(merge_spells(pieces, [*keys, MONTH]), keys, MONTH)
+    return runs.where(F.col("n_hours") >= min_hours).drop("outage_hours")
+
+
 def clean_series(series: DataFrame) -> DataFrame:
     """All 41 measures under the masks of all families, each judged on the values before any blanking."""
     masks = {

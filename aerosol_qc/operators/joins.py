@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from aerosol_qc.functions.values import named
-from aerosol_qc.session import shuffle_partitions
+from aerosol_qc.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
 MAX_SALTS = 64
+HOT_KEYS = 1000
 
 
 def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with few rows per key, spreading each key over several tasks.
+    """Join rows to a far smaller table, such as their own aggregates, spreading each key over several tasks.
 
     The salt is the row's input partition. That parts even identical rows, keeps neighbouring rows together for a
     later aggregation, and is the same when a lost task is run again. Adaptive execution broadcasts the table if it
@@ -26,6 +27,21 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_salting_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a table that is too large to repeat. An extra pass finds the most frequent keys, to salt only those."""
+    salts, key = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+    frequent = rows.groupBy(key.alias("_hot")).count().orderBy(F.col("count").desc()).limit(HOT_KEYS)
+    hot = F.broadcast(materialize(frequent.select("_hot", F.lit(salts).alias("_salts"))))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        typed = side.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
+        return typed.join(hot, key == F.col("_hot"), "left").drop("_hot").fillna({"_salts": 1})
+
+    salted = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+    copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
 def with_group_stats(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of its group to every row: a window over the group, without the group in one task."""
     return join_salted(rows, rows.groupBy(*keys).agg(*named(aggregates)), keys)
@@ -42,7 +58,7 @@ def _value_bytes(field: StructField) -> Column:
 class Lookup:
     """A table of numbers, texts or arrays of numbers that is measured once and then joined any number of times.
 
-    It is broadcast if it holds at most `BROADCAST_BYTES`, which spares the rows a shuffle, and salted otherwise.
+    It is broadcast if it holds at most `BROADCAST_BYTES`, which spares the rows a shuffle.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -53,4 +69,4 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if self.size <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return join_salted(rows, self.table.hint("merge"), self.keys, how)
+        return join_salting_hot_keys(rows, self.table, self.keys, how)

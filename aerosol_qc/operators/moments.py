@@ -1,7 +1,7 @@
 """Centred second moments of pairs of columns, from which correlations and fitted lines follow.
 
-A table of moments has `n`, `mean_x`, `mean_y`, the sums of squared and multiplied deviations `sxx`, `syy` and `sxy`,
-and `range_x` and `range_y`. The ranges tell a constant column exactly, where rounding leaves its `sxx` above zero.
+A table of moments has `n`, `mean_x`, `mean_y`, and the sums of squared and multiplied deviations `sxx`, `syy` and
+`sxy`. The sum of squares of a constant column is exactly zero, and never a remnant of rounding.
 """
 
 from collections.abc import Sequence
@@ -16,24 +16,26 @@ from aerosol_qc.operators.series import complete_rows, with_month
 from aerosol_qc.species import MONTH, STATION
 
 MONTHLY_MOMENTS = (
-    f"{STATION} bigint, x int, y int, n bigint, sxy double, "
-    "mean_x double, sxx double, min_x double, max_x double, mean_y double, syy double, min_y double, max_y double"
+    f"{STATION} bigint, x int, y int, n bigint, mean_x double, mean_y double, sxx double, syy double, sxy double"
 )
+MIN_KEPT_SPREAD = 1e-4
 
 
-def moments(rows: DataFrame, keys: Sequence[str], x: ColumnOrName, y: ColumnOrName) -> DataFrame:
-    """The moments of one pair in each group, over the rows that have both values."""
+def moments(rows: DataFrame, keys: Sequence[str], x: ColumnOrName, y: ColumnOrName, min_range: float = 0) -> DataFrame:
+    """The moments of one pair in each group, over the rows that have both. A range under `min_range` is constant."""
+    def squares(name: str) -> Column:
+        width = F.max(name) - F.min(name)
+        return F.when((width > 0) & (width >= min_range), F.var_pop(name) * n).otherwise(0.0)
+
     pairs = complete_rows(rows.select(*keys, as_column(x).alias("_x"), as_column(y).alias("_y")), ["_x", "_y"])
     n = F.count("*")
     return pairs.groupBy(*keys).agg(
         n.alias("n"),
         F.avg("_x").alias("mean_x"),
         F.avg("_y").alias("mean_y"),
-        (F.var_pop("_x") * n).alias("sxx"),
-        (F.var_pop("_y") * n).alias("syy"),
+        squares("_x").alias("sxx"),
+        squares("_y").alias("syy"),
         (F.covar_pop("_x", "_y") * n).alias("sxy"),
-        (F.max("_x") - F.min("_x")).alias("range_x"),
-        (F.max("_y") - F.min("_y")).alias("range_y"),
     )
 
 
@@ -53,39 +55,62 @@ def pairwise_moments(series: DataFrame, columns: Sequence[str]) -> DataFrame:
     pair, n = Window.partitionBy(STATION, "x", "y"), F.col("n")
     centres = {f"centre_{v}": F.sum(n * F.col(f"mean_{v}")).over(pair) / F.sum(n).over(pair) for v in "xy"}
     dx, dy = (F.col(f"mean_{v}") - F.col(f"centre_{v}") for v in "xy")
+
+    def between_months(mean: str, deviation: Column) -> Column:
+        return F.when(F.min(mean) < F.max(mean), F.sum(n * deviation * deviation)).otherwise(0.0)
+
     pooled = monthly.withColumns(centres).groupBy(STATION, "x", "y").agg(
         F.sum(n).alias("n"),
         F.max("centre_x").alias("mean_x"),
         F.max("centre_y").alias("mean_y"),
-        F.sum(F.col("sxx") + n * dx * dx).alias("sxx"),
-        F.sum(F.col("syy") + n * dy * dy).alias("syy"),
+        (F.sum("sxx") + between_months("mean_x", dx)).alias("sxx"),
+        (F.sum("syy") + between_months("mean_y", dy)).alias("syy"),
         F.sum(F.col("sxy") + n * dx * dy).alias("sxy"),
-        (F.max("max_x") - F.min("min_x")).alias("range_x"),
-        (F.max("max_y") - F.min("min_y")).alias("range_y"),
     )
     return pooled.withColumns({v: F.get(F.lit(names), v) for v in "xy"})
 
 
 def _monthly_moments(month: pa.Table, names: list[str]) -> pa.Table:
+    """Matrix products give all pairs at once; entry (i, j) describes column i over the rows that also have j.
+
+    Where a pair's spread is lost against its distance from the column's mean, the pair is summed again on its own.
+    That also leaves a constant column with exactly its value as mean and exactly no spread.
+    """
     values = np.array([month[name].to_numpy() for name in names], dtype=float)
     present = ~np.isnan(values)
-    shared_rows = present.astype(float) @ present.T.astype(float)
-    x, y = np.nonzero(np.triu(shared_rows, 1))
-    both, n = present[x] & present[y], shared_rows[x, y].astype(np.int64)
-    result = {STATION: pa.repeat(month[STATION][0], len(n)), "x": x.astype(np.int32), "y": y.astype(np.int32), "n": n}
-    deviations = []
-    for v, chosen in (("x", values[x]), ("y", values[y])):
-        result[f"min_{v}"] = chosen.min(axis=1, where=both, initial=np.inf)
-        result[f"max_{v}"] = chosen.max(axis=1, where=both, initial=-np.inf)
-        result[f"mean_{v}"] = mean = chosen.sum(axis=1, where=both) / n
-        deviations.append(np.where(both, chosen - mean[:, None], 0.0))
-        result[f"s{v}{v}"] = np.einsum("pr,pr->p", deviations[-1], deviations[-1])
-    return pa.table(result | {"sxy": np.einsum("pr,pr->p", *deviations)})
+    centres = np.nansum(values, axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
+    offsets, ones = np.where(present, values - centres, 0.0), present.astype(float)
+    n, raw_squares = ones @ ones.T, offsets**2 @ ones.T
+    shifts = offsets @ ones.T / np.maximum(n, 1)
+    means, squares, products = centres + shifts, raw_squares - n * shifts**2, offsets @ offsets.T - n * shifts * shifts.T
+
+    is_lost = squares <= MIN_KEPT_SPREAD * raw_squares
+    for i in np.flatnonzero((is_lost & (n > 0)).any(axis=1)):
+        j = np.flatnonzero(is_lost[i] & (n[i] > 0))
+        both = present[i] & present[j]
+        (means[i, j], own), (means[j, i], other) = _deviations(values[[i] * len(j)], both), _deviations(values[j], both)
+        squares[i, j], squares[j, i] = (own * own).sum(axis=1), (other * other).sum(axis=1)
+        products[i, j] = products[j, i] = (own * other).sum(axis=1)
+
+    x, y = np.nonzero(np.triu(n, 1))
+    return pa.table({
+        STATION: pa.repeat(month[STATION][0], len(x)), "x": x.astype(np.int32), "y": y.astype(np.int32),
+        "n": n[x, y].astype(np.int64), "mean_x": means[x, y], "mean_y": means[y, x],
+        "sxx": squares[x, y], "syy": squares[y, x], "sxy": products[x, y],
+    })
+
+
+def _deviations(values: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of each row's counted values, taken relative to the first of them, and the deviations from it."""
+    first = values[np.arange(len(values)), counted.argmax(axis=1)]
+    offsets = np.where(counted, values - first[:, None], 0.0)
+    shift = offsets.sum(axis=1) / counted.sum(axis=1)
+    return first + shift, np.where(counted, offsets - shift[:, None], 0.0)
 
 
 def in_both_directions(pairs: DataFrame) -> DataFrame:
     """Pairwise moments with a second row for each pair, in which x and y change places."""
-    mirrored = {"x": "y", "mean_x": "mean_y", "sxx": "syy", "range_x": "range_y"}
+    mirrored = {"x": "y", "mean_x": "mean_y", "sxx": "syy"}
     mirrored |= {right: left for left, right in mirrored.items()}
     backward = F.struct(*[F.col(mirrored.get(name, name)).alias(name) for name in pairs.columns])
     return pairs.select(F.inline(F.array(F.struct(*pairs.columns), backward)))
@@ -94,7 +119,7 @@ def in_both_directions(pairs: DataFrame) -> DataFrame:
 def pearson() -> Column:
     """The correlation in a table of moments; null if either side is constant."""
     r = ratio("sxy", F.sqrt("sxx") * F.sqrt("syy"))
-    return F.when((F.col("range_x") > 0) & (F.col("range_y") > 0), r / F.greatest(F.abs(r), F.lit(1.0)))
+    return r / F.greatest(F.abs(r), F.lit(1.0))
 
 
 def correlations(series: DataFrame, columns: Sequence[str]) -> DataFrame:

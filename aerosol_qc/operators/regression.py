@@ -19,7 +19,7 @@ def with_lines(pair_moments: DataFrame, min_rows: int = 3, allow_flat: bool = Tr
 
     There is no line with too few rows or a constant x, nor with a constant y unless `allow_flat`.
     """
-    fits = (F.col("n") >= min_rows) & (F.col("range_x") > 0) & ((F.col("range_y") > 0) | F.lit(allow_flat))
+    fits = (F.col("n") >= min_rows) & (F.col("sxx") > 0) & ((F.col("syy") > 0) | F.lit(allow_flat))
     slope = F.when(fits, ratio("sxy", "sxx"))
     return pair_moments.withColumns({
         "intercept": F.col("mean_y") - slope * F.col("mean_x"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.functions import rules
 from aerosol_qc.functions.chemistry import NANOGRAMS_PER_MICROGRAM
-from aerosol_qc.functions.values import all_present, ratio, translate
+from aerosol_qc.functions.values import all_present, name_at, packed, ratio, translate
 from aerosol_qc.operators.series import with_adjacent
 from aerosol_qc.species import CARBON, HOUR_KEY, METALS, MONTH, PM, SNA, STATION, TIME
 
@@ -99,19 +99,16 @@ def _spike_direction(value: str, before: str, after: str) -> Column:
 
 def _flagged_values(series: DataFrame) -> DataFrame:
     """One row per broken rule and doubted value, with the value's neighbours and the hour's context."""
-    hours = with_adjacent(series, ("pm25", *REVIEWED), MAX_CONTEXT_GAP_HOURS).select(
-        *HOUR_KEY,
-        _day_regime().alias("day_regime"),
-        _spike_direction("pm25", "previous.pm25", "following.pm25").alias("pm25_direction"),
-        _doubted_positions().alias("doubted"),
-        *[F.expr(f"array({', '.join(f'{row}`{name}`' for name in REVIEWED)})").alias(column)
-          for column, row in (("value", ""), ("prev_value", "previous."), ("next_value", "following."))],
-    )
+    judged = series.withColumns({"doubted": _doubted_positions(), "cells": packed(REVIEWED)})
+    pm25_direction = _spike_direction("pm25", "previous.pm25", "following.pm25")
+    cells = {"value": "cells", "prev_value": "previous.cells", "next_value": "following.cells"}
     return (
-        hours.select("*", F.explode("doubted").alias("rule_name", "positions"))
+        with_adjacent(judged, ["pm25", "cells"], MAX_CONTEXT_GAP_HOURS)
+        .withColumns({"day_regime": _day_regime(), "pm25_direction": pm25_direction})
+        .select("*", F.explode("doubted").alias("rule_name", "positions"))
         .withColumn("position", F.explode("positions"))
-        .withColumns({name: F.get(name, "position") for name in ("value", "prev_value", "next_value")})
-        .withColumn("measure", F.get(F.lit(list(REVIEWED)), "position"))
+        .withColumns({name: F.get(array, "position") for name, array in cells.items()})
+        .withColumn("measure", name_at(REVIEWED, "position"))
         .where(F.col("value").isNotNull())
     )
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import hours_between, local_time, month_key, parse_hour_text
 from aerosol_qc.functions.rules import relative_change
-from aerosol_qc.functions.values import all_present, count_present, decode_sentinel, missing_names, positive
+from aerosol_qc.functions.values import (
+    all_present,
+    count_present,
+    decode_sentinel,
+    missing_names,
+    name_at,
+    packed,
+    positive,
+)
 from aerosol_qc.species import COORDINATES, FAMILY_VIEWS, HOUR_KEY, MEASURES, MONTH, STATION, TIME
 
 
@@ -77,9 +85,16 @@ def in_episode(start: datetime, end: datetime) -> Column:
     return F.col(MONTH).between(month_key(start), month_key(end)) & (F.col(TIME) > start) & (F.col(TIME) < end)
 
 
-def melt(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str = "measure") -> DataFrame:
-    """One row per value that is present: the keys, its column's name, and `value`."""
-    return rows.unpivot(list(keys), list(columns), name, "value").where(F.col("value").isNotNull())
+def melt(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str = "measure", keep_nulls: bool = False
+) -> DataFrame:
+    """One row per value that is present: the keys, its column's name, and `value`.
+
+    Looping over an array generates far less code than `unpivot`, which repeats itself for every column.
+    """
+    values = rows.select(*keys, F.posexplode(packed(columns)).alias("_position", "value"))
+    values = values.select(*keys, name_at(columns, "_position").alias(name), "value")
+    return values if keep_nulls else complete_rows(values, ["value"])
 
 
 def with_adjacent(rows: DataFrame, columns: Sequence[str], max_gap_hours: int | None = None) -> DataFrame:
@@ -127,7 +142,12 @@ def values_with_neighbours(
     rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), max_gap_hours: int | None = None
 ) -> DataFrame:
     """One row per value that is present, with `prev_value` and `next_value` from the adjacent rows."""
-    cells = ", ".join(f"'{name}', `{name}`, previous.`{name}`, following.`{name}`" for name in columns)
-    stacked = f"stack({len(columns)}, {cells}) AS (measure, value, prev_value, next_value)"
-    linked = with_adjacent(rows, columns, max_gap_hours)
-    return linked.selectExpr(*HOUR_KEY, *keep, stacked).where(F.col("value").isNotNull())
+    linked = with_adjacent(rows.withColumn("cells", packed(columns)), ["cells"], max_gap_hours)
+    values = complete_rows(linked.select("*", F.posexplode("cells").alias("_position", "value")), ["value"])
+    return values.select(
+        *HOUR_KEY, *keep,
+        name_at(columns, "_position").alias("measure"),
+        "value",
+        F.get("previous.cells", "_position").alias("prev_value"),
+        F.get("following.cells", "_position").alias("next_value"),
+    )

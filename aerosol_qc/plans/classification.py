@@ -13,7 +13,7 @@ from aerosol_qc.functions.rules import carbon_label
 from aerosol_qc.functions.values import named
 from aerosol_qc.models import bayes, classifiers
 from aerosol_qc.models.metrics import accuracy, classification_report, confusion_counts
-from aerosol_qc.models.neighbours import NeighbourSearch
+from aerosol_qc.models.neighbours import NeighbourSearch, kth_squared_distance
 from aerosol_qc.models.points import GROUP, as_points
 from aerosol_qc.operators.checks import drop_extreme_carbon
 from aerosol_qc.operators.joins import join_salted, with_group_stats
@@ -26,6 +26,7 @@ __all__ = [
     "carbon_label_counts",
     "carbon_training_set",
     "carbon_classifier_training",
+    "carbon_held_out_accuracy",
     "carbon_cross_station_validation",
     "carbon_bayes_labels",
     "carbon_knn_labels",
@@ -63,6 +64,15 @@ def _split_each_station(spark: SparkSession, data_dir: str, test_share: float, s
     return with_test_flag(features, test_share, seed)
 
 
+def _predict_held_out(rows: DataFrame) -> DataFrame:
+    training, held_out = carbon_points(rows.where(~F.col("is_test"))), carbon_points(rows.where("is_test"))
+    return classifiers.classify(training, held_out, DIMENSIONS)
+
+
+def _accuracy_report(predictions: DataFrame) -> DataFrame:
+    return predictions.groupBy(STATION, "model").agg(F.count("*").alias("n_test"), accuracy())
+
+
 def _label_counts(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(STATION, "label").agg(F.count("*").alias("n_rows"))
 
@@ -92,14 +102,19 @@ def carbon_classifier_training(
     """
     folder = output_folder(spark, output_dir)
     rows = materialize(_split_each_station(spark, data_dir, test_share, seed))
-    training, held_out = carbon_points(rows.where(~F.col("is_test"))), carbon_points(rows.where("is_test"))
-    predictions = materialize(classifiers.classify(training, held_out, DIMENSIONS))
+    predictions = materialize(_predict_held_out(rows))
     write_table(_label_counts(rows), folder, "carbon_label_counts")
-    scores = predictions.groupBy(STATION, "model").agg(F.count("*").alias("n_test"), accuracy())
-    write_table(scores, folder, "held_out_accuracy")
+    write_table(_accuracy_report(predictions), folder, "held_out_accuracy")
     return classifiers.with_prediction_columns(rows.select(*HOUR_KEY, "label", "is_test"), predictions)
 
 
+def carbon_held_out_accuracy(
+    spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = 0
+) -> DataFrame:
+    """Compare the three classifiers at each station by the share of held-out hours that they label correctly."""
+    return _accuracy_report(_predict_held_out(materialize(_split_each_station(spark, data_dir, test_share, seed))))
+
+
 def carbon_cross_station_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_share: float = TEST_SHARE, seed: int = 0
 ) -> DataFrame:
@@ -170,6 +185,6 @@ def approx_network_knn_labels(spark: SparkSession, data_dir: str, k: int = 5) ->
     return found.where(F.size("neighbours") == k).select(
         *HOUR_KEY, "label",
         names.alias("neighbours"),
-        F.sqrt(F.get("neighbours", k - 1)["squared_distance"]).alias("kth_distance"),
+        F.sqrt(kth_squared_distance(k)).alias("kth_distance"),
         *named(classifiers.neighbour_vote()),
     )

@@ -11,7 +11,8 @@ from aerosol_qc.functions.hours import parse_hour_text
 from aerosol_qc.functions.rules import ions_balanced, verdict_counts
 from aerosol_qc.operators.assembly import assemble_hourly, fill_grid, months_with_readings, pivot_months
 from aerosol_qc.operators.series import invalid_lines, series_from_lines, with_month
-from aerosol_qc.session import output_folder
+from aerosol_qc.operators.stations import stations_from_readings
+from aerosol_qc.session import materialize, output_folder
 from aerosol_qc.sources import hour_files, station_files
 from aerosol_qc.sources.progress import run_steps
 from aerosol_qc.sources.sheets import read_station_list
@@ -43,6 +44,14 @@ def delivered_hour_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return hour_files.read_hour_files(spark, source_dir)
 
 
+def _stations_to_assemble(spark: SparkSession, data_dir: str, station_list: str | None) -> DataFrame:
+    if station_list is None:
+        return read_table(spark, data_dir, "station_list")
+    if station_list == "reporting":
+        return materialize(stations_from_readings(read_table(spark, data_dir, "readings")))
+    return read_station_list(spark, station_list)
+
+
 def assemble_hour_files(
     spark: SparkSession,
     data_dir: str,
@@ -55,12 +64,13 @@ def assemble_hour_files(
     """Turn raw readings into one wide file per hour that holds every listed station, and return what the files hold.
 
     `months` are `yyyyMM` and default to all that have readings. `station_list` is a CSV file to use in place of the
-    folder's table. One pass over the readings stores `parameter_hours`; each month then goes from there to
-    `hour_files/yyyyMM`, and a stopped run resumes at its first unfinished month.
+    folder's table, or 'reporting' for all stations found in the readings. One pass over the readings stores
+    `parameter_hours`; each month then goes from there to `hour_files/yyyyMM`, and a stopped run resumes at its first
+    unfinished month.
     """
     folder = output_folder(spark, output_dir)
     readings, catalog = read_table(spark, data_dir, "readings"), read_catalog(spark, data_dir)
-    stations = read_station_list(spark, station_list) if station_list else read_table(spark, data_dir, "station_list")
+    stations = _stations_to_assemble(spark, data_dir, station_list)
     months = months_with_readings(readings) if months is None else sorted(set(months))
     pivoted = with_month(pivot_months(readings, stations, catalog, months, merge))
 

@@ -13,10 +13,18 @@ from aerosol_qc.operators import profile, ranking, sampling
 from aerosol_qc.operators.checks import EXTREME_CARBON_HOURS, by_organic_carbon
 from aerosol_qc.operators.joins import join_salted
 from aerosol_qc.operators.quantiles import exact_percentiles, percentile_names
-from aerosol_qc.operators.series import family_gaps, in_episode, melt, values_with_neighbours, with_adjacent
+from aerosol_qc.operators.series import (
+    family_gaps,
+    family_view,
+    in_episode,
+    melt,
+    rows_missing,
+    values_with_neighbours,
+    with_adjacent,
+)
 from aerosol_qc.session import materialize, output_folder
 from aerosol_qc.sources.sheets import export_csv, read_export
-from aerosol_qc.sources.tables import read_complete, read_series
+from aerosol_qc.sources.tables import read_complete, read_series, read_variables
 from aerosol_qc.species import (
     CARBON,
     CARBON_VIEW,
@@ -27,7 +35,6 @@ from aerosol_qc.species import (
     IONS,
     MEASURES,
     METALS,
-    MONTH,
     PM,
     SNA,
     STATION,
@@ -37,11 +44,13 @@ from aerosol_qc.species import (
 __all__ = [
     "monthly_data_capture",
     "incomplete_rows",
+    "sulfate_gap_hours",
     "ion_missing_patterns",
     "measure_completeness",
     "fullest_stations",
     "complete_row_gaps",
     "measure_summary",
+    "derived_quantity_summary",
     "rule_ratio_summary",
     "step_size_percentiles",
     "network_quantiles",
@@ -71,6 +80,13 @@ def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return family_gaps(read_series(spark, data_dir))
 
 
+def sulfate_gap_hours(
+    spark: SparkSession, data_dir: str, missing: Sequence[str] = ("so4",), present: Sequence[str] = ("nh4",)
+) -> DataFrame:
+    """List the ion hours with a pattern of gaps, by default those that lack sulfate but have ammonium to fill it from."""
+    return rows_missing(family_view(read_series(spark, data_dir, ION_VIEW, required=present), "ion"), missing, present)
+
+
 def ion_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often one ion or particle mass is missing while another is there to fill it from."""
     return profile.missing_patterns(read_series(spark, data_dir, ION_VIEW), [STATION], ION_VIEW)
@@ -105,7 +121,18 @@ def measure_summary(
 ) -> DataFrame:
     """Describe every measure at every station, with metals in µg/m³."""
     series = materialize(read_series(spark, data_dir).withColumns(chemistry.metals_in_micrograms()))
-    return profile.describe(series.unpivot(STATION, list(MEASURES), "measure", "value"), STATION_MEASURE, percents)
+    return profile.describe(melt(series, [STATION], MEASURES, keep_nulls=True), STATION_MEASURE, percents)
+
+
+def derived_quantity_summary(
+    spark: SparkSession,
+    data_dir: str,
+    quantities: Sequence[str] = ("coarse", "fine_share", *chemistry.ION_TOTALS, "acid_eq", "nh4_eq", "ae", "ce"),
+    percents: Sequence[int] = (50, 80, 90, 95, 99),
+) -> DataFrame:
+    """Describe at each station the coarse mass, the ion totals and the charge equivalents."""
+    series = materialize(read_variables(spark, data_dir, quantities))
+    return profile.describe(melt(series, [STATION], quantities, "quantity"), [STATION, "quantity"], percents)
 
 
 def rule_ratio_summary(
@@ -113,9 +140,7 @@ def rule_ratio_summary(
 ) -> DataFrame:
     """Describe at each station the ratios that the rules test, as a basis for setting their thresholds."""
     quantities = {
-        "pm_ratio": chemistry.pm_ratio(),
-        "balance": chemistry.sna_balance(),
-        "ae_ce": chemistry.charge_ratio(),
+        **chemistry.derived("pm_ratio", "balance", "ae_ce"),
         **{name: F.when(all_present(CARBON_VIEW), value) for name, value in chemistry.carbon_ratios().items()},
     }
     ratios = materialize(read_series(spark, data_dir, ION_VIEW + CARBON).select(STATION, *named(quantities)))
@@ -123,14 +148,17 @@ def rule_ratio_summary(
 
 
 def step_size_percentiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 10, 20, 30, 40, 50, 80, 90, 95, 97, 99)
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = PM + SNA,
+    percents: Sequence[int] = (5, 10, 20, 30, 40, 50, 80, 90, 95, 97, 99),
 ) -> DataFrame:
     """Describe how far particle mass and the main ions move from row to row, to calibrate the jump thresholds."""
     kinds = {
         "absolute": F.abs(F.col("value") - F.col("prev_value")),
         "relative": rules.relative_change("value", "prev_value"),
     }
-    linked = values_with_neighbours(read_series(spark, data_dir, PM + SNA), PM + SNA)
+    linked = values_with_neighbours(read_series(spark, data_dir, measures), measures)
     steps = melt(materialize(linked.select(*STATION_MEASURE, *named(kinds))), STATION_MEASURE, list(kinds), "kind")
     return profile.describe(steps, [*STATION_MEASURE, "kind"], percents).drop("std", "minimum")
 

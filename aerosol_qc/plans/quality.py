@@ -1,5 +1,7 @@
 """Rule-based quality control of particle mass, ions, carbon and metals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from aerosol_qc.operators.profile import retention
 from aerosol_qc.operators.review import review_flagged_values
 from aerosol_qc.operators.series import melt, with_changes
 from aerosol_qc.session import output_folder
-from aerosol_qc.sources.tables import read_complete, read_series, write_months, write_table
-from aerosol_qc.species import CARBON, CARBON_VIEW, HOUR_KEY, ION_VIEW, IONS, METAL_VIEW, METALS, MONTH, PM, SNA, STATION
+from aerosol_qc.sources.tables import read_complete, read_series, read_variables, write_months, write_table
+from aerosol_qc.species import CARBON, CARBON_VIEW, HOUR_KEY, ION_VIEW, METAL_VIEW, METALS, MONTH, PM, SNA, STATION
 
 __all__ = [
     "pm_quality_control",
@@ -26,6 +28,7 @@ __all__ = [
     "station_threshold_jumps",
     "sna_neighbour_spikes",
     "metal_isolated_spikes",
+    "frozen_instrument_runs",
     "metal_limit_exceedances",
     "carbon_bounded_steps",
 ]
@@ -77,13 +80,8 @@ def contextual_validity_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charge_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the anion and cation charge equivalents of every hour, and their ratio."""
-    return read_series(spark, data_dir, IONS).select(
-        *HOUR_KEY,
-        chemistry.anion_equivalents().alias("ae"),
-        chemistry.cation_equivalents().alias("ce"),
-        chemistry.charge_ratio().alias("ae_ce"),
-        (chemistry.charge_ratio() < rules.MAX_CHARGE_RATIO).alias("below_two"),
-    )
+    charges = read_variables(spark, data_dir, ["ae", "ce", "ae_ce"]).drop(MONTH)
+    return charges.withColumn("below_two", F.col("ae_ce") < rules.MAX_CHARGE_RATIO)
 
 
 def clean_dust_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +115,13 @@ def metal_isolated_spikes(spark: SparkSession, data_dir: str, limit: float = rul
     return checks.isolated_spikes(read_series(spark, data_dir, METALS), METALS, limit)
 
 
+def frozen_instrument_runs(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = PM + SNA + CARBON, min_hours: int = 6
+) -> DataFrame:
+    """Find stretches in which an instrument repeats one value hour after hour, which no other rule notices."""
+    return checks.frozen_runs(read_series(spark, data_dir, measures), measures, min_hours)
+
+
 def metal_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each station's metal values outside their normal ranges, and those that dust or clean air may explain."""
     series = read_series(spark, data_dir, METAL_VIEW).withColumns(

@@ -1,5 +1,7 @@
 """How the species move together: correlations, regressions, mass closure, and gap filling from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from aerosol_qc.operators import imputation, regression
 from aerosol_qc.operators.joins import join_salted, with_group_stats
 from aerosol_qc.operators.moments import correlations, in_both_directions, moments, pairwise_moments, pearson
 from aerosol_qc.operators.sampling import with_test_flag
-from aerosol_qc.operators.series import complete_rows, rows_missing
+from aerosol_qc.operators.series import complete_rows, melt, rows_missing
 from aerosol_qc.session import materialize, output_folder
-from aerosol_qc.sources.tables import read_complete, read_series, write_table
+from aerosol_qc.sources.tables import read_complete, read_series, read_variables, write_table
 from aerosol_qc.species import CARBON_VIEW, HOUR_KEY, ION_VIEW, IONS, METAL_VIEW, SNA, STATION, TIME
 
 __all__ = [
@@ -28,6 +30,7 @@ __all__ = [
     "iterative_mass_closure",
     "ion_daily_trend_agreement",
     "ion_gap_filling",
+    "ion_gap_filling_error",
     "ec_gap_filling",
     "partner_gap_filling",
 ]
@@ -36,21 +39,18 @@ MIN_DAILY_HOURS = 3
 MIN_DAILY_RANGE = 1e-9
 
 
-def ion_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def ion_correlations(
+    spark: SparkSession, data_dir: str, variables: Sequence[str] = (*ION_VIEW, "ionic", "sna", "acid_eq", "nh4_eq")
+) -> DataFrame:
     """Correlate particle mass, the ions, their totals and their equivalents at each station."""
-    derived = {
-        "ionic": chemistry.mass_total(IONS),
-        "sna": chemistry.mass_total(SNA),
-        "acid_eq": chemistry.acid_equivalents(),
-        "nh4_eq": chemistry.ammonium_equivalents(),
-    }
-    return correlations(read_series(spark, data_dir, ION_VIEW).withColumns(derived), [*ION_VIEW, *derived])
+    return correlations(read_variables(spark, data_dir, variables), variables)
 
 
-def metal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def metal_correlations(
+    spark: SparkSession, data_dir: str, variables: Sequence[str] = (*METAL_VIEW, "total")
+) -> DataFrame:
     """Correlate all metals, their total and particle mass at each station, though hardly a row has them all."""
-    series = read_series(spark, data_dir, METAL_VIEW).withColumn("total", chemistry.metal_total())
-    return correlations(series, [*METAL_VIEW, "total"])
+    return correlations(read_variables(spark, data_dir, variables), variables)
 
 
 def strict_carbon_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +73,18 @@ def station_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.fit_lines(pairs, [STATION, "model"], "x", "y", allow_flat=False)
 
 
-def pairwise_fit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line for every ordered pair among PM2.5, the main ions and the ion totals, at each station."""
-    series = read_series(spark, data_dir, ("pm25", *IONS)).withColumns(chemistry.ion_totals())
-    pairs = in_both_directions(pairwise_moments(series, ["pm25", *SNA, "sna", "ionic"]))
+def pairwise_fit_lines(
+    spark: SparkSession, data_dir: str, variables: Sequence[str] = ("pm25", *SNA, "sna", "ionic")
+) -> DataFrame:
+    """Fit a line for every ordered pair of variables at each station, by default PM2.5, the main ions and totals."""
+    pairs = in_both_directions(pairwise_moments(read_variables(spark, data_dir, variables), variables))
     return regression.with_lines(pairs, allow_flat=False).select(STATION, "x", "y", "n", "intercept", "slope", "r2")
 
 
 def nitrate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model nitrate from ammonium and sulfate at each station and, under a null code, for the whole network."""
     scopes = F.explode(F.array(F.col(STATION).cast("string"), F.lit("network")))
-    rows = read_series(spark, data_dir, ION_VIEW, required=ION_VIEW).select(scopes.alias("scope"), *SNA)
+    rows = read_complete(spark, data_dir, ION_VIEW).select(scopes.alias("scope"), *SNA)
     planes = regression.fit_planes(rows, ["scope"], "no3", "nh4", "so4", min_rows=4)
     residual = F.col("no3") - regression.on_plane("nh4", "so4")
     return (
@@ -115,19 +116,23 @@ def iterative_mass_closure(
 def ion_daily_trend_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day by day whether the ion total follows PM2.5, so that days where they part can be reviewed."""
     masses = _ion_masses(spark, data_dir).withColumn("obs_date", F.col(TIME).cast("date"))
-    days = moments(masses, [STATION, "obs_date"], "pm25", "ionic")
+    days = moments(masses, [STATION, "obs_date"], "pm25", "ionic", MIN_DAILY_RANGE)
     usual_share = ratio(F.sum(F.col("n") * F.col("mean_y")), F.sum(F.col("n") * F.col("mean_x")))
-    has_trend = (F.col("n") >= MIN_DAILY_HOURS) & (F.least("range_x", "range_y") >= MIN_DAILY_RANGE)
     return with_group_stats(days, [STATION], usual_share=usual_share).select(
         STATION, "obs_date", "n",
         F.col("mean_x").alias("mean_pm25"),
         F.col("mean_y").alias("mean_ionic"),
         ratio("mean_y", "mean_x").alias("ion_share"),
         "usual_share",
-        F.when(has_trend, pearson()).alias("r"),
+        F.when(F.col("n") >= MIN_DAILY_HOURS, pearson()).alias("r"),
     )
 
 
+def _split_complete_ions(series: DataFrame, test_share: float, seed: int) -> DataFrame:
+    flagged = with_test_flag(complete_rows(series, ION_VIEW).select(*HOUR_KEY, *SNA), test_share, seed)
+    return materialize(flagged.withColumn("role", F.when(F.col("is_test"), "test").otherwise("train")))
+
+
 def ion_gap_filling(
     spark: SparkSession,
     data_dir: str,
@@ -142,8 +147,7 @@ def ion_gap_filling(
     ('test'). The stored table also marks which values are imputed.
     """
     series = materialize(read_series(spark, data_dir, ION_VIEW, required=["nh4"]))
-    complete = with_test_flag(complete_rows(series, ION_VIEW).select(*HOUR_KEY, *SNA), test_share, seed)
-    complete = materialize(complete.withColumn("role", F.when(F.col("is_test"), "test").otherwise("train")))
+    complete = _split_complete_ions(series, test_share, seed)
     training = complete.where(F.col("role") == "train")
     gaps = rows_missing(series, ["so4"]).select(*HOUR_KEY, *SNA, F.lit("gap").alias("role"))
     gaps = gaps.withColumn("no3_replaced", F.col("no3").isNull() | F.lit(overwrite_nitrate))
@@ -158,6 +162,22 @@ def ion_gap_filling(
     return write_table(rows, output_folder(spark, output_dir), "filled_ions").drop("so4_imputed", "no3_imputed")
 
 
+def ion_gap_filling_error(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 0) -> DataFrame:
+    """Tell how far to trust each station's filled ions, by hiding sulfate and nitrate in its held-out hours.
+
+    `bias` and `rmse` are the mean and the root mean square of the filled less the measured values.
+    """
+    complete = _split_complete_ions(materialize(read_complete(spark, data_dir, ION_VIEW)), test_share, seed)
+    training, held_out = (complete.where(F.col("role") == role) for role in ("train", "test"))
+    ions = ("so4", "no3")
+    hidden = held_out.withColumns({"measured": F.struct(*ions), **dict.fromkeys(ions, F.lit(None).cast("double"))})
+    filled = imputation.fill_nitrate(imputation.fill_sulfate(hidden, training), training)
+    errors = melt(filled.withColumns({ion: F.col(ion) - F.col("measured")[ion] for ion in ions}), [STATION], ions)
+    return errors.groupBy(STATION, "measure").agg(
+        F.count("*").alias("n_test"), F.avg("value").alias("bias"), F.sqrt(F.avg(F.col("value") ** 2)).alias("rmse")
+    )
+
+
 def ec_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate missing elemental carbon from the close relation between the organic and the total carbon share."""
     return imputation.estimate_elemental_carbon(read_series(spark, data_dir, CARBON_VIEW, required=["pm25", "oc"]))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerosol_qc.functions.chemistry import QUANTITIES, derived
 from aerosol_qc.functions.hours import in_span, months_of_span
 from aerosol_qc.operators.series import complete_rows, series_from_lines
 from aerosol_qc.session import apply_runtime_settings
@@ -90,6 +91,16 @@ def read_complete(spark: SparkSession, data_dir: str, measures: Sequence[str]) -
     return read_series(spark, data_dir, measures, required=measures)
 
 
+def read_variables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """The hourly series of some measures and derived quantities, read from just the measures that they need."""
+    if unknown := set(names) - {*MEASURES, *QUANTITIES}:
+        raise ValueError(f"{', '.join(sorted(unknown))}: neither a measure nor one of {', '.join(QUANTITIES)}")
+    computed = [name for name in names if name in QUANTITIES]
+    needed = {*names, *[measure for name in computed for measure in QUANTITIES[name].measures]}
+    series = read_series(spark, data_dir, [measure for measure in MEASURES if measure in needed])
+    return series.withColumns(derived(*computed)).selectExpr(*HOUR_KEY, MONTH, *names)
+
+
 def read_like(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """A table under the schema of the frame that it was written from, which also holds if the table is empty."""
     return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name)).selectExpr(*rows.columns)

@@ -32,7 +32,10 @@ PM = tuple(FAMILY_LABELS["pm"])
 IONS = tuple(FAMILY_LABELS["ion"])
 CARBON = tuple(FAMILY_LABELS["carbon"])
 METALS = tuple(FAMILY_LABELS["metal"])
+
+# Sulfate, nitrate and ammonium (SNA) make up most of the ion mass.
 SNA = ("so4", "no3", "nh4")
+OTHER_IONS = tuple(ion for ion in IONS if ion not in SNA)
 
 # A family is always analysed together with particle mass.
 ION_VIEW = PM + IONS

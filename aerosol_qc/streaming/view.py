@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import day_key, month_key
 from aerosol_qc.session import apply_runtime_settings, output_folder
+from aerosol_qc.sources.folders import Folder
+from aerosol_qc.sources.hour_files import as_hour_files
 from aerosol_qc.sources.merging import MergedTable
 from aerosol_qc.sources.tables import SCHEMAS, table_path
 
@@ -21,6 +23,7 @@ Transform = Callable[[DataFrame], DataFrame]
 class Feed:
     """A folder into which Parquet files of one table are delivered, and how to follow it.
 
+    With `text_files`, the deliveries are the hour files or station files themselves.
     Without `poll_seconds` a job takes in what has arrived and stops; with it, the job keeps running. `period` is
     how the stored table is partitioned, and so the least that a batch rewrites: 'day' for deliveries that come
     every few hours, 'month' for those that span weeks.
@@ -30,6 +33,7 @@ class Feed:
     files_per_batch: int = 1000
     poll_seconds: int | None = None
     period: str = "day"
+    text_files: bool = False
 
     def __post_init__(self):
         if self.period not in PERIOD_KEYS:
@@ -38,8 +42,14 @@ class Feed:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows of one of the known tables, under its declared schema."""
         apply_runtime_settings(spark)
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.inbox, recursiveFileLookup=True)
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        if not self.text_files:
+            return reader.schema(SCHEMAS[table]).parquet(self.inbox)
+        if table == "hour_files":
+            return as_hour_files(reader.schema("value string").text(self.inbox, wholetext=True))
+        if table == "station_series":
+            return reader.schema(SCHEMAS[table]).csv(self.inbox, encoding="UTF-8")
+        raise ValueError(f"{table} are not delivered as text files")
 
 
 @dataclass(frozen=True)
@@ -73,6 +83,7 @@ class StoredView:
                 summary.unpersist()
 
         path = table_path(output_folder(spark, output_dir), self.name)
+        _keep_period(Folder(spark, f"{path}/_stream/period"), feed.period)
         stream = feed.read(spark, self.source)
         schema = self.combine(summarise(stream)).schema
         trigger = {"processingTime": f"{feed.poll_seconds} seconds"} if feed.poll_seconds else {"availableNow": True}
@@ -84,6 +95,13 @@ class StoredView:
         return self.combine(stored.select(*new.columns).unionByName(new))
 
 
+def _keep_period(record: Folder, period: str) -> None:
+    """Rows under another kind of period would never meet the stored ones."""
+    if other := set(record.names()) - {period}:
+        raise ValueError(f"the table is partitioned by {other.pop()}, and cannot go on by {period}")
+    record.mark(period)
+
+
 def reduce_by(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Reduce the rows of each key and period, each column by the SQL aggregate named for it."""
     return rows.groupBy(*keys, PERIOD).agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()])

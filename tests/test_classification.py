@@ -10,6 +10,7 @@ from aerosol_qc.models.metrics import classification_report
 from aerosol_qc.plans import classification
 from tests import brute_force, made_up
 from tests.brute_force import FEATURES, by_hour
+from tests.comparing import assert_same_rows
 
 PREDICTED = ["pred_svm", "pred_bayes", "pred_knn"]
 FULLEST = 11
@@ -71,6 +72,8 @@ def test_each_station_predicts_its_held_out_hours(spark, odd_dir, hours, tmp_pat
     report = pd.read_parquet(tmp_path / "held_out_accuracy.parquet").set_index(["stationcode", "model"])
     held_out = result.loc[FULLEST].query("is_test")
     assert report["accuracy"][FULLEST, "knn"] == pytest.approx((held_out["pred_knn"] == held_out["label"]).mean())
+    stored = spark.read.parquet(str(tmp_path / "held_out_accuracy.parquet"))
+    assert_same_rows(classification.carbon_held_out_accuracy(spark, odd_dir), stored)
 
 
 def test_cross_station_validation(spark, odd_dir, hours, transfer, tmp_path):

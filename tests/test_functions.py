@@ -70,7 +70,7 @@ def test_bounds_rounding_and_bins(evaluate):
 
 
 def test_totals_skip_gaps_and_balances_do_not(evaluate):
-    columns = [*chemistry.ion_totals().values(), chemistry.sna_balance(), chemistry.charge_ratio()]
+    columns = [*chemistry.derived(*chemistry.ION_TOTALS).values(), chemistry.sna_balance(), chemistry.charge_ratio()]
     assert evaluate(columns, so4=48, no3=62, nh4=36) == (146, 146, 0, 1, None)
     assert evaluate(columns) == (0, 0, 0, None, None)
     one_charge_each = {"so4": 48, "no3": 62, "cl_ion": 35.5, "na_ion": 23, "nh4": 18, "k_ion": 39, "mg_ion": 12, "ca_ion": 20}

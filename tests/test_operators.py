@@ -40,10 +40,11 @@ def test_exact_percentiles(spark, monkeypatch, range_limit):
 @pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 100])
 def test_lookup_is_broadcast_only_while_small(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    names = joins.Lookup(spark.createDataFrame([(1, "x" * 200), (2, None)], "key int, name string"), ["key"])
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    names = joins.Lookup(spark.createDataFrame([(1, "x" * 200), (2, "y")], "key bigint, name string"), ["key"])
     joined = names.join(spark.createDataFrame([(1,)] * 50 + [(2,), (3,), (None,)], "key int"))
-    assert ("BroadcastHashJoin" in plan_of(joined)) == (names.size <= limit)
-    assert sorted(joined.collect(), key=repr) == [(1, "x" * 200)] * 50 + [(2, None), (3, None), (None, None)]
+    assert ("SortMergeJoin" in plan_of(joined)) == (names.size > limit)
+    assert sorted(joined.collect(), key=repr) == [(1, "x" * 200)] * 50 + [(2, "y"), (3, None), (None, None)]
 
 
 def test_salt_spreads_identical_rows(spark):

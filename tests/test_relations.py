@@ -49,3 +49,12 @@ def test_repeated_clipping(spark, odd_dir, group_layout):
             hours.loc[kept.index[is_far], "removed_in"], kept = number, kept[~is_far]
     assert hours["removed_in"].max() > 2
     assert_allclose(result, hours[["ionic", "expected", "removed_in"]])
+
+
+def test_filling_error_is_measured_on_the_held_out_hours(spark, odd_dir):
+    rows = by_hour(relations.ion_gap_filling(spark, odd_dir)).loc[11]
+    training, held_out = rows.query("role == 'train'"), rows.query("role == 'test'")
+    so4 = predict(training, "so4_filled", held_out[["nh4"]]).round(3)
+    error = predict(training, "no3_filled", held_out[["nh4"]].assign(so4_filled=so4)).round(3) - held_out["no3_filled"]
+    reported = relations.ion_gap_filling_error(spark, odd_dir).where("stationcode = 11 AND measure = 'no3'").first()
+    assert_allclose(reported[2:], [len(error), error.mean(), np.sqrt((error**2).mean())])

@@ -106,3 +106,13 @@ def test_repeated_lines_are_scored_once(spark, odd_dir, tmp_path):
     counts = hours.assign(n=1, differs=hours["label"] != hours["prediction"])[["n", "prediction", "label", "differs"]]
     expected = counts.groupby([hours["stationcode"], hours["obs_time"].dt.date]).sum().reset_index()
     assert sorted(result.to_numpy().tolist()) == expected.to_numpy().tolist()
+
+
+def test_hour_files_can_arrive_as_they_are(spark, odd_dir, tmp_path):
+    for name, content in made_up.odd_hour_files():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_bytes((content or "").encode())
+    result = series.follow_hour_files(spark, odd_dir, Feed(str(tmp_path / "inbox"), text_files=True), str(tmp_path))
+    assert_same_rows(result.drop("file_path"), run_sql(sql_definitions()["regroup_station_files"], odd_dir))
+    with pytest.raises(ValueError, match="partitioned by day"):
+        series.follow_hour_files(spark, odd_dir, Feed(str(tmp_path / "inbox"), period="month"), str(tmp_path))
