@@ -14,7 +14,7 @@ from aerosol_qc.models.kmeans import cluster_points, squared_distances_to
 from aerosol_qc.models.neighbours import NeighbourSearch, kth_squared_distance
 from aerosol_qc.models.points import GROUP, POINT_KEY, SCORES, Points, coordinates, in_time_order, scored
 from aerosol_qc.models.search import nearest_in_batch
-from aerosol_qc.operators.joins import join_salted, with_group_stats
+from aerosol_qc.operators.joins import Lookup, join_salted, with_group_stats
 from aerosol_qc.operators.profile import with_bins
 from aerosol_qc.operators.regression import MAX_SQUARED_CORRELATION
 from aerosol_qc.session import materialize
@@ -84,8 +84,8 @@ def _lof_by_joins(points: Points, k: int) -> DataFrame:
     edges = found.where(~is_piled).select(*POINT_KEY, F.inline("neighbours").alias("squared", "_time", "_station"))
 
     def mean_over_neighbours(known: DataFrame, column: str, value: Column) -> DataFrame:
-        theirs = known.select(*HOUR_KEY, column).withColumnsRenamed(neighbour)
-        return edges.join(theirs, list(neighbour.values())).groupBy(*POINT_KEY).agg(F.avg(value).alias("mean"))
+        theirs = Lookup(known.select(*HOUR_KEY, column).withColumnsRenamed(neighbour), list(neighbour.values()))
+        return theirs.join(edges).groupBy(*POINT_KEY).agg(F.avg(value).alias("mean"))
 
     reaches = mean_over_neighbours(found, "squared_radius", F.sqrt(F.greatest("squared", "squared_radius")))
     reaches = reaches.unionByName(piled.withColumn("mean", F.lit(0.0)))

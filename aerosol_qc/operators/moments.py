@@ -4,7 +4,8 @@ A table of moments has `n`, `mean_x`, `mean_y`, and the sums of squared and mult
 `sxy`. The sum of squares of a constant column is exactly zero, and never a remnant of rounding.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions.values import ColumnOrName, as_column, ratio
-from aerosol_qc.operators.series import complete_rows, with_month
-from aerosol_qc.species import MONTH, STATION
+from aerosol_qc.operators.series import complete_rows
+from aerosol_qc.species import STATION
 
-MONTHLY_MOMENTS = (
+PARTIAL_MOMENTS = (
     f"{STATION} bigint, x int, y int, n bigint, mean_x double, mean_y double, sxx double, syy double, sxy double"
 )
 MIN_KEPT_SPREAD = 1e-4
@@ -42,41 +43,44 @@ def moments(rows: DataFrame, keys: Sequence[str], x: ColumnOrName, y: ColumnOrNa
 def pairwise_moments(series: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each station's moments for every two columns `x` < `y` that occur together, over the rows that have both.
 
-    Exploding each hour into its pairs would multiply the rows by several hundred. Instead each station-month, at
-    most 744 rows, is reduced as a matrix, and the monthly moments are pooled around the station's means.
+    Exploding each hour into its pairs would multiply the rows by several hundred. Instead every batch of rows is
+    reduced as a matrix where it lies, and only those partial moments are shuffled and pooled.
     """
     names = sorted(columns)
-    monthly = (
-        with_month(series)
-        .select(STATION, MONTH, *names)
-        .groupBy(STATION, MONTH)
-        .applyInArrow(lambda month: _monthly_moments(month, names), MONTHLY_MOMENTS)
-    )
+    by_station = series.selectExpr(STATION, *names).sortWithinPartitions(STATION)
+    parts = by_station.mapInArrow(partial(_reduce_batches, names=names), PARTIAL_MOMENTS)
     pair, n = Window.partitionBy(STATION, "x", "y"), F.col("n")
     centres = {f"centre_{v}": F.sum(n * F.col(f"mean_{v}")).over(pair) / F.sum(n).over(pair) for v in "xy"}
     dx, dy = (F.col(f"mean_{v}") - F.col(f"centre_{v}") for v in "xy")
 
-    def between_months(mean: str, deviation: Column) -> Column:
+    def between_parts(mean: str, deviation: Column) -> Column:
         return F.when(F.min(mean) < F.max(mean), F.sum(n * deviation * deviation)).otherwise(0.0)
 
-    pooled = monthly.withColumns(centres).groupBy(STATION, "x", "y").agg(
+    pooled = parts.withColumns(centres).groupBy(STATION, "x", "y").agg(
         F.sum(n).alias("n"),
         F.max("centre_x").alias("mean_x"),
         F.max("centre_y").alias("mean_y"),
-        (F.sum("sxx") + between_months("mean_x", dx)).alias("sxx"),
-        (F.sum("syy") + between_months("mean_y", dy)).alias("syy"),
+        (F.sum("sxx") + between_parts("mean_x", dx)).alias("sxx"),
+        (F.sum("syy") + between_parts("mean_y", dy)).alias("syy"),
         F.sum(F.col("sxy") + n * dx * dy).alias("sxy"),
     )
     return pooled.withColumns({v: F.get(F.lit(names), v) for v in "xy"})
 
 
-def _monthly_moments(month: pa.Table, names: list[str]) -> pa.Table:
+def _reduce_batches(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = np.array([batch[name].to_numpy(zero_copy_only=False) for name in names], dtype=float)
+        stations, starts = np.unique(batch[STATION].to_numpy(), return_index=True)
+        parts = map(_partial_moments, stations, np.split(values, starts[1:], axis=1))
+        yield from pa.concat_tables(parts).combine_chunks().to_batches()
+
+
+def _partial_moments(station: int, values: np.ndarray) -> pa.Table:
     """Matrix products give all pairs at once; entry (i, j) describes column i over the rows that also have j.
 
     Where a pair's spread is lost against its distance from the column's mean, the pair is summed again on its own.
     That also leaves a constant column with exactly its value as mean and exactly no spread.
     """
-    values = np.array([month[name].to_numpy() for name in names], dtype=float)
     present = ~np.isnan(values)
     centres = np.nansum(values, axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
     offsets, ones = np.where(present, values - centres, 0.0), present.astype(float)
@@ -94,7 +98,7 @@ def _monthly_moments(month: pa.Table, names: list[str]) -> pa.Table:
 
     x, y = np.nonzero(np.triu(n, 1))
     return pa.table({
-        STATION: pa.repeat(month[STATION][0], len(x)), "x": x.astype(np.int32), "y": y.astype(np.int32),
+        STATION: np.full(len(x), station), "x": x.astype(np.int32), "y": y.astype(np.int32),
         "n": n[x, y].astype(np.int64), "mean_x": means[x, y], "mean_y": means[y, x],
         "sxx": squares[x, y], "syy": squares[y, x], "sxy": products[x, y],
     })

@@ -17,7 +17,6 @@ from aerosol_qc.species import COORDINATES, FILE_LABELS, HOUR_KEY, MEASURES, STA
 
 FILE_NAME = "obs_com_%s.txt"
 FILE_NAME_PATTERN = r"(?:\A|/)obs_com_([0-9]{10})\.txt\z"
-LINE_END = r"\r?\n"
 STATION_CELL = r"\A[0-9]{1,18}\z"
 DECIMAL_CELL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -48,7 +47,8 @@ def read_hour_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split_lines(files: DataFrame) -> DataFrame:
-    lines = files.withColumn("lines", F.split(F.coalesce("content", F.lit("")), LINE_END)).drop("content")
+    text = F.replace(F.coalesce("content", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    lines = files.withColumn("lines", F.split(text, "\n")).drop("content")
     first = F.col("lines")[0]
     return lines.withColumns({
         "header": F.when(first != "", F.split(first, ",")).otherwise(F.array()),
@@ -65,8 +65,9 @@ def parse_hour_files(
     """
     if start and end and start > end:
         raise ValueError(f"the range from {start} to {end} is reversed")
-    positions = F.transform(F.lit(expected_header(catalog)), lambda name: F.array_position("header", name) - 1)
-    code = F.get(F.split("line", ","), F.col("positions")[0])
+    positions = F.array(*[F.array_position("header", name) for name in expected_header(catalog)])
+    # The comma added to the line makes a cell beyond its end empty, as is the cell at position 0.
+    code = F.expr("substring_index(substring_index(concat(line, ','), ',', positions[0]), ',', -1)")
     in_range = within(TIME, start and local_time(start), end and local_time(end))
     lines = (
         _split_lines(files.withColumn(TIME, file_hour("file_path")).where(in_range))
@@ -75,11 +76,8 @@ def parse_hour_files(
         .withColumn(STATION, F.regexp_extract(code, STATION_CELL, 0).try_cast("bigint"))
         .where(F.col(STATION).isNotNull())
     )
-    numbers = [
-        f"try_cast(if(get(cells, positions[{i}]) RLIKE r'{DECIMAL_CELL}', get(cells, positions[{i}]), NULL) AS double) "
-        f"AS `{name}`"
-        for i, name in enumerate(NUMBERS, start=1)
-    ]
+    cells = {name: f"get(cells, positions[{i}] - 1)" for i, name in enumerate(NUMBERS, start=1)}
+    numbers = [f"if({cell} RLIKE r'{DECIMAL_CELL}', double({cell}), NULL) AS {name}" for name, cell in cells.items()]
     return (
         top_k(lines, HOUR_KEY, ["file_path", "line_number"], 1)
         .withColumn("cells", F.split("line", ","))
