@@ -15,7 +15,8 @@ from aerosol_qc.streaming import readings as reading_streams
 from aerosol_qc.streaming import series as series_streams
 
 JOB_MODULES = (
-    ingestion, deliveries, readings, profiles, quality, relations, outliers, classification, reading_streams, series_streams,
+    ingestion, deliveries, readings, profiles, quality, relations, outliers, classification,
+    reading_streams, series_streams,
 )
 JOBS = {name: getattr(module, name) for module in JOB_MODULES for name in module.__all__}
 
@@ -47,14 +48,16 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def job_arguments(function: Callable, given: argparse.Namespace) -> dict:
-    return {
-        p.name: p.annotation(**job_arguments(p.annotation, given)) if is_dataclass(p.annotation) else getattr(given, p.name)
-        for p in _parameters(function)
-    }
+    """The keyword arguments for a job, from the parsed command line."""
+    arguments = {}
+    for parameter in _parameters(function):
+        name, kind = parameter.name, parameter.annotation
+        arguments[name] = kind(**job_arguments(kind, given)) if is_dataclass(kind) else getattr(given, name)
+    return arguments
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="aerosol_qc", description="Quality control of hourly aerosol composition data.")
+    parser = argparse.ArgumentParser(prog="aerosol_qc", description="Quality control of hourly aerosol data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
@@ -62,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         _add_arguments(command, job)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table, not to the screen")
+        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
     return parser
 
 

@@ -102,7 +102,7 @@ def clearly_exceeds(value: ColumnOrName, threshold: ColumnOrName) -> Column:
 
 
 def equal_width_bin(value: ColumnOrName, low: ColumnOrName, high: ColumnOrName, bins: int) -> Column:
-    """The bin, from 0, of a value between `low` and `high`. The top value joins the last bin; a constant is in bin 0."""
+    """The bin, from 0, of a value from `low` to `high`. The top value joins the last bin; a constant is in bin 0."""
     low = as_column(low)
     position = ratio(bins * (as_column(value) - low), as_column(high) - low)
     return F.least(F.floor(F.coalesce(position, F.lit(0.0))), F.lit(bins - 1)).cast("int")

@@ -1,7 +1,6 @@
-"""The three classifiers behind one signature: learn from labelled points, and predict other points of the same group."""
+"""Three classifiers with one signature: learn from labelled points, and predict other points of the same group."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from aerosol_qc.models.neighbours import NeighbourSearch
 from aerosol_qc.models.points import GROUP
 from aerosol_qc.models.svm import predict_svm, train_svm
 from aerosol_qc.operators.joins import join_salted
+from aerosol_qc.session import union_side_by_side
 from aerosol_qc.species import HOUR_KEY
 
 
@@ -45,11 +45,11 @@ def classify(
     training: DataFrame, points: DataFrame, dimensions: int, models: Sequence[str] = tuple(CLASSIFIERS)
 ) -> DataFrame:
     """The `label` and the `prediction` of each `model`, for every point whose group has training points."""
-    predictions = [
-        CLASSIFIERS[name](training, points, dimensions).select(*HOUR_KEY, "label", F.lit(name).alias("model"), "prediction")
-        for name in models
-    ]
-    return reduce(DataFrame.unionByName, predictions)
+    def predict(name: str) -> DataFrame:
+        predicted = CLASSIFIERS[name](training, points, dimensions)
+        return predicted.select(*HOUR_KEY, "label", F.lit(name).alias("model"), "prediction")
+
+    return union_side_by_side(points.sparkSession, predict, models)
 
 
 def with_prediction_columns(rows: DataFrame, predictions: DataFrame) -> DataFrame:

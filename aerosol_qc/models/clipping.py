@@ -44,8 +44,12 @@ def _clip_in_task(group: pa.Table, deviations: float, max_passes: int) -> pa.Tab
         if not is_far.any():
             break
         removed_in[is_far] = number
-    found = {"y": y, "expected": pa.array(expected, mask=np.isnan(expected)), "removed_in": pa.array(removed_in, mask=removed_in == 0)}
-    return pa.table({key: group[key] for key in HOUR_KEY} | found)
+    return pa.table({
+        **{key: group[key] for key in HOUR_KEY},
+        "y": y,
+        "expected": pa.array(expected, mask=np.isnan(expected)),
+        "removed_in": pa.array(removed_in, mask=removed_in == 0),
+    })
 
 
 def _clip_by_aggregates(rows: DataFrame, deviations: float, max_passes: int) -> DataFrame:
@@ -56,7 +60,9 @@ def _clip_by_aggregates(rows: DataFrame, deviations: float, max_passes: int) ->
     limit = deviations * F.sqrt(ratio("rss", F.col("n") - 1)) + RESIDUAL_TOLERANCE
     entries = {"intercepts": F.col("intercept"), "slopes": F.col("slope"), "limits": limit, "sizes": F.col("n")}
     shrank = F.col("n") < F.element_at("sizes", -1)
-    extended = {name: F.when(shrank, F.array_append(name, entry)).otherwise(F.col(name)) for name, entry in entries.items()}
+    extended = {
+        name: F.when(shrank, F.array_append(name, entry)).otherwise(F.col(name)) for name, entry in entries.items()
+    }
 
     def fit(remaining: DataFrame) -> DataFrame:
         return fit_lines(remaining, [GROUP], x, y, MIN_ROWS).where(F.col("slope").isNotNull())

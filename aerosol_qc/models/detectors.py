@@ -13,7 +13,7 @@ from aerosol_qc.functions.values import ratio
 from aerosol_qc.models.kmeans import cluster_points, squared_distances_to
 from aerosol_qc.models.neighbours import NeighbourSearch, kth_squared_distance
 from aerosol_qc.models.points import GROUP, POINT_KEY, SCORES, Points, coordinates, in_time_order, scored
-from aerosol_qc.models.search import nearest_in_batch
+from aerosol_qc.models.search import OwnedPoints, nearest_in_batch
 from aerosol_qc.operators.joins import Lookup, join_salted, with_group_stats
 from aerosol_qc.operators.profile import with_bins
 from aerosol_qc.operators.regression import MAX_SQUARED_CORRELATION
@@ -64,8 +64,8 @@ def lof_scores(points: Points, k: int = 20) -> DataFrame:
 
 def _lof_in_task(group: pa.Table, k: int) -> pa.Table:
     group = in_time_order(group)
-    points, rows = coordinates(group), np.arange(group.num_rows)
-    squared, neighbours = nearest_in_batch(points, rows, points, rows, k)
+    points = OwnedPoints(coordinates(group), np.arange(group.num_rows))
+    squared, neighbours = nearest_in_batch(points, points, k)
     reach = np.sqrt(np.maximum(squared, squared[:, -1][neighbours]))
     density = 1 / (reach.mean(axis=1) + MIN_REACH)
     return scored(group, density[neighbours].mean(axis=1) / density)

@@ -1,11 +1,8 @@
 """From outlier scores to labels, and from the labels of several detectors to a vote."""
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +13,7 @@ from aerosol_qc.models.one_class import one_class_scores
 from aerosol_qc.models.points import GROUP, POINT_KEY, Points, in_small_group
 from aerosol_qc.operators.joins import join_salted
 from aerosol_qc.operators.quantiles import exact_percentiles
-from aerosol_qc.session import materialize
+from aerosol_qc.session import materialize, union_side_by_side
 from aerosol_qc.species import HOUR_KEY
 
 # Feature bagging looks at 35 neighbours, so a smaller group cannot be judged by every detector.
@@ -76,11 +73,12 @@ def _with_labels(scores: DataFrame, points: Points, contaminations: Mapping[str,
     return labelled(small, by_window).unionByName(labelled(large, F.array(*names)))
 
 
-def find_outliers(points: Points, detector: Detector, seed: int) -> DataFrame:
-    """One detector's scores, with `label` 1 on its share of the highest in each group."""
-    scores = detector.score(points, seed).withColumn("detector", F.lit("only"))
+def find_outliers(points: Points, name: str, seed: int) -> DataFrame:
+    """The scores of one standard detector, with `label` 1 on its share of the highest in each group."""
+    detector = DETECTORS[name]
+    scores = detector.score(points, seed).withColumn("detector", F.lit(name))
     scores = materialize(scores) if points.has_large_groups else scores
-    return _with_labels(scores, points, {"only": detector.contamination}).drop(GROUP, "group_size", "detector")
+    return _with_labels(scores, points, {name: detector.contamination}).drop(GROUP, "group_size", "detector")
 
 
 def labels_by_detector(points: Points, voters: Mapping[str, Detector], seed: int) -> DataFrame:
@@ -90,12 +88,10 @@ def labels_by_detector(points: Points, voters: Mapping[str, Detector], seed: int
     """
     points = points.in_groups_of(MIN_VOTING_POINTS)
 
-    @inheritable_thread_target(points.rows.sparkSession)
     def score(name: str) -> DataFrame:
         return materialize(voters[name].score(points, seed).select(*POINT_KEY, F.lit(name).alias("detector"), "score"))
 
-    with ThreadPoolExecutor(len(voters)) as pool:
-        scores = reduce(DataFrame.unionByName, pool.map(score, voters))
+    scores = union_side_by_side(points.rows.sparkSession, score, voters)
     contaminations = {name: detector.contamination for name, detector in voters.items()}
     return _with_labels(scores, points, contaminations).select(*HOUR_KEY, "detector", "label")
 

@@ -59,7 +59,8 @@ def classification_report(predictions: DataFrame, keys: Sequence[str]) -> DataFr
         "weighted": {rate: F.sum(F.col(rate) * F.col("support")) / total for rate in RATES},
     }
     summaries = [
-        F.struct(F.lit(name).alias("class_name"), *named(rates), total.alias("support")) for name, rates in means.items()
+        F.struct(F.lit(name).alias("class_name"), *named(rates), total.alias("support"))
+        for name, rates in means.items()
     ]
     lines = F.concat(F.collect_list(F.struct("class_name", *RATES, "support")), F.array(*summaries))
     report = classes.groupBy(*keys).agg(lines.alias("lines"), (F.sum("correct") / total).alias("accuracy"))

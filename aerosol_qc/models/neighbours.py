@@ -1,6 +1,6 @@
 """An exact k-nearest-neighbour join that never compares all pairs and never needs a whole group in one task.
 
-The references are cut into tiles. Each query first searches the tile it lies in, which bounds its k-th distance,
+The candidates are cut into tiles. Each query first searches the tile it lies in, which bounds its k-th distance,
 and then only those other tiles that come closer than that bound. Ties go to the earlier hour, then the smaller code.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from aerosol_qc.models.points import GROUP, Points, Shards, coordinates, in_time_order
-from aerosol_qc.models.search import nearest_in_batch
+from aerosol_qc.models.search import OwnedPoints, nearest_in_batch
 from aerosol_qc.models.tiling import TILE_KEY, Tiling
 from aerosol_qc.operators.ranking import top_k
 from aerosol_qc.session import materialize
@@ -32,8 +32,8 @@ def kth_squared_distance(k: int) -> Column:
 class NeighbourSearch:
     """Finds `neighbours`: an array, nearest first, of up to k structs with the `squared_distance`, hour and station.
 
-    A reference that equals the query in all `exclude` columns is passed over: the station and hour leave out the
-    query itself, and the station alone all of its hours. The `carry` columns of a reference are added to its struct.
+    A candidate that equals the query in all `exclude` columns is passed over: the station and hour leave out the
+    query itself, and the station alone all of its hours. The `carry` columns of a candidate are added to its struct.
     """
 
     k: int
@@ -48,14 +48,14 @@ class NeighbourSearch:
             large=lambda large: self.join(large.rows, large.rows),
         )
 
-    def join(self, queries: DataFrame, references: DataFrame) -> DataFrame:
-        """Every query with its neighbours among the references of its group. Both tables are read several times."""
-        references = references.select(*dict.fromkeys([GROUP, *HOUR_KEY, "point", *self.carry]))
-        if references.groupBy(GROUP).count().where(F.col("count") > TILE_ROWS).isEmpty():
-            return self._search(queries, references, [GROUP])
+    def join(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Every query with its neighbours among the candidates of its group. Both tables are read several times."""
+        candidates = candidates.select(*dict.fromkeys([GROUP, *HOUR_KEY, "point", *self.carry]))
+        if candidates.groupBy(GROUP).count().where(F.col("count") > TILE_ROWS).isEmpty():
+            return self._search(queries, candidates, [GROUP])
 
         # No cut can part equal points, and a frozen instrument makes any number of them; only the earliest matter.
-        tiling = Tiling.of(materialize(self._earliest(references, [GROUP, "point"])), max(TILE_ROWS, 4 * self.k))
+        tiling = Tiling.of(materialize(self._earliest(candidates, [GROUP, "point"])), max(TILE_ROWS, 4 * self.k))
         at_home = materialize(self._search(materialize(tiling.locate(queries)), tiling.points, TILE_KEY))
         travellers = self._with_reach(at_home, tiling)
         visits = materialize(tiling.cover(travellers, F.col("reach")).where(F.col("tile") != F.col("home")))
@@ -69,18 +69,15 @@ class NeighbourSearch:
         merged = F.coalesce(F.slice(F.sort_array(F.concat("neighbours", "abroad")), 1, self.k), "neighbours")
         return at_home.join(abroad, list(HOUR_KEY), "left").select(*queries.columns, merged.alias("neighbours"))
 
-    def search_batch(self, queries: pa.Table, references: pa.Table) -> pa.Table:
-        """One batch of queries against one of references, within each query's `reach` if the batch has one."""
-        references = in_time_order(references)
+    def search_batch(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        """One batch of queries against one of candidates, within each query's `reach` if the batch has one."""
+        candidates = in_time_order(candidates)
         distances, indices = np.zeros((queries.num_rows, 0)), np.zeros((queries.num_rows, 0), dtype=int)
-        if queries.num_rows and references.num_rows:
-            query_owners, reference_owners = self._owners(queries, references)
+        if queries.num_rows and candidates.num_rows:
             reach = queries["reach"].to_numpy() if "reach" in queries.column_names else None
-            distances, indices = nearest_in_batch(
-                coordinates(queries), query_owners, coordinates(references), reference_owners, self.k, reach
-            )
+            distances, indices = nearest_in_batch(*self._with_owners(queries, candidates), self.k, reach)
         exists = indices >= 0
-        found = references.select(self._reported).take(indices[exists])
+        found = candidates.select(self._reported).take(indices[exists])
         found = found.add_column(0, "squared_distance", pa.array(distances[exists]))
         fields = [column.combine_chunks() for column in found.columns]
         offsets = np.concatenate([[0], exists.sum(axis=1).cumsum()]).astype(np.int32)
@@ -91,13 +88,13 @@ class NeighbourSearch:
     def _reported(self) -> list[str]:
         return [TIME, STATION, *self.carry]
 
-    def _schema(self, queries: DataFrame, references: DataFrame) -> StructType:
-        reported = [StructField(name, references.schema[name].dataType) for name in self._reported]
+    def _schema(self, queries: DataFrame, candidates: DataFrame) -> StructType:
+        reported = [StructField(name, candidates.schema[name].dataType) for name in self._reported]
         neighbour = StructType([StructField("squared_distance", DoubleType()), *reported])
         return StructType([*queries.schema, StructField("neighbours", ArrayType(neighbour))])
 
-    def _search(self, queries: DataFrame, references: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return Shards(queries, keys).apply(references, self.search_batch, self._schema(queries, references))
+    def _search(self, queries: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return Shards(queries, keys).apply(candidates, self.search_batch, self._schema(queries, candidates))
 
     def _with_reach(self, at_home: DataFrame, tiling: Tiling) -> DataFrame:
         """Replace the neighbours found at home by the squared distance, `reach`, within which the true ones lie.
@@ -113,19 +110,18 @@ class NeighbourSearch:
                 searched = searched.where(reach.isNotNull()).unionByName(self.join(stranded, delegates))
         return searched.withColumn("reach", F.coalesce(reach, F.lit(float("inf")))).drop("neighbours")
 
-    def _earliest(self, references: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each key's first 2k references, at most k of them from one owner, so that k remain whoever is excluded."""
+    def _earliest(self, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each key's first 2k candidates, at most k of them from one owner, so that k remain whoever is excluded."""
         order = [TIME, STATION]
         if self.exclude and set(self.exclude) != set(HOUR_KEY):
-            references = top_k(references, [*keys, *self.exclude], order, self.k).drop("place")
-        return top_k(references, keys, order, 2 * self.k).drop("place")
-
-    def _owners(self, queries: pa.Table, references: pa.Table) -> list[np.ndarray]:
-        """Numbers for the rows of both batches that are equal just where the `exclude` columns are."""
-        if not self.exclude:
-            return [np.zeros(queries.num_rows, dtype=int), np.ones(references.num_rows, dtype=int)]
-        owners = 0
+            candidates = top_k(candidates, [*keys, *self.exclude], order, self.k).drop("place")
+        return top_k(candidates, keys, order, 2 * self.k).drop("place")
+
+    def _with_owners(self, queries: pa.Table, candidates: pa.Table) -> tuple[OwnedPoints, OwnedPoints]:
+        """The points of both batches, with owners that are equal just where the `exclude` columns are."""
+        owners = 0 if self.exclude else np.arange(queries.num_rows + candidates.num_rows)
         for name in self.exclude:
-            values = np.concatenate([queries[name].to_numpy(), references[name].to_numpy()])
+            values = np.concatenate([queries[name].to_numpy(), candidates[name].to_numpy()])
             owners = owners * len(values) + np.unique(values, return_inverse=True)[1]
-        return np.split(owners, [queries.num_rows])
+        asking, offered = np.split(owners, [queries.num_rows])
+        return OwnedPoints(coordinates(queries), asking), OwnedPoints(coordinates(candidates), offered)

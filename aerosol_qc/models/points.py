@@ -54,7 +54,8 @@ class Points:
     def of(
         cls, rows: DataFrame, features: Sequence[ColumnOrName], pooled: bool = False, keep: Sequence[ColumnOrName] = ()
     ) -> "Points":
-        stored = materialize(with_group_stats(as_points(rows, features, pooled, keep), [GROUP], group_size=F.count("*")))
+        points = as_points(rows, features, pooled, keep)
+        stored = materialize(with_group_stats(points, [GROUP], group_size=F.count("*")))
         return cls(stored, len(features), stored.agg(F.max("group_size")).first()[0] or 0)
 
     @property
@@ -69,7 +70,9 @@ class Points:
         projected = self.rows.withColumn("point", F.array(*[F.col("point")[axis] for axis in axes]))
         return replace(self, rows=projected, dimensions=len(axes))
 
-    def by_size(self, small: Callable[[pa.Table], pa.Table], schema, large: Callable[["Points"], DataFrame]) -> DataFrame:
+    def by_size(
+        self, small: Callable[[pa.Table], pa.Table], schema: StructType | str, large: Callable[["Points"], DataFrame]
+    ) -> DataFrame:
         """Run `small` on each small group in one task, and the distributed equivalent `large` on all other groups."""
         result = apply_to_batches(self.rows.where(in_small_group()), [GROUP], small, schema)
         if not self.has_large_groups:
@@ -82,6 +85,11 @@ def hash_below(bound: ColumnOrName, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), TIME, STATION), bound)
 
 
+def in_first_shard() -> Column:
+    """True for all points of a small group, and for a random part of a large one that is about as large."""
+    return hash_below(F.ceil(F.col("group_size") / SMALL_GROUP_ROWS)) == 0
+
+
 def _grouped(rows: DataFrame, keys: Sequence[str]):
     """Batches take long for their size, so their tasks must not be merged as small ones otherwise are."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)

@@ -1,36 +1,62 @@
-"""Exact nearest neighbours within one bounded batch of points."""
+"""Exact nearest neighbours within one bounded batch of points: the step that each task of a neighbour join runs."""
+
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
 MIN_LEAF_POINTS = 16
 CHUNK_QUERIES = 256
-MAX_OPEN_PAIRS = 100_000
+MAX_OPEN_LEAVES = 100_000
+
+
+class OwnedPoints(NamedTuple):
+    """Points, one per row, each with a number for its owner. Points of the same owner are never neighbours."""
+
+    points: np.ndarray
+    owners: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "OwnedPoints":
+        return OwnedPoints(self.points[rows], self.owners[rows])
 
 
 def nearest_in_batch(
-    queries: np.ndarray,
-    query_owners: np.ndarray,
-    references: np.ndarray,
-    reference_owners: np.ndarray,
-    k: int,
-    reach: np.ndarray | None = None,
+    queries: OwnedPoints, candidates: OwnedPoints, k: int, reach: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's k nearest references, within its squared `reach` if given.
+    """Each query's k nearest candidates, within its squared `reach` if given.
 
-    Returns their squared distances and their indices, nearest first, padded with infinity and -1. A query and a
-    reference with the same owner are never neighbours. Of equally distant references the first wins.
+    Returns their squared distances and their indices, nearest first, padded with infinity and -1. Of equally distant
+    candidates the first wins.
     """
-    useful = _useful_references(references, reference_owners, k)
-    distances, indices = _Tree(references[useful], reference_owners[useful]).nearest(queries, query_owners, k, reach)
-    return distances, np.where(indices >= 0, useful[indices], -1)
-
-
-def _useful_references(points: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
+    useful = _useful_candidates(candidates, k)
+    tree, count = _Tree(candidates.take(useful)), len(queries.owners)
+    reach = _upper_bounds(tree, queries, k) if reach is None else reach
+    distances, indices = np.full((count, k), np.inf), np.full((count, k), -1)
+    chunks = _chunks(count)
+    while chunks:
+        chunk = chunks.pop()
+        query, leaf = tree.leaves_in_reach(queries.take(chunk), reach[chunk])
+        if len(leaf) > MAX_OPEN_LEAVES and len(chunk) > 1:
+            chunks += np.array_split(chunk, 2)
+            continue
+        query, index, distance = tree.points_in_reach(queries.take(chunk), reach[chunk], query, leaf)
+        place = np.arange(len(query)) - np.searchsorted(query, np.arange(len(chunk)))[query]
+        kept = np.flatnonzero(place < k)
+        cells = chunk[query[kept]], place[kept]
+        distances[cells], indices[cells] = distance[kept], useful[index[kept]]
+    return distances, indices
+
+
+def _chunks(count: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(count), count // CHUNK_QUERIES + 1)
+
+
+def _useful_candidates(candidates: OwnedPoints, k: int) -> np.ndarray:
     """Of equal points only the first 2k, at most k of them from one owner, can be anybody's neighbour."""
-    useful = np.arange(len(points))
-    if _earlier_copies(points).max() >= 2 * k:
-        useful = useful[_earlier_copies(np.column_stack([points, owners])) < k]
-        useful = useful[_earlier_copies(points[useful]) < 2 * k]
+    useful = np.arange(len(candidates.owners))
+    if _earlier_copies(candidates.points).max() >= 2 * k:
+        useful = useful[_earlier_copies(np.column_stack(candidates)) < k]
+        useful = useful[_earlier_copies(candidates.points[useful]) < 2 * k]
     return useful
 
 
@@ -42,7 +68,23 @@ def _earlier_copies(rows: np.ndarray) -> np.ndarray:
     return copies
 
 
-def _sum_of_squares(differences) -> np.ndarray:
+def _upper_bounds(tree: "_Tree", queries: OwnedPoints, k: int) -> np.ndarray:
+    """A squared distance within which each query has k candidates.
+
+    A query that is surrounded by its own owner's points takes it from a tree without that owner. Two such trees
+    serve them all, each leaving out half of those owners.
+    """
+    bounds = tree.kth_distance_nearby(queries, k)
+    surrounded = np.unique(queries.owners[np.isinf(bounds)])
+    for half in (surrounded[::2], surrounded[1::2]):
+        stuck = np.isinf(bounds) & np.isin(queries.owners, half)
+        others = ~np.isin(tree.held.owners, half)
+        if stuck.any() and others.any():
+            bounds[stuck] = _Tree(tree.held.take(others)).kth_distance_nearby(queries.take(stuck), k)
+    return bounds
+
+
+def _sum_of_squares(differences: Iterable[np.ndarray]) -> np.ndarray:
     """Summed in the order of the coordinates, so that a bound and the distance it bounds round alike."""
     total = 0.0
     for difference in differences:
@@ -50,108 +92,83 @@ def _sum_of_squares(differences) -> np.ndarray:
     return total
 
 
-def _levels(leaves: np.ndarray, merge: np.ufunc) -> list[np.ndarray]:
-    """Values of the leaves, merged pairwise up to the root; the root's level comes first."""
-    levels = [leaves]
-    while levels[0].shape[-1] > 1:
-        levels.insert(0, merge(levels[0][..., ::2], levels[0][..., 1::2]))
+def _ranges_by_level(leaves: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The smallest and largest value under every node, from the root down, given the values in each leaf."""
+    levels = [(leaves.min(axis=-1), leaves.max(axis=-1))]
+    while levels[0][0].shape[-1] > 1:
+        low, high = levels[0]
+        levels.insert(0, (np.minimum(low[..., ::2], low[..., 1::2]), np.maximum(high[..., ::2], high[..., 1::2])))
     return levels
 
 
 class _Tree:
     """A balanced k-d tree that many queries descend at once."""
 
-    def __init__(self, points: np.ndarray, owners: np.ndarray):
-        self.points, self.owners = points, owners
-        depth = int(np.log2(max(len(points) // MIN_LEAF_POINTS, 1)))
+    def __init__(self, held: OwnedPoints):
+        count, by_axis = len(held.owners), np.ascontiguousarray(held.points.T)
+        depth = int(np.log2(max(count // MIN_LEAF_POINTS, 1)))
         # Repeats of the first points, with indices beyond the last, fill all leaves to the same size.
-        members, self.cuts = np.arange(len(points) + -len(points) % 2**depth)[None, :], []
-        by_axis = np.ascontiguousarray(points.T)
+        members = np.arange(count + -count % 2**depth)[None, :]
+        self.cuts = []
         for _ in range(depth):
             values, nodes, half = by_axis.take(members, 1, mode="wrap"), np.arange(len(members)), members.shape[1] // 2
             axes = values.std(axis=2).argmax(axis=0)
             order = np.argpartition(values[axes, nodes], half)
             self.cuts.append((axes, values[axes, nodes, order[:, half]]))
             members = np.take_along_axis(members, order, axis=1).reshape(-1, half)
-        self.members, self.member_owners = members, owners.take(members, mode="wrap")
         values = by_axis.take(members, 1, mode="wrap")
-        self.boxes = list(zip(_levels(values.min(axis=2), np.minimum), _levels(values.max(axis=2), np.maximum)))
-        first, last = _levels(self.member_owners.min(axis=1), np.minimum), _levels(self.member_owners.max(axis=1), np.maximum)
-        self.sole_owners = [np.where(low == high, low, -1) for low, high in zip(first, last)]
-        self.values = np.where(members < len(points), values, np.nan)
-
-    def nearest(self, queries: np.ndarray, owners: np.ndarray, k: int, reach: np.ndarray | None):
-        reach = self._bounds(queries, owners, k) if reach is None else reach
-        distances, indices = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
-        chunks = _chunks(np.arange(len(queries)))
-        while chunks:
-            chunk = chunks.pop()
-            chosen = np.ascontiguousarray(queries[chunk].T), owners[chunk], reach[chunk]
-            query, leaf = self._leaves_in_reach(*chosen)
-            if len(query) > MAX_OPEN_PAIRS and len(chunk) > 1:
-                chunks += np.array_split(chunk, 2)
-                continue
-            query, index, distance = self._references_in_reach(query, leaf, *chosen)
-            place = np.arange(len(query)) - np.searchsorted(query, np.arange(len(chunk)))[query]
-            kept = np.flatnonzero(place < k)
-            cells = chunk[query[kept]], place[kept]
-            distances[cells], indices[cells] = distance[kept], index[kept]
-        return distances, indices
-
-    def _bounds(self, queries: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
-        """An upper bound on each query's k-th distance.
-
-        A query that is surrounded by its own owner's points takes its bound from a tree without that owner. Two such
-        trees serve them all, each leaving out half of those owners.
-        """
-        bounds = self._bounds_nearby(queries, owners, k)
-        surrounded = np.unique(owners[np.isinf(bounds)])
-        for half in (surrounded[::2], surrounded[1::2]):
-            stuck, others = np.isinf(bounds) & np.isin(owners, half), ~np.isin(self.owners, half)
-            if stuck.any() and others.any():
-                without = _Tree(self.points[others], self.owners[others])
-                bounds[stuck] = without._bounds_nearby(queries[stuck], owners[stuck], k)
-        return bounds
-
-    def _bounds_nearby(self, queries: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
-        """The k-th distance within the smallest node around each query that has several times k points."""
-        nodes, size = np.zeros(len(queries), dtype=int), self.members.size
+        self.held = held
+        self.members = members
+        self.member_owners = held.owners.take(members, mode="wrap")
+        self.member_values = np.where(members < count, values, np.nan)
+        self.boxes = _ranges_by_level(values)
+        self.sole_owners = [np.where(low == high, low, -1) for low, high in _ranges_by_level(self.member_owners)]
+
+    def kth_distance_nearby(self, queries: OwnedPoints, k: int) -> np.ndarray:
+        """The k-th squared distance within the smallest node around each query that has several times k points."""
+        count, dimensions = queries.points.shape
+        nodes, size = np.zeros(count, dtype=int), self.members.size
         for axes, cuts in self.cuts:
-            if size // 2 < 2 * k + 8 * queries.shape[1]:
+            if size // 2 < 2 * k + 8 * dimensions:
                 break
-            nodes, size = 2 * nodes + (queries[np.arange(len(queries)), axes[nodes]] >= cuts[nodes]), size // 2
-        bounds = np.full(len(queries), np.inf)
-        for chunk in _chunks(np.arange(len(queries))) if size >= k else []:
-            held = self.values.reshape(len(self.values), -1, size)
-            found = _sum_of_squares(values[nodes[chunk]] - axis[:, None] for values, axis in zip(held, queries[chunk].T))
-            found[np.isnan(found) | (self.member_owners.reshape(-1, size)[nodes[chunk]] == owners[chunk, None])] = np.inf
+            nodes = 2 * nodes + (queries.points[np.arange(count), axes[nodes]] >= cuts[nodes])
+            size //= 2
+        bounds = np.full(count, np.inf)
+        if size < k:
+            return bounds
+        node_values = self.member_values.reshape(dimensions, -1, size)
+        node_owners = self.member_owners.reshape(-1, size)
+        for chunk in _chunks(count):
+            (points, owners), around = queries.take(chunk), nodes[chunk]
+            found = _sum_of_squares(values[around] - axis[:, None] for values, axis in zip(node_values, points.T))
+            found[np.isnan(found) | (node_owners[around] == owners[:, None])] = np.inf
             bounds[chunk] = np.partition(found, k - 1)[:, k - 1]
         return bounds
 
-    def _leaves_in_reach(self, points: np.ndarray, owners: np.ndarray, reach: np.ndarray):
+    def leaves_in_reach(self, queries: OwnedPoints, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a leaf whose box it reaches, and that has points of another owner."""
-        query, node = np.arange(len(owners)), np.zeros(len(owners), dtype=int)
+        query, node = np.arange(len(reach)), np.zeros(len(reach), dtype=int)
+        by_axis = np.ascontiguousarray(queries.points.T)
         for level, ((low, high), sole_owner) in enumerate(zip(self.boxes, self.sole_owners)):
             if level:
                 query, node = query.repeat(2), (2 * node[:, None] + [0, 1]).ravel()
-            at = points.take(query, axis=1)
+            at = by_axis.take(query, axis=1)
             gap = _sum_of_squares(np.minimum(np.maximum(at, low.take(node, axis=1)), high.take(node, axis=1)) - at)
-            is_open = np.flatnonzero((gap <= reach[query]) & (sole_owner[node] != owners[query]))
+            is_open = np.flatnonzero((gap <= reach[query]) & (sole_owner[node] != queries.owners[query]))
             query, node = query[is_open], node[is_open]
         return query, node
 
-    def _references_in_reach(self, query, leaf, points: np.ndarray, owners: np.ndarray, reach: np.ndarray):
-        """The query, index and squared distance of the eligible references in those leaves, by query, nearest first."""
-        found = _sum_of_squares(values.take(leaf, axis=0) - axis[query, None] for values, axis in zip(self.values, points))
+    def points_in_reach(
+        self, queries: OwnedPoints, reach: np.ndarray, query: np.ndarray, leaf: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, index and squared distance of the eligible points in those leaves, by query and nearest first."""
+        axes = zip(self.member_values, queries.points.T)
+        found = _sum_of_squares(values.take(leaf, axis=0) - axis[query, None] for values, axis in axes)
         hits = np.flatnonzero(found <= reach[query, None])
         pair, member = np.divmod(hits, self.members.shape[1])
         query, index = query[pair], self.members[leaf[pair], member]
-        eligible = self.owners[index] != owners[query]
+        eligible = self.held.owners[index] != queries.owners[query]
         query, index, distance = query[eligible], index[eligible], found.take(hits[eligible])
         distance_rank = np.unique(distance, return_inverse=True)[1]
-        order = np.argsort((query * len(distance) + distance_rank) * len(self.points) + index)
+        order = np.argsort((query * len(distance) + distance_rank) * self.members.size + index)
         return query[order], index[order], distance[order]
-
-
-def _chunks(rows: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(rows, len(rows) // CHUNK_QUERIES + 1)

@@ -63,7 +63,8 @@ def condense(points: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.nda
         above = offsets[np.arange(len(points)), scatter.argmax(axis=1)[cells]] > 0
         mass_above = np.bincount(cells, weights * above, count)
         divisible = np.flatnonzero((mass_above > 0) & (mass_above < mass))
-        chosen = divisible[np.argsort(-scatter.sum(axis=1)[divisible], kind="stable")][: min(count // 2 + 1, size - count)]
+        widest_first = divisible[np.argsort(-scatter.sum(axis=1)[divisible], kind="stable")]
+        chosen = widest_first[: min(count // 2 + 1, size - count)]
         if not len(chosen):
             return means, mass
         new_cell = np.arange(count)

@@ -1,12 +1,10 @@
 """Support vector classifier with a Gaussian kernel, for labels 0 and 1.
 
-The classifier is solved in the primal by Newton's method on a slightly rounded hinge loss (Chapelle, 2007), within
-the span of a few hundred landmarks (Williams and Seeger, 2001). Losses and their derivatives are sums over points.
-So a small group is solved in its task, and a large one starts from the solution of one shard and then takes further
-steps for which every shard contributes its sums.
+Its loss and the loss's derivatives are sums over points. So a small group is solved in its task, and a large one
+starts from the solution of one shard and then takes Newton steps to which every shard contributes its sums.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosol_qc.models import points as batches
-from aerosol_qc.models.points import GROUP, Shards, apply_to_batches, coordinates, hash_below, in_time_order
+from aerosol_qc.models import hinge
+from aerosol_qc.models.points import GROUP, Shards, apply_to_batches, coordinates, in_first_shard, in_time_order
 from aerosol_qc.operators.joins import join_salted
 from aerosol_qc.session import materialize
 from aerosol_qc.species import HOUR_KEY, STATION, TIME
@@ -24,40 +22,25 @@ from aerosol_qc.species import HOUR_KEY, STATION, TIME
 MODELS = (
     f"{GROUP} bigint, gamma double, sole_label int, landmarks array<double>, weights array<double>, step array<double>"
 )
-SUMS = f"{MODELS}, sums array<double>"
+SUMS = f"{MODELS}, part bigint, sums array<double>"
 PREDICTIONS = f"{STATION} bigint, {TIME} timestamp_ntz, label int, margin double, prediction int"
 
-MAX_LANDMARKS = 400
-CHUNK_ROWS = 2048
 # Half-widths of the rounded corner of the hinge, from coarse to final. Where many equal points sit on the margin,
 # all margins can be off by the final width. Large groups stop one short, since each of their steps is a Spark job.
 SMALL_GROUP_CORNERS = (1.0, 0.2, 0.04, 0.01)
 LARGE_GROUP_CORNERS = SMALL_GROUP_CORNERS[:-1]
-LARGE_GROUP_FRACTIONS = (1.0, 0.4, 0.1, 0.0)
-LARGE_GROUP_TOLERANCE = 0.03
-MAX_STEPS = 50
+TRIED_FRACTIONS = (1.0, 0.4, 0.1, 0.0)
+SETTLED_MARGIN_CHANGE = 0.03
+CHUNK_ROWS = 2048
 SUM_FAN_IN = 32
 
 
 def train_svm(training: DataFrame, dimensions: int, cost: float = 1.0) -> DataFrame:
-    """One model per group of labelled points, with gamma = 1 / (dimensions * variance of all their coordinates)."""
-    described = (
-        training.withColumn("value", F.explode("point"))
-        .groupBy(GROUP)
-        .agg(
-            (F.count("*") / dimensions).cast("bigint").alias("size"),
-            F.coalesce(F.try_divide(F.lit(1 / dimensions), F.var_pop("value")), F.lit(1.0)).alias("gamma"),
-            F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole_label"),
-        )
-    )
-    # The last bits of a variance depend on the order of summation, and must not reach the choice of landmarks.
-    described = described.withColumn("gamma", F.col("gamma").cast("float").cast("double"))
-    in_first_shard = hash_below(F.ceil(F.col("size") / batches.SMALL_GROUP_ROWS)) == 0
-    first_shards = join_salted(training, described, [GROUP]).where(in_first_shard)
-    models = materialize(apply_to_batches(first_shards, [GROUP], lambda shard: _fit_shard(shard, cost), MODELS))
-
+    """One model per group of labelled points."""
+    first_shards = join_salted(training, _describe_groups(training, dimensions), [GROUP]).where(in_first_shard())
+    models = materialize(apply_to_batches(first_shards, [GROUP], partial(_fit_shard, cost=cost), MODELS))
     finished, shards = [], None
-    for _ in range(MAX_STEPS):
+    for _ in range(hinge.MAX_STEPS):
         unfinished = models.where(F.col("step").isNotNull())
         if unfinished.isEmpty():
             break
@@ -73,158 +56,98 @@ def predict_svm(points: DataFrame, models: DataFrame) -> DataFrame:
     return Shards(points.select(GROUP, *HOUR_KEY, "point", "label"), [GROUP]).apply(models, _predict_shard, PREDICTIONS)
 
 
-def _kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
-    exponent = (2 * gamma * left) @ right.T
-    exponent -= gamma * (left * left).sum(axis=1)[:, None]
-    exponent -= gamma * (right * right).sum(axis=1)
-    return np.exp(exponent, out=exponent)
-
-
-def _choose_landmarks(points: np.ndarray, gamma: float, tolerance: float) -> np.ndarray:
-    """Pivoted Cholesky: keep adding the point that the landmarks so far represent worst."""
-    unexplained, factors, chosen = np.ones(len(points)), np.empty((MAX_LANDMARKS, len(points))), []
-    norms = gamma * (points * points).sum(axis=1)
-    while len(chosen) < MAX_LANDMARKS and unexplained.max() > tolerance:
-        worst, known = unexplained.argmax(), factors[: len(chosen)]
-        similarity = np.exp(points @ (2 * gamma * points[worst]) - norms - norms[worst])
-        factors[len(chosen)] = (similarity - known[:, worst] @ known) / np.sqrt(unexplained[worst])
-        unexplained -= factors[len(chosen)] ** 2
-        chosen.append(worst)
-    return points[chosen]
+def _describe_groups(training: DataFrame, dimensions: int) -> DataFrame:
+    """Each group's size, its label if it has only one, and gamma = 1 / (dimensions * variance of all coordinates).
 
+    The last bits of a variance depend on the order of summation, so they are cut off before they can choose landmarks.
+    """
+    gamma = F.coalesce(F.try_divide(F.lit(1 / dimensions), F.var_pop("value")), F.lit(1.0))
+    return training.withColumn("value", F.explode("point")).groupBy(GROUP).agg(
+        (F.count("*") / dimensions).cast("bigint").alias("group_size"),
+        gamma.cast("float").cast("double").alias("gamma"),
+        F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole_label"),
+    )
 
-class FeatureMap:
-    """Features whose dot products reproduce the kernel, followed by a constant for the intercept."""
-
-    def __init__(self, landmarks: np.ndarray, gamma: float):
-        self.landmarks, self.gamma = landmarks, gamma
-        gram = _kernel(landmarks, landmarks, gamma) + 1e-10 * np.eye(len(landmarks))
-        self.whitening = np.linalg.inv(np.linalg.cholesky(gram)).T
 
-    @classmethod
-    def of(cls, model: pa.Table) -> "FeatureMap":
-        count = len(_vector(model, "weights")) - 1
-        return cls(_vector(model, "landmarks").reshape(count, -1), model["gamma"][0].as_py())
+def _step_on_all_points(shards: Shards, models: DataFrame, cost: float) -> DataFrame:
+    """One Newton step. The sums of the shards are added up in a tree, so that no task receives many of them."""
+    sums, parts = shards.apply(models, _sum_shard, SUMS), shards.most_per_key
+    while parts > SUM_FAN_IN:
+        parts = -(-parts // SUM_FAN_IN)
+        regrouped = sums.withColumn("part", F.pmod(F.xxhash64("part"), F.lit(parts)))
+        sums = apply_to_batches(regrouped, [GROUP, "part"], _add_sums, SUMS)
+    return apply_to_batches(sums, [GROUP], lambda batch: _advance(_add_sums(batch), cost), MODELS)
 
-    def signed_features(self, batch: pa.Table) -> np.ndarray:
-        """Each point's features, negated for label 0, so that a positive product with the weights means correct."""
-        features = np.ones((batch.num_rows, len(self.landmarks) + 1))
-        features[:, :-1] = _kernel(coordinates(batch), self.landmarks, self.gamma) @ self.whitening
-        features *= 2.0 * batch["label"].to_numpy()[:, None] - 1
-        return features
 
-    def margins(self, batch: pa.Table, weights: np.ndarray) -> np.ndarray:
-        return _kernel(coordinates(batch), self.landmarks, self.gamma) @ (self.whitening @ weights[:-1]) + weights[-1]
+def _vector(row: pa.Table, name: str) -> np.ndarray:
+    return row[name][0].values.to_numpy()
 
 
-def _vector(table: pa.Table, name: str) -> np.ndarray:
-    return table[name][0].values.to_numpy()
+def _with_vectors(row: pa.Table, **vectors: np.ndarray | None) -> pa.Table:
+    columns = {name: pa.array([vector], pa.list_(pa.float64())) for name, vector in vectors.items()}
+    return pa.table(dict(zip(row.column_names, row.columns)) | columns)
 
 
-def _with_vector(table: pa.Table, name: str, vector: np.ndarray | None) -> pa.Table:
-    others = [column for column in table.column_names if column != name]
-    return table.select(others).append_column(name, pa.array([vector], pa.list_(pa.float64())))
+def _feature_map(model: pa.Table) -> hinge.FeatureMap:
+    count = len(_vector(model, "weights")) - 1
+    return hinge.FeatureMap(_vector(model, "landmarks").reshape(count, -1), model["gamma"][0].as_py())
 
 
 def _chunks(batch: pa.Table) -> list[pa.Table]:
     return [batch.slice(start, CHUNK_ROWS) for start in range(0, batch.num_rows, CHUNK_ROWS)]
 
 
-def _loss(shortfall: np.ndarray, corner: float) -> float:
-    return (np.clip(shortfall + corner, 0, 2 * corner) ** 2 / (4 * corner) + np.maximum(shortfall - corner, 0)).sum()
-
-
-def _derivatives(features: np.ndarray, shortfall: np.ndarray, corner: float) -> np.ndarray:
-    """The gradient of the loss, with its Hessian in the rows below."""
-    in_corner = features[np.abs(shortfall) < corner]
-    gradient = -np.clip((shortfall + corner) / (2 * corner), 0, 1) @ features
-    return np.vstack([gradient, in_corner.T @ in_corner / (2 * corner)])
-
-
-def _penalty(weights: np.ndarray) -> float:
-    return weights[:-1] @ weights[:-1] / 2
-
-
-def _newton_step(weights: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
-    gradient = derivatives[0] + np.append(weights[:-1], 0)
-    return -np.linalg.solve(derivatives[1:] + np.eye(len(weights)), gradient)
-
-
-def _minimise(features: np.ndarray, cost: float, corners: tuple[float, ...]) -> np.ndarray:
-    weights, fractions = np.zeros(features.shape[1]), 0.5 ** np.arange(14)
-    for corner in corners:
-        for _ in range(MAX_STEPS):
-            shortfall = 1 - features @ weights
-            step = _newton_step(weights, cost * _derivatives(features, shortfall, corner))
-            gain, best, lowest = features @ step, 0.0, np.inf
-            for fraction in fractions:
-                objective = cost * _loss(shortfall - fraction * gain, corner) + _penalty(weights + fraction * step)
-                if objective >= lowest:
-                    break
-                best, lowest = fraction, objective
-            weights += best * step
-            if np.abs(gain).mean() < corner / 20:
-                break
-    return weights
-
-
 def _fit_shard(shard: pa.Table, cost: float) -> pa.Table:
     """The model of one shard, whose loss is scaled up to stand for its whole group."""
     shard = in_time_order(shard)
-    size, gamma = shard["size"][0].as_py(), shard["gamma"][0].as_py()
-    landmarks = _choose_landmarks(coordinates(shard), gamma, tolerance=np.clip(4 / (cost * size), 1e-7, 1e-3))
+    points, size, gamma = coordinates(shard), shard["group_size"][0].as_py(), shard["gamma"][0].as_py()
+    landmarks = hinge.choose_landmarks(points, gamma, tolerance=np.clip(4 / (cost * size), 1e-7, 1e-3))
+    features = hinge.FeatureMap(landmarks, gamma).signed_features(points, shard["label"].to_numpy())
     is_final = size == shard.num_rows or shard["sole_label"][0].is_valid
-    features = FeatureMap(landmarks, gamma).signed_features(shard)
-    weights = _minimise(features, cost * size / shard.num_rows, SMALL_GROUP_CORNERS if is_final else LARGE_GROUP_CORNERS)
-    model = _with_vector(shard.select([GROUP, "gamma", "sole_label"])[:1], "landmarks", landmarks.ravel())
-    return _with_vector(_with_vector(model, "weights", weights), "step", None if is_final else np.zeros(len(weights)))
-
-
-def _step_on_all_points(shards: Shards, models: DataFrame, cost: float) -> DataFrame:
-    """One Newton step. The sums of the shards are added up in a tree, so that no task receives many of them."""
-    sums, most_shards = shards.apply(models, _sum_shard, SUMS), shards.most_per_key
-    while most_shards > SUM_FAN_IN:
-        most_shards = -(-most_shards // SUM_FAN_IN)
-        parts = sums.withColumn("part", F.pmod(F.xxhash64(F.col("sums")[1]), F.lit(most_shards)))
-        sums = apply_to_batches(parts, [GROUP, "part"], lambda part: _add_sums(part.drop("part")), SUMS)
-    return apply_to_batches(sums, [GROUP], lambda parts: _advance(_add_sums(parts), cost), MODELS)
+    corners = SMALL_GROUP_CORNERS if is_final else LARGE_GROUP_CORNERS
+    weights = hinge.minimise(features, cost * size / shard.num_rows, corners)
+    step = None if is_final else np.zeros(len(weights))
+    model = shard.select([GROUP, "gamma", "sole_label"])[:1]
+    return _with_vectors(model, landmarks=landmarks.ravel(), weights=weights, step=step)
 
 
 def _sum_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
     """The row count, how far the step moves the margins, and the loss and its derivatives at each fraction of it."""
+    part = pc.min(shard[TIME]).cast(pa.int64())
+    model = model.append_column("part", pa.repeat(part, model.num_rows))
     if not model.num_rows:
         return model.append_column("sums", model["weights"])
-    feature_map, weights, step = FeatureMap.of(model), _vector(model, "weights"), _vector(model, "step")
-    corner, moved = LARGE_GROUP_CORNERS[-1], 0.0
-    losses = np.zeros(len(LARGE_GROUP_FRACTIONS))
+    feature_map, weights, step = _feature_map(model), _vector(model, "weights"), _vector(model, "step")
+    corner, moved, losses = LARGE_GROUP_CORNERS[-1], 0.0, np.zeros(len(TRIED_FRACTIONS))
     derivatives = np.zeros((len(losses), len(weights) + 1, len(weights)))
     for chunk in _chunks(shard):
-        features = feature_map.signed_features(chunk)
+        features = feature_map.signed_features(coordinates(chunk), chunk["label"].to_numpy())
         shortfall, gain = 1 - features @ weights, features @ step
         moved += np.abs(gain).sum()
-        for i, fraction in enumerate(LARGE_GROUP_FRACTIONS):
-            losses[i] += _loss(shortfall - fraction * gain, corner)
-            derivatives[i] += _derivatives(features, shortfall - fraction * gain, corner)
-    return _with_vector(model, "sums", np.concatenate([[shard.num_rows], losses, [moved], derivatives.ravel()]))
+        for i, fraction in enumerate(TRIED_FRACTIONS):
+            losses[i] += hinge.loss(shortfall - fraction * gain, corner)
+            derivatives[i] += hinge.loss_derivatives(features, shortfall - fraction * gain, corner)
+    return _with_vectors(model, sums=np.concatenate([[shard.num_rows, moved], losses, derivatives.ravel()]))
 
 
 def _add_sums(parts: pa.Table) -> pa.Table:
-    return _with_vector(parts[:1], "sums", pc.list_flatten(parts["sums"]).to_numpy().reshape(len(parts), -1).sum(axis=0))
+    sums = pc.list_flatten(parts["sums"]).to_numpy().reshape(parts.num_rows, -1)
+    return _with_vectors(parts[:1], sums=sums.sum(axis=0))
 
 
 def _advance(summed: pa.Table, cost: float) -> pa.Table:
     """Take the best fraction of the pending step, and propose the next unless this one hardly moved the margins."""
-    weights, step, count = _vector(summed, "weights"), _vector(summed, "step"), len(LARGE_GROUP_FRACTIONS)
-    rows, losses, moved, derivatives = np.split(_vector(summed, "sums"), [1, count + 1, count + 2])
-    tried = [weights + fraction * step for fraction in LARGE_GROUP_FRACTIONS]
-    best = np.argmin([cost * loss + _penalty(candidate) for loss, candidate in zip(losses, tried)])
-    if step.any() and moved / rows < LARGE_GROUP_TOLERANCE:
+    weights, step, count = _vector(summed, "weights"), _vector(summed, "step"), len(TRIED_FRACTIONS)
+    (rows, moved), losses, derivatives = np.split(_vector(summed, "sums"), [2, 2 + count])
+    tried = [weights + fraction * step for fraction in TRIED_FRACTIONS]
+    best = np.argmin([cost * loss + hinge.penalty(candidate) for loss, candidate in zip(losses, tried)])
+    if step.any() and moved / rows < SETTLED_MARGIN_CHANGE:
         next_step = None
-    elif LARGE_GROUP_FRACTIONS[best] == 0:
-        next_step = step * LARGE_GROUP_FRACTIONS[best - 1] / 2
+    elif TRIED_FRACTIONS[best] == 0:
+        next_step = step * TRIED_FRACTIONS[best - 1] / 2
     else:
-        next_step = _newton_step(tried[best], cost * derivatives.reshape(count, -1, len(weights))[best])
-    return _with_vector(_with_vector(summed.drop("sums"), "weights", tried[best]), "step", next_step)
+        next_step = hinge.newton_step(tried[best], cost * derivatives.reshape(count, -1, len(weights))[best])
+    return _with_vectors(summed.drop(["part", "sums"]), weights=tried[best], step=next_step)
 
 
 def _predict_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
@@ -233,8 +156,8 @@ def _predict_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
     elif (sole_label := model["sole_label"][0]).is_valid:
         margins, predictions = pa.nulls(shard.num_rows), pa.repeat(sole_label, shard.num_rows)
     else:
-        feature_map, weights = FeatureMap.of(model), _vector(model, "weights")
-        margins = pa.array(np.concatenate([feature_map.margins(chunk, weights) for chunk in _chunks(shard)]))
+        feature_map, weights = _feature_map(model), _vector(model, "weights")
+        margins = pa.chunked_array([feature_map.margins(coordinates(chunk), weights) for chunk in _chunks(shard)])
         predictions = pc.greater(margins, 0)
-    keys = shard.select([*HOUR_KEY, "label"])
-    return keys.append_column("margin", margins.cast(pa.float64())).append_column("prediction", predictions.cast("int32"))
+    keys = {name: shard[name] for name in (*HOUR_KEY, "label")}
+    return pa.table(keys | {"margin": margins.cast(pa.float64()), "prediction": predictions.cast(pa.int32())})

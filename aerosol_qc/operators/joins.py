@@ -28,7 +28,7 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def join_salting_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that is too large to repeat. An extra pass finds the most frequent keys, to salt only those."""
+    """Join rows to a table too large to repeat. An extra pass finds the most frequent keys, to salt only those."""
     salts, key = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
     frequent = rows.groupBy(key.alias("_hot")).count().orderBy(F.col("count").desc()).limit(HOT_KEYS)
     hot = F.broadcast(materialize(frequent.select("_hot", F.lit(salts).alias("_salts"))))

@@ -86,7 +86,9 @@ def _partial_moments(station: int, values: np.ndarray) -> pa.Table:
     offsets, ones = np.where(present, values - centres, 0.0), present.astype(float)
     n, raw_squares = ones @ ones.T, offsets**2 @ ones.T
     shifts = offsets @ ones.T / np.maximum(n, 1)
-    means, squares, products = centres + shifts, raw_squares - n * shifts**2, offsets @ offsets.T - n * shifts * shifts.T
+    means = centres + shifts
+    squares = raw_squares - n * shifts**2
+    products = offsets @ offsets.T - n * shifts * shifts.T
 
     is_lost = squares <= MIN_KEPT_SPREAD * raw_squares
     for i in np.flatnonzero((is_lost & (n > 0)).any(axis=1)):

@@ -40,7 +40,8 @@ def sketched_percentiles(series: DataFrame, measures: Sequence[str], percents: S
     """Estimated percentiles of each measure per `period`: each month, and 'all' from the merged monthly sketches."""
     shares = percentile_names(percents)
     sketches = ", ".join(f"'{m}', count(`{m}`), kll_sketch_agg_double(`{m}`, {SKETCH_SIZE})" for m in measures)
-    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), F.lit(list(shares.values())))
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(shares.values())))
     return (
         with_month(series)
         .groupBy(MONTH)

@@ -118,13 +118,14 @@ def review_flagged_values(series: DataFrame) -> DataFrame:
     rule, own, mass = F.col("rule_name"), F.col("direction"), F.col("pm25_direction")
     alone = (own != 0) & ~own.eqNullSafe(mass)
     near = [rules.relative_change("value", side) <= rules.MAX_SNA_CHANGE for side in ("prev_value", "next_value")]
+    is_excused = F.array_contains(translate(rule, EXCUSING_DAYS), F.col("day_regime"))
+    is_explained = ~rule.isin(*METAL_LIMIT_RULES) & F.bool_or(alone).over(Window.partitionBy(*HOUR_KEY, rule))
     reason = (
         F.when(alone, "isolated_spike")
         .when(rule.isin(*RULES_AGAINST_PM25) & (mass == -1) & (own == 0), "pm25_spike")
         .when(rule == "metal_total", "exceeds_mass")
-        .when(F.array_contains(translate(rule, EXCUSING_DAYS), F.col("day_regime")), F.concat("day_regime", F.lit("_day")))
-        .when(F.bool_or(alone).over(Window.partitionBy(*HOUR_KEY, rule)) & ~rule.isin(*METAL_LIMIT_RULES) & (own == 0),
-              "other_value_spiked")
+        .when(is_excused, F.concat("day_regime", F.lit("_day")))
+        .when(is_explained & (own == 0), "other_value_spiked")
         .when(rule.isin(*METAL_LIMIT_RULES) & (own != 0), "follows_pm25")
         .when(near[0] | near[1], "continuous")
         .otherwise("no_context")

@@ -9,6 +9,5 @@ SHARED_TERMS = SQL_FOLDER / "shared" / "terms.sql"
 def sql_definitions(folder: Path = SQL_FOLDER) -> dict[str, str]:
     """A complete statement for each `.sql` file of a folder, by job name. The files may use the shared terms."""
     terms = SHARED_TERMS.read_text(encoding="utf-8")
-    return {
-        path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})" for path in sorted(folder.glob("*.sql"))
-    }
+    queries = {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}
+    return {name: f"{terms}SELECT * FROM (\n{query})" for name, query in queries.items()}

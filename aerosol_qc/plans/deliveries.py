@@ -36,7 +36,8 @@ def upsert_late_readings(spark: SparkSession, data_dir: str, output_dir: str | N
     names = {month: f"{month}-{size}-rows" for month, size in sorted(readings.groupBy(arrival).count().collect())}
     if pending := [month for month, name in names.items() if not table.holds(name)]:
         # Parquet scans cannot skip by a zone-less time, so one pass sorts all pending deliveries apart.
-        split = write_table(delivered.where(F.col("arrival").isin(pending)), scratch_folder(spark), "deliveries", "arrival")
+        unmerged = delivered.where(F.col("arrival").isin(pending))
+        split = write_table(unmerged, scratch_folder(spark), "deliveries", split_by="arrival")
         for month in pending:
             table.merge(split.where(F.col("arrival") == month).drop("arrival"), _keep_largest, names[month])
     return choose_methods(table.read(), catalog, "station", keep=["last_received"])

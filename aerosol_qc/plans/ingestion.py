@@ -122,23 +122,26 @@ def load_station_series(spark: SparkSession, source_dir: str, output_dir: str |
 def readings_to_balance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw readings to a monthly count of the hours that pass, fail or escape the ion balance.
 
-    Three stages each store a table for the next: `network_hours`, `hourly_series` in station and time order, and
-    `balance_report`. A stopped run skips the stages that it had finished.
+    Three stages each store a table for the next: `assembled_hours`, `assembled_series` in station and time order,
+    and `balance_report`. A stopped run skips the stages that it had finished.
     """
     folder = output_folder(spark, output_dir)
 
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(SCHEMAS["hourly_series"]).parquet(table_path(folder, name))
+
     def assemble() -> None:
         readings, stations = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "station_list")
         hourly = assemble_hourly(readings, stations, read_catalog(spark, data_dir), months_with_readings(readings))
-        write_months(with_month(hourly), folder, "network_hours")
+        write_table(with_month(hourly), folder, "assembled_hours", split_by=MONTH)
 
     def regroup() -> None:
-        hourly = spark.read.schema(SCHEMAS["hourly_series"]).parquet(table_path(folder, "network_hours"))
-        write_months(hourly.repartition(STATION, MONTH).sortWithinPartitions(MONTH, *HOUR_KEY), folder, "hourly_series")
+        series = stored("assembled_hours").repartition(STATION, MONTH).sortWithinPartitions(MONTH, *HOUR_KEY)
+        write_table(series, folder, "assembled_series", split_by=MONTH)
 
     def check() -> None:
-        months = read_table(spark, folder, "hourly_series").groupBy(STATION, MONTH)
-        write_table(months.agg(F.count("*").alias("n_hours"), *verdict_counts(ions_balanced())), folder, "balance_report")
+        counts = F.count("*").alias("n_hours"), *verdict_counts(ions_balanced())
+        write_table(stored("assembled_series").groupBy(STATION, MONTH).agg(*counts), folder, "balance_report")
 
     stages = {"assemble": assemble, "regroup": regroup, "check": check}
     run_steps(spark, folder, "readings_to_balance_report", stages, settings=[data_dir])

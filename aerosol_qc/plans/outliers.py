@@ -57,50 +57,51 @@ def _carbon_points(spark: SparkSession, data_dir: str, pooled: bool = False) ->
 
 def abod_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each station's ion hours by how narrow an angle their nearest neighbours span."""
-    return find_outliers(_ion_points(spark, data_dir), DETECTORS["abod"], SEED)
+    return find_outliers(_ion_points(spark, data_dir), "abod", SEED)
 
 
 def cblof_outliers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Cluster each station's carbon hours, and score them by their distance from the large clusters."""
-    return find_outliers(_carbon_points(spark, data_dir), DETECTORS["cblof"], seed)
+    return find_outliers(_carbon_points(spark, data_dir), "cblof", seed)
 
 
 def feature_bagging_outliers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Average the local outlier factors of each station's ion hours over ten random subsets of the two features."""
     points = _ion_points(spark, data_dir)
     drawn = draw_subsets(points.dimensions, seed)
-    counts = [F.lit(drawn[axes]).alias(name) for name, axes in {"n_both": (0, 1), "n_acid": (0,), "n_nh4": (1,)}.items()]
-    return find_outliers(points, DETECTORS["feature_bagging"], seed).select(*HOUR_KEY, *counts, "score", "label")
+    subsets = {"n_both": (0, 1), "n_acid": (0,), "n_nh4": (1,)}
+    counts = [F.lit(drawn[axes]).alias(name) for name, axes in subsets.items()]
+    return find_outliers(points, "feature_bagging", seed).select(*HOUR_KEY, *counts, "score", "label")
 
 
 def hbos_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each station's carbon hours by how rare their histogram bins are."""
-    return find_outliers(_carbon_points(spark, data_dir), DETECTORS["hbos"], SEED)
+    return find_outliers(_carbon_points(spark, data_dir), "hbos", SEED)
 
 
 def isolation_forest_outliers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Score each station's carbon hours by how few random splits isolate them."""
-    return find_outliers(_carbon_points(spark, data_dir), DETECTORS["isolation_forest"], seed)
+    return find_outliers(_carbon_points(spark, data_dir), "isolation_forest", seed)
 
 
 def knn_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each station's carbon hours by their mean distance to the five most similar hours."""
-    return find_outliers(_carbon_points(spark, data_dir), DETECTORS["knn_distance"], SEED)
+    return find_outliers(_carbon_points(spark, data_dir), "knn_distance", SEED)
 
 
 def pca_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each station's ion hours by their variance-weighted distance along the principal components."""
-    return find_outliers(_ion_points(spark, data_dir), DETECTORS["pca"], SEED)
+    return find_outliers(_ion_points(spark, data_dir), "pca", SEED)
 
 
 def one_class_svm_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the region of each station's usual carbon hours with a kernel machine, and score how far hours leave it."""
-    return find_outliers(_carbon_points(spark, data_dir), DETECTORS["one_class_svm"], SEED)
+    return find_outliers(_carbon_points(spark, data_dir), "one_class_svm", SEED)
 
 
 def lof_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each station's ion hours by their local outlier factor."""
-    return find_outliers(_ion_points(spark, data_dir), DETECTORS["lof"], SEED)
+    return find_outliers(_ion_points(spark, data_dir), "lof", SEED)
 
 
 def ion_outlier_ensemble(
@@ -134,7 +135,10 @@ def carbon_outlier_ensemble(
     detectors: Sequence[str] = ALL_DETECTORS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Let the detectors vote on each station's carbon, blank elemental carbon voted abnormal, and store `carbon_votes`."""
+    """Let the detectors vote on each station's carbon, and blank elemental carbon in the hours voted abnormal.
+
+    Stores the hours as `carbon_votes`.
+    """
     points = _carbon_points(spark, data_dir)
     hours = points.rows.select(*HOUR_KEY, *[F.col("point")[axis].alias(name) for axis, name in enumerate(CARBON)])
     voted = hours.join(vote(points, named_detectors(detectors), seed), list(HOUR_KEY), "left")
@@ -165,7 +169,7 @@ def detector_rule_agreement(
 
 def network_knn_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find carbon hours that are unusual for the whole network, by exact distances to their nearest neighbours."""
-    return find_outliers(_carbon_points(spark, data_dir, pooled=True), DETECTORS["knn_distance"], SEED).drop("kth_distance")
+    return find_outliers(_carbon_points(spark, data_dir, pooled=True), "knn_distance", SEED).drop("kth_distance")
 
 
 def network_carbon_clusters(

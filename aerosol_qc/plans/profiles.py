@@ -83,7 +83,7 @@ def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sulfate_gap_hours(
     spark: SparkSession, data_dir: str, missing: Sequence[str] = ("so4",), present: Sequence[str] = ("nh4",)
 ) -> DataFrame:
-    """List the ion hours with a pattern of gaps, by default those that lack sulfate but have ammonium to fill it from."""
+    """List the ion hours with a pattern of gaps: by default no sulfate, but ammonium to fill it from."""
     return rows_missing(family_view(read_series(spark, data_dir, ION_VIEW, required=present), "ion"), missing, present)
 
 
@@ -112,7 +112,8 @@ def fullest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_row_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the time from each complete ion observation back to the station's one before."""
-    linked = with_adjacent(read_complete(spark, data_dir, ION_VIEW), []).withColumn("prev_time", F.col("previous")[TIME])
+    complete = read_complete(spark, data_dir, ION_VIEW)
+    linked = with_adjacent(complete, []).withColumn("prev_time", F.col("previous")[TIME])
     return linked.select(*HOUR_KEY, "prev_time", hours_between("prev_time", TIME).alias("gap_hours"))
 
 
@@ -192,7 +193,8 @@ def mean_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carbon_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the quartiles, whiskers and outlier counts of organic and elemental carbon at each station."""
-    return profile.box_stats(melt(materialize(read_series(spark, data_dir, CARBON)), [STATION], CARBON), STATION_MEASURE)
+    series = materialize(read_series(spark, data_dir, CARBON))
+    return profile.box_stats(melt(series, [STATION], CARBON), STATION_MEASURE)
 
 
 def measure_histograms(
@@ -231,7 +233,7 @@ def pollution_episode(
 
 
 def top_carbon_hours(spark: SparkSession, data_dir: str, strict_count: int = 5) -> DataFrame:
-    """List each station's highest organic carbon hours: of 'all', once those are 'trimmed', and of the 'strict' ones."""
+    """List each station's highest organic carbon hours: of 'all', once those are 'trimmed', and of the 'strict'."""
     rows, count = read_complete(spark, data_dir, CARBON_VIEW), EXTREME_CARBON_HOURS
     highest = ranking.top_k(rows, [STATION], by_organic_carbon(), 2 * count).withColumns({
         "list_name": F.when(F.col("place") <= count, "all").otherwise("trimmed"),
@@ -259,4 +261,5 @@ def review_sample(spark: SparkSession, data_dir: str, count: int = 5, seed: int
 def export_complete_ion_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the complete ion observations, outliers included, as CSV for forecasting; return what the files hold."""
     rows = read_complete(spark, data_dir, ION_VIEW).select(*HOUR_KEY, "pm25", *IONS)
-    return read_export(spark, export_csv(rows, output_folder(spark, output_dir), "complete_ion_rows", FILE_LABELS), rows)
+    path = export_csv(rows, output_folder(spark, output_dir), "complete_ion_rows", FILE_LABELS)
+    return read_export(spark, path, like=rows)

@@ -102,7 +102,8 @@ def _ion_masses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ion_mass_closure(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """Flag hours whose ion total lies far from the station's usual relation to PM2.5."""
-    return regression.flag_far_from_line(_ion_masses(spark, data_dir), [STATION], "pm25", "ionic", deviations).drop("pm25")
+    masses = _ion_masses(spark, data_dir)
+    return regression.flag_far_from_line(masses, [STATION], "pm25", "ionic", deviations).drop("pm25")
 
 
 def iterative_mass_closure(

@@ -1,5 +1,6 @@
 WITH fenced AS (
-    SELECT stationcode, measure, value, quantile_cont(value, [0.25, 0.5, 0.75]) OVER (PARTITION BY stationcode, measure) AS q,
+    SELECT stationcode, measure, value, quantile_cont(value, [0.25, 0.5, 0.75]) OVER (PARTITION BY stationcode,
+           measure) AS q,
            value < q[1] - 1.5 * (q[3] - q[1]) - 1e-9 AS low, value > q[3] + 1.5 * (q[3] - q[1]) + 1e-9 AS high
     FROM cells
     WHERE family = 'carbon' AND value IS NOT NULL

@@ -1,5 +1,6 @@
 WITH ranged AS (
-    SELECT *, min(oc) OVER same AS oc_lo, max(oc) OVER same AS oc_hi, min(ec) OVER same AS ec_lo, max(ec) OVER same AS ec_hi
+    SELECT *, min(oc) OVER same AS oc_lo, max(oc) OVER same AS oc_hi, min(ec) OVER same AS ec_lo,
+           max(ec) OVER same AS ec_hi
     FROM carbon_hours
     WINDOW same AS (PARTITION BY stationcode)
 )

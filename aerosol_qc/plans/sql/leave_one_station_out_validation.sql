@@ -1,5 +1,6 @@
 WITH models AS (
-    SELECT held_out AS stationcode, label AS class, name, sum(count(*)) OVER (PARTITION BY held_out, name)::BIGINT AS n_train,
+    SELECT held_out AS stationcode, label AS class, name,
+           sum(count(*)) OVER (PARTITION BY held_out, name)::BIGINT AS n_train,
            ln(count(*) / n_train) AS prior,
            ln((sum(value) + 1) / (sum(sum(value)) OVER (PARTITION BY held_out, label) + 8)) AS weight
     FROM carbon_features JOIN (SELECT DISTINCT stationcode AS held_out FROM carbon_hours) ON stationcode <> held_out

@@ -1,5 +1,6 @@
 WITH variables AS (
-    SELECT stationcode, obs_time, measure AS name, value FROM cells WHERE family IN ('pm', 'metal') AND value IS NOT NULL
+    SELECT stationcode, obs_time, measure AS name, value FROM cells WHERE family IN ('pm', 'metal')
+    AND value IS NOT NULL
     UNION ALL
     SELECT stationcode, obs_time, 'total', total FROM metal_totals
 )

@@ -9,6 +9,7 @@ planes AS (
     FROM scoped
     GROUP BY scope
 )
-SELECT p.scope AS stationcode, n, intercept, b_nh4, b_so4, sqrt(avg((no3 - intercept - b_nh4 * nh4 - b_so4 * so4) ** 2)) AS rmse
+SELECT p.scope AS stationcode, n, intercept, b_nh4, b_so4,
+       sqrt(avg((no3 - intercept - b_nh4 * nh4 - b_so4 * so4) ** 2)) AS rmse
 FROM planes p JOIN scoped s ON p.scope IS NOT DISTINCT FROM s.scope
 GROUP BY ALL

@@ -9,7 +9,8 @@ paired AS (
       AND (a.measure, b.measure) IN (FROM related UNION ALL SELECT second, first FROM related)
 ),
 lines AS (
-    SELECT stationcode, measure, partner, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope, corr(y, x) ** 2 AS r2
+    SELECT stationcode, measure, partner, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope,
+           corr(y, x) ** 2 AS r2
     FROM paired
     WHERE ions_complete
     GROUP BY ALL

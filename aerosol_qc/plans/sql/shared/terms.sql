@@ -116,7 +116,8 @@ reading_hours AS (
     FROM (SELECT DISTINCT date_trunc('month', lst)::TIMESTAMP AS first_hour FROM readings)
 ),
 accepted_balances AS (
-    SELECT stationcode, obs_time, max(value) FILTER (measure = 'so4') AS so4, max(value) FILTER (measure = 'no3') AS no3,
+    SELECT stationcode, obs_time, max(value) FILTER (measure = 'so4') AS so4,
+           max(value) FILTER (measure = 'no3') AS no3,
            max(value) FILTER (measure = 'nh4') AS nh4, (so4 * 2 / 96 + no3 / 62) / (nh4 / 18) AS balance,
            balance BETWEEN 0.7 AND 1.3 AS balance_ok
     FROM accepted
@@ -144,7 +145,8 @@ split_files AS (
 ),
 file_lines AS (
     SELECT file_path, header, try_strptime(hour_key, '%Y%m%d%H') AS obs_time, string_split(line, ',') AS fields,
-           try_cast(regexp_extract(fields[list_position(header, 'stationcode')], '^[0-9]{1,18}$') AS BIGINT) AS stationcode
+           try_cast(regexp_extract(fields[list_position(header, 'stationcode')], '^[0-9]{1,18}$') AS BIGINT)
+               AS stationcode
     FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number FROM split_files)
     WHERE line_number > 1 AND obs_time IS NOT NULL AND stationcode IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY stationcode, obs_time ORDER BY file_path, line_number) = 1
@@ -155,7 +157,8 @@ file_values AS (
         SELECT *, try_cast(regexp_extract(fields[list_position(header, file_label)],
                                           '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) AS number
         FROM file_lines,
-             (SELECT measure, file_label FROM measures UNION ALL VALUES ('longitude', 'longitude'), ('latitude', 'latitude'))
+             (SELECT measure, file_label FROM measures UNION ALL VALUES ('longitude', 'longitude'),
+                 ('latitude', 'latitude'))
     )
 ),
 
@@ -165,7 +168,8 @@ widened AS (
         SELECT 'network' AS source, * FROM network_values
         UNION ALL SELECT 'station', * EXCLUDE (method_name) FROM station_values
         UNION ALL SELECT 'files', * FROM file_values
-        UNION ALL SELECT 'delivery', * REPLACE (if(value > 0 OR measure LIKE 'l%tude', value, NULL) AS value) FROM file_values
+        UNION ALL SELECT 'delivery', * REPLACE (if(value > 0 OR measure LIKE 'l%tude', value, NULL) AS value)
+            FROM file_values
     )
     ON measure IN (
         'longitude', 'latitude', 'pm10', 'pm25', 'cl_ion', 'no3', 'so4', 'ca_ion', 'na_ion', 'k_ion', 'nh4', 'mg_ion',

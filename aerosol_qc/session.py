@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 STARTUP_SETTINGS = {
@@ -33,8 +36,14 @@ def apply_runtime_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
+    """The number of tasks to spread a shuffle over: as configured, or one per core in a local session that isn't."""
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -46,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="aerosol-qc-"))
     return context.getCheckpointDir()
@@ -66,3 +75,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and cut its lineage, so that it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def union_side_by_side(spark: SparkSession, build: Callable[[str], DataFrame], names: Collection[str]) -> DataFrame:
+    """The union of one frame per name. They are built in threads, so that the jobs which building starts overlap."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        parts = [pool.submit(inheritable_thread_target(spark)(build), name) for name in names]
+        return reduce(DataFrame.unionByName, [part.result() for part in parts])

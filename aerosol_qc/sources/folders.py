@@ -19,7 +19,7 @@ class Folder:
         return self._files.exists(self._entry(name))
 
     def names(self, name: str = "", depth: int = 1) -> list[str]:
-        """The sorted entries that lie `depth` levels under this folder, or under one inside it; none if it is absent."""
+        """The sorted entries `depth` levels under this folder, or under one inside it; none if that is absent."""
         if not self.exists(name):
             return []
         paths = self._entry(name)

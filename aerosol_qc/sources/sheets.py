@@ -39,7 +39,8 @@ def write_lines(lines: DataFrame, path: str, file_column: str, order: str, heade
 
     The CSV writer refuses labels that differ only in case, so it gets each line as one cell, headed by all labels.
     """
-    in_files = lines.repartition(shuffle_partitions(lines.sparkSession), file_column).sortWithinPartitions(file_column, order)
+    tasks = shuffle_partitions(lines.sparkSession)
+    in_files = lines.repartition(tasks, file_column).sortWithinPartitions(file_column, order)
     cells = in_files.select(file_column, F.col("line").alias(",".join(header or ["line"])))
     replacing(cells).partitionBy(file_column).csv(path, header=header is not None, sep="\t", encoding="UTF-8")
 

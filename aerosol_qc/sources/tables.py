@@ -134,7 +134,8 @@ def read_reading_archive(
     """The archived readings with `start <= lst < end`, or all of them. Only the months in range are opened."""
     if (start is None) != (end is None):
         raise ValueError("a time range needs both its start and its end")
-    archive = spark.read.schema(f"{SCHEMAS['readings']}, {MONTH} string").parquet(table_path(folder, "monthly_readings"))
+    schema = f"{SCHEMAS['readings']}, {MONTH} string"
+    archive = spark.read.schema(schema).parquet(table_path(folder, "monthly_readings"))
     if start is None:
         return archive
     return archive.where(F.col(MONTH).isin(months_of_span(start, end)) & in_span("lst", start, end))

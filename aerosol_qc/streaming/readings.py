@@ -50,7 +50,8 @@ def follow_hourly_values(spark: SparkSession, data_dir: str, feed: Feed, output_
     def combine(rows: DataFrame) -> DataFrame:
         return reduce_by(rows, [*keys, "measure"], {"value": "max", "n_readings": "sum"})
 
-    return StoredView("hourly_values", "readings", TIME, summarise, combine).follow(spark, feed, output_dir).drop(PERIOD)
+    view = StoredView("hourly_values", "readings", TIME, summarise, combine)
+    return view.follow(spark, feed, output_dir).drop(PERIOD)
 
 
 def follow_station_activity(spark: SparkSession, feed: Feed, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +92,8 @@ def follow_pm_jump_alerts(spark: SparkSession, data_dir: str, feed: Feed, output
         )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return reduce_by(rows, HOUR_KEY, {"pm25": "max", "prev_pm25": "max"}).withColumns(pm25_jumps("pm25", "prev_pm25"))
+        largest = reduce_by(rows, HOUR_KEY, {"pm25": "max", "prev_pm25": "max"})
+        return largest.withColumns(pm25_jumps("pm25", "prev_pm25"))
 
     hours = StoredView("pm_jumps", "readings", TIME, summarise, combine).follow(spark, feed, output_dir)
     return hours.where(F.col("by_rise") | F.col("by_change")).drop(PERIOD)
@@ -126,5 +128,8 @@ def follow_service_spells(spark: SparkSession, data_dir: str, feed: Feed, output
         hours = accept(readings).select(STATION, _catalogued(catalog, "family"), F.col(TIME).alias("first_hour"))
         return hours.distinct().withColumn("last_hour", F.col("first_hour"))
 
-    view = StoredView("service_spells", "readings", "first_hour", summarise, lambda rows: merge_spells(rows, [*keys, PERIOD]))
+    def combine(rows: DataFrame) -> DataFrame:
+        return merge_spells(rows, [*keys, PERIOD])
+
+    view = StoredView("service_spells", "readings", "first_hour", summarise, combine)
     return join_across_periods(view.follow(spark, feed, output_dir), keys, PERIOD)

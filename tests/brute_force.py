@@ -102,7 +102,8 @@ def _solve_dual(kernel: np.ndarray, target: np.ndarray, low: np.ndarray, high: n
     """Sequential minimal optimisation on the full kernel matrix; returns the coefficients and the intercept."""
     slack = target - kernel @ alpha
     while True:
-        up, down = np.where(alpha < high - 1e-12, slack, -np.inf).argmax(), np.where(alpha > low + 1e-12, slack, np.inf).argmin()
+        up = np.where(alpha < high - 1e-12, slack, -np.inf).argmax()
+        down = np.where(alpha > low + 1e-12, slack, np.inf).argmin()
         if slack[up] - slack[down] < 1e-4:
             return alpha, (slack[up] + slack[down]) / 2
         wanted = (slack[up] - slack[down]) / max(2 - 2 * kernel[up, down], 1e-12)
@@ -133,7 +134,8 @@ def neighbour_votes(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
 
 def predictions(training: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     totals = training.groupby("label")[FEATURES].sum() + 1
-    scores = rows[FEATURES] @ np.log(totals.div(totals.sum(axis=1), axis=0)).T + np.log(training["label"].value_counts())
+    weights = np.log(totals.div(totals.sum(axis=1), axis=0))
+    scores = rows[FEATURES] @ weights.T + np.log(training["label"].value_counts())
     svm = svm_margins(training, rows) > 0 if len(totals) == 2 else totals.index[0]
     knn = 2 * neighbour_votes(training, rows) > min(5, len(training))
     return pd.DataFrame({"pred_svm": svm, "pred_bayes": scores.idxmax(axis=1), "pred_knn": knn}, rows.index).astype(int)

@@ -27,8 +27,8 @@ def select_terms(query: str, data_dir: str) -> pa.Table:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
     inexact = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    exact = [field.name for field in table.schema if field.name not in inexact and not pa.types.is_list(field.type)]
     return table.sort_by([(name, "ascending") for name in exact + inexact])
 
 

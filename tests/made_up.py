@@ -14,7 +14,11 @@ from aerosol_qc.species import IONS, MEASURES, METALS, standard_catalog
 CATALOG = standard_catalog()
 PARAMETER = {parameter.column: parameter.parameterid for parameter in CATALOG.parameters}
 ARROW_TYPES = {
-    "timestamp_ntz": pa.timestamp("us"), "string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
 }
 NAN, INF = float("nan"), float("inf")
 
@@ -82,14 +86,16 @@ def odd_series() -> list[dict]:
         line(17, 3, pm25=11.0, ca=6000.0, si=5000.0, oc=9.0),
         line(17, 4, pm10=100.0, pm25=15.0, nh4=3.0),
     ]
-    bad_times = ["2019-03-10:24", "2019-02-30:01", "2019-03-10:05 ", "2019-03-10:05\n", "2019-3-10:05", "２019-03-10:05", ""]
+    bad_times = [
+        "2019-03-10:24", "2019-02-30:01", "2019-03-10:05 ", "2019-03-10:05\n", "2019-3-10:05", "２019-03-10:05", "",
+    ]
     return lines + lines[:40] * 2 + [line(18, 0, pm25=5.0) | {"time_text": text} for text in bad_times]
 
 
 def odd_readings() -> list[tuple]:
     random = np.random.default_rng(7)
     regular = [
-        reading(offset, station, parameter, round(float(random.lognormal(2.5, 0.8)), 1), delay_days=random.choice([0, 0, 2, 45]))
+        reading(offset, station, parameter, round(random.lognormal(2.5, 0.8), 1), 0, random.choice([0, 0, 2, 45]))
         for offset in range(-6, 30)
         for station in (11, 110)
         for parameter in ("pm25", "so4", "no3", "nh4", "ti", "tl", "oc_refl", "ec_raw", "oc_trans")
@@ -122,7 +128,10 @@ def odd_hour_files() -> list[tuple]:
         ("a/obs_com_2019031002.txt", f"{header}\n11,{full}\n110,{full}\n"),
         ("a/stale/obs_com_2019031002.txt", f"{short}\n11,7,7,7\n12,8,8,8"),
         ("a/obs_com_2019031003.txt", "PM25,stationcode,PM25,OC_trans\r\n1.5,110,2.5,9\r\n\r\n3.5,0110,4\r\n4,11\r\n"),
-        ("a/obs_com_2019031004.txt", f"{short}\n{short}\n11,-999.00,12.,5e-03,99\n12,nan,inf,--\n13,1d, 2,1e999\n14,-1,,0"),
+        (
+            "a/obs_com_2019031004.txt",
+            f"{short}\n{short}\n11,-999.00,12.,5e-03,99\n12,nan,inf,--\n13,1d, 2,1e999\n14,-1,,0",
+        ),
         ("a/obs_com_2019031005.txt", f"{short}\n 11,1\n1.0,1\n{'1' * 19},1\n１１,1\n,1\n19,-999"),
         ("obs_com_2019040100.txt", f"{short}\n11,6"),
         ("b/obs_com_2019031006.txt", None),
@@ -130,9 +139,11 @@ def odd_hour_files() -> list[tuple]:
         ("b/obs_com_2019031008.txt", header),
         ("b/obs_com_2019031009.txt", "PM25\n11\n"),
         ("b/obs_com_2019031010.txt", f"\n{short}\n11,1"),
-        *[(name, f"{short}\n11,1") for name in (
-            "c/obs_com_2019031024.txt", "c/obs_com_2019023001.txt", "c/obs_com_2019031011.txt.bak", "c/xobs_com_2019031012.txt",
-        )],
+        ("c/obs_com_2019031024.txt", f"{short}\n11,1"),
+        ("c/obs_com_2019023001.txt", f"{short}\n11,1"),
+        ("c/obs_com_2019031011.txt.bak", f"{short}\n11,1"),
+        ("c/xobs_com_2019031012.txt", f"{short}\n11,1"),
+        ("d/obs_com_2019031013.txt", "PM25,TI,stationcode\n1,2\n3\n4,5,\n6,7,11\r"),
     ]
 
 
@@ -141,7 +152,9 @@ def odd_tables() -> dict[str, list]:
         "station_series": odd_series(),
         "readings": odd_readings(),
         "hour_files": odd_hour_files(),
-        "station_list": [(11, 100.0005, 30.0015), (11, 100.2, 29.9985), (110, None, 31.0), (110, None, 31.0), (12, None, None)],
+        "station_list": [
+            (11, 100.0005, 30.0015), (11, 100.2, 29.9985), (110, None, 31.0), (110, None, 31.0), (12, None, None),
+        ],
         "species_catalog": list(CATALOG.parameters),
         "parameter_names": [(PARAMETER["so4"], "硫酸盐, inlet"), (PARAMETER["no3"], None), (700, "flow")],
         "qc_codes": [(0, "accepted"), (1, "service"), (2, "unused")],

@@ -49,7 +49,8 @@ def test_svm_margins(spark, odd_dir, transfer, group_layout, monkeypatch):
 
 def test_a_sole_training_label_is_always_predicted(spark, tmp_path):
     lines = [made_up.line(1, i, pm10=90.0, pm25=50.0, oc=30.0 + i, ec=2.0) for i in range(8)]
-    data_dir = made_up.write_tables(tmp_path, station_series=[*lines, made_up.line(2, 0, pm10=90.0, pm25=50.0, oc=5.0, ec=2.0)])
+    normal_hour_elsewhere = made_up.line(2, 0, pm10=90.0, pm25=50.0, oc=5.0, ec=2.0)
+    data_dir = made_up.write_tables(tmp_path, station_series=[*lines, normal_hour_elsewhere])
     assert classification.carbon_svm_labels(spark, data_dir).first()[2:] == (0, None, 1)
     assert classification.carbon_knn_labels(spark, data_dir).first()[2:] == (0, 2, 1)
     bayes = classification.carbon_bayes_labels(spark, data_dir).first()
@@ -57,7 +58,8 @@ def test_a_sole_training_label_is_always_predicted(spark, tmp_path):
 
 
 def test_training_set_holds_out_a_fifth_of_each_station(spark, odd_dir, hours, tmp_path):
-    result, expected = by_hour(classification.carbon_training_set(spark, odd_dir, str(tmp_path))), hours.query("oc_place > 6")
+    result = by_hour(classification.carbon_training_set(spark, odd_dir, str(tmp_path)))
+    expected = hours.query("oc_place > 6")
     assert result[[*FEATURES, "label"]].equals(expected[[*FEATURES, "label"]])
     assert_array_equal(result.groupby(level=0)["is_test"].sum(), -(-expected.groupby(level=0).size() // 5))
     assert pd.read_parquet(tmp_path / "carbon_label_counts.parquet")["n_rows"].sum() == len(expected)
@@ -103,7 +105,8 @@ def test_report_by_hand(spark):
 def test_report_of_the_transferred_models(spark, odd_dir, transfer):
     report = classification.carbon_classification_report(spark, odd_dir).where("class_name = 'macro'").toPandas()
     correct = brute_force.predictions(*transfer).eq(transfer[1]["label"], axis=0).groupby(level=0).mean()
-    assert_allclose(report.pivot(index="stationcode", columns="model", values="accuracy"), correct[["pred_bayes", "pred_knn"]])
+    reported = report.pivot(index="stationcode", columns="model", values="accuracy")
+    assert_allclose(reported, correct[["pred_bayes", "pred_knn"]])
 
 
 def test_network_labels_come_from_the_nearest_hours_of_other_stations(spark, odd_dir, hours, group_layout):

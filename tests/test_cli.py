@@ -13,6 +13,7 @@ def test_options_reach_the_job(spark, odd_dir, tmp_path):
 
 
 def test_settings_objects_are_spelled_out():
-    given = cli.build_parser().parse_args(["copy_database_readings", "data", "jdbc:x", "2019-04-01", "2019-05-01T06", "--user", "u"])
+    command = "copy_database_readings data jdbc:x 2019-04-01 2019-05-01T06 --user u"
+    given = cli.build_parser().parse_args(command.split())
     values = cli.job_arguments(cli.JOBS[given.job], given)
     assert (values["database"], values["end"]) == (Database("jdbc:x", user="u"), datetime(2019, 5, 1, 6))

@@ -14,7 +14,8 @@ from tests.comparing import assert_same_rows, run_sql
 def test_upsert_resumes_and_takes_in_grown_deliveries(spark, odd_dir, tmp_path, monkeypatch):
     tables, out, merged, merge = made_up.odd_tables(), str(tmp_path / "out"), [], merging.MergedTable.merge
     last_arrival = max(row[-1] for row in tables["readings"])
-    so_far = made_up.write_tables(tmp_path, **tables | {"readings": [r for r in tables["readings"] if r[-1] < last_arrival]})
+    earlier = [row for row in tables["readings"] if row[-1] < last_arrival]
+    so_far = made_up.write_tables(tmp_path, **tables | {"readings": earlier})
 
     def stop_at_the_second(table, updates, combine, delivery):
         merged.append(delivery[:6])

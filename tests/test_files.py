@@ -52,12 +52,14 @@ def test_from_readings_through_both_kinds_of_files_with_a_stop(spark, two_months
     header, first, second = (out / "hour_files/201903/obs_com_2019031002.txt").read_text().splitlines()
     assert header == HEADER and first.startswith("11,1.0,2.0,-999.0,") and second.count("-999.0") == 42
     assert_same_rows(ingestion.regroup_station_files(spark, str(out / "hour_files"), str(out)), assembled)
-    assert_same_rows(ingestion.load_station_series(spark, str(out / "station_files"), str(out)).drop("month_key"), assembled)
+    loaded = ingestion.load_station_series(spark, str(out / "station_files"), str(out))
+    assert_same_rows(loaded.drop("month_key"), assembled)
 
 
 def test_station_list_can_be_a_csv_file(spark, two_months, tmp_path):
-    (tmp_path / "stations.csv").write_text('name,latitude,stationcode,longitude\n"公园, north",2.00049,11,\nnone,1,n/a,1\n', "utf-8")
-    result = ingestion.assemble_hour_files(spark, two_months, months=["201902"], station_list=str(tmp_path / "stations.csv"))
+    listed = tmp_path / "stations.csv"
+    listed.write_text('name,latitude,stationcode,longitude\n"公园, north",2.00049,11,\nnone,1,n/a,1\n', "utf-8")
+    result = ingestion.assemble_hour_files(spark, two_months, months=["201902"], station_list=str(listed))
     assert result.groupBy("stationcode", "longitude", "latitude").max("pm25").collect() == [(11, None, 2.0, 7.5)]
 
 
@@ -68,7 +70,8 @@ def test_station_files_are_ordered_and_replaced(spark, odd_dir, tmp_path):
 
     ingestion.regroup_station_files(spark, odd_dir, str(tmp_path))
     assert [line[0] for line in lines_of(11)] == ["2019-03-10:02", "2019-03-10:03", "2019-03-10:04", "2019-04-01:00"]
-    assert {len(line) for line in lines_of(11)} == {45} and lines_of(11)[-1][1:6] == ["11", "-999.0", "-999.0", "-999.0", "6.0"]
+    assert {len(line) for line in lines_of(11)} == {45}
+    assert lines_of(11)[-1][1:6] == ["11", "-999.0", "-999.0", "-999.0", "6.0"]
 
     result = ingestion.regroup_station_files(spark, odd_dir, str(tmp_path), start=hour(1), end=hour(2), header=True)
     assert [line[0] for line in lines_of(11)] == ["time", "2019-03-10:03", "2019-03-10:04"]
@@ -94,7 +97,8 @@ def test_damaged_station_files_are_loaded_or_set_aside(spark, tmp_path):
     assert [row[:8] for row in loaded.sort("obs_time").collect()] == [
         (11, hour(0), "201903", 1.5, None, 30, 20, None), (11, hour(1), "201903", 1.5, 2, None, None, 4),
     ]
-    assert pq.read_table(tmp_path / "rejected_lines.parquet")["time_text"].to_pylist() == ["2019-03-10:24", "2019-03-10:04"]
+    rejected = pq.read_table(tmp_path / "rejected_lines.parquet")
+    assert rejected["time_text"].to_pylist() == ["2019-03-10:24", "2019-03-10:04"]
 
 
 def test_analyses_read_the_loaded_table_and_replace_their_output(spark, odd_dir, tmp_path):
@@ -130,7 +134,8 @@ def test_awkward_site_names_survive_export_and_import(spark, odd_dir, tmp_path):
     rows = exported(tmp_path / "matched_sites.csv")
     assert list(rows[0]) == ["UniqueCode", "Position", "Stationcode"]
     assert sorted(tuple(row.values()) for row in rows) == sorted(matched.fillna("").collect())
-    assert_same_rows(readings.match_station_codes(spark, odd_dir, site_sheet=str(tmp_path / "matched_sites.csv")), matched)
+    matched_again = readings.match_station_codes(spark, odd_dir, site_sheet=str(tmp_path / "matched_sites.csv"))
+    assert_same_rows(matched_again, matched)
 
 
 def test_activity_export_leaves_out_silent_months(spark, two_months, tmp_path):
@@ -142,7 +147,7 @@ def test_activity_export_leaves_out_silent_months(spark, two_months, tmp_path):
 def test_ion_export_uses_file_labels_and_is_replaced(spark, odd_dir, tmp_path):
     counts = [profiles.export_complete_ion_rows(spark, odd_dir, str(tmp_path)).count() for _ in range(2)]
     rows = exported(tmp_path / "complete_ion_rows.csv")
-    assert list(rows[0]) == ["stationcode", "obs_time", "PM25", "Cl-", "NO3-", "SO42-", "Ca2+", "Na+", "K+", "NH4+", "Mg2+"]
+    assert ",".join(rows[0]) == "stationcode,obs_time,PM25,Cl-,NO3-,SO42-,Ca2+,Na+,K+,NH4+,Mg2+"
     assert counts == [len(rows)] * 2
 
 

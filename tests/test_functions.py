@@ -13,28 +13,35 @@ from tests.made_up import INF, NAN, SKIPPED_HOUR, hour
 @pytest.fixture
 def evaluate(spark):
     def of_one_hour(columns, **measures):
-        cells = [f"double('{measures[name]}') AS {name}" if name in measures else f"double(NULL) AS {name}" for name in MEASURES]
-        return tuple(spark.range(1).selectExpr(*cells).select(*columns).first())
+        cells = [F.lit(measures.get(name)).cast("double").alias(name) for name in MEASURES]
+        return tuple(spark.range(1).select(*cells).select(*columns).first())
 
     return of_one_hour
 
 
 def test_hours_ignore_daylight_saving(evaluate):
     time = hours.parse_hour_text(F.lit("2019-03-10:02"))
-    columns = [
-        time, hours.parse_hour_key(F.lit("2019031002")), hours.hour_text(time), hours.hour_key(time), hours.day_key(time),
-        hours.month_key(time), hours.on_the_hour(time), hours.add_hours(hours.local_time(hour(-1)), 1),
-        hours.hours_between(hours.local_time(hour(-2)), hours.local_time(hour(22))), hours.hours_in_month(time),
-        hours.hour_spine(hour(-1), hour(2)),
+    cases = [
+        (time, SKIPPED_HOUR),
+        (hours.parse_hour_key(F.lit("2019031002")), SKIPPED_HOUR),
+        (hours.hour_text(time), "2019-03-10:02"),
+        (hours.hour_key(time), "2019031002"),
+        (hours.day_key(time), "20190310"),
+        (hours.month_key(time), "201903"),
+        (hours.on_the_hour(time), True),
+        (hours.add_hours(hours.local_time(hour(-1)), 1), SKIPPED_HOUR),
+        (hours.hours_between(hours.local_time(hour(-2)), hours.local_time(hour(22))), 24),
+        (hours.hours_in_month(time), 744),
+        (hours.hour_spine(hour(-1), hour(2)), [hour(-1), hour(0), hour(1)]),
     ]
-    assert evaluate(columns) == (
-        SKIPPED_HOUR, SKIPPED_HOUR, "2019-03-10:02", "2019031002", "20190310", "201903", True, SKIPPED_HOUR, 24, 744,
-        [hour(-1), hour(0), hour(1)],
-    )
+    columns, expected = zip(*cases)
+    assert evaluate(columns) == expected
 
 
 def test_only_the_strict_layout_is_an_hour(evaluate):
-    texts = ["2019-02-29:00", "2019-01-01:24", "2019-01-01 05", " 2019-01-01:05", "2019-01-01:05\n", "0000-01-01:00", ""]
+    texts = [
+        "2019-02-29:00", "2019-01-01:24", "2019-01-01 05", " 2019-01-01:05", "2019-01-01:05\n", "0000-01-01:00", "",
+    ]
     assert set(evaluate([hours.parse_hour_text(F.lit(text)) for text in texts])) == {None}
     assert evaluate([hours.parse_hour_key(F.lit("20190101051"))]) == (None,)
 
@@ -65,7 +72,7 @@ def test_bounds_rounding_and_bins(evaluate):
     bounds = [values.within("oc", 0, 1), values.within("oc", 0, 1, inclusive=False), values.within("ec", high=1)]
     assert evaluate(bounds, oc=1) == (True, False, None)
     assert evaluate(map(values.round_thousandths, ["oc", "ec"]), oc=0.0625, ec=0.1875) == (0.062, 0.188)
-    bins = [values.equal_width_bin(F.lit(value), F.lit(1.0), F.lit(high), 10) for value, high in ((1.0, 1.0), (2.0, 2.0), (1.5, 2.0))]
+    bins = [values.equal_width_bin(*map(F.lit, case), 10) for case in [(1.0, 1, 1), (2.0, 1, 2), (1.5, 1, 2)]]
     assert evaluate(bins) == (0, 9, 5)
 
 
@@ -73,7 +80,8 @@ def test_totals_skip_gaps_and_balances_do_not(evaluate):
     columns = [*chemistry.derived(*chemistry.ION_TOTALS).values(), chemistry.sna_balance(), chemistry.charge_ratio()]
     assert evaluate(columns, so4=48, no3=62, nh4=36) == (146, 146, 0, 1, None)
     assert evaluate(columns) == (0, 0, 0, None, None)
-    one_charge_each = {"so4": 48, "no3": 62, "cl_ion": 35.5, "na_ion": 23, "nh4": 18, "k_ion": 39, "mg_ion": 12, "ca_ion": 20}
+    one_charge_each = {"so4": 48, "no3": 62, "cl_ion": 35.5}
+    one_charge_each |= {"na_ion": 23, "nh4": 18, "k_ion": 39, "mg_ion": 12, "ca_ion": 20}
     assert evaluate([chemistry.anion_equivalents(), chemistry.cation_equivalents()], **one_charge_each) == (3, 5)
 
 
@@ -102,4 +110,5 @@ def test_metals_against_mass(evaluate, pm25, exceeds):
 def test_standard_catalog_matches_the_catalog_table(spark, sample_dir):
     stored = spark.read.parquet(f"{sample_dir}/species_catalog.parquet").collect()
     assert list(standard_catalog().parameters) == sorted(map(tuple, stored))
-    assert [method.column for method in standard_catalog().methods("ec")] == ["ec_trans", "ec_refl", "ec_optics", "ec_raw"]
+    best_first = [method.column for method in standard_catalog().methods("ec")]
+    assert best_first == ["ec_trans", "ec_refl", "ec_optics", "ec_raw"]

@@ -29,7 +29,8 @@ def test_exact_percentiles(spark, monkeypatch, range_limit):
         "tied": random.integers(0, 3, 500).astype(float),
         "single": np.array([7.0]),
     }
-    rows = [(name, float(value)) for name, group in groups.items() for value in group] + [("single", None), ("empty", None)]
+    rows = [(name, float(value)) for name, group in groups.items() for value in group]
+    rows += [("single", None), ("empty", None)]
     shares = quantiles.percentile_names([0, 5, 50, 70, 99, 100])
     found = quantiles.exact_percentiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", shares).collect()
     assert {row.g: row.n for row in found} == {name: len(group) for name, group in groups.items()}
@@ -62,7 +63,8 @@ def test_changes_reach_across_empty_months(spark):
     hours = spark.createDataFrame([*rows, (2, hour(2), 99.0)], HOURS)
 
     def changes(**options):
-        return series.with_changes(hours, ["pm25"], **options).sort(*HOUR_KEY).select("pm25_diff", "pm25_change").collect()
+        changed = series.with_changes(hours, ["pm25"], **options)
+        return changed.sort(*HOUR_KEY).select("pm25_diff", "pm25_change").collect()
 
     none = (None, None)
     assert changes() == [none, (40, 0.8), (-40, 4), none, none, none]
@@ -82,20 +84,22 @@ def test_numbering_over_many_ranges(spark):
 
 def test_split_is_exact_and_repeatable(spark):
     sizes = {1: 1, 2: 5, 3: 35, 4: 36, 5: 1000}
-    rows = spark.createDataFrame([(station, hour(i), 1.0) for station, size in sizes.items() for i in range(size)], HOURS)
+    rows = spark.createDataFrame([(code, hour(i), 1.0) for code, size in sizes.items() for i in range(size)], HOURS)
     split = sampling.with_test_flag(rows, 0.2, seed=3).toArrow()
     held_out = split.to_pandas().query("is_test")
     assert dict(held_out["stationcode"].value_counts()) == {1: 1, 2: 1, 3: 7, 4: 8, 5: 200}
     assert abs(held_out.query("stationcode == 5")["obs_time"].mean() - hour(500)) < pd.Timedelta(hours=70)
     assert_same_rows(sampling.with_test_flag(rows.repartition(3), 0.2, seed=3), split)
-    assert set(sampling.with_test_flag(rows, 0.2, seed=4).toPandas().query("is_test")["obs_time"]) != set(held_out["obs_time"])
+    with_other_seed = sampling.with_test_flag(rows, 0.2, seed=4).toPandas().query("is_test")
+    assert set(with_other_seed["obs_time"]) != set(held_out["obs_time"])
 
 
 def test_separate_family_feeds_merge_into_the_single_feed_table(spark, odd_dir):
     readings, station_list = read_table(spark, odd_dir, "readings"), read_table(spark, odd_dir, "station_list")
 
     def feed(catalog):
-        return assembly.choose_methods(assembly.pivot_months(readings, station_list, catalog, ["201903"]), catalog, "station")
+        pivoted = assembly.pivot_months(readings, station_list, catalog, ["201903"])
+        return assembly.choose_methods(pivoted, catalog, "station")
 
     assert_same_rows(assembly.merge_feeds([feed(CATALOG.family(name)) for name in FAMILY_LABELS]), feed(CATALOG))
 
@@ -114,6 +118,7 @@ def test_stations_can_be_derived_from_readings(spark, odd_dir):
 
 def test_clean_or_dusty_hours_can_be_exempt_from_the_ion_balance(spark, odd_dir):
     hours = series.family_view(read_series(spark, odd_dir, ION_VIEW), "ion")
-    checked = checks.check_ions(hours, exempt_clean_or_dusty=True).join(hours, list(HOUR_KEY)).where("NOT balance_ok").toPandas()
+    checked = checks.check_ions(hours, exempt_clean_or_dusty=True).where("NOT balance_ok")
+    checked = checked.join(hours, list(HOUR_KEY)).toPandas()
     exempt = (checked["pm25"] <= 15) | (checked["pm25"] / checked["pm10"] < 0.3)
     assert exempt.any() and not exempt.all() and checked["sna_checked"].notna().equals(exempt)

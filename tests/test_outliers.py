@@ -21,7 +21,8 @@ def assert_scores(result: pd.DataFrame, scores: pd.Series, contamination: float)
 
 
 def bagged(points: np.ndarray) -> np.ndarray:
-    return sum(count * brute_force.lof(points[:, axes], 35) for axes, count in draw_subsets(2, outliers.SEED).items()) / 10
+    subsets = draw_subsets(2, outliers.SEED)
+    return sum(count * brute_force.lof(points[:, axes], 35) for axes, count in subsets.items()) / 10
 
 
 def assert_k_means(points: pd.DataFrame, clusters: pd.Series) -> pd.DataFrame:
@@ -36,7 +37,8 @@ def assert_k_means(points: pd.DataFrame, clusters: pd.Series) -> pd.DataFrame:
 def test_knn_distance(spark, odd_dir, group_layout):
     result, points = by_hour(outliers.knn_distance_outliers(spark, odd_dir)), carbon_points(odd_dir)
     assert_scores(result, per_station(points, brute_force.knn_distance, 6), 0.05)
-    assert_allclose(result["kth_distance"], per_station(points, lambda p: brute_force.nearest_others(p, 5)[0][:, -1], 6))
+    farthest = per_station(points, lambda group: brute_force.nearest_others(group, 5)[0][:, -1], 6)
+    assert_allclose(result["kth_distance"], farthest)
 
 
 def test_abod(spark, odd_dir, group_layout):
@@ -46,7 +48,8 @@ def test_abod(spark, odd_dir, group_layout):
 
 
 def test_lof(spark, odd_dir, group_layout):
-    assert_scores(by_hour(outliers.lof_outliers(spark, odd_dir)), per_station(ion_points(odd_dir), brute_force.lof, 21), 0.1)
+    scores = per_station(ion_points(odd_dir), brute_force.lof, 21)
+    assert_scores(by_hour(outliers.lof_outliers(spark, odd_dir)), scores, 0.1)
 
 
 def test_feature_bagging(spark, odd_dir, group_layout):
@@ -102,7 +105,8 @@ def test_network_clusters(spark, odd_dir, group_layout, tmp_path):
     centres = assert_k_means(points, result["cluster"])
     assert centres["oc"].is_monotonic_increasing
     assert_allclose(result[["centre_oc", "centre_ec"]], centres.loc[result["cluster"]])
-    assert_allclose(result["distance"], np.linalg.norm(points - centres.loc[result["cluster"]].to_numpy(), axis=1), atol=1e-9)
+    offsets = points - centres.loc[result["cluster"]].to_numpy()
+    assert_allclose(result["distance"], np.linalg.norm(offsets, axis=1), atol=1e-9)
     stored = pd.read_parquet(tmp_path / "carbon_clusters.parquet").set_index("cluster").sort_index()
     assert_array_equal(stored["size"], result["cluster"].value_counts().sort_index())
 
@@ -170,7 +174,8 @@ def test_a_vote_of_some_detectors_needs_their_majority(spark, odd_dir):
 
 
 def test_agreement_of_detectors_and_rules(spark, odd_dir):
-    result = outliers.detector_rule_agreement(spark, odd_dir).toPandas().set_index(["detector", "stationcode"]).sort_index()
+    result = outliers.detector_rule_agreement(spark, odd_dir).toPandas()
+    result = result.set_index(["detector", "stationcode"]).sort_index()
     broken = brute_force.hours(odd_dir, "FROM carbon_hours")["label"]
     flags = {"lof": labels(per_station(carbon_points(odd_dir), brute_force.lof, 36), 0.1)}
     hbos = run_sql(sql_definitions()["hbos_outliers"], odd_dir).to_pandas().set_index(brute_force.KEY)

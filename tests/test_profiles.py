@@ -26,7 +26,8 @@ def test_estimated_percentiles_are_close_in_rank(spark, tmp_path):
 
 def test_review_sample(spark, odd_dir, tmp_path):
     sample = profiles.review_sample(spark, odd_dir).toArrow()
-    assert_same_rows(profiles.review_sample(spark, made_up.write_tables(tmp_path, station_series=made_up.odd_series()[::-1])), sample)
+    reordered = made_up.write_tables(tmp_path, station_series=made_up.odd_series()[::-1])
+    assert_same_rows(profiles.review_sample(spark, reordered), sample)
     hours = brute_force.hours(odd_dir, "FROM series")[list(CARBON_VIEW)]
     kinds = sample.to_pandas().set_index(["kind", *brute_force.KEY], verify_integrity=True).sort_index()
     head, drawn, by_station = kinds.loc["head"], kinds.loc["random"], hours.groupby(level=0)

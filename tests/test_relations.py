@@ -29,7 +29,8 @@ def test_sulfate_and_then_nitrate_are_filled(spark, odd_dir, tmp_path, overwrite
         so4 = rows["so4"].fillna(predict(training, "so4", rows[["nh4"]]).round(3))
         measured = rows["no3"].mask(overwrite & (rows["role"] == "gap"))
         assert_allclose(rows["so4_filled"], so4)
-        assert_allclose(rows["no3_filled"], measured.fillna(predict(training, "no3", rows[["nh4"]].assign(so4=so4)).round(3)))
+        no3 = measured.fillna(predict(training, "no3", rows[["nh4"]].assign(so4=so4)).round(3))
+        assert_allclose(rows["no3_filled"], no3)
     stored = pd.read_parquet(tmp_path / "filled_ions.parquet").set_index(brute_force.KEY).sort_index()
     assert_array_equal(stored["so4_imputed"], hours["so4"].isna() & stored["so4_filled"].notna())
     assert stored["so4_imputed"].any() and stored["so4_filled"].isna().any()
@@ -37,7 +38,8 @@ def test_sulfate_and_then_nitrate_are_filled(spark, odd_dir, tmp_path, overwrite
 
 def test_repeated_clipping(spark, odd_dir, group_layout):
     result = by_hour(relations.iterative_mass_closure(spark, odd_dir))
-    hours = brute_force.hours(odd_dir, "FROM hours WHERE n_ions = 8 AND pm25 IS NOT NULL").assign(expected=np.nan, removed_in=np.nan)
+    hours = brute_force.hours(odd_dir, "FROM hours WHERE n_ions = 8 AND pm25 IS NOT NULL")
+    hours = hours.assign(expected=np.nan, removed_in=np.nan)
     for _, rows in hours.groupby(level=0):
         kept = rows
         for number in range(1, 11):

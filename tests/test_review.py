@@ -17,14 +17,20 @@ DAYS = {
     }),
     "the mass monitor dips": ({}, {"pm25": 22.0}, {("oc_share", "oc"): ("valid", "pm25_spike")}),
     "dust blows": ({"pm10": 400.0, "fe": 3000.0}, {}, {("metal_above_limit", "fe"): ("valid", "dust_day")}),
-    "iron spikes in dust": ({"pm10": 400.0}, {"fe": 3000.0}, {("metal_above_limit", "fe"): ("invalid", "isolated_spike")}),
+    "iron spikes in dust": ({"pm10": 400.0}, {"fe": 3000.0}, {
+        ("metal_above_limit", "fe"): ("invalid", "isolated_spike"),
+    }),
     "smog": ({"pm10": 300.0, "pm25": 200.0, "fe": 3000.0}, {}, {("metal_above_limit", "fe"): ("valid", "heavy_day")}),
-    "clean air": ({"pm10": 20.0, "pm25": 12.0, "oc": 3.0, "ca": 50.0}, {}, {("metal_below_limit", "ca"): ("valid", "clean_day")}),
+    "clean air": ({"pm10": 20.0, "pm25": 12.0, "oc": 3.0, "ca": 50.0}, {}, {
+        ("metal_below_limit", "ca"): ("valid", "clean_day"),
+    }),
     "a plume passes": ({}, {"pm25": 140.0, "fe": 3000.0}, {("metal_above_limit", "fe"): ("valid", "follows_pm25")}),
     "elemental carbon stays low": ({"ec": 0.5}, {}, {
         ("oc_ec", "oc"): ("uncertain", "continuous"), ("oc_ec", "ec"): ("uncertain", "continuous"),
     }),
-    "iron is measured once": ({"fe": -999.0}, {"fe": 3000.0}, {("metal_above_limit", "fe"): ("uncertain", "no_context")}),
+    "iron is measured once": ({"fe": -999.0}, {"fe": 3000.0}, {
+        ("metal_above_limit", "fe"): ("uncertain", "no_context"),
+    }),
     "metals outweigh the mass": ({"fe": 60_000.0}, {}, {
         ("metal_total", "fe"): ("invalid", "exceeds_mass"),
         ("metal_total", "ca"): ("invalid", "exceeds_mass"),

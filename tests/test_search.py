@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_array_equal
 
-from aerosol_qc.models.search import nearest_in_batch
+from aerosol_qc.models.search import OwnedPoints, nearest_in_batch
 from tests import brute_force
 
 
@@ -26,12 +26,12 @@ def test_neighbours_are_exact_and_ties_go_to_the_first(seed, size, dimensions, d
     squared = brute_force.squared_distances(points[:50], points[50:])
     distances, expected = brute_force.nearest(np.where(owner[:50, None] == owner[50:], np.inf, squared), k)
 
-    _, found = nearest_in_batch(points[:50], owner[:50], points[50:], owner[50:], k)
+    _, found = nearest_in_batch(OwnedPoints(points[:50], owner[:50]), OwnedPoints(points[50:], owner[50:]), k)
     assert_array_equal(found[:, :size], np.where(np.isinf(distances), -1, expected))
     assert (found[:, size:] == -1).all()
 
 
 def test_a_frozen_instrument_is_not_compared_with_all_its_copies():
-    points, rows = np.ones((100_000, 2)), np.arange(100_000)
-    distances, found = nearest_in_batch(points, rows, points, rows, 3)
+    points = OwnedPoints(np.ones((100_000, 2)), np.arange(100_000))
+    distances, found = nearest_in_batch(points, points, 3)
     assert not distances.any() and found[1].tolist() == [0, 2, 3] and found[-1].tolist() == [0, 1, 2]

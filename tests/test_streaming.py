@@ -49,16 +49,19 @@ def test_a_replayed_batch_is_not_counted_twice(spark, odd_dir, inbox, monkeypatc
         readings.follow_hourly_values(spark, odd_dir, feed, inbox.output)
     result = readings.follow_hourly_values(spark, odd_dir, feed, inbox.output).toArrow().to_pandas()
     keys = ["stationcode", "obs_time", "parameterid", "measure"]
-    expected = select_terms("FROM accepted", odd_dir).to_pandas().groupby(keys)["value"].agg(value="max", n_readings="size")
+    accepted = select_terms("FROM accepted", odd_dir).to_pandas()
+    expected = accepted.groupby(keys)["value"].agg(value="max", n_readings="size")
     pd.testing.assert_frame_equal(result.set_index(keys).sort_index(), expected.mask(expected == 0))
 
 
 def test_activity_adds_up_over_runs(spark, inbox):
     first = [reading(0, None, "so4", None, delay_days=1), reading(0, 11, "so4", made_up.NAN, qccode=1)]
     readings.follow_station_activity(spark, inbox.deliver(first), inbox.output)
-    result = readings.follow_station_activity(spark, inbox.deliver([reading(0.5, None, "so4", 1.0, delay_days=1.01)]), inbox.output)
-    day = hour(0).date()
-    assert result.sort("stationcode").collect() == [(None, day, 2, 1, 2, 1, hour(0.5)), ("11", day, 1, 1, 0, 0, hour(0))]
+    second = [reading(0.5, None, "so4", 1.0, delay_days=1.01)]
+    result = readings.follow_station_activity(spark, inbox.deliver(second), inbox.output)
+    assert result.sort("stationcode").collect() == [
+        (None, hour(0).date(), 2, 1, 2, 1, hour(0.5)), ("11", hour(0).date(), 1, 1, 0, 0, hour(0)),
+    ]
 
 
 def test_late_readings_raise_and_withdraw_alerts(spark, odd_dir, inbox):
@@ -79,14 +82,16 @@ def test_ion_balance_waits_for_all_three_ions(spark, odd_dir, inbox):
 def test_a_late_reading_joins_two_spells(spark, odd_dir, inbox):
     def spells_after(*offsets):
         feed = inbox.deliver([reading(offset, 11, "so4", 1.0) for offset in offsets])
-        return [row[2:] for row in readings.follow_service_spells(spark, odd_dir, feed, inbox.output).sort("first_hour").collect()]
+        spells = readings.follow_service_spells(spark, odd_dir, feed, inbox.output)
+        return [row[2:] for row in spells.sort("first_hour").collect()]
 
     assert spells_after(0, 3, 4, 6, *range(20, 50), 51, 200) == [
         (hour(0), hour(0), 1, None), (hour(3), hour(4), 2, 2), (hour(6), hour(6), 1, 1), (hour(20), hour(49), 30, 13),
         (hour(51), hour(51), 1, 1), (hour(200), hour(200), 1, 148),
     ]
     assert spells_after(3, 5, 30, 50) == [
-        (hour(0), hour(0), 1, None), (hour(3), hour(6), 4, 2), (hour(20), hour(51), 32, 13), (hour(200), hour(200), 1, 148),
+        (hour(0), hour(0), 1, None), (hour(3), hour(6), 4, 2), (hour(20), hour(51), 32, 13),
+        (hour(200), hour(200), 1, 148),
     ]
 
 
