@@ -60,6 +60,11 @@ def is_clean_and_dusty() -> Column:
     return F.coalesce(is_clean() & is_dusty(), F.lit(False))
 
 
+def is_clean_or_dusty() -> Column:
+    """The hour is known to be clean, or known to be dusty; never null."""
+    return F.coalesce(is_clean() | is_dusty(), F.lit(False))
+
+
 def is_ordinary_air() -> Column:
     """The hour is neither clean nor dusty; null unless both particle masses are known."""
     return F.when(all_present(PM), ~is_clean() & ~is_dusty())

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -129,21 +130,28 @@ def hbos_scores(points: Points, bins: int = 10, smoothing: float = 0.1) -> DataF
 def pca_scores(points: Points) -> DataFrame:
     """The squared projections on the principal components, each over its variance (Shyu et al., 2003).
 
-    The components of two standardised axes are their sum and their difference, with variances 1 + r and 1 - r.
-    There is no score for a group of fewer than four points, or one whose points lie on a line.
+    That sum is the same along any uncorrelated axes, so it needs no eigenvectors: each axis in turn is scored and
+    then regressed out of the later ones. A group has no scores if its points are too few or fill fewer dimensions.
     """
-    if points.dimensions != 2:
-        raise ValueError(f"principal-component scores take two features, not {points.dimensions}")
-    x, y = F.col("point")[0], F.col("point")[1]
-    varies = (F.count("*") >= 4) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    described = with_group_stats(
+    axes = range(points.dimensions)
+    x, offset = [F.col("point")[i] for i in axes], [F.col(f"offset{i}") for i in axes]
+    pairs = list(combinations_with_replacement(axes, 2))
+    cov = {(i, j): F.col(f"cov{i}_{j}") for i, j in pairs}
+    is_enough = F.count("*") > points.dimensions + 1
+    rows = with_group_stats(
         points.rows, [GROUP],
-        mean_x=F.avg(x), mean_y=F.avg(y), std_x=F.stddev_pop(x), std_y=F.stddev_pop(y),
-        r=F.when(varies, ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))),
-    )
-    u, v, r = ratio(x - F.col("mean_x"), "std_x"), ratio(y - F.col("mean_y"), "std_y"), F.col("r")
-    score = ratio((u + v) ** 2 / 2, 1 + r) + ratio((u - v) ** 2 / 2, 1 - r)
-    return described.select(*POINT_KEY, F.when(r * r <= MAX_SQUARED_CORRELATION, score).alias("score"))
+        **{f"mean{i}": F.avg(x[i]) for i in axes},
+        **{f"variance{i}": F.when(is_enough & (F.min(x[i]) < F.max(x[i])), F.var_pop(x[i])) for i in axes},
+        **{f"cov{i}_{j}": F.covar_pop(x[i], x[j]) for i, j in pairs},
+    ).withColumns({"score": F.lit(0.0), **{f"offset{i}": x[i] - F.col(f"mean{i}") for i in axes}})
+    for a in axes:
+        variance_left = F.when(cov[a, a] >= (1 - MAX_SQUARED_CORRELATION) * F.col(f"variance{a}"), cov[a, a])
+        rows = rows.withColumns({
+            "score": F.col("score") + ratio(offset[a] * offset[a], variance_left),
+            **{f"offset{i}": offset[i] - ratio(cov[a, i] * offset[a], variance_left) for i in axes if i > a},
+            **{f"cov{i}_{j}": cov[i, j] - ratio(cov[a, i] * cov[a, j], variance_left) for i, j in pairs if i > a},
+        })
+    return rows.select(*POINT_KEY, "score")
 
 
 def cblof_scores(points: Points, seed: int, k: int = 8, large_percent: int = 90, size_drop: int = 5) -> DataFrame:

@@ -6,13 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosol_qc.functions.values import clearly_exceeds, translate
+from aerosol_qc.functions.values import ColumnOrName, blank_where, clearly_exceeds, translate
 from aerosol_qc.models import detectors
 from aerosol_qc.models.isolation import isolation_scores
 from aerosol_qc.models.one_class import one_class_scores
 from aerosol_qc.models.points import GROUP, POINT_KEY, Points, in_small_group
 from aerosol_qc.operators.joins import join_salted
-from aerosol_qc.operators.quantiles import exact_percentiles
+from aerosol_qc.operators.quantiles import select_percentiles
 from aerosol_qc.session import materialize, union_side_by_side
 from aerosol_qc.species import HOUR_KEY
 
@@ -69,7 +69,7 @@ def _with_labels(scores: DataFrame, points: Points, contaminations: Mapping[str,
         return labelled(scores, by_window)
     small, large = scores.where(in_small_group()), scores.where(~in_small_group())
     names = {f"threshold{i}": share for i, share in enumerate(shares)}
-    large = join_salted(large, exact_percentiles(large, keys, "score", names), keys)
+    large = join_salted(large, select_percentiles(large, keys, "score", names), keys)
     return labelled(small, by_window).unionByName(labelled(large, F.array(*names)))
 
 
@@ -102,3 +102,8 @@ def vote(points: Points, voters: Mapping[str, Detector], seed: int) -> DataFrame
     ballots = labels_by_detector(points, voters, seed).groupBy(*HOUR_KEY)
     counted = ballots.agg(*columns, F.sum("label").cast("int").alias("votes"))
     return counted.withColumn("outlier", (2 * F.col("votes") > len(voters)).cast("int"))
+
+
+def blank_outliers(value: ColumnOrName, mask_unscored: bool) -> Column:
+    """Null in the hours voted `outlier` and, with `mask_unscored`, in those that were never put to the vote."""
+    return blank_where(F.coalesce(F.col("outlier") == 1, F.lit(mask_unscored)), value)

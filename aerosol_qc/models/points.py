@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerosol_qc.functions.values import ColumnOrName
+from aerosol_qc.operators import groups
 from aerosol_qc.operators.joins import Lookup, with_group_stats
 from aerosol_qc.session import materialize, shuffle_partitions
 from aerosol_qc.species import HOUR_KEY, STATION, TIME
@@ -23,9 +24,6 @@ GROUP = "group"
 POINT_KEY = (GROUP, "group_size", *HOUR_KEY)
 SCORES = f"{GROUP} bigint, group_size bigint, {STATION} bigint, {TIME} timestamp_ntz, score double"
 
-# A group of up to this many points, a good two years of one station, is small: one task may see all of it.
-SMALL_GROUP_ROWS = 20_000
-
 # Shards are kept small while that brings idle tasks to work, and grow up to the larger size after that.
 SHARD_ROWS = (10_000, 200_000)
 
@@ -39,14 +37,18 @@ def as_points(
 
 
 def in_small_group() -> Column:
-    return F.col("group_size") <= SMALL_GROUP_ROWS
+    return F.col("group_size") <= groups.SMALL_GROUP_ROWS
 
 
 @dataclass(frozen=True)
 class Points:
-    """A stored table of points, each with its `group_size`, that many models can read."""
+    """A stored table of points, each with its `group_size`, that many models can read.
+
+    The points of large groups, if there are any, take many passes and are stored once more on their own.
+    """
 
     rows: DataFrame
+    large_rows: DataFrame | None
     dimensions: int
     largest_group: int
 
@@ -56,28 +58,34 @@ class Points:
     ) -> "Points":
         points = as_points(rows, features, pooled, keep)
         stored = materialize(with_group_stats(points, [GROUP], group_size=F.count("*")))
-        return cls(stored, len(features), stored.agg(F.max("group_size")).first()[0] or 0)
+        smallest, largest = (size or 0 for size in stored.agg(F.min("group_size"), F.max("group_size")).first())
+        if largest <= groups.SMALL_GROUP_ROWS:
+            return cls(stored, None, len(features), largest)
+        large_rows = stored if smallest > groups.SMALL_GROUP_ROWS else materialize(stored.where(~in_small_group()))
+        return cls(stored, large_rows, len(features), largest)
 
     @property
     def has_large_groups(self) -> bool:
-        return self.largest_group > SMALL_GROUP_ROWS
+        return self.large_rows is not None
 
     def in_groups_of(self, at_least: int) -> "Points":
-        return replace(self, rows=self.rows.where(F.col("group_size") >= at_least))
+        return self._changed(lambda rows: rows.where(F.col("group_size") >= at_least))
 
     def along(self, axes: Sequence[int]) -> "Points":
         """The same points with only some of their coordinates."""
-        projected = self.rows.withColumn("point", F.array(*[F.col("point")[axis] for axis in axes]))
-        return replace(self, rows=projected, dimensions=len(axes))
+        point = F.array(*[F.col("point")[axis] for axis in axes])
+        return replace(self._changed(lambda rows: rows.withColumn("point", point)), dimensions=len(axes))
 
     def by_size(
         self, small: Callable[[pa.Table], pa.Table], schema: StructType | str, large: Callable[["Points"], DataFrame]
     ) -> DataFrame:
         """Run `small` on each small group in one task, and the distributed equivalent `large` on all other groups."""
         result = apply_to_batches(self.rows.where(in_small_group()), [GROUP], small, schema)
-        if not self.has_large_groups:
-            return result
-        return result.unionByName(large(replace(self, rows=self.rows.where(~in_small_group()))))
+        return result.unionByName(large(replace(self, rows=self.large_rows))) if self.has_large_groups else result
+
+    def _changed(self, change: groups.Transform) -> "Points":
+        large_rows = change(self.large_rows) if self.has_large_groups else None
+        return replace(self, rows=change(self.rows), large_rows=large_rows)
 
 
 def hash_below(bound: ColumnOrName, seed: int = 0) -> Column:
@@ -87,7 +95,7 @@ def hash_below(bound: ColumnOrName, seed: int = 0) -> Column:
 
 def in_first_shard() -> Column:
     """True for all points of a small group, and for a random part of a large one that is about as large."""
-    return hash_below(F.ceil(F.col("group_size") / SMALL_GROUP_ROWS)) == 0
+    return hash_below(F.ceil(F.col("group_size") / groups.SMALL_GROUP_ROWS)) == 0
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str]):

@@ -42,7 +42,7 @@ def check_ions(series: DataFrame, exempt_clean_or_dusty: bool = False) -> DataFr
     quantities = chemistry.derived(*chemistry.ION_TOTALS, "acid_eq", "nh4_eq", "balance")
     rejected = ~rules.ions_balanced()
     if exempt_clean_or_dusty:
-        rejected &= ~F.coalesce(rules.is_clean() | rules.is_dusty(), F.lit(False))
+        rejected &= ~rules.is_clean_or_dusty()
     return series.select(
         *HOUR_KEY,
         count_present(IONS).alias("n_ions"),
@@ -89,15 +89,15 @@ def check_metals(series: DataFrame) -> DataFrame:
     )
 
 
-def mask_sulfate_jumps(series: DataFrame) -> DataFrame:
-    """Relative SNA changes, and sulfate under a loose and a tight jump mask; hours both clean and dusty are blank."""
+def mask_sulfate_jumps(series: DataFrame, set_aside: Column) -> DataFrame:
+    """Relative SNA changes, and sulfate under a loose and a tight jump mask. Hours that are set aside stay blank."""
     changes = {f"{name}_change": F.col(f"{name}_change") for name in SNA}
     masked = {
         "so4_by_40": blank_where(F.col("so4_change") > rules.MAX_SNA_CHANGE, "so4"),
         "so4_by_31": blank_where(F.col("so4_change") > rules.TIGHT_SULFATE_CHANGE, "so4"),
     }
     judged = {name: blank_where(F.col("set_aside"), value) for name, value in (changes | masked).items()}
-    flagged = with_changes(series, SNA).withColumn("set_aside", rules.is_clean_and_dusty())
+    flagged = with_changes(series, SNA).withColumn("set_aside", set_aside)
     return flagged.select(*HOUR_KEY, "set_aside", *named(judged))
 
 

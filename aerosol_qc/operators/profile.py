@@ -11,6 +11,7 @@ from aerosol_qc.functions.values import count_present, equal_width_bin, ratio
 from aerosol_qc.operators.joins import join_salted, with_group_stats
 from aerosol_qc.operators.quantiles import exact_percentiles, percentile_names
 from aerosol_qc.operators.series import with_month
+from aerosol_qc.session import materialize
 from aerosol_qc.species import MONTH, STATION, TIME
 
 WHISKER_REACH = 1.5
@@ -24,14 +25,14 @@ def describe(values: DataFrame, keys: Sequence[str], percents: Sequence[int] = (
     """Count, mean, sample deviation, extremes and exact percentiles. A group of only nulls keeps its row."""
     shares = percentile_names(percents)
     constant = (F.count("value") > 1) & (F.min("value") == F.max("value"))
-    moments = values.groupBy(*keys).agg(
+    moments = materialize(values.groupBy(*keys).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.when(constant, 0.0).otherwise(F.stddev_samp("value")).alias("std"),
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
-    )
-    percentiles = exact_percentiles(values, keys, "value", shares).drop("n")
+    ))
+    percentiles = exact_percentiles(values, keys, "value", shares, sizes=moments).drop("n")
     described = moments.join(percentiles, list(keys), "left")
     return described.select(*keys, "n", "mean", "std", "minimum", *shares, "maximum")
 

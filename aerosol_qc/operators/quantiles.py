@@ -1,8 +1,8 @@
 """Exact order statistics of groups of any size.
 
-Spark's `percentile` gathers every distinct value of a group in one task. Here a histogram first finds the few narrow
-ranges of values that hold a wanted rank, and only the values in those ranges are ever ordered. A range that is still
-too full for one task is cut again.
+Spark's `percentile` gathers every distinct value of a group in one task, so it serves only small groups. For the
+others a histogram first finds the few narrow ranges of values that hold a wanted rank, and only the values in those
+ranges are ever ordered. A range that is still too full for one task is cut again.
 
 A table of ranges has, for each range, its group's keys and size `n`, its smallest and largest value (`low`, `high`),
 the number of values in it (`size`) and the number of the group's values under it (`below`).
@@ -10,11 +10,12 @@ the number of values in it (`size`) and the number of the group's values under i
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerosol_qc.operators.groups import by_group_size
 from aerosol_qc.operators.joins import Lookup
 from aerosol_qc.session import materialize
 
@@ -28,11 +29,24 @@ def percentile_names(percents: Iterable[int]) -> dict[str, float]:
     return {f"p{percent:02d}": percent / 100 for percent in percents}
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float], sizes: DataFrame | None = None
+) -> DataFrame:
     """Per group, `n` and the named, linearly interpolated percentiles of a column's non-null values.
 
     Keys must not be null. The rows are read at least twice, so store them first if they are costly to compute.
     """
+    def in_one_task(values: DataFrame) -> DataFrame:
+        percentiles = F.percentile(column, [float(share) for share in shares.values()])
+        found = values.groupBy(*keys).agg(F.count("*").alias("n"), percentiles.alias("_at"))
+        return found.selectExpr(*keys, "n", *[f"_at[{i}] AS {name}" for i, name in enumerate(shares)])
+
+    across_tasks = partial(select_percentiles, keys=keys, column=column, shares=shares)
+    return by_group_size(rows.where(F.col(column).isNotNull()), keys, in_one_task, across_tasks, sizes)
+
+
+def select_percentiles(rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
+    """`exact_percentiles` for groups that are known to be large."""
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError(f"percentiles are given as shares from 0 to 1, not {list(shares.values())}")
     ranks, results = {}, []

@@ -2,10 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import hour_number
+from aerosol_qc.operators.groups import by_group_size
 from aerosol_qc.operators.joins import join_salted
 from aerosol_qc.operators.quantiles import order_statistics
 from aerosol_qc.operators.ranking import top_k
@@ -36,8 +37,19 @@ def with_test_flag(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
     """Mark in `is_test` a random share of each station's rows; the count is exact, rounded up."""
     if not 0 < test_share < 1:
         raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
-    drawn = rows.withColumn("_draw", random_draw(seed))
-    last_rank = F.ceil(F.col("n") * F.lit(Decimal(str(test_share)))) - 1
-    cutoffs = order_statistics(drawn, [STATION], "_draw", {"_cutoff": last_rank}).drop("n")
-    is_test = F.col("_draw") <= F.col("_cutoff")
-    return join_salted(drawn, cutoffs, [STATION]).select(*rows.columns, is_test.alias("is_test"))
+
+    def held_out(size: Column) -> Column:
+        return F.ceil(size * F.lit(Decimal(str(test_share))))
+
+    def by_rank(drawn: DataFrame) -> DataFrame:
+        station = Window.partitionBy(STATION)
+        rank = F.row_number().over(station.orderBy("_draw"))
+        return drawn.withColumn("is_test", rank <= held_out(F.count("*").over(station)))
+
+    def by_cutoff(drawn: DataFrame) -> DataFrame:
+        cutoffs = order_statistics(drawn, [STATION], "_draw", {"_cutoff": held_out(F.col("n")) - 1}).drop("n")
+        is_test = F.col("_draw") <= F.col("_cutoff")
+        return join_salted(drawn, cutoffs, [STATION]).select(*drawn.columns, is_test.alias("is_test"))
+
+    flagged = by_group_size(rows.withColumn("_draw", random_draw(seed)), [STATION], by_rank, by_cutoff)
+    return flagged.select(*rows.columns, "is_test")

@@ -47,7 +47,7 @@ def carbon_points(rows: DataFrame, pooled: bool = False) -> DataFrame:
 
 def split_at_fullest_station(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The hours to learn from at the station with the most complete carbon hours, and all hours of the others."""
-    rows = materialize(read_complete(spark, data_dir, CARBON_VIEW))
+    rows = read_complete(spark, data_dir, CARBON_VIEW, reread=True)
     fullest = rows.groupBy(STATION).count().orderBy(F.col("count").desc(), STATION).take(1)
     is_fullest = F.col(STATION).isin([row[STATION] for row in fullest])
     return materialize(drop_extreme_carbon(rows.where(is_fullest))), rows.where(~is_fullest)
@@ -161,7 +161,7 @@ def leave_one_station_out_validation(spark: SparkSession, data_dir: str) -> Data
 
     All the models come from one pass: the sums of the rest of the network are the whole less the station's own.
     """
-    rows = materialize(read_complete(spark, data_dir, CARBON_VIEW))
+    rows = read_complete(spark, data_dir, CARBON_VIEW, reread=True)
     points = carbon_points(rows)
     own = bayes.label_totals(carbon_points(drop_extreme_carbon(rows)), [GROUP], DIMENSIONS)
     names = own.drop(GROUP).columns

@@ -20,7 +20,7 @@ from aerosol_qc.sources.tables import (
     SCHEMAS,
     has_table,
     read_catalog,
-    read_like,
+    read_partitions,
     read_table,
     table_path,
     write_months,
@@ -75,7 +75,7 @@ def assemble_hour_files(
     pivoted = with_month(pivot_months(readings, stations, catalog, months, merge))
 
     def write_month(month: str) -> None:
-        stored = read_like(pivoted, folder, "parameter_hours").where(F.col(MONTH) == month)
+        stored = read_partitions(spark, table_path(folder, "parameter_hours"), pivoted.schema, MONTH, [month])
         hourly = fill_grid(stored, stations, catalog, [month], method_scope)
         hour_files.write_hour_files(hourly, catalog, f"{folder}/hour_files", month)
 

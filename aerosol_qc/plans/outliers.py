@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.functions.chemistry import acid_equivalents, mass_total
 from aerosol_qc.functions.rules import carbon_label
-from aerosol_qc.functions.values import blank_where, ratio
+from aerosol_qc.functions.values import ratio
 from aerosol_qc.models.detectors import draw_subsets
-from aerosol_qc.models.ensemble import DETECTORS, find_outliers, labels_by_detector, named_detectors, vote
+from aerosol_qc.models.ensemble import (
+    DETECTORS,
+    blank_outliers,
+    find_outliers,
+    labels_by_detector,
+    named_detectors,
+    vote,
+)
 from aerosol_qc.models.kmeans import cluster_points
 from aerosol_qc.models.metrics import confusion_counts
 from aerosol_qc.models.points import Points
@@ -110,6 +117,7 @@ def ion_outlier_ensemble(
     output_dir: str | None = None,
     detectors: Sequence[str] = ALL_DETECTORS,
     seed: int = SEED,
+    mask_unscored: bool = True,
 ) -> DataFrame:
     """Let the detectors vote on each station's ions, and keep the SNA total only in the hours voted normal.
 
@@ -118,11 +126,12 @@ def ion_outlier_ensemble(
     folder = output_folder(spark, output_dir)
     votes = vote(_ion_points(spark, data_dir), named_detectors(detectors), seed)
     hours = read_series(spark, data_dir, SNA).join(votes, list(HOUR_KEY), "left").withColumn("sna", mass_total(SNA))
-    is_normal = F.col("outlier") == 0
-    checked = hours.select(*votes.columns, "sna", F.when(is_normal, F.col("sna")).alias("sna_checked"))
+    checked = hours.select(*votes.columns, "sna", blank_outliers("sna", mask_unscored).alias("sna_checked"))
     stored = write_table(checked, folder, "ion_votes")
     kept = stored.groupBy(STATION).agg(
-        F.count("*").alias("n_hours"), F.count("outlier").alias("n_scored"), F.count_if(is_normal).alias("n_kept")
+        F.count("*").alias("n_hours"),
+        F.count("outlier").alias("n_scored"),
+        F.count_if(F.col("outlier") == 0).alias("n_kept"),
     )
     write_table(kept.withColumn("kept_share", ratio("n_kept", "n_scored")), folder, "ion_kept_share")
     return stored
@@ -134,6 +143,7 @@ def carbon_outlier_ensemble(
     output_dir: str | None = None,
     detectors: Sequence[str] = ALL_DETECTORS,
     seed: int = SEED,
+    mask_unscored: bool = False,
 ) -> DataFrame:
     """Let the detectors vote on each station's carbon, and blank elemental carbon in the hours voted abnormal.
 
@@ -142,7 +152,7 @@ def carbon_outlier_ensemble(
     points = _carbon_points(spark, data_dir)
     hours = points.rows.select(*HOUR_KEY, *[F.col("point")[axis].alias(name) for axis, name in enumerate(CARBON)])
     voted = hours.join(vote(points, named_detectors(detectors), seed), list(HOUR_KEY), "left")
-    checked = voted.withColumn("ec_checked", blank_where(F.col("outlier") == 1, "ec"))
+    checked = voted.withColumn("ec_checked", blank_outliers("ec", mask_unscored))
     return write_table(checked, output_folder(spark, output_dir), "carbon_votes")
 
 

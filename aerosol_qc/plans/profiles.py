@@ -12,7 +12,7 @@ from aerosol_qc.functions.values import all_present, named, ratio, within
 from aerosol_qc.operators import profile, ranking, sampling
 from aerosol_qc.operators.checks import EXTREME_CARBON_HOURS, by_organic_carbon
 from aerosol_qc.operators.joins import join_salted
-from aerosol_qc.operators.quantiles import exact_percentiles, percentile_names
+from aerosol_qc.operators.quantiles import percentile_names, select_percentiles
 from aerosol_qc.operators.series import (
     family_gaps,
     family_view,
@@ -121,7 +121,7 @@ def measure_summary(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 70, 75, 80, 85, 90, 95, 99)
 ) -> DataFrame:
     """Describe every measure at every station, with metals in µg/m³."""
-    series = materialize(read_series(spark, data_dir).withColumns(chemistry.metals_in_micrograms()))
+    series = read_series(spark, data_dir, reread=True).withColumns(chemistry.metals_in_micrograms())
     return profile.describe(melt(series, [STATION], MEASURES, keep_nulls=True), STATION_MEASURE, percents)
 
 
@@ -166,8 +166,8 @@ def step_size_percentiles(
 
 def network_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 50, 95, 99)) -> DataFrame:
     """Compute exact percentiles of every measure over all stations and hours, with metals in µg/m³."""
-    series = materialize(read_series(spark, data_dir).withColumns(chemistry.metals_in_micrograms()))
-    return exact_percentiles(melt(series, [], MEASURES), ["measure"], "value", percentile_names(percents))
+    series = read_series(spark, data_dir, reread=True).withColumns(chemistry.metals_in_micrograms())
+    return select_percentiles(melt(series, [], MEASURES), ["measure"], "value", percentile_names(percents))
 
 
 def approx_monthly_percentiles(
@@ -193,7 +193,7 @@ def mean_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carbon_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the quartiles, whiskers and outlier counts of organic and elemental carbon at each station."""
-    series = materialize(read_series(spark, data_dir, CARBON))
+    series = read_series(spark, data_dir, CARBON, reread=True)
     return profile.box_stats(melt(series, [STATION], CARBON), STATION_MEASURE)
 
 

@@ -95,9 +95,13 @@ def clean_dust_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sulfate_jump_mask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank sulfate that jumps from the row before, after setting aside hours that are both clean and dusty."""
-    return checks.mask_sulfate_jumps(read_series(spark, data_dir, PM + SNA))
+def sulfate_jump_mask(spark: SparkSession, data_dir: str, set_aside_either: bool = False) -> DataFrame:
+    """Blank sulfate that jumps from the row before, after setting aside hours that are both clean and dusty.
+
+    With `set_aside_either`, it is enough for an hour to be one of the two.
+    """
+    set_aside = rules.is_clean_or_dusty() if set_aside_either else rules.is_clean_and_dusty()
+    return checks.mask_sulfate_jumps(read_series(spark, data_dir, PM + SNA), set_aside)
 
 
 def station_threshold_jumps(spark: SparkSession, data_dir: str, share: float = 0.9) -> DataFrame:

@@ -147,7 +147,7 @@ def ion_gap_filling(
     `role` tells the filled 'gap' rows from the complete rows that the fits learned from ('train') or held out
     ('test'). The stored table also marks which values are imputed.
     """
-    series = materialize(read_series(spark, data_dir, ION_VIEW, required=["nh4"]))
+    series = read_series(spark, data_dir, ION_VIEW, required=["nh4"], reread=True)
     complete = _split_complete_ions(series, test_share, seed)
     training = complete.where(F.col("role") == "train")
     gaps = rows_missing(series, ["so4"]).select(*HOUR_KEY, *SNA, F.lit("gap").alias("role"))
@@ -168,7 +168,7 @@ def ion_gap_filling_error(spark: SparkSession, data_dir: str, test_share: float
 
     `bias` and `rmse` are the mean and the root mean square of the filled less the measured values.
     """
-    complete = _split_complete_ions(materialize(read_complete(spark, data_dir, ION_VIEW)), test_share, seed)
+    complete = _split_complete_ions(read_complete(spark, data_dir, ION_VIEW, reread=True), test_share, seed)
     training, held_out = (complete.where(F.col("role") == role) for role in ("train", "test"))
     ions = ("so4", "no3")
     hidden = held_out.withColumns({"measured": F.struct(*ions), **dict.fromkeys(ions, F.lit(None).cast("double"))})

@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerosol_qc.functions.chemistry import QUANTITIES, derived
 from aerosol_qc.functions.hours import in_span, months_of_span
 from aerosol_qc.operators.series import complete_rows, series_from_lines
-from aerosol_qc.session import apply_runtime_settings
+from aerosol_qc.session import apply_runtime_settings, materialize
 from aerosol_qc.sources.folders import Folder
 from aerosol_qc.species import COORDINATES, HOUR_KEY, MEASURES, MONTH, Catalog, Parameter, standard_catalog
 
@@ -74,21 +73,26 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 
 def read_series(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURES, required: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = MEASURES,
+    required: Sequence[str] = (),
+    reread: bool = False,
 ) -> DataFrame:
     """Some columns of the hourly series, in the hours that have all `required` measures.
 
     A folder with a loaded `hourly_series` table is simply scanned. Otherwise the series is derived from the raw
-    lines in `station_series`.
+    lines in `station_series`, and kept if the caller will `reread` it in several Spark jobs.
     """
     if has_table(spark, data_dir, "hourly_series"):
         return complete_rows(read_table(spark, data_dir, "hourly_series"), required).select(*HOUR_KEY, MONTH, *columns)
-    return series_from_lines(read_table(spark, data_dir, "station_series"), columns, required)
+    series = series_from_lines(read_table(spark, data_dir, "station_series"), columns, required)
+    return materialize(series) if reread else series
 
 
-def read_complete(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> DataFrame:
+def read_complete(spark: SparkSession, data_dir: str, measures: Sequence[str], reread: bool = False) -> DataFrame:
     """The hours that have all of the measures."""
-    return read_series(spark, data_dir, measures, required=measures)
+    return read_series(spark, data_dir, measures, required=measures, reread=reread)
 
 
 def read_variables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
@@ -101,7 +105,21 @@ def read_variables(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     return series.withColumns(derived(*computed)).selectExpr(*HOUR_KEY, MONTH, *names)
 
 
-def read_like(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame, which the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>)) LIMIT 0")
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, keys: Sequence[str]) -> DataFrame:
+    """Those of the given partitions that a table has. Unlike a filter, this does not even list the others' files."""
+    table = Folder(spark, path)
+    folders = [f"{path}/{column}={key}" for key in keys if table.exists(f"{column}={key}")]
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).selectExpr(*schema.names)
+
+
+def _read_like(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """A table under the schema of the frame that it was written from, which also holds if the table is empty."""
     return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name)).selectExpr(*rows.columns)
 
@@ -114,7 +132,7 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
 def write_table(rows: DataFrame, folder: str, name: str, split_by: str | None = None) -> DataFrame:
     """Replace a whole table in a folder, and return what it now holds."""
     replacing(rows).parquet(table_path(folder, name), partitionBy=split_by)
-    return read_like(rows, folder, name)
+    return _read_like(rows, folder, name)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -125,7 +143,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
 def write_months(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the months of a table that the rows fall in, and return what the whole table now holds."""
     replace_partitions(rows, table_path(folder, name), MONTH)
-    return read_like(rows, folder, name)
+    return _read_like(rows, folder, name)
 
 
 def read_reading_archive(
@@ -134,8 +152,7 @@ def read_reading_archive(
     """The archived readings with `start <= lst < end`, or all of them. Only the months in range are opened."""
     if (start is None) != (end is None):
         raise ValueError("a time range needs both its start and its end")
-    schema = f"{SCHEMAS['readings']}, {MONTH} string"
-    archive = spark.read.schema(schema).parquet(table_path(folder, "monthly_readings"))
+    path, schema = table_path(folder, "monthly_readings"), StructType.fromDDL(f"{SCHEMAS['readings']}, {MONTH} string")
     if start is None:
-        return archive
-    return archive.where(F.col(MONTH).isin(months_of_span(start, end)) & in_span("lst", start, end))
+        return spark.read.schema(schema).parquet(path)
+    return read_partitions(spark, path, schema, MONTH, months_of_span(start, end)).where(in_span("lst", start, end))

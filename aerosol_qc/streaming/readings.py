@@ -10,12 +10,13 @@ from aerosol_qc.functions.hours import add_hours
 from aerosol_qc.functions.rules import ions_balanced, pm25_jumps
 from aerosol_qc.functions.values import positive, translate
 from aerosol_qc.operators.assembly import accepted_readings
+from aerosol_qc.operators.groups import Transform
 from aerosol_qc.operators.series import complete_rows
 from aerosol_qc.operators.spells import join_across_periods, merge_spells
 from aerosol_qc.operators.stations import station_spellings
 from aerosol_qc.sources.tables import read_catalog, read_table
 from aerosol_qc.species import HOUR_KEY, SNA, STATION, TIME, Catalog
-from aerosol_qc.streaming.view import PERIOD, Feed, StoredView, Transform, reduce_by
+from aerosol_qc.streaming.view import PERIOD, Feed, StoredView, reduce_by
 
 __all__ = [
     "follow_hourly_values",

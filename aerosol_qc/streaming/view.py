@@ -1,12 +1,13 @@
 """What all streaming jobs share: a file source, and a stored table that each batch is merged into exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import day_key, month_key
+from aerosol_qc.operators.groups import Transform
 from aerosol_qc.session import apply_runtime_settings, output_folder
 from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.hour_files import as_hour_files
@@ -16,8 +17,6 @@ from aerosol_qc.sources.tables import SCHEMAS, table_path
 PERIOD = "period"
 PERIOD_KEYS = {"day": day_key, "month": month_key}
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Feed:

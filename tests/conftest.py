@@ -3,6 +3,7 @@ import os
 import pytest
 
 from aerosol_qc.models import neighbours, points, summary
+from aerosol_qc.operators import groups
 from aerosol_qc.session import build_session
 from tests import made_up
 
@@ -34,7 +35,7 @@ def odd_dir(tmp_path_factory):
 def group_layout(request, monkeypatch):
     """Run a test as usual, and again with limits so low that its stations are handled as huge ones would be."""
     if request.param == "split over tasks":
-        monkeypatch.setattr(points, "SMALL_GROUP_ROWS", 100)
+        monkeypatch.setattr(groups, "SMALL_GROUP_ROWS", 100)
         monkeypatch.setattr(points, "SHARD_ROWS", (60, 120))
         monkeypatch.setattr(neighbours, "TILE_ROWS", 50)
         monkeypatch.setattr(summary, "FIRST_SHARD_ROWS", 100)

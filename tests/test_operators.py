@@ -20,7 +20,7 @@ def plan_of(frame) -> str:
 
 
 @pytest.mark.parametrize("range_limit", [quantiles.MAX_RANGE_VALUES, 5])
-def test_exact_percentiles(spark, monkeypatch, range_limit):
+def test_exact_percentiles(spark, monkeypatch, range_limit, group_layout):
     monkeypatch.setattr(quantiles, "MAX_RANGE_VALUES", range_limit)
     random = np.random.default_rng(0)
     groups = {
@@ -82,13 +82,14 @@ def test_numbering_over_many_ranges(spark):
     assert list(ordered["place"]) == 2 * list(range(1, 1501))
 
 
-def test_split_is_exact_and_repeatable(spark):
+def test_split_is_exact_and_repeatable(spark, monkeypatch):
     sizes = {1: 1, 2: 5, 3: 35, 4: 36, 5: 1000}
     rows = spark.createDataFrame([(code, hour(i), 1.0) for code, size in sizes.items() for i in range(size)], HOURS)
     split = sampling.with_test_flag(rows, 0.2, seed=3).toArrow()
     held_out = split.to_pandas().query("is_test")
     assert dict(held_out["stationcode"].value_counts()) == {1: 1, 2: 1, 3: 7, 4: 8, 5: 200}
     assert abs(held_out.query("stationcode == 5")["obs_time"].mean() - hour(500)) < pd.Timedelta(hours=70)
+    monkeypatch.setattr("aerosol_qc.operators.groups.SMALL_GROUP_ROWS", 4)
     assert_same_rows(sampling.with_test_flag(rows.repartition(3), 0.2, seed=3), split)
     with_other_seed = sampling.with_test_flag(rows, 0.2, seed=4).toPandas().query("is_test")
     assert set(with_other_seed["obs_time"]) != set(held_out["obs_time"])

@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from aerosol_qc.models.detectors import draw_subsets
+from aerosol_qc.models.detectors import draw_subsets, pca_scores
+from aerosol_qc.models.points import Points
 from aerosol_qc.plans import outliers
 from aerosol_qc.plans.definitions import sql_definitions
-from aerosol_qc.species import ION_VIEW
+from aerosol_qc.sources.tables import read_complete
+from aerosol_qc.species import CARBON_VIEW, ION_VIEW
 from tests import brute_force, made_up
 from tests.brute_force import by_hour, carbon_points, ion_points, labels, per_station
 from tests.comparing import assert_same_rows, run_sql
@@ -184,3 +186,11 @@ def test_agreement_of_detectors_and_rules(spark, odd_dir):
     for name, flagged in flags.items():
         cases = [(flagged == flag) & (broken[flagged.index] == rule) for flag in (1, 0) for rule in (1, 0)]
         assert_array_equal(result.loc[name], pd.concat(cases, axis=1).groupby(level=0).sum())
+
+
+def test_principal_components_of_more_features(spark, odd_dir):
+    points = Points.of(read_complete(spark, odd_dir, CARBON_VIEW).where("stationcode = 11"), CARBON_VIEW)
+    values = brute_force.hours(odd_dir, "FROM carbon_hours WHERE stationcode = 11")[list(CARBON_VIEW)]
+    variances, components = np.linalg.eigh(values.corr())
+    projections = ((values - values.mean()) / values.std(ddof=0)) @ components
+    assert_allclose(by_hour(pca_scores(points))["score"], (projections**2 / variances).sum(axis=1))
