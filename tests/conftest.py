@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -41,3 +42,18 @@ def group_layout(request, monkeypatch):
         monkeypatch.setattr(summary, "FIRST_SHARD_ROWS", 100)
         monkeypatch.setattr(summary, "SUMMARY_POINTS", 80)
         monkeypatch.setattr(summary, "MERGED_SHARDS", 2)
+
+
+@pytest.fixture(scope="module")
+def computations(request, compute):
+    """Start the module's `compute` on the parameters of all its selected tests; small jobs leave most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(compute, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def computed(request, computations):
+    """What the module's `compute` gives for this test's parameters."""
+    return computations[request.node].result()

@@ -10,13 +10,19 @@ from tests import made_up
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def compute(spark, tmp_path_factory):
     tables = {name: [] for name in made_up.odd_tables() if name != "species_catalog"}
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"), **tables)
+    empty_dir = made_up.write_tables(tmp_path_factory.mktemp("empty"), **tables)
+    empty_feed = Feed(str(tmp_path_factory.mktemp("inbox")))
+
+    def result_rows(name):
+        needed = [p.name for p in inspect.signature(JOBS[name]).parameters.values() if p.default is p.empty]
+        arguments = [empty_feed if parameter == "feed" else empty_dir for parameter in needed[1:]]
+        return JOBS[name](spark, *arguments).collect()
+
+    return result_rows
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name != "copy_database_readings"])
-def test_no_rows_in_no_rows_out(spark, empty_dir, tmp_path, name):
-    needed = [p.name for p in inspect.signature(JOBS[name]).parameters.values() if p.default is p.empty]
-    arguments = [Feed(str(tmp_path)) if parameter == "feed" else empty_dir for parameter in needed[1:]]
-    assert JOBS[name](spark, *arguments).collect() == []
+def test_no_rows_in_no_rows_out(computed, name):
+    assert computed == []

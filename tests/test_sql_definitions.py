@@ -9,8 +9,16 @@ from tests.comparing import assert_same_rows, run_sql
 DEFINITIONS = sql_definitions()
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
+@pytest.fixture(scope="module")
+def compute(spark, odd_dir, sample_dir):
+    def both_results(name, tables):
+        data_dir = {"odd": odd_dir, "sample": sample_dir}[tables]
+        return JOBS[name](spark, data_dir).toArrow(), run_sql(DEFINITIONS[name], data_dir)
+
+    return both_results
+
+
+@pytest.mark.parametrize("tables", ["odd", "sample"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(DEFINITIONS[name], data_dir))
+def test_job_matches_its_definition(computed, name, tables):
+    assert_same_rows(*computed)
