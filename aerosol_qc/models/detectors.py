@@ -1,8 +1,7 @@
-"""Outlier scores. Each function returns the keys of the points it can judge and a `score`; higher is more unusual."""
+"""Outlier scores. Each function returns the keys of the points it can rate and a `score`; higher is more unusual."""
 
 import random
 from collections import Counter
-from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -18,7 +17,7 @@ from aerosol_qc.models.search import OwnedPoints, nearest_in_batch
 from aerosol_qc.operators.joins import Lookup, join_salted, with_group_stats
 from aerosol_qc.operators.profile import with_bins
 from aerosol_qc.operators.regression import MAX_SQUARED_CORRELATION
-from aerosol_qc.session import materialize
+from aerosol_qc.session import materialize, union_side_by_side
 from aerosol_qc.species import HOUR_KEY, STATION, TIME
 
 # Keeps the density of a point finite when all of its neighbours equal it.
@@ -105,13 +104,13 @@ def draw_subsets(dimensions: int, seed: int, count: int = 10) -> Counter:
 
 def feature_bagging_scores(points: Points, subsets: Counter, k: int = 35) -> DataFrame:
     """The mean local outlier factor over subsets of the axes (Lazarevic and Kumar, 2005); each is scored once."""
-    weighted = [
-        lof_scores(points.along(axes), k).withColumn("score", F.col("score") * count / subsets.total())
-        for axes, count in sorted(subsets.items())
-    ]
-    in_order = F.sort_array(F.collect_list("score"))
-    total = F.aggregate(in_order, F.lit(0.0), lambda so_far, score: so_far + score)
-    return reduce(DataFrame.unionByName, weighted).groupBy(*POINT_KEY).agg(total.alias("score"))
+    def share_of_score(axes: tuple[int, ...]) -> DataFrame:
+        return lof_scores(points.along(axes), k).withColumn("score", F.col("score") * subsets[axes] / subsets.total())
+
+    shares = union_side_by_side(points.rows.sparkSession, share_of_score, subsets)
+    # Adding in sorted order keeps the last bits, and so the ties between equal points, the same in every run.
+    total = F.aggregate(F.sort_array(F.collect_list("score")), F.lit(0.0), lambda so_far, share: so_far + share)
+    return shares.groupBy(*POINT_KEY).agg(total.alias("score"))
 
 
 def hbos_scores(points: Points, bins: int = 10, smoothing: float = 0.1) -> DataFrame:

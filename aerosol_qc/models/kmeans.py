@@ -4,6 +4,9 @@ A small group is clustered to convergence in its task. A large one starts from t
 then improved by Lloyd's steps over all of its points, as Spark aggregations. Centres travel as one flat array.
 """
 
+import logging
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +23,8 @@ RESTART_POINTS = 512
 MAX_STEPS = 300
 SETTLED_SHARE = 0.005
 
+logger = logging.getLogger(__name__)
+
 
 def cluster_points(points: Points, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """The points with their `cluster` and its `centre`, and a table of the clusters with `centre` and `size`.
@@ -71,43 +76,41 @@ def _settle(points: Points, start: DataFrame, k: int) -> DataFrame:
     Each pass judges the `centres` against the `proposed` ones, and at once makes the next proposal. A cluster that
     has lost all its points is replaced by the farthest point of another, and its group goes on.
     """
-    dimensions = points.dimensions
-    distance = F.array_min(squared_distances_to("proposed", k, dimensions))
-    state = start.select(GROUP, "centres", F.col("centres").alias("proposed"), F.lit(False).alias("are_means"))
+    is_settled = F.col("are_means") & (F.col("moved_share") <= SETTLED_SHARE)
+    moving = materialize(start.withColumns({"proposed": F.col("centres"), "are_means": F.lit(False)}))
     settled = []
     for _ in range(MAX_STEPS):
-        moving = Lookup(materialize(state), [GROUP])
-        if not moving.size:
+        state = Lookup(moving, [GROUP])
+        if not state.size:
             break
-        cells = (
-            moving.join(points.rows, "inner")
-            .withColumn("cell", _nearest("proposed", k, dimensions))
-            .groupBy(GROUP, "cell")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(F.col("cell") != _nearest("centres", k, dimensions)).alias("moved"),
-                _mean(dimensions).alias("mean"),
-                F.max(F.struct(distance.alias("distance"), "point")).alias("farthest"),
-            )
-        )
-        step = cells.groupBy(GROUP).agg(
-            (F.sum("moved") / F.sum("size")).alias("moved_share"),
-            F.flatten(F.sort_array(F.collect_list(F.struct("cell", "mean")))["mean"]).alias("means"),
-            F.flatten(F.sort_array(F.collect_list("farthest"), asc=False)["point"]).alias("spares"),
-        )
-        judged = materialize(moving.join(step, "inner"))
-        is_settled = F.col("are_means") & (F.col("moved_share") <= SETTLED_SHARE)
+        step = _lloyd_step(state.join(points.rows, "inner"), k, points.dimensions)
+        judged = materialize(state.join(step, "inner"))
         settled.append(judged.where(is_settled).select(GROUP, "centres"))
-        state = judged.where(~is_settled).select(
+        moving = judged.where(~is_settled).select(
             GROUP,
             F.col("proposed").alias("centres"),
             F.slice(F.concat("means", "spares"), 1, F.size("proposed")).alias("proposed"),
             (F.size("means") == F.size("proposed")).alias("are_means"),
         )
-    centres = state.select(GROUP, "centres")
-    for done in settled:
-        centres = centres.unionByName(done)
-    return centres
+    else:
+        logger.warning("some clusters may not have settled in %d steps", MAX_STEPS)
+    return reduce(DataFrame.unionByName, settled, moving.select(GROUP, "centres"))
+
+
+def _lloyd_step(rows: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """Per group, the `means` of the proposed clusters, the `moved_share` of points, and the farthest as `spares`."""
+    distance = F.array_min(squared_distances_to("proposed", k, dimensions))
+    cells = rows.withColumn("cell", _nearest("proposed", k, dimensions)).groupBy(GROUP, "cell").agg(
+        F.count("*").alias("size"),
+        F.count_if(F.col("cell") != _nearest("centres", k, dimensions)).alias("moved"),
+        _mean(dimensions).alias("mean"),
+        F.max(F.struct(distance.alias("distance"), "point")).alias("farthest"),
+    )
+    return cells.groupBy(GROUP).agg(
+        (F.sum("moved") / F.sum("size")).alias("moved_share"),
+        F.flatten(F.sort_array(F.collect_list(F.struct("cell", "mean")))["mean"]).alias("means"),
+        F.flatten(F.sort_array(F.collect_list("farthest"), asc=False)["point"]).alias("spares"),
+    )
 
 
 def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:

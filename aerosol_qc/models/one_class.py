@@ -26,7 +26,7 @@ def one_class_scores(points: Points, nu: float = 0.5, gamma: float | None = None
         alpha, level = _solve_dual(np.exp(-gamma * squared_distances(cells, cells)), weights / (nu * weights.sum()))
         support, alpha = cells[alpha > 0], alpha[alpha > 0]
         parts = np.array_split(coordinates(batch), batch.num_rows // SCORING_ROWS + 1)
-        # A plain sum, unlike a matrix product, rounds alike wherever a point stands in its batch.
+        # A plain sum, unlike a matrix product, gives the same last bits wherever a point stands in its batch.
         inside = [(np.exp(-gamma * squared_distances(part, support)) * alpha).sum(axis=1) for part in parts]
         return scored(batch, level - np.concatenate(inside))
 

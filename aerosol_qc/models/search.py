@@ -85,7 +85,7 @@ def _upper_bounds(tree: "_Tree", queries: OwnedPoints, k: int) -> np.ndarray:
 
 
 def _sum_of_squares(differences: Iterable[np.ndarray]) -> np.ndarray:
-    """Summed in the order of the coordinates, so that a bound and the distance it bounds round alike."""
+    """Summed in the order of the coordinates, so that rounding never lifts a bound above the distance it bounds."""
     total = 0.0
     for difference in differences:
         total += np.square(difference, out=difference)

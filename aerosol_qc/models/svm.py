@@ -4,6 +4,7 @@ Its loss and the loss's derivatives are sums over points. So a small group is so
 starts from the solution of one shard and then takes Newton steps to which every shard contributes its sums.
 """
 
+import logging
 from functools import partial, reduce
 
 import numpy as np
@@ -34,6 +35,8 @@ SETTLED_MARGIN_CHANGE = 0.03
 CHUNK_ROWS = 2048
 SUM_FAN_IN = 32
 
+logger = logging.getLogger(__name__)
+
 
 def train_svm(training: DataFrame, dimensions: int, cost: float = 1.0) -> DataFrame:
     """One model per group of labelled points."""
@@ -48,6 +51,8 @@ def train_svm(training: DataFrame, dimensions: int, cost: float = 1.0) -> DataFr
             shards = Shards(materialize(join_salted(training, unfinished.select(GROUP), [GROUP], "left_semi")), [GROUP])
         finished.append(models.where(F.col("step").isNull()))
         models = materialize(_step_on_all_points(shards, unfinished, cost))
+    else:
+        logger.warning("some classifiers may not have settled in %d steps", hinge.MAX_STEPS)
     return reduce(DataFrame.unionByName, finished, models).drop("step")
 
 

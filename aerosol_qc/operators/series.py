@@ -29,7 +29,7 @@ def series_from_lines(
     at most 744 rows. Copies thus vanish before the shuffle, and the result is laid out by station and month, which
     lets windows run in place and aggregates by station combine early.
     """
-    cleaned = {name: (decode_sentinel if name in COORDINATES else positive)(name) for name in columns}
+    cleaned = {name: (decode_sentinel if name in COORDINATES else positive)(name) for name in (*columns, *required)}
     typed = complete_rows(lines.withColumns(cleaned | {TIME: parse_hour_text("time_text")}), [STATION, *required])
     return (
         with_month(typed)

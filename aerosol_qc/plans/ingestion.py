@@ -92,14 +92,15 @@ def regroup_station_files(
     start: datetime | None = None,
     end: datetime | None = None,
     header: bool = False,
+    yearly: bool = False,
 ) -> DataFrame:
     """Regroup hour files into one time-ordered file per station, and return what those files hold.
 
-    `start` and `end` are the first and last hour to take, by default all.
+    `start` and `end` are the first and last hour to take, by default all. `yearly` starts a new file each year.
     """
     catalog = read_catalog(spark, source_dir)
     rows = hour_files.parse_hour_files(delivered_hour_files(spark, source_dir), catalog, start, end)
-    path = station_files.write_station_files(rows, catalog, output_folder(spark, output_dir), header)
+    path = station_files.write_station_files(rows, catalog, output_folder(spark, output_dir), header, yearly)
     written = station_files.without_sentinels(station_files.read_station_files(spark, path, header))
     return written.select(STATION, parse_hour_text("time_text").alias(TIME), *hour_files.NUMBERS)
 

@@ -16,8 +16,8 @@ STARTUP_SETTINGS = {
 }
 
 RUNTIME_SETTINGS = {
-    # The JVM never compiles a longer method, and a stage over all 41 measures easily generates one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stage over all 41 measures fuses into one method, which the JVM compiles late or, beyond 8000 bytes, never.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
 }
 
 
@@ -77,8 +77,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def union_side_by_side(spark: SparkSession, build: Callable[[str], DataFrame], names: Collection[str]) -> DataFrame:
-    """The union of one frame per name. They are built in threads, so that the jobs which building starts overlap."""
-    with ThreadPoolExecutor(len(names)) as pool:
-        parts = [pool.submit(inheritable_thread_target(spark)(build), name) for name in names]
+def union_side_by_side(spark: SparkSession, build: Callable[..., DataFrame], items: Collection) -> DataFrame:
+    """The union of one frame per item. They are built in threads, so that the jobs which building starts overlap."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        parts = [pool.submit(inheritable_thread_target(spark)(build), item) for item in items]
         return reduce(DataFrame.unionByName, [part.result() for part in parts])

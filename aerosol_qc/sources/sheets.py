@@ -42,7 +42,8 @@ def write_lines(lines: DataFrame, path: str, file_column: str, order: str, heade
     tasks = shuffle_partitions(lines.sparkSession)
     in_files = lines.repartition(tasks, file_column).sortWithinPartitions(file_column, order)
     cells = in_files.select(file_column, F.col("line").alias(",".join(header or ["line"])))
-    replacing(cells).partitionBy(file_column).csv(path, header=header is not None, sep="\t", encoding="UTF-8")
+    writer = replacing(cells).partitionBy(file_column).option("maxRecordsPerFile", 0)
+    writer.csv(path, header=header is not None, sep="\t", encoding="UTF-8")
 
 
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

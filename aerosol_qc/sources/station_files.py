@@ -11,15 +11,19 @@ from aerosol_qc.sources.tables import SCHEMAS
 from aerosol_qc.species import STATION, TIME, Catalog
 
 
-def write_station_files(series: DataFrame, catalog: Catalog, folder: str, header: bool = False) -> str:
+def write_station_files(
+    series: DataFrame, catalog: Catalog, folder: str, header: bool = False, yearly: bool = False
+) -> str:
     """Replace the folder's `station_files` with one time-ordered file per station, and return their path.
 
     The format puts a station in one file, and so in one task. Lines are formatted before the shuffle, which leaves
-    that task only a sort that can spill, and the copying of finished text.
+    that task only a sort that can spill, and the copying of finished text. With `yearly` each station-year gets a
+    file of its own, which bounds the task at 8,784 lines.
     """
     path = f"{folder}/station_files"
     line = F.concat_ws(",", hour_text(TIME), STATION, *map(encode_sentinel, NUMBERS))
-    lines = series.select(F.col(STATION).alias("station"), TIME, line.alias("line"))
+    file = F.concat_ws("_", STATION, F.year(TIME)) if yearly else F.col(STATION)
+    lines = series.select(file.alias("station"), TIME, line.alias("line"))
     labels = ["time", *expected_header(catalog)] if header else None
     write_lines(lines, path, file_column="station", order=TIME, header=labels)
     return path

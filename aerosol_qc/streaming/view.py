@@ -42,6 +42,8 @@ class Feed:
         """The arriving rows of one of the known tables, under its declared schema."""
         apply_runtime_settings(spark)
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        # By default Spark ignores a file that is a week older than the newest, as a late copy may well be.
+        reader = reader.option("maxFileAge", "36500d")
         if not self.text_files:
             return reader.schema(SCHEMAS[table]).parquet(self.inbox)
         if table == "hour_files":

@@ -56,6 +56,23 @@ def test_from_readings_through_both_kinds_of_files_with_a_stop(spark, two_months
     assert_same_rows(loaded.drop("month_key"), assembled)
 
 
+def test_the_report_resumes_after_its_finished_stages(spark, two_months, tmp_path, monkeypatch):
+    written, write = [], ingestion.write_table
+
+    def stop_once_at_the_report(rows, folder, name, **options):
+        written.append(name)
+        if len(written) == 3:
+            raise KeyboardInterrupt
+        return write(rows, folder, name, **options)
+
+    monkeypatch.setattr(ingestion, "write_table", stop_once_at_the_report)
+    with pytest.raises(KeyboardInterrupt):
+        ingestion.readings_to_balance_report(spark, two_months, str(tmp_path))
+    report = ingestion.readings_to_balance_report(spark, two_months, str(tmp_path))
+    assert written == ["assembled_hours", "assembled_series", "balance_report", "balance_report"]
+    assert sorted(row.n_unknown for row in report.collect()) == [672, 672, 744, 744]
+
+
 def test_station_list_can_be_a_csv_file(spark, two_months, tmp_path):
     listed = tmp_path / "stations.csv"
     listed.write_text('name,latitude,stationcode,longitude\n"公园, north",2.00049,11,\nnone,1,n/a,1\n', "utf-8")
@@ -78,6 +95,15 @@ def test_station_files_are_ordered_and_replaced(spark, odd_dir, tmp_path):
     assert ",".join(lines_of(110)[0]) == f"time,{HEADER}" and result.where("stationcode = 110").count() == 1
 
 
+def test_station_files_can_be_split_by_year(spark, tmp_path):
+    files = [(f"obs_com_{key}.txt", "stationcode,PM25\n11,1") for key in ("2018123123", "2019010100")]
+    result = ingestion.regroup_station_files(
+        spark, made_up.write_tables(tmp_path, hour_files=files), str(tmp_path), yearly=True
+    )
+    folders = sorted(path.name for path in tmp_path.glob("station_files/station=*"))
+    assert folders == ["station=11_2018", "station=11_2019"] and result.count() == 2
+
+
 def test_regrouping_refuses_bad_arguments(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="reversed"):
         ingestion.regroup_station_files(spark, odd_dir, start=hour(1), end=hour(0))

@@ -172,7 +172,7 @@ def test_a_vote_of_some_detectors_needs_their_majority(spark, odd_dir):
     result = by_hour(outliers.carbon_outlier_ensemble(spark, odd_dir, detectors=["hbos", "pca"])).dropna(subset="votes")
     assert_array_equal(result["outlier"], result["hbos"] * result["pca"])
     with pytest.raises(ValueError, match="choose detectors"):
-        outliers.carbon_outlier_ensemble(spark, odd_dir, detectors=["oracle"])
+        outliers.carbon_outlier_ensemble(spark, odd_dir, detectors=["guesswork"])
 
 
 def test_agreement_of_detectors_and_rules(spark, odd_dir):

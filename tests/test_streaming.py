@@ -1,6 +1,8 @@
 """Streams that come out of order, stop and resume end with what one batch over everything gives."""
 
+import os
 import random
+import time
 
 import pandas as pd
 import pytest
@@ -54,11 +56,13 @@ def test_a_replayed_batch_is_not_counted_twice(spark, odd_dir, inbox, monkeypatc
     pd.testing.assert_frame_equal(result.set_index(keys).sort_index(), expected.mask(expected == 0))
 
 
-def test_activity_adds_up_over_runs(spark, inbox):
+def test_activity_adds_up_over_runs_however_old_a_file_looks(spark, inbox):
     first = [reading(0, None, "so4", None, delay_days=1), reading(0, 11, "so4", made_up.NAN, qccode=1)]
     readings.follow_station_activity(spark, inbox.deliver(first), inbox.output)
     second = [reading(0.5, None, "so4", 1.0, delay_days=1.01)]
-    result = readings.follow_station_activity(spark, inbox.deliver(second), inbox.output)
+    feed, a_year_ago = inbox.deliver(second), time.time() - 365 * 86400
+    os.utime(inbox.folder / "1.parquet", (a_year_ago, a_year_ago))
+    result = readings.follow_station_activity(spark, feed, inbox.output)
     assert result.sort("stationcode").collect() == [
         (None, hour(0).date(), 2, 1, 2, 1, hour(0.5)), ("11", hour(0).date(), 1, 1, 0, 0, hour(0)),
     ]
