@@ -17,8 +17,8 @@ from aerosol_qc.species import MONTH, STATION, TIME
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 
-# With this size, 99 in 100 estimates from a KLL sketch are off by less than 0.0005 in rank.
-SKETCH_SIZE = 6000
+# With this size, 99 in 100 estimates from a KLL sketch are off by less than 0.0007 in rank.
+SKETCH_SIZE = 4096
 
 
 def describe(values: DataFrame, keys: Sequence[str], percents: Sequence[int] = (25, 50, 75)) -> DataFrame:

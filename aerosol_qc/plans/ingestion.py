@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import parse_hour_text
 from aerosol_qc.functions.rules import ions_balanced, verdict_counts
-from aerosol_qc.operators.assembly import assemble_hourly, fill_grid, months_with_readings, pivot_months
+from aerosol_qc.operators.assembly import (
+    assemble_hourly,
+    choose_methods,
+    conform_measures,
+    fill_grid,
+    months_with_readings,
+    pivot_months,
+)
+from aerosol_qc.operators.joins import Lookup
 from aerosol_qc.operators.series import invalid_lines, series_from_lines, with_month
-from aerosol_qc.operators.stations import stations_from_readings
+from aerosol_qc.operators.stations import listed_stations, stations_from_readings
 from aerosol_qc.session import materialize, output_folder
 from aerosol_qc.sources import hour_files, station_files
 from aerosol_qc.sources.progress import run_steps
@@ -32,6 +40,8 @@ __all__ = [
     "assemble_hour_files",
     "regroup_station_files",
     "load_station_series",
+    "hour_files_to_series",
+    "readings_to_series",
     "readings_to_balance_report",
     "hour_file_header_audit",
 ]
@@ -120,6 +130,32 @@ def load_station_series(spark: SparkSession, source_dir: str, output_dir: str |
     return write_months(series_from_lines(lines), folder, "hourly_series")
 
 
+def hour_files_to_series(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take an archive of hour files through station files into `hourly_series`, ready for analysis."""
+    folder = output_folder(spark, output_dir)
+    regroup_station_files(spark, source_dir, folder)
+    return load_station_series(spark, f"{folder}/{station_files.FOLDER}", folder)
+
+
+def readings_to_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: Sequence[str] | None = None,
+    method_scope: str = "station",
+) -> DataFrame:
+    """Take raw readings straight into `hourly_series`, for networks too large to go through text files.
+
+    Only hours with an accepted reading get a row, and by default each station keeps its own best carbon method.
+    """
+    readings, catalog = read_table(spark, data_dir, "readings"), read_catalog(spark, data_dir)
+    pivoted = pivot_months(readings, read_table(spark, data_dir, "station_list"), catalog, months)
+    measured = conform_measures(choose_methods(pivoted, catalog, method_scope))
+    located = Lookup(listed_stations(read_table(spark, data_dir, "station_list")), [STATION]).join(measured)
+    series = with_month(located).selectExpr(*HOUR_KEY, MONTH, *hour_files.NUMBERS)
+    return write_months(series, output_folder(spark, output_dir), "hourly_series")
+
+
 def readings_to_balance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw readings to a monthly count of the hours that pass, fail or escape the ion balance.
 

@@ -3,6 +3,7 @@
 The headers of old files drift, so cells are bound by name and never by position.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,12 +109,18 @@ def write_hour_files(hourly: DataFrame, catalog: Catalog, folder: str, month: st
     line = F.concat_ws(",", STATION, *map(encode_sentinel, NUMBERS))
     lines = hourly.select(F.format_string(FILE_NAME, hour_key(TIME)).alias("file"), STATION, line.alias("line"))
     write_lines(lines, target, file_column="file", order=STATION, header=expected_header(catalog))
-    # Each partition just written, of which a month has at most 744, becomes a plain file under its own name.
-    written = Folder(spark, target)
-    for part in written.names(depth=2):
-        if (partition := part.partition("/")[0]).startswith("file="):
-            written.move(part, partition.removeprefix("file="))
-            written.remove(partition)
+    _turn_partitions_into_files(Folder(spark, target))
+
+
+def _turn_partitions_into_files(just_written: Folder) -> None:
+    """Spark cannot name its files, so each partition, of which a month has at most 744, gives its name to its file."""
+    def rename(part: str) -> None:
+        partition = part.partition("/")[0]
+        just_written.move(part, partition.removeprefix("file="))
+        just_written.remove(partition)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, [part for part in just_written.names(depth=2) if part.startswith("file=")]))
 
 
 def read_complete_hour_files(spark: SparkSession, folders: list[str]) -> DataFrame:

@@ -10,6 +10,8 @@ from aerosol_qc.sources.sheets import write_lines
 from aerosol_qc.sources.tables import SCHEMAS
 from aerosol_qc.species import STATION, TIME, Catalog
 
+FOLDER = "station_files"
+
 
 def write_station_files(
     series: DataFrame, catalog: Catalog, folder: str, header: bool = False, yearly: bool = False
@@ -20,7 +22,7 @@ def write_station_files(
     that task only a sort that can spill, and the copying of finished text. With `yearly` each station-year gets a
     file of its own, which bounds the task at 8,784 lines.
     """
-    path = f"{folder}/station_files"
+    path = f"{folder}/{FOLDER}"
     line = F.concat_ws(",", hour_text(TIME), STATION, *map(encode_sentinel, NUMBERS))
     file = F.concat_ws("_", STATION, F.year(TIME)) if yearly else F.col(STATION)
     lines = series.select(file.alias("station"), TIME, line.alias("line"))

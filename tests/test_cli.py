@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 from aerosol_qc import cli
 from aerosol_qc.sources.database import Database
@@ -17,3 +19,8 @@ def test_settings_objects_are_spelled_out():
     given = cli.build_parser().parse_args(command.split())
     values = cli.job_arguments(cli.JOBS[given.job], given)
     assert (values["database"], values["end"]) == (Database("jdbc:x", user="u"), datetime(2019, 5, 1, 6))
+
+
+def test_every_job_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(cli.JOBS)
