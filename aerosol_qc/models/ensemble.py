@@ -54,8 +54,8 @@ def named_detectors(names: Sequence[str]) -> dict[str, Detector]:
 def _with_labels(scores: DataFrame, points: Points, contaminations: Mapping[str, float]) -> DataFrame:
     """Add `label` 1 to the highest scores of each group and `detector`, and 0 to all others, null scores included.
 
-    The percentile of a small group comes from a window; that of a large one is selected across tasks, which reads
-    the scores several times.
+    The percentile of a small group comes from a window, with all its detectors in one task so that their votes add
+    up there. That of a large group is selected across tasks, which reads the scores several times.
     """
     keys, shares = [GROUP, "detector"], sorted({1 - share for share in contaminations.values()})
     own = translate("detector", {name: shares.index(1 - share) for name, share in contaminations.items()})
@@ -65,12 +65,13 @@ def _with_labels(scores: DataFrame, points: Points, contaminations: Mapping[str,
         return rows.withColumn("thresholds", thresholds).select(*scores.columns, label.alias("label"))
 
     by_window = F.percentile("score", shares).over(Window.partitionBy(*keys))
+    small = labelled(scores.where(in_small_group()).repartition(GROUP), by_window)
     if not points.has_large_groups:
-        return labelled(scores, by_window)
-    small, large = scores.where(in_small_group()), scores.where(~in_small_group())
+        return small
+    large = scores.where(~in_small_group())
     names = {f"threshold{i}": share for i, share in enumerate(shares)}
     large = join_salted(large, select_percentiles(large, keys, "score", names), keys)
-    return labelled(small, by_window).unionByName(labelled(large, F.array(*names)))
+    return small.unionByName(labelled(large, F.array(*names)))
 
 
 def find_outliers(points: Points, name: str, seed: int) -> DataFrame:

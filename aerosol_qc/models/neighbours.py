@@ -43,7 +43,7 @@ class NeighbourSearch:
     def among(self, points: Points) -> DataFrame:
         """Every point with its neighbours in its own group."""
         return points.by_size(
-            small=lambda group: self.search_batch(group, group),
+            small=lambda group: self._search_batch(group, group),
             schema=self._schema(points.rows, points.rows),
             large=lambda large: self.join(large.rows, large.rows),
         )
@@ -53,7 +53,9 @@ class NeighbourSearch:
         candidates = candidates.select(*dict.fromkeys([GROUP, *HOUR_KEY, "point", *self.carry]))
         if candidates.groupBy(GROUP).count().where(F.col("count") > TILE_ROWS).isEmpty():
             return self._search(queries, candidates, [GROUP])
+        return self._join_by_tiles(queries, candidates)
 
+    def _join_by_tiles(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         # No cut can part equal points, and a frozen instrument makes any number of them; only the earliest matter.
         tiling = Tiling.of(materialize(self._earliest(candidates, [GROUP, "point"])), max(TILE_ROWS, 4 * self.k))
         at_home = materialize(self._search(materialize(tiling.locate(queries)), tiling.points, TILE_KEY))
@@ -69,7 +71,7 @@ class NeighbourSearch:
         merged = F.coalesce(F.slice(F.sort_array(F.concat("neighbours", "abroad")), 1, self.k), "neighbours")
         return at_home.join(abroad, list(HOUR_KEY), "left").select(*queries.columns, merged.alias("neighbours"))
 
-    def search_batch(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    def _search_batch(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """One batch of queries against one of candidates, within each query's `reach` if the batch has one."""
         candidates = in_time_order(candidates)
         distances, indices = np.zeros((queries.num_rows, 0)), np.zeros((queries.num_rows, 0), dtype=int)
@@ -94,7 +96,7 @@ class NeighbourSearch:
         return StructType([*queries.schema, StructField("neighbours", ArrayType(neighbour))])
 
     def _search(self, queries: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return Shards(queries, keys).apply(candidates, self.search_batch, self._schema(queries, candidates))
+        return Shards(queries, keys).apply(candidates, self._search_batch, self._schema(queries, candidates))
 
     def _with_reach(self, at_home: DataFrame, tiling: Tiling) -> DataFrame:
         """Replace the neighbours found at home by the squared distance, `reach`, within which the true ones lie.

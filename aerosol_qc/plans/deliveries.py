@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from aerosol_qc.functions.hours import month_key
 from aerosol_qc.functions.values import positive
 from aerosol_qc.operators.assembly import accepted_readings, choose_methods, parameter_values
-from aerosol_qc.operators.series import series_from_lines, with_month
+from aerosol_qc.operators.series import with_month
 from aerosol_qc.operators.stations import station_spellings
 from aerosol_qc.plans.ingestion import delivered_hour_files
 from aerosol_qc.session import materialize, output_folder, scratch_folder
+from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.hour_files import parse_hour_files
 from aerosol_qc.sources.merging import MergedTable
-from aerosol_qc.sources.tables import read_catalog, read_table, table_path, write_table
+from aerosol_qc.sources.tables import read_catalog, read_series, read_table, table_path, write_table
 from aerosol_qc.species import COORDINATES, HOUR_KEY, MEASURES, MONTH
 
 __all__ = ["upsert_late_readings", "merge_hours_into_series"]
@@ -33,16 +34,23 @@ def upsert_late_readings(spark: SparkSession, data_dir: str, output_dir: str | N
     path = table_path(output_folder(spark, output_dir), "station_hours")
     table = MergedTable(spark, path, delivered.drop("arrival").schema, MONTH)
 
-    names = {month: f"{month}-{size}-rows" for month, size in sorted(readings.groupBy(arrival).count().collect())}
-    if pending := [month for month, name in names.items() if not table.holds(name)]:
+    pending = {month: name for month, name in _delivery_names(readings).items() if not table.holds(name)}
+    if pending:
         # Parquet scans cannot skip by a zone-less time, so one pass sorts all pending deliveries apart.
-        unmerged = delivered.where(F.col("arrival").isin(pending))
-        split = write_table(unmerged, scratch_folder(spark), "deliveries", split_by="arrival")
-        for month in pending:
-            table.merge(split.where(F.col("arrival") == month).drop("arrival"), _keep_largest, names[month])
+        scratch = Folder(spark, scratch_folder(spark))
+        split = write_table(delivered.where(F.col("arrival").isin(*pending)), scratch.path, "split", split_by="arrival")
+        for month, name in pending.items():
+            table.merge(split.where(F.col("arrival") == month).drop("arrival"), _keep_largest, name)
+        scratch.remove("split.parquet")
     return choose_methods(table.read(), catalog, "station", keep=["last_received"])
 
 
+def _delivery_names(readings: DataFrame) -> dict[str, str]:
+    """Each month of arrivals, in order, with a name that changes when further readings arrive in it."""
+    months = readings.groupBy(month_key("received_at")).agg(F.count("*"), F.max("received_at"))
+    return {month: f"{month}-{size}-rows-until-{last:%d-%H%M%S}" for month, size, last in sorted(months.collect())}
+
+
 def _keep_largest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     keys = [*HOUR_KEY, MONTH]
     largest = [F.expr(f"max(`{name}`) AS `{name}`") for name in stored.columns if name not in keys]
@@ -58,7 +66,7 @@ def merge_hours_into_series(
     `delivery_dir`, by default the data folder. `origin` tells whether an hour of the first series was 'kept' or
     'replaced', or whether deliveries 'added' it, so merging a delivery again changes nothing.
     """
-    series = series_from_lines(read_table(spark, data_dir, "station_series")).withColumn("origin", F.lit("kept"))
+    series = read_series(spark, data_dir, COORDINATES + MEASURES).withColumn("origin", F.lit("kept"))
     table = MergedTable(spark, table_path(output_folder(spark, output_dir), "merged_series"), series.schema, MONTH)
     table.load_once(series)
     delivered = parse_hour_files(delivered_hour_files(spark, delivery_dir or data_dir), read_catalog(spark, data_dir))

@@ -22,10 +22,10 @@ PERIOD_KEYS = {"day": day_key, "month": month_key}
 class Feed:
     """A folder into which Parquet files of one table are delivered, and how to follow it.
 
-    With `text_files`, the deliveries are the hour files or station files themselves.
     Without `poll_seconds` a job takes in what has arrived and stops; with it, the job keeps running. `period` is
     how the stored table is partitioned, and so the least that a batch rewrites: 'day' for deliveries that come
-    every few hours, 'month' for those that span weeks.
+    every few hours, 'month' for those that span weeks. With `text_files`, the deliveries are the hour files or
+    station files themselves.
     """
 
     inbox: str

@@ -1,12 +1,14 @@
-"""The search within one batch, against a full distance matrix."""
+"""The neighbour search, against a full distance matrix."""
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_array_equal
 
+from aerosol_qc.models import neighbours
 from aerosol_qc.models.search import OwnedPoints, nearest_in_batch
 from tests import brute_force
+from tests.made_up import hour
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -35,3 +37,17 @@ def test_a_frozen_instrument_is_not_compared_with_all_its_copies():
     points = OwnedPoints(np.ones((100_000, 2)), np.arange(100_000))
     distances, found = nearest_in_batch(points, points, 3)
     assert not distances.any() and found[1].tolist() == [0, 2, 3] and found[-1].tolist() == [0, 1, 2]
+
+
+def test_stations_far_apart_find_each_other_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 50)
+    stations = np.repeat([1, 2, 3], [200, 120, 2])
+    points = np.random.default_rng(0).random((len(stations), 2)) + 100 * stations[:, None]
+    rows = [(0, int(station), hour(i), points[i].tolist(), i) for i, station in enumerate(stations)]
+    schema = "group bigint, stationcode bigint, obs_time timestamp_ntz, point array<double>, i int"
+    table = spark.createDataFrame(rows, schema)
+    found = neighbours.NeighbourSearch(3, exclude=["stationcode"], carry=["i"]).join(table, table)
+
+    squared = np.where(stations[:, None] == stations, np.inf, brute_force.squared_distances(points, points))
+    _, expected = brute_force.nearest(squared, 3)
+    assert_array_equal([row[0] for row in found.sort("i").select("neighbours.i").collect()], expected)
