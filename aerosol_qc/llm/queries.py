@@ -15,9 +15,9 @@ NEIGHBOURS = 20
 
 NEAREST_EMBEDDINGS_SQL = f"""
 WITH vectors AS (
-    SELECT vec_id, min(list_transform(embedding, x -> floor({VECTOR_SCALE} * x::DOUBLE))) AS vector
+    SELECT vec_id, min(list_transform(embedding, lambda x: floor({VECTOR_SCALE} * x::DOUBLE))) AS vector
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
     GROUP BY vec_id
 ), scores AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
