@@ -12,7 +12,9 @@ from aerosol_qc.operators.review import review_flagged_values
 from aerosol_qc.operators.series import melt, with_changes
 from aerosol_qc.session import output_folder
 from aerosol_qc.sources.tables import read_complete, read_series, read_variables, write_months, write_table
-from aerosol_qc.species import CARBON, CARBON_VIEW, HOUR_KEY, ION_VIEW, METAL_VIEW, METALS, MONTH, PM, SNA, STATION
+from aerosol_qc.species import (
+    CARBON, CARBON_VIEW, HOUR_KEY, ION_VIEW, MEASURES, METAL_VIEW, METALS, MONTH, PM, SNA, STATION,
+)
 
 __all__ = [
     "pm_quality_control",
@@ -120,7 +122,7 @@ def metal_isolated_spikes(spark: SparkSession, data_dir: str, limit: float = rul
 
 
 def frozen_instrument_runs(
-    spark: SparkSession, data_dir: str, measures: Sequence[str] = PM + SNA + CARBON, min_hours: int = 6
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES, min_hours: int = 6
 ) -> DataFrame:
     """Find stretches in which an instrument repeats one value hour after hour, which no other rule notices."""
     return checks.frozen_runs(read_series(spark, data_dir, measures), measures, min_hours)
