@@ -13,6 +13,7 @@ ColumnOrName = Column | str
 
 # What files hold in place of a missing value. Tables use null.
 SENTINEL = -999.0
+ROUNDING = 1e-9
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -98,7 +99,7 @@ def within(value: ColumnOrName, low=None, high=None, *, inclusive: bool = True)
 
 def clearly_exceeds(value: ColumnOrName, threshold: ColumnOrName) -> Column:
     """Whether a value is above a computed threshold by more than rounding could explain."""
-    return as_column(value) - as_column(threshold) > 1e-9 * F.abs(threshold)
+    return as_column(value) - as_column(threshold) > ROUNDING * F.abs(threshold)
 
 
 def equal_width_bin(value: ColumnOrName, low: ColumnOrName, high: ColumnOrName, bins: int) -> Column:

@@ -1,28 +1,38 @@
 """Three classifiers with one signature: learn from labelled points, and predict other points of the same group."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerosol_qc.functions.values import named
 from aerosol_qc.models.bayes import bayes_scores, train_bayes
 from aerosol_qc.models.neighbours import NeighbourSearch
 from aerosol_qc.models.points import GROUP
-from aerosol_qc.models.svm import predict_svm, train_svm
-from aerosol_qc.operators.joins import join_salted
+from aerosol_qc.models.svm import SAMPLE_ROWS, predict_shard, predict_svm, train_svm
+from aerosol_qc.operators.joins import join_small
 from aerosol_qc.session import union_side_by_side
 from aerosol_qc.species import HOUR_KEY
 
+NEIGHBOURS = 5
 
-def classify_by_svm(training: DataFrame, points: DataFrame, dimensions: int) -> DataFrame:
+# A training set of up to this many points, about 10 MB, may be sent to every task.
+BROADCAST_POINTS = 100_000
+
+
+def classify_by_svm(
+    training: DataFrame, points: DataFrame, dimensions: int, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
     """The `margin` and `prediction` of a Gaussian-kernel support vector classifier."""
-    return predict_svm(points, train_svm(training, dimensions))
+    return predict_svm(points, train_svm(training, dimensions, sample_rows))
 
 
 def classify_by_bayes(training: DataFrame, points: DataFrame, dimensions: int) -> DataFrame:
     """The score of each label and the `prediction` of multinomial naive Bayes."""
-    with_models = join_salted(points, train_bayes(training, [GROUP], dimensions), [GROUP], "inner")
+    with_models = join_small(points, train_bayes(training, [GROUP], dimensions), [GROUP], "inner")
     return with_models.select(*HOUR_KEY, "label", *named(bayes_scores(dimensions)))
 
 
@@ -32,7 +42,7 @@ def neighbour_vote() -> dict[str, Column]:
     return {"votes": votes, "prediction": (2 * votes > F.size("neighbours")).cast("int")}
 
 
-def classify_by_neighbours(training: DataFrame, points: DataFrame, dimensions: int, k: int = 5) -> DataFrame:
+def classify_by_neighbours(training: DataFrame, points: DataFrame, dimensions: int, k: int = NEIGHBOURS) -> DataFrame:
     """The `votes` and `prediction` of the k nearest training points."""
     found = NeighbourSearch(k, carry=["label"]).join(points.select(GROUP, *HOUR_KEY, "point", "label"), training)
     return found.where(F.size("neighbours") > 0).select(*HOUR_KEY, "label", *named(neighbour_vote()))
@@ -42,11 +52,17 @@ CLASSIFIERS = {"svm": classify_by_svm, "bayes": classify_by_bayes, "knn": classi
 
 
 def classify(
-    training: DataFrame, points: DataFrame, dimensions: int, models: Sequence[str] = tuple(CLASSIFIERS)
+    training: DataFrame,
+    points: DataFrame,
+    dimensions: int,
+    models: Sequence[str] = tuple(CLASSIFIERS),
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """The `label` and the `prediction` of each `model`, for every point whose group has training points."""
+    classifiers = CLASSIFIERS | {"svm": partial(classify_by_svm, sample_rows=sample_rows)}
+
     def predict(name: str) -> DataFrame:
-        predicted = CLASSIFIERS[name](training, points, dimensions)
+        predicted = classifiers[name](training, points, dimensions)
         return predicted.select(*HOUR_KEY, "label", F.lit(name).alias("model"), "prediction")
 
     return union_side_by_side(points.sparkSession, predict, models)
@@ -56,3 +72,33 @@ def with_prediction_columns(rows: DataFrame, predictions: DataFrame) -> DataFram
     """Add what `classify` found as one `pred_` column per model, null for the hours it did not predict."""
     columns = [F.max(F.when(F.col("model") == name, F.col("prediction"))).alias(f"pred_{name}") for name in CLASSIFIERS]
     return rows.join(predictions.groupBy(*HOUR_KEY).agg(*columns), list(HOUR_KEY), "left")
+
+
+def with_shared_predictions(
+    training: DataFrame, points: DataFrame, dimensions: int, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
+    """Add the `pred_` columns to points that are all of the one group that the training points are of.
+
+    A small training set and its models are broadcast, so that the points are read once and never shuffled.
+    """
+    if not 0 < training.count() <= BROADCAST_POINTS:
+        return with_prediction_columns(points, classify(training, points, dimensions, sample_rows=sample_rows))
+    shared = points.sparkSession.sparkContext.broadcast(
+        (training.toArrow(), train_svm(training, dimensions, sample_rows).toArrow())
+    )
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (known, machine), search = shared.value, NeighbourSearch(NEIGHBOURS, carry=["label"])
+        for batch in map(pa.table, batches):
+            found = search.search_batch(batch, known)["neighbours"].cast(pa.list_(pa.struct({"label": pa.int32()})))
+            predicted = batch.append_column("pred_svm", predict_shard(batch, machine)["prediction"])
+            yield from predicted.append_column("neighbours", found).to_batches()
+
+    added = StructType.fromDDL("pred_svm int, neighbours array<struct<label: int>>")
+    predicted = points.mapInArrow(predict, StructType([*points.schema, *added]))
+    return join_small(predicted, train_bayes(training, [GROUP], dimensions), [GROUP]).select(
+        *points.columns,
+        "pred_svm",
+        bayes_scores(dimensions)["prediction"].alias("pred_bayes"),
+        neighbour_vote()["prediction"].alias("pred_knn"),
+    )

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import combinations_with_replacement
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,18 +12,18 @@ from aerosol_qc.functions.values import ratio
 from aerosol_qc.models.kmeans import cluster_points, squared_distances_to
 from aerosol_qc.models.neighbours import NeighbourSearch, kth_squared_distance
 from aerosol_qc.models.points import GROUP, POINT_KEY, SCORES, Points, coordinates, in_time_order, scored
-from aerosol_qc.models.search import OwnedPoints, nearest_in_batch
-from aerosol_qc.operators.joins import Lookup, join_salted, with_group_stats
+from aerosol_qc.models.small_group import (
+    BAGGING_NEIGHBOURS, CLUSTERS, HISTOGRAM_BINS, HISTOGRAM_SMOOTHING, LARGE_PERCENT, LOF_NEIGHBOURS, MIN_REACH,
+    NEAREST_NEIGHBOURS, SIZE_DROP, SmallGroup,
+)
+from aerosol_qc.operators.joins import Lookup, join_small, with_group_stats
 from aerosol_qc.operators.profile import with_bins
 from aerosol_qc.operators.regression import MAX_SQUARED_CORRELATION
 from aerosol_qc.session import materialize, union_side_by_side
 from aerosol_qc.species import HOUR_KEY, STATION, TIME
 
-# Keeps the density of a point finite when all of its neighbours equal it.
-MIN_REACH = 1e-10
 
-
-def knn_distance_scores(points: Points, k: int = 5) -> DataFrame:
+def knn_distance_scores(points: Points, k: int = NEAREST_NEIGHBOURS) -> DataFrame:
     """The mean distance to the k nearest other points (Angiulli and Pizzuti, 2002), and the `kth_distance`."""
     distances = F.transform("neighbours", lambda neighbour: F.sqrt(neighbour["squared_distance"]))
     return NeighbourSearch(k, exclude=HOUR_KEY).among(points.in_groups_of(k + 1)).select(
@@ -34,7 +33,7 @@ def knn_distance_scores(points: Points, k: int = 5) -> DataFrame:
     )
 
 
-def abod_scores(points: Points, k: int = 5) -> DataFrame:
+def abod_scores(points: Points, k: int = NEAREST_NEIGHBOURS) -> DataFrame:
     """Minus the variance of the weighted angles between the k nearest neighbours (Kriegel et al., 2008).
 
     Seen from outside a cloud, its points lie in much the same direction. Neighbours that equal the point have no
@@ -55,7 +54,7 @@ def abod_scores(points: Points, k: int = 5) -> DataFrame:
     )
 
 
-def lof_scores(points: Points, k: int = 20) -> DataFrame:
+def lof_scores(points: Points, k: int = LOF_NEIGHBOURS) -> DataFrame:
     """The local outlier factor (Breunig et al., 2000): the density around the k neighbours over the point's own."""
     return points.in_groups_of(k + 1).by_size(
         small=lambda group: _lof_in_task(group, k), schema=SCORES, large=lambda large: _lof_by_joins(large, k)
@@ -64,11 +63,7 @@ def lof_scores(points: Points, k: int = 20) -> DataFrame:
 
 def _lof_in_task(group: pa.Table, k: int) -> pa.Table:
     group = in_time_order(group)
-    points = OwnedPoints(coordinates(group), np.arange(group.num_rows))
-    squared, neighbours = nearest_in_batch(points, points, k)
-    reach = np.sqrt(np.maximum(squared, squared[:, -1][neighbours]))
-    density = 1 / (reach.mean(axis=1) + MIN_REACH)
-    return scored(group, density[neighbours].mean(axis=1) / density)
+    return scored(group, SmallGroup(coordinates(group), k).lof(k))
 
 
 def _lof_by_joins(points: Points, k: int) -> DataFrame:
@@ -77,11 +72,13 @@ def _lof_by_joins(points: Points, k: int) -> DataFrame:
     Equal points all have the same earliest neighbours, which would make those keys hot. But where more than k pile
     up, their density and score are known without a look at the neighbours, so they ask for nothing.
     """
-    found = NeighbourSearch(k, exclude=HOUR_KEY).join(points.rows, points.rows)
+    found = NeighbourSearch(k, exclude=HOUR_KEY).among(points)
     found = materialize(found.select(*POINT_KEY, "neighbours", kth_squared_distance(k).alias("squared_radius")))
     is_piled, neighbour = F.col("squared_radius") == 0, {STATION: "_station", TIME: "_time"}
     piled = found.where(is_piled).select(*POINT_KEY)
-    edges = found.where(~is_piled).select(*POINT_KEY, F.inline("neighbours").alias("squared", "_time", "_station"))
+    edges = found.where(~is_piled).withColumn("other", F.explode("neighbours")).selectExpr(
+        *POINT_KEY, "other.squared_distance AS squared", *[f"other.{name} AS {new}" for name, new in neighbour.items()]
+    )
 
     def mean_over_neighbours(known: DataFrame, column: str, value: Column) -> DataFrame:
         theirs = Lookup(known.select(*HOUR_KEY, column).withColumnsRenamed(neighbour), list(neighbour.values()))
@@ -102,7 +99,7 @@ def draw_subsets(dimensions: int, seed: int, count: int = 10) -> Counter:
     return Counter(tuple(sorted(draws.sample(range(dimensions), size))) for size in sizes)
 
 
-def feature_bagging_scores(points: Points, subsets: Counter, k: int = 35) -> DataFrame:
+def feature_bagging_scores(points: Points, subsets: Counter, k: int = BAGGING_NEIGHBOURS) -> DataFrame:
     """The mean local outlier factor over subsets of the axes (Lazarevic and Kumar, 2005); each is scored once."""
     def share_of_score(axes: tuple[int, ...]) -> DataFrame:
         return lof_scores(points.along(axes), k).withColumn("score", F.col("score") * subsets[axes] / subsets.total())
@@ -113,7 +110,7 @@ def feature_bagging_scores(points: Points, subsets: Counter, k: int = 35) -> Dat
     return shares.groupBy(*POINT_KEY).agg(total.alias("score"))
 
 
-def hbos_scores(points: Points, bins: int = 10, smoothing: float = 0.1) -> DataFrame:
+def hbos_scores(points: Points, bins: int = HISTOGRAM_BINS, smoothing: float = HISTOGRAM_SMOOTHING) -> DataFrame:
     """The summed surprise of a point's histogram bins (Goldstein and Dengel, 2012). A constant axis adds nothing."""
     axes = {f"axis{i}": F.col("point")[i] for i in range(points.dimensions)}
     binned = with_bins(points.rows.withColumns(axes), [GROUP], list(axes), bins)
@@ -153,7 +150,9 @@ def pca_scores(points: Points) -> DataFrame:
     return rows.select(*POINT_KEY, "score")
 
 
-def cblof_scores(points: Points, seed: int, k: int = 8, large_percent: int = 90, size_drop: int = 5) -> DataFrame:
+def cblof_scores(
+    points: Points, seed: int, k: int = CLUSTERS, large_percent: int = LARGE_PERCENT, size_drop: int = SIZE_DROP
+) -> DataFrame:
     """The distance to the nearest large k-means cluster (He, Xu and Deng, 2003), and the point's own `cluster`.
 
     Going down by size, the large clusters end where they hold `large_percent` of the points and the next cluster
@@ -177,4 +176,4 @@ def cblof_scores(points: Points, seed: int, k: int = 8, large_percent: int = 90,
         .agg(F.flatten(F.collect_list("centre")).alias("large_centres"))
     )
     distance = F.sqrt(F.array_min(squared_distances_to("large_centres", k, points.dimensions)))
-    return join_salted(members, large, [GROUP]).select(*POINT_KEY, "cluster", distance.alias("score"))
+    return join_small(members, large, [GROUP]).select(*POINT_KEY, "cluster", distance.alias("score"))

@@ -3,44 +3,62 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosol_qc.functions.values import ColumnOrName, blank_where, clearly_exceeds, translate
-from aerosol_qc.models import detectors
-from aerosol_qc.models.isolation import isolation_scores
-from aerosol_qc.models.one_class import one_class_scores
-from aerosol_qc.models.points import GROUP, POINT_KEY, Points, in_small_group
-from aerosol_qc.operators.joins import join_salted
+from aerosol_qc.functions.values import ROUNDING, ColumnOrName, blank_where, clearly_exceeds, translate
+from aerosol_qc.models import detectors, one_class
+from aerosol_qc.models.isolation import TREE_POINTS, TREES, Forest, isolation_scores
+from aerosol_qc.models.neighbours import NeighbourSearch
+from aerosol_qc.models.points import GROUP, POINT_KEY, Points, coordinates, in_small_group, in_time_order
+from aerosol_qc.models.small_group import BAGGING_NEIGHBOURS, LOF_NEIGHBOURS, NEAREST_NEIGHBOURS, SmallGroup
+from aerosol_qc.operators.joins import join_small
 from aerosol_qc.operators.quantiles import select_percentiles
 from aerosol_qc.session import materialize, union_side_by_side
-from aerosol_qc.species import HOUR_KEY
+from aerosol_qc.species import HOUR_KEY, STATION, TIME
 
-# Feature bagging looks at 35 neighbours, so a smaller group cannot be judged by every detector.
-MIN_VOTING_POINTS = 36
+# A smaller group cannot be judged by every detector.
+MIN_VOTING_POINTS = BAGGING_NEIGHBOURS + 1
 
 
 class Detector(NamedTuple):
-    """A way to score points given a seed, and the share of each group that it is to call outliers."""
+    """How to score points given a seed, on Spark and within one task, and the share of a group to call outliers."""
 
     score: Callable[[Points, int], DataFrame]
+    score_in_task: Callable[[SmallGroup, int], np.ndarray]
     contamination: float
+    neighbours: int = 0
 
 
-def _bagged(points: Points, seed: int) -> DataFrame:
-    return detectors.feature_bagging_scores(points, detectors.draw_subsets(points.dimensions, seed))
+def _unseeded(score: Callable, score_in_task: Callable, contamination: float, neighbours: int = 0) -> Detector:
+    return Detector(lambda points, _: score(points), lambda group, _: score_in_task(group), contamination, neighbours)
 
 
 DETECTORS = {
-    "abod": Detector(lambda points, seed: detectors.abod_scores(points), 0.05),
-    "cblof": Detector(detectors.cblof_scores, 0.05),
-    "feature_bagging": Detector(_bagged, 0.05),
-    "hbos": Detector(lambda points, seed: detectors.hbos_scores(points), 0.05),
-    "isolation_forest": Detector(isolation_scores, 0.05),
-    "knn_distance": Detector(lambda points, seed: detectors.knn_distance_scores(points), 0.05),
-    "pca": Detector(lambda points, seed: detectors.pca_scores(points), 0.1),
-    "one_class_svm": Detector(lambda points, seed: one_class_scores(points.in_groups_of(MIN_VOTING_POINTS)), 0.1),
-    "lof": Detector(lambda points, seed: detectors.lof_scores(points), 0.1),
+    "abod": _unseeded(detectors.abod_scores, SmallGroup.abod, 0.05, NEAREST_NEIGHBOURS),
+    "cblof": Detector(detectors.cblof_scores, SmallGroup.cblof, 0.05),
+    "feature_bagging": Detector(
+        lambda points, seed: detectors.feature_bagging_scores(points, detectors.draw_subsets(points.dimensions, seed)),
+        lambda group, seed: group.feature_bagging(detectors.draw_subsets(group.points.shape[1], seed)),
+        0.05,
+        BAGGING_NEIGHBOURS,
+    ),
+    "hbos": _unseeded(detectors.hbos_scores, SmallGroup.hbos, 0.05),
+    "isolation_forest": Detector(
+        isolation_scores,
+        lambda group, seed: Forest(group.points, TREES, TREE_POINTS, np.random.default_rng(seed)).scores(group.points),
+        0.05,
+    ),
+    "knn_distance": _unseeded(detectors.knn_distance_scores, SmallGroup.knn_distance, 0.05, NEAREST_NEIGHBOURS),
+    "pca": _unseeded(detectors.pca_scores, SmallGroup.pca, 0.1),
+    "one_class_svm": _unseeded(
+        lambda points: one_class.one_class_scores(points.in_groups_of(MIN_VOTING_POINTS)),
+        lambda group: one_class.score_group(group.points),
+        0.1,
+    ),
+    "lof": _unseeded(detectors.lof_scores, SmallGroup.lof, 0.1, LOF_NEIGHBOURS),
 }
 
 
@@ -54,8 +72,8 @@ def named_detectors(names: Sequence[str]) -> dict[str, Detector]:
 def _with_labels(scores: DataFrame, points: Points, contaminations: Mapping[str, float]) -> DataFrame:
     """Add `label` 1 to the highest scores of each group and `detector`, and 0 to all others, null scores included.
 
-    The percentile of a small group comes from a window, with all its detectors in one task so that their votes add
-    up there. That of a large group is selected across tasks, which reads the scores several times.
+    The percentile of a small group comes from a window. That of a large group is selected across tasks, which reads
+    the scores several times.
     """
     keys, shares = [GROUP, "detector"], sorted({1 - share for share in contaminations.values()})
     own = translate("detector", {name: shares.index(1 - share) for name, share in contaminations.items()})
@@ -70,7 +88,7 @@ def _with_labels(scores: DataFrame, points: Points, contaminations: Mapping[str,
         return small
     large = scores.where(~in_small_group())
     names = {f"threshold{i}": share for i, share in enumerate(shares)}
-    large = join_salted(large, select_percentiles(large, keys, "score", names), keys)
+    large = join_small(large, select_percentiles(large, keys, "score", names), keys)
     return small.unionByName(labelled(large, F.array(*names)))
 
 
@@ -82,27 +100,48 @@ def find_outliers(points: Points, name: str, seed: int) -> DataFrame:
     return _with_labels(scores, points, {name: detector.contamination}).drop(GROUP, "group_size", "detector")
 
 
-def labels_by_detector(points: Points, voters: Mapping[str, Detector], seed: int) -> DataFrame:
-    """The `label` of each point by each `detector`, in groups that are large enough for all of them.
+def _ballots_in_task(batch: pa.Table, voters: Mapping[str, Detector], seed: int) -> pa.Table:
+    ballots = in_time_order(batch)
+    group = SmallGroup(coordinates(ballots), max(detector.neighbours for detector in voters.values()))
+    for name, detector in voters.items():
+        scores = detector.score_in_task(group, seed)
+        threshold = np.nan if np.isnan(scores).all() else np.nanquantile(scores, 1 - detector.contamination)
+        ballots = ballots.append_column(name, [(scores - threshold > ROUNDING * abs(threshold)).astype(np.int32)])
+    return ballots.select([*HOUR_KEY, *voters])
 
-    No detector sees another's labels, so they are fitted side by side, and their thresholds are found together.
-    """
-    points = points.in_groups_of(MIN_VOTING_POINTS)
+
+def _ballots_on_spark(large: Points, voters: Mapping[str, Detector], seed: int) -> DataFrame:
+    """No detector sees another's labels, so they are fitted side by side, and their thresholds are found together."""
+    most_neighbours = max(detector.neighbours for detector in voters.values())
+    searched = most_neighbours and NeighbourSearch(most_neighbours, exclude=HOUR_KEY, carry=["point"]).shared(large)
 
     def score(name: str) -> DataFrame:
-        return materialize(voters[name].score(points, seed).select(*POINT_KEY, F.lit(name).alias("detector"), "score"))
+        scores = voters[name].score(searched if voters[name].neighbours else large, seed)
+        return materialize(scores.select(*POINT_KEY, F.lit(name).alias("detector"), "score"))
 
-    scores = union_side_by_side(points.rows.sparkSession, score, voters)
-    contaminations = {name: detector.contamination for name, detector in voters.items()}
-    return _with_labels(scores, points, contaminations).select(*HOUR_KEY, "detector", "label")
+    scores = union_side_by_side(large.rows.sparkSession, score, voters)
+    labels = _with_labels(scores, large, {name: detector.contamination for name, detector in voters.items()})
+    columns = [F.max(F.when(F.col("detector") == name, F.col("label"))).alias(name) for name in voters]
+    return labels.groupBy(*HOUR_KEY).agg(*columns)
 
 
 def vote(points: Points, voters: Mapping[str, Detector], seed: int) -> DataFrame:
-    """A column of labels per detector, their sum in `votes`, and `outlier` 1 where more than half of them agree."""
-    columns = [F.max(F.when(F.col("detector") == name, F.col("label"))).alias(name) for name in voters]
-    ballots = labels_by_detector(points, voters, seed).groupBy(*HOUR_KEY)
-    counted = ballots.agg(*columns, F.sum("label").cast("int").alias("votes"))
-    return counted.withColumn("outlier", (2 * F.col("votes") > len(voters)).cast("int"))
+    """A column of labels per detector, their sum in `votes`, and `outlier` 1 where more than half of them agree.
+
+    Only groups that are large enough for every detector are put to the vote. All detectors share one search.
+    """
+    ballots = points.in_groups_of(MIN_VOTING_POINTS).by_size(
+        small=lambda group: _ballots_in_task(group, voters, seed),
+        schema=", ".join([f"{STATION} bigint, {TIME} timestamp_ntz", *[f"{name} int" for name in voters]]),
+        large=lambda large: _ballots_on_spark(large, voters, seed),
+    )
+    votes = sum(map(F.col, voters))
+    return ballots.withColumns({"votes": votes, "outlier": (2 * votes > len(voters)).cast("int")})
+
+
+def labels_by_detector(points: Points, voters: Mapping[str, Detector], seed: int) -> DataFrame:
+    """The labels of `vote`, with a row for each point and `detector`."""
+    return vote(points, voters, seed).unpivot(list(HOUR_KEY), list(voters), "detector", "label")
 
 
 def blank_outliers(value: ColumnOrName, mask_unscored: bool) -> Column:

@@ -5,12 +5,11 @@ The loss is the hinge with its corner rounded over a half-width `corner` (Chapel
 intercept, which is not penalised.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 
-MAX_LANDMARKS = 400
-MAX_STEPS = 50
+# Half-widths of the rounded corner. The last defines the loss, and the wider ones only lead the way to its minimum.
+CORNERS = (1.0, 0.2, 0.04, 0.01)
+MAX_STEPS = 500
 
 
 def gaussian_kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
@@ -21,10 +20,12 @@ def gaussian_kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.nda
 
 
 def choose_landmarks(points: np.ndarray, gamma: float, tolerance: float) -> np.ndarray:
-    """Pivoted Cholesky: keep adding the point that the landmarks so far represent worst."""
-    unexplained, factors, chosen = np.ones(len(points)), np.empty((MAX_LANDMARKS, len(points))), []
+    """Pivoted Cholesky: keep adding the point that the landmarks represent worst, until all are within `tolerance`."""
+    unexplained, factors, chosen = np.ones(len(points)), np.empty((64, len(points))), []
     norms = gamma * (points * points).sum(axis=1)
-    while len(chosen) < MAX_LANDMARKS and unexplained.max() > tolerance:
+    while unexplained.max() > tolerance:
+        if len(chosen) == len(factors):
+            factors = np.vstack([factors, np.empty_like(factors)])
         worst, known = unexplained.argmax(), factors[: len(chosen)]
         similarity = np.exp(points @ (2 * gamma * points[worst]) - norms - norms[worst])
         factors[len(chosen)] = (similarity - known[:, worst] @ known) / np.sqrt(unexplained[worst])
@@ -72,10 +73,15 @@ def newton_step(weights: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
     return -np.linalg.solve(derivatives[1:] + np.eye(len(weights)), gradient)
 
 
-def minimise(features: np.ndarray, cost: float, corners: Sequence[float]) -> np.ndarray:
+def is_settled(mean_gain: float, corner: float) -> bool:
+    """Whether a Newton step moves the margins so little on average that the weights are final."""
+    return mean_gain < corner / 20
+
+
+def minimise(features: np.ndarray, cost: float) -> np.ndarray:
     """The weights with the least penalty plus `cost` times the loss, found for ever sharper corners."""
     weights = np.zeros(features.shape[1])
-    for corner in corners:
+    for corner in CORNERS:
         for _ in range(MAX_STEPS):
             shortfall = 1 - features @ weights
             step = newton_step(weights, cost * loss_derivatives(features, shortfall, corner))
@@ -86,6 +92,8 @@ def minimise(features: np.ndarray, cost: float, corners: Sequence[float]) -> np.
                     break
                 best, lowest = fraction, objective
             weights += best * step
-            if np.abs(gain).mean() < corner / 20:
+            if is_settled(np.abs(gain).mean(), corner):
                 break
+        else:
+            raise RuntimeError(f"the classifier did not settle in {MAX_STEPS} steps")
     return weights

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from aerosol_qc.models.points import GROUP, SCORES, Points, Shards, coordinates, hash_below, in_time_order, scored
 
+TREES = 100
+TREE_POINTS = 256
 SCORING_ROWS = 512
 
 
-def isolation_scores(points: Points, seed: int, trees: int = 100, tree_points: int = 256) -> DataFrame:
+def isolation_scores(points: Points, seed: int, trees: int = TREES, tree_points: int = TREE_POINTS) -> DataFrame:
     """Scores from 0 to 1 for the points of groups with two or more; about 0.5 and less is normal.
 
     By its definition each tree sees only a few random points. A large group therefore draws as many as all its trees
@@ -17,8 +19,7 @@ def isolation_scores(points: Points, seed: int, trees: int = 100, tree_points: i
     """
     def score(batch: pa.Table, pool: pa.Table) -> pa.Table:
         forest = Forest(coordinates(in_time_order(pool)), trees, tree_points, np.random.default_rng(seed))
-        parts = np.array_split(coordinates(batch), batch.num_rows // SCORING_ROWS + 1)
-        return scored(batch, np.concatenate([forest.scores(part) for part in parts]))
+        return scored(batch, forest.scores(coordinates(batch)))
 
     def score_large(large: Points) -> DataFrame:
         pool = large.rows.where(hash_below("group_size", seed) < trees * tree_points)
@@ -49,6 +50,10 @@ class Forest:
         self.paths = (depths + average_path(np.bincount(nodes, minlength=len(depths)))) / average_path(size)
 
     def scores(self, points: np.ndarray) -> np.ndarray:
+        parts = np.array_split(points, len(points) // SCORING_ROWS + 1)
+        return np.concatenate([self._score_part(part) for part in parts])
+
+    def _score_part(self, points: np.ndarray) -> np.ndarray:
         nodes = np.tile(np.arange(self.trees), (len(points), 1))
         values, starts = points.ravel(), np.arange(len(points))[:, None] * points.shape[1]
         for axes, cuts in self.levels:

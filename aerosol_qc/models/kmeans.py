@@ -1,29 +1,22 @@
 """k-means for all groups at once.
 
-A small group is clustered to convergence in its task. A large one starts from the clusters of its summary and is
-then improved by Lloyd's steps over all of its points, as Spark aggregations. Centres travel as one flat array.
+Every group starts from the best clustering of its coarse cells, and takes Lloyd's steps over all of its points until
+the same rule stops it. A small group does so in its task (`lloyd`) and a large one by Spark aggregations, with the
+same result. Centres travel as one flat array.
 """
 
-import logging
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosol_qc.models.points import GROUP, Points, apply_to_batches, squared_distances
-from aerosol_qc.models.summary import cell_sums, condense, summarise, weighted_points
-from aerosol_qc.operators.joins import Lookup, join_salted
+from aerosol_qc.models import lloyd
+from aerosol_qc.models.points import GROUP, Points, apply_to_batches, coordinates
+from aerosol_qc.operators.joins import Lookup, join_small
 from aerosol_qc.session import materialize
 
 CENTRES = f"{GROUP} bigint, centres array<double>"
-RESTARTS = 5
-RESTART_POINTS = 512
-MAX_STEPS = 300
-SETTLED_SHARE = 0.005
-
-logger = logging.getLogger(__name__)
 
 
 def cluster_points(points: Points, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -32,20 +25,26 @@ def cluster_points(points: Points, k: int, seed: int) -> tuple[DataFrame, DataFr
     A centre is the mean of its cluster, and clusters are numbered from 0 in the order of their centres. A group has
     k of them unless it has fewer distinct points.
     """
-    def fit(batch: pa.Table) -> pa.Table:
-        return pa.table({GROUP: batch[GROUP][:1], "centres": [_best_centres(*weighted_points(batch), k, seed).ravel()]})
+    def fit(group: pa.Table) -> pa.Table:
+        return pa.table({GROUP: group[GROUP][:1], "centres": [lloyd.fit_centres(coordinates(group), k, seed).ravel()]})
+
+    def start(cells: pa.Table) -> pa.Table:
+        centres = lloyd.start_centres(coordinates(cells), cells["weight"].to_numpy(), k, seed)
+        return pa.table({GROUP: cells[GROUP][:1], "centres": [centres.ravel()]})
 
     def fit_large(large: Points) -> DataFrame:
-        return _settle(large, apply_to_batches(summarise(large), [GROUP], fit, CENTRES), k)
+        cell = F.transform("point", lambda value: lloyd.to_bits(value, lloyd.CELL_BITS)).alias("cell")
+        cells = large.rows.groupBy(GROUP, cell).agg(F.min("point").alias("point"), F.count("*").alias("weight"))
+        return _settle(large, apply_to_batches(cells, [GROUP], start, CENTRES), k)
 
-    centres = materialize(points.by_size(fit, CENTRES, fit_large))
-    assigned = join_salted(points.rows, centres, [GROUP]).withColumn("_cell", _nearest("centres", k, points.dimensions))
+    centres = points.by_size(fit, CENTRES, fit_large)
+    assigned = join_small(points.rows, centres, [GROUP]).withColumn("_cell", _nearest("centres", k, points.dimensions))
     clusters = materialize(
         assigned.groupBy(GROUP, "_cell")
         .agg(_mean(points.dimensions).alias("centre"), F.count("*").alias("size"))
         .withColumn("cluster", F.row_number().over(Window.partitionBy(GROUP).orderBy("centre")) - 1)
     )
-    members = join_salted(assigned.drop("centres"), clusters.drop("size"), [GROUP, "_cell"])
+    members = join_small(assigned.drop("centres"), clusters.drop("size"), [GROUP, "_cell"])
     return members.drop("_cell"), clusters.drop("_cell")
 
 
@@ -65,36 +64,32 @@ def _nearest(centres: str, k: int, dimensions: int) -> Column:
 
 
 def _mean(dimensions: int) -> Column:
-    """The mean point. Keeping it within the extremes makes it exact for equal points, which a sum would not be."""
+    """The mean point, as `lloyd.cluster_means` gives it."""
     axes = [F.col("point")[axis] for axis in range(dimensions)]
-    return F.array(*[F.greatest(F.min(axis), F.least(F.max(axis), F.avg(axis))) for axis in axes])
+    means = [lloyd.to_bits(F.avg(axis), lloyd.CENTRE_BITS) for axis in axes]
+    return F.array(*[F.greatest(F.min(axis), F.least(F.max(axis), mean)) for axis, mean in zip(axes, means)])
 
 
 def _settle(points: Points, start: DataFrame, k: int) -> DataFrame:
-    """Take Lloyd's steps until moving the `centres` to their means would reassign hardly any point of any group.
-
-    Each pass judges the `centres` against the `proposed` ones, and at once makes the next proposal. A cluster that
-    has lost all its points is replaced by the farthest point of another, and its group goes on.
-    """
-    is_settled = F.col("are_means") & (F.col("moved_share") <= SETTLED_SHARE)
+    """`lloyd.settle` for all groups. Each pass judges the `centres` against the `proposed` ones, and proposes anew."""
+    is_settled = F.col("are_means") & (F.col("moved_share") <= lloyd.SETTLED_SHARE)
+    following = F.slice(F.concat("means", "spares"), 1, k * points.dimensions)
     moving = materialize(start.withColumns({"proposed": F.col("centres"), "are_means": F.lit(False)}))
     settled = []
-    for _ in range(MAX_STEPS):
+    for _ in range(lloyd.MAX_STEPS):
         state = Lookup(moving, [GROUP])
         if not state.size:
-            break
+            return reduce(DataFrame.unionByName, settled, moving.select(GROUP, "centres"))
         step = _lloyd_step(state.join(points.rows, "inner"), k, points.dimensions)
         judged = materialize(state.join(step, "inner"))
         settled.append(judged.where(is_settled).select(GROUP, "centres"))
         moving = judged.where(~is_settled).select(
             GROUP,
             F.col("proposed").alias("centres"),
-            F.slice(F.concat("means", "spares"), 1, F.size("proposed")).alias("proposed"),
-            (F.size("means") == F.size("proposed")).alias("are_means"),
+            following.alias("proposed"),
+            ((F.size("proposed") == F.size("means")) & (F.size("means") == F.size(following))).alias("are_means"),
         )
-    else:
-        logger.warning("some clusters may not have settled in %d steps", MAX_STEPS)
-    return reduce(DataFrame.unionByName, settled, moving.select(GROUP, "centres"))
+    raise RuntimeError(f"the clusters did not settle in {lloyd.MAX_STEPS} steps")
 
 
 def _lloyd_step(rows: DataFrame, k: int, dimensions: int) -> DataFrame:
@@ -106,47 +101,9 @@ def _lloyd_step(rows: DataFrame, k: int, dimensions: int) -> DataFrame:
         _mean(dimensions).alias("mean"),
         F.max(F.struct(distance.alias("distance"), "point")).alias("farthest"),
     )
+    spare = F.when(F.col("farthest.distance") > 0, F.col("farthest"))
     return cells.groupBy(GROUP).agg(
         (F.sum("moved") / F.sum("size")).alias("moved_share"),
         F.flatten(F.sort_array(F.collect_list(F.struct("cell", "mean")))["mean"]).alias("means"),
-        F.flatten(F.sort_array(F.collect_list("farthest"), asc=False)["point"]).alias("spares"),
+        F.flatten(F.sort_array(F.collect_list(spare), asc=False)["point"]).alias("spares"),
     )
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Converged centres, started from the best of several runs on a condensed copy of the points."""
-    if len(points) <= k:
-        return points
-    random, coarse = np.random.default_rng(seed), condense(points, weights, max(RESTART_POINTS, k))
-    runs = [_lloyd(*coarse, _spread_out(*coarse, k, random)) for _ in range(RESTARTS)]
-    return _lloyd(points, weights, min(runs, key=lambda run: run[1])[0])[0]
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: draw a few candidates by their squared distance, and take the one that helps most."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    nearest = squared_distances(points[chosen], points)[0]
-    while len(chosen) < k:
-        cumulative = np.cumsum(weights * nearest)
-        candidates = np.searchsorted(cumulative, random.random(4) * cumulative[-1])
-        improved = np.minimum(nearest, squared_distances(points[candidates], points))
-        best = (improved * weights).sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        nearest = improved[best]
-    return points[chosen]
-
-
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """Centres that are the means of their own points, and the summed squared distance to them."""
-    k, weighted = len(centres), points * weights[:, None]
-    for _ in range(MAX_STEPS):
-        distances = squared_distances(centres, points)
-        cells, nearest = distances.argmin(axis=0), distances.min(axis=0)
-        mass = np.bincount(cells, weights, k)
-        means = cell_sums(cells, weighted, k) / np.maximum(mass, 1)[:, None]
-        if not mass.all():
-            means[mass == 0] = points[np.argsort(-nearest, kind="stable")[: k - np.count_nonzero(mass)]]
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres, (nearest * weights).sum()

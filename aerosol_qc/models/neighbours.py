@@ -5,7 +5,7 @@ and then only those other tiles that come closer than that bound. Ties go to the
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +41,20 @@ class NeighbourSearch:
     carry: Sequence[str] = ()
 
     def among(self, points: Points) -> DataFrame:
-        """Every point with its neighbours in its own group."""
+        """Every point with its neighbours in its own group. Points from `shared` need no further search."""
+        if "neighbours" in points.rows.columns:
+            return points.rows.withColumn("neighbours", F.slice("neighbours", 1, self.k))
         return points.by_size(
-            small=lambda group: self._search_batch(group, group),
+            small=lambda group: self.search_batch(group, group),
             schema=self._schema(points.rows, points.rows),
             large=lambda large: self.join(large.rows, large.rows),
         )
 
+    def shared(self, large: Points) -> Points:
+        """Large groups, stored with their neighbours for all searches that differ from this only by a smaller k."""
+        rows = materialize(self.join(large.rows, large.rows))
+        return replace(large, rows=rows, large_rows=rows)
+
     def join(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Every query with its neighbours among the candidates of its group. Both tables are read several times."""
         candidates = candidates.select(*dict.fromkeys([GROUP, *HOUR_KEY, "point", *self.carry]))
@@ -71,7 +78,7 @@ class NeighbourSearch:
         merged = F.coalesce(F.slice(F.sort_array(F.concat("neighbours", "abroad")), 1, self.k), "neighbours")
         return at_home.join(abroad, list(HOUR_KEY), "left").select(*queries.columns, merged.alias("neighbours"))
 
-    def _search_batch(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    def search_batch(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """One batch of queries against one of candidates, within each query's `reach` if the batch has one."""
         candidates = in_time_order(candidates)
         distances, indices = np.zeros((queries.num_rows, 0)), np.zeros((queries.num_rows, 0), dtype=int)
@@ -96,7 +103,7 @@ class NeighbourSearch:
         return StructType([*queries.schema, StructField("neighbours", ArrayType(neighbour))])
 
     def _search(self, queries: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return Shards(queries, keys).apply(candidates, self._search_batch, self._schema(queries, candidates))
+        return Shards(queries, keys).apply(candidates, self.search_batch, self._schema(queries, candidates))
 
     def _with_reach(self, at_home: DataFrame, tiling: Tiling) -> DataFrame:
         """Replace the neighbours found at home by the squared distance, `reach`, within which the true ones lie.

@@ -1,60 +1,119 @@
-"""One-class support vector machine (Schölkopf et al., 2001) with a Gaussian kernel."""
+"""One-class support vector machine (Schölkopf et al., 2001) with a Gaussian kernel.
+
+The machine is solved on the cells of a grid, each weighted by its points and placed at their mean. The width of a cell
+follows from the kernel and `KERNEL_ERROR`, so accuracy does not depend on how many points there are or how far they
+spread, and the number of cells grows only with the area that they cover.
+"""
+
+import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aerosol_qc.models.lloyd import distinct_rows
+from aerosol_qc.models.points import (
+    GROUP, SCORES, Points, Shards, apply_to_batches, arrays, coordinates, scored, squared_distances,
+)
+
+SUPPORT = f"{GROUP} bigint, point array<double>, alpha double, level double"
+NU = 0.5
+
+# The kernel between a point and its cell's mean is, on average, at most this much below one.
+KERNEL_ERROR = 0.005
 
-from aerosol_qc.models.points import GROUP, SCORES, Points, Shards, coordinates, scored, squared_distances
-from aerosol_qc.models.summary import condense, summarise, weighted_points
+# Places within a cell are counted in whole steps, so that their sum does not depend on its order.
+CELL_STEPS = 2**16
 
-TRAINING_POINTS = 768
-SCORING_ROWS = 256
+KERNEL_VALUES_AT_ONCE = 2**16
+REMEMBERED_KERNEL_VALUES = 2**23
 TOLERANCE = 1e-3
-MAX_STEPS = 50_000
+STEPS_PER_CELL = 1000
 
 
-def one_class_scores(points: Points, nu: float = 0.5, gamma: float | None = None) -> DataFrame:
+def one_class_scores(points: Points, nu: float = NU, gamma: float | None = None) -> DataFrame:
     """How far each point lies outside the region that holds all but `nu` of its group; negative inside it.
 
-    The machine is solved on weighted cells that stand for all of the group's points, which is exact up to
-    `TRAINING_POINTS` distinct points and a close approximation beyond. `gamma` defaults to 1 / dimensions.
+    `gamma` defaults to 1 / dimensions.
     """
     gamma = gamma or 1 / points.dimensions
 
-    def score(batch: pa.Table, summary: pa.Table) -> pa.Table:
-        cells, weights = condense(*weighted_points(summary), TRAINING_POINTS)
-        alpha, level = _solve_dual(np.exp(-gamma * squared_distances(cells, cells)), weights / (nu * weights.sum()))
-        support, alpha = cells[alpha > 0], alpha[alpha > 0]
-        parts = np.array_split(coordinates(batch), batch.num_rows // SCORING_ROWS + 1)
-        # A plain sum, unlike a matrix product, gives the same last bits wherever a point stands in its batch.
-        inside = [(np.exp(-gamma * squared_distances(part, support)) * alpha).sum(axis=1) for part in parts]
-        return scored(batch, level - np.concatenate(inside))
+    def fit(cells: pa.Table) -> pa.Table:
+        support, alpha, level = _fit(coordinates(cells), cells["weight"].to_numpy(), nu, gamma)
+        constants = {GROUP: pa.repeat(cells[GROUP][0], len(alpha)), "level": np.full(len(alpha), level)}
+        return pa.table({"point": arrays(support), "alpha": alpha, **constants})
+
+    def score(shard: pa.Table, model: pa.Table) -> pa.Table:
+        order, _ = distinct_rows(coordinates(model))
+        heights = _heights(coordinates(shard), coordinates(model)[order], model["alpha"].to_numpy()[order], gamma)
+        return scored(shard, model["level"][0].as_py() - heights)
+
+    def score_large(large: Points) -> DataFrame:
+        models = apply_to_batches(_grid_cells(large, gamma), [GROUP], fit, SUPPORT)
+        return Shards(large.rows, [GROUP]).apply(models, score, SCORES)
+
+    return points.by_size(lambda group: scored(group, score_group(coordinates(group), nu, gamma)), SCORES, score_large)
+
+
+def score_group(points: np.ndarray, nu: float = NU, gamma: float | None = None) -> np.ndarray:
+    """The `one_class_scores` of a group that one task holds."""
+    gamma = gamma or 1 / points.shape[1]
+    step = _step_length(gamma, points.shape[1])
+    steps = np.rint(points / step)
+    cells = np.rint(steps / CELL_STEPS) * CELL_STEPS
+    order, starts = distinct_rows(cells)
+    weights = np.diff(starts, append=len(points))
+    means = (cells[order[starts]] + np.add.reduceat((steps - cells)[order], starts) / weights[:, None]) * step
+    support, alpha, level = _fit(means, weights, nu, gamma)
+    return level - _heights(points, support, alpha, gamma)
+
+
+def _step_length(gamma: float, dimensions: int) -> float:
+    return 2 * math.sqrt(KERNEL_ERROR / (gamma * dimensions)) / CELL_STEPS
+
+
+def _grid_cells(points: Points, gamma: float) -> DataFrame:
+    step = _step_length(gamma, points.dimensions)
+    steps = {f"cell{axis}": F.rint(F.col("point")[axis] / step) for axis in range(points.dimensions)}
+    placed = points.rows.withColumns({cell: F.rint(count / CELL_STEPS) * CELL_STEPS for cell, count in steps.items()})
+    means = [(F.col(cell) + F.sum(count - F.col(cell)) / F.count("*")) * step for cell, count in steps.items()]
+    return placed.groupBy(GROUP, *steps).agg(F.array(*means).alias("point"), F.count("*").alias("weight"))
+
+
+def _heights(points: np.ndarray, support: np.ndarray, alpha: np.ndarray, gamma: float) -> np.ndarray:
+    """A plain sum, unlike a matrix product, gives the same last bits wherever a point stands in its batch."""
+    parts = np.array_split(points, min(len(points) * len(support) // KERNEL_VALUES_AT_ONCE + 1, len(points)))
+    return np.concatenate([(_kernel(part, support, gamma) * alpha).sum(axis=1) for part in parts])
+
 
-    return points.by_size(
-        small=lambda group: score(group, group),
-        schema=SCORES,
-        large=lambda large: Shards(large.rows, [GROUP]).apply(summarise(large), score, SCORES),
-    )
+def _kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
+    """Values are kept from underflowing, which is many times slower."""
+    return np.exp(np.maximum(-gamma * squared_distances(left, right), -100))
 
 
-def _solve_dual(kernel: np.ndarray, caps: np.ndarray) -> tuple[np.ndarray, float]:
-    """Minimise `alpha' K alpha` with `0 <= alpha <= caps` summing to 1; also return the level of the boundary.
+def _fit(cells: np.ndarray, weights: np.ndarray, nu: float, gamma: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Minimise `alpha' K alpha` with `alpha` capped and summing to 1; return the support, and the boundary's level.
 
     The weight starts on the sparsest cells, where most of it ends, and moves between the best pair at each step.
     """
-    order = np.argsort((kernel * caps).sum(axis=1), kind="stable")
+    order, _ = distinct_rows(cells)
+    cells, caps = cells[order], weights[order] / (nu * weights.sum())
+    row = lru_cache(REMEMBERED_KERNEL_VALUES // len(cells))(lambda cell: _kernel(cells[[cell]], cells, gamma)[0])
+    sparsest = np.argsort(_heights(cells, cells, caps, gamma), kind="stable")
     alpha = np.empty(len(caps))
-    alpha[order] = np.clip(1 - (np.cumsum(caps[order]) - caps[order]), 0, caps[order])
-    height = (kernel * alpha).sum(axis=1)
-    for _ in range(MAX_STEPS):
+    alpha[sparsest] = np.clip(1 - (np.cumsum(caps[sparsest]) - caps[sparsest]), 0, caps[sparsest])
+    height = _heights(cells, cells[alpha > 0], alpha[alpha > 0], gamma)
+    for _ in range(STEPS_PER_CELL * len(cells)):
         taker = np.where(alpha < caps, height, np.inf).argmin()
         excess = np.where(alpha > 0, np.maximum(height - height[taker], 0), 0)
         if alpha[taker] >= caps[taker] or excess.max() <= TOLERANCE * height[taker]:
-            break
-        curvature = np.maximum(2 - 2 * kernel[taker], 1e-12)
+            return cells[alpha > 0], alpha[alpha > 0], height[alpha > 0].max()
+        curvature = np.maximum(2 - 2 * row(taker), 1e-12)
         giver = (excess * excess / curvature).argmax()
         raised = min(alpha[taker] + min(excess[giver] / curvature[giver], alpha[giver]), caps[taker])
         moved = alpha[giver] if raised == alpha[taker] + alpha[giver] else raised - alpha[taker]
         alpha[taker], alpha[giver] = raised, alpha[giver] - moved
-        height += moved * (kernel[taker] - kernel[giver])
-    return alpha, height[alpha > 0].max()
+        height += moved * (row(taker) - row(giver))
+    raise RuntimeError(f"the one-class machine did not settle in {STEPS_PER_CELL} steps per cell")

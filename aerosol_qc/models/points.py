@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from aerosol_qc.functions.values import ColumnOrName
 from aerosol_qc.operators import groups
-from aerosol_qc.operators.joins import Lookup, with_group_stats
+from aerosol_qc.operators.joins import Lookup
 from aerosol_qc.session import materialize, shuffle_partitions
 from aerosol_qc.species import HOUR_KEY, STATION, TIME
 
@@ -56,9 +56,10 @@ class Points:
     def of(
         cls, rows: DataFrame, features: Sequence[ColumnOrName], pooled: bool = False, keep: Sequence[ColumnOrName] = ()
     ) -> "Points":
-        points = as_points(rows, features, pooled, keep)
-        stored = materialize(with_group_stats(points, [GROUP], group_size=F.count("*")))
-        smallest, largest = (size or 0 for size in stored.agg(F.min("group_size"), F.max("group_size")).first())
+        points = materialize(as_points(rows, features, pooled, keep))
+        sizes = Lookup.stored(points.groupBy(GROUP).agg(F.count("*").alias("group_size")), [GROUP])
+        smallest, largest = (size or 0 for size in sizes.table.agg(F.min("group_size"), F.max("group_size")).first())
+        stored = sizes.join(points)
         if largest <= groups.SMALL_GROUP_ROWS:
             return cls(stored, None, len(features), largest)
         large_rows = stored if smallest > groups.SMALL_GROUP_ROWS else materialize(stored.where(~in_small_group()))
@@ -71,17 +72,23 @@ class Points:
     def in_groups_of(self, at_least: int) -> "Points":
         return self._changed(lambda rows: rows.where(F.col("group_size") >= at_least))
 
+    def in_large_groups(self) -> "Points":
+        return replace(self, rows=self.large_rows)
+
     def along(self, axes: Sequence[int]) -> "Points":
-        """The same points with only some of their coordinates."""
+        """The same points with only some of their coordinates, along which they have other `neighbours`."""
+        if list(axes) == list(range(self.dimensions)):
+            return self
         point = F.array(*[F.col("point")[axis] for axis in axes])
-        return replace(self._changed(lambda rows: rows.withColumn("point", point)), dimensions=len(axes))
+        projected = self._changed(lambda rows: rows.withColumn("point", point).drop("neighbours"))
+        return replace(projected, dimensions=len(axes))
 
     def by_size(
         self, small: Callable[[pa.Table], pa.Table], schema: StructType | str, large: Callable[["Points"], DataFrame]
     ) -> DataFrame:
-        """Run `small` on each small group in one task, and the distributed equivalent `large` on all other groups."""
+        """Run `small` on each small group in one task, and `large`, which must give the same rows, on all others."""
         result = apply_to_batches(self.rows.where(in_small_group()), [GROUP], small, schema)
-        return result.unionByName(large(replace(self, rows=self.large_rows))) if self.has_large_groups else result
+        return result.unionByName(large(self.in_large_groups())) if self.has_large_groups else result
 
     def _changed(self, change: groups.Transform) -> "Points":
         large_rows = change(self.large_rows) if self.has_large_groups else None
@@ -93,11 +100,6 @@ def hash_below(bound: ColumnOrName, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), TIME, STATION), bound)
 
 
-def in_first_shard() -> Column:
-    """True for all points of a small group, and for a random part of a large one that is about as large."""
-    return hash_below(F.ceil(F.col("group_size") / groups.SMALL_GROUP_ROWS)) == 0
-
-
 def _grouped(rows: DataFrame, keys: Sequence[str]):
     """Batches take long for their size, so their tasks must not be merged as small ones otherwise are."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
@@ -122,7 +124,7 @@ class Shards:
         self._rows = rows
         if self.most_per_key > 1:
             split = sizes.where(F.col("count") > size).select(*keys, F.ceil(F.col("count") / size).alias("_shards"))
-            self._split_keys = Lookup(materialize(split), keys)
+            self._split_keys = Lookup.stored(split, keys)
 
     def apply(self, side: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
         """Call `function(shard, side rows)` on every shard.

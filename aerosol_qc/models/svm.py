@@ -1,10 +1,10 @@
 """Support vector classifier with a Gaussian kernel, for labels 0 and 1.
 
-Its loss and the loss's derivatives are sums over points. So a small group is solved in its task, and a large one
-starts from the solution of one shard and then takes Newton steps to which every shard contributes its sums.
+One task fits a random sample of a group, which also supplies the kernel's landmarks. Unless that was the whole group,
+Newton steps over all of its points follow: the loss and its derivatives are sums, to which every shard contributes.
+The loss and the rule for stopping are the same at every size.
 """
 
-import logging
 from functools import partial, reduce
 
 import numpy as np
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosol_qc.models import hinge
-from aerosol_qc.models.points import GROUP, Shards, apply_to_batches, coordinates, in_first_shard, in_time_order
-from aerosol_qc.operators.joins import join_salted
+from aerosol_qc.models.points import GROUP, Shards, apply_to_batches, coordinates, hash_below, in_time_order
+from aerosol_qc.operators.joins import join_small
 from aerosol_qc.session import materialize
 from aerosol_qc.species import HOUR_KEY, STATION, TIME
 
@@ -26,39 +26,32 @@ MODELS = (
 SUMS = f"{MODELS}, part bigint, sums array<double>"
 PREDICTIONS = f"{STATION} bigint, {TIME} timestamp_ntz, label int, margin double, prediction int"
 
-# Half-widths of the rounded corner of the hinge, from coarse to final. Where many equal points sit on the margin,
-# all margins can be off by the final width. Large groups stop one short, since each of their steps is a Spark job.
-SMALL_GROUP_CORNERS = (1.0, 0.2, 0.04, 0.01)
-LARGE_GROUP_CORNERS = SMALL_GROUP_CORNERS[:-1]
+SAMPLE_ROWS = 20_000
 TRIED_FRACTIONS = (1.0, 0.4, 0.1, 0.0)
-SETTLED_MARGIN_CHANGE = 0.03
 CHUNK_ROWS = 2048
 SUM_FAN_IN = 32
 
-logger = logging.getLogger(__name__)
 
-
-def train_svm(training: DataFrame, dimensions: int, cost: float = 1.0) -> DataFrame:
-    """One model per group of labelled points."""
-    first_shards = join_salted(training, _describe_groups(training, dimensions), [GROUP]).where(in_first_shard())
-    models = materialize(apply_to_batches(first_shards, [GROUP], partial(_fit_shard, cost=cost), MODELS))
+def train_svm(training: DataFrame, dimensions: int, sample_rows: int = SAMPLE_ROWS, cost: float = 1.0) -> DataFrame:
+    """One model per group of labelled points, with landmarks from about `sample_rows` of them at most."""
+    described = join_small(training, _describe_groups(training, dimensions), [GROUP])
+    sample = described.where(hash_below("group_size") < sample_rows)
+    models = materialize(apply_to_batches(sample, [GROUP], partial(_fit_sample, cost=cost), MODELS))
     finished, shards = [], None
     for _ in range(hinge.MAX_STEPS):
         unfinished = models.where(F.col("step").isNotNull())
         if unfinished.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, finished, models).drop("step")
         if shards is None:
-            shards = Shards(materialize(join_salted(training, unfinished.select(GROUP), [GROUP], "left_semi")), [GROUP])
+            shards = Shards(materialize(join_small(training, unfinished.select(GROUP), [GROUP], "left_semi")), [GROUP])
         finished.append(models.where(F.col("step").isNull()))
         models = materialize(_step_on_all_points(shards, unfinished, cost))
-    else:
-        logger.warning("some classifiers may not have settled in %d steps", hinge.MAX_STEPS)
-    return reduce(DataFrame.unionByName, finished, models).drop("step")
+    raise RuntimeError(f"some classifiers did not settle in {hinge.MAX_STEPS} steps")
 
 
 def predict_svm(points: DataFrame, models: DataFrame) -> DataFrame:
     """The `margin` and `prediction` of each point whose group has a model. A sole label has no margin."""
-    return Shards(points.select(GROUP, *HOUR_KEY, "point", "label"), [GROUP]).apply(models, _predict_shard, PREDICTIONS)
+    return Shards(points.select(GROUP, *HOUR_KEY, "point", "label"), [GROUP]).apply(models, predict_shard, PREDICTIONS)
 
 
 def _describe_groups(training: DataFrame, dimensions: int) -> DataFrame:
@@ -102,17 +95,17 @@ def _chunks(batch: pa.Table) -> list[pa.Table]:
     return [batch.slice(start, CHUNK_ROWS) for start in range(0, batch.num_rows, CHUNK_ROWS)]
 
 
-def _fit_shard(shard: pa.Table, cost: float) -> pa.Table:
-    """The model of one shard, whose loss is scaled up to stand for its whole group."""
-    shard = in_time_order(shard)
-    points, size, gamma = coordinates(shard), shard["group_size"][0].as_py(), shard["gamma"][0].as_py()
-    landmarks = hinge.choose_landmarks(points, gamma, tolerance=np.clip(4 / (cost * size), 1e-7, 1e-3))
-    features = hinge.FeatureMap(landmarks, gamma).signed_features(points, shard["label"].to_numpy())
-    is_final = size == shard.num_rows or shard["sole_label"][0].is_valid
-    corners = SMALL_GROUP_CORNERS if is_final else LARGE_GROUP_CORNERS
-    weights = hinge.minimise(features, cost * size / shard.num_rows, corners)
-    step = None if is_final else np.zeros(len(weights))
-    model = shard.select([GROUP, "gamma", "sole_label"])[:1]
+def _fit_sample(sample: pa.Table, cost: float) -> pa.Table:
+    """The model of a sample, whose loss is scaled up to stand for its whole group."""
+    sample = in_time_order(sample)
+    points, size, gamma = coordinates(sample), sample["group_size"][0].as_py(), sample["gamma"][0].as_py()
+    model = sample.select([GROUP, "gamma", "sole_label"])[:1]
+    if sample["sole_label"][0].is_valid:
+        return _with_vectors(model, landmarks=None, weights=None, step=None)
+    landmarks = hinge.choose_landmarks(points, gamma, tolerance=np.clip(4 / (cost * size), 1e-6, 1e-3))
+    features = hinge.FeatureMap(landmarks, gamma).signed_features(points, sample["label"].to_numpy())
+    weights = hinge.minimise(features, cost * size / sample.num_rows)
+    step = None if size == sample.num_rows else np.zeros(len(weights))
     return _with_vectors(model, landmarks=landmarks.ravel(), weights=weights, step=step)
 
 
@@ -123,7 +116,7 @@ def _sum_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
     if not model.num_rows:
         return model.append_column("sums", model["weights"])
     feature_map, weights, step = _feature_map(model), _vector(model, "weights"), _vector(model, "step")
-    corner, moved, losses = LARGE_GROUP_CORNERS[-1], 0.0, np.zeros(len(TRIED_FRACTIONS))
+    corner, moved, losses = hinge.CORNERS[-1], 0.0, np.zeros(len(TRIED_FRACTIONS))
     derivatives = np.zeros((len(losses), len(weights) + 1, len(weights)))
     for chunk in _chunks(shard):
         features = feature_map.signed_features(coordinates(chunk), chunk["label"].to_numpy())
@@ -146,7 +139,7 @@ def _advance(summed: pa.Table, cost: float) -> pa.Table:
     (rows, moved), losses, derivatives = np.split(_vector(summed, "sums"), [2, 2 + count])
     tried = [weights + fraction * step for fraction in TRIED_FRACTIONS]
     best = np.argmin([cost * loss + hinge.penalty(candidate) for loss, candidate in zip(losses, tried)])
-    if step.any() and moved / rows < SETTLED_MARGIN_CHANGE:
+    if step.any() and hinge.is_settled(moved / rows, hinge.CORNERS[-1]):
         next_step = None
     elif TRIED_FRACTIONS[best] == 0:
         next_step = step * TRIED_FRACTIONS[best - 1] / 2
@@ -155,7 +148,8 @@ def _advance(summed: pa.Table, cost: float) -> pa.Table:
     return _with_vectors(summed.drop(["part", "sums"]), weights=tried[best], step=next_step)
 
 
-def _predict_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
+def predict_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
+    """`predict_svm` for a bounded batch of one group's points, and that group's model if it has one."""
     if not model.num_rows or not shard.num_rows:
         shard, margins, predictions = shard[:0], pa.nulls(0), pa.nulls(0)
     elif (sole_label := model["sole_label"][0]).is_valid:

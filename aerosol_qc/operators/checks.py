@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerosol_qc.functions import chemistry, rules
 from aerosol_qc.functions.hours import add_hours
 from aerosol_qc.functions.values import all_present, blank_where, clearly_exceeds, count_present, named
-from aerosol_qc.operators.joins import join_salted
+from aerosol_qc.operators.joins import join_small
 from aerosol_qc.operators.quantiles import exact_percentiles
 from aerosol_qc.operators.ranking import drop_top_k, flag_top_k
 from aerosol_qc.operators.series import complete_rows, values_with_neighbours, with_adjacent, with_changes, with_month
@@ -110,7 +110,7 @@ def jumps_above_percentile(series: DataFrame, measures: Sequence[str], share: fl
         .select(*HOUR_KEY, "measure", "value", change.alias("rel_change"))
     )
     keys = [STATION, "measure"]
-    judged = join_salted(changes, exact_percentiles(changes, keys, "rel_change", {"threshold": share}), keys)
+    judged = join_small(changes, exact_percentiles(changes, keys, "rel_change", {"threshold": share}), keys)
     return judged.where(clearly_exceeds("rel_change", "threshold")).select(*changes.columns, "threshold")
 
 

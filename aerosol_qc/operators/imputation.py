@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerosol_qc.functions.chemistry import carbon_ratios
 from aerosol_qc.functions.rules import carbon_strict
 from aerosol_qc.functions.values import round_thousandths
-from aerosol_qc.operators.joins import join_salted
+from aerosol_qc.operators.joins import join_small
 from aerosol_qc.operators.moments import in_both_directions, pairwise_moments
 from aerosol_qc.operators.ranking import top_k
 from aerosol_qc.operators.regression import fit_lines, fit_planes, on_line, on_plane, with_lines
@@ -26,7 +26,7 @@ def fill_sulfate(gaps: DataFrame, training: DataFrame) -> DataFrame:
     """Fill missing `so4` from `nh4`, to three decimals. It stays null where the station has no unique line."""
     lines = fit_lines(training, [STATION], "nh4", "so4", min_rows=2).select(STATION, "intercept", "slope")
     filled = F.coalesce("so4", round_thousandths(on_line("nh4")))
-    return join_salted(gaps, lines, [STATION]).withColumn("so4", filled).select(*gaps.columns)
+    return join_small(gaps, lines, [STATION]).withColumn("so4", filled).select(*gaps.columns)
 
 
 def fill_nitrate(gaps: DataFrame, training: DataFrame, overwrite: bool = False) -> DataFrame:
@@ -34,7 +34,7 @@ def fill_nitrate(gaps: DataFrame, training: DataFrame, overwrite: bool = False)
     planes = fit_planes(training, [STATION], "no3", "nh4", "so4").drop("n")
     estimate = round_thousandths(on_plane("nh4", "so4"))
     filled = estimate if overwrite else F.coalesce("no3", estimate)
-    return join_salted(gaps, planes, [STATION]).withColumn("no3", filled).select(*gaps.columns)
+    return join_small(gaps, planes, [STATION]).withColumn("no3", filled).select(*gaps.columns)
 
 
 def estimate_elemental_carbon(series: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def estimate_elemental_carbon(series: DataFrame) -> DataFrame:
     trusted = complete_rows(series, CARBON_VIEW).where(carbon_strict())
     lines = fit_lines(trusted, [STATION], ratios["oc_pm25"], ratios["ocec_pm25"])
     estimate = on_line(ratios["oc_pm25"]) * F.col("pm25") - F.col("oc")
-    return join_salted(rows_missing(series, ["ec"], ["oc", "pm25"]), lines, [STATION]).select(
+    return join_small(rows_missing(series, ["ec"], ["oc", "pm25"]), lines, [STATION]).select(
         *HOUR_KEY, F.coalesce("n", F.lit(0)).alias("n_fit"), F.when(estimate > 0, estimate).alias("ec_estimate")
     )
 
@@ -61,7 +61,7 @@ def estimate_from_partners(
     )
     offers = ", ".join(f"'{gap}', '{partner}', if(`{gap}` IS NULL, `{partner}`, NULL)" for gap, partner in directed)
     offered = series.selectExpr(*HOUR_KEY, f"stack({len(directed)}, {offers}) AS (measure, partner, partner_value)")
-    candidates = join_salted(complete_rows(offered, ["partner_value"]), lines, [STATION, "measure", "partner"], "inner")
+    candidates = join_small(complete_rows(offered, ["partner_value"]), lines, [STATION, "measure", "partner"], "inner")
     best = top_k(candidates, [*HOUR_KEY, "measure"], [F.round("r2", 9).desc(), "partner"], 1)
     estimate = round_thousandths(on_line("partner_value"))
     return best.select(*HOUR_KEY, "measure", "partner", "r2", estimate.alias("estimate"))

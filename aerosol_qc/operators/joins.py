@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
@@ -10,25 +10,14 @@ from aerosol_qc.functions.values import named
 from aerosol_qc.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
-MAX_SALTS = 64
 HOT_KEYS = 1000
 
 
-def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a far smaller table, such as their own aggregates, spreading each key over several tasks.
+def join_salting_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a table too large to broadcast. An extra pass finds the most frequent keys, to salt only those.
 
-    The salt is the row's input partition. That parts even identical rows, keeps neighbouring rows together for a
-    later aggregation, and is the same when a lost task is run again. Adaptive execution broadcasts the table if it
-    turns out small, and splits further any task that is still too large.
+    The salt is the row's input partition. That parts even identical rows, and is the same when a task is run again.
     """
-    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def join_salting_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table too large to repeat. An extra pass finds the most frequent keys, to salt only those."""
     salts, key = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
     frequent = rows.groupBy(key.alias("_hot")).count().orderBy(F.col("count").desc()).limit(HOT_KEYS)
     hot = F.broadcast(materialize(frequent.select("_hot", F.lit(salts).alias("_salts"))))
@@ -42,9 +31,14 @@ def join_salting_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
+def join_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a far smaller table, such as their own aggregates. It is stored, so that it can be measured."""
+    return Lookup.stored(table, keys).join(rows, how)
+
+
 def with_group_stats(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of its group to every row: a window over the group, without the group in one task."""
-    return join_salted(rows, rows.groupBy(*keys).agg(*named(aggregates)), keys)
+    return join_small(rows, rows.groupBy(*keys).agg(*named(aggregates)), keys)
 
 
 def _value_bytes(field: StructField) -> Column:
@@ -55,18 +49,29 @@ def _value_bytes(field: StructField) -> Column:
     return F.lit(8)
 
 
+def _table_bytes(table: DataFrame) -> Column:
+    return F.coalesce(F.sum(sum(map(_value_bytes, table.schema))), F.lit(0)).alias("bytes")
+
+
 class Lookup:
     """A table of numbers, texts or arrays of numbers that is measured once and then joined any number of times.
 
     It is broadcast if it holds at most `BROADCAST_BYTES`, which spares the rows a shuffle.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None):
         self.table = table
         self.keys = list(keys)
-        self.size = table.agg(F.sum(sum(map(_value_bytes, table.schema)))).first()[0] or 0
+        self.size = table.agg(_table_bytes(table)).first()[0] if size is None else size
+
+    @classmethod
+    def stored(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Compute a table once, measuring it in the same pass."""
+        measured = Observation()
+        stored = materialize(table.observe(measured, _table_bytes(table)))
+        return cls(stored, keys, measured.get.get("bytes"))
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if self.size <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            return rows.join(F.broadcast(self.table), self.keys or None, how)
         return join_salting_hot_keys(rows, self.table, self.keys, how)

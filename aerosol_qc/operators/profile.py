@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerosol_qc.functions.hours import hours_in_month, month_key
 from aerosol_qc.functions.rules import verdict_counts
 from aerosol_qc.functions.values import count_present, equal_width_bin, ratio
-from aerosol_qc.operators.joins import join_salted, with_group_stats
+from aerosol_qc.operators.joins import join_small, with_group_stats
 from aerosol_qc.operators.quantiles import exact_percentiles, percentile_names
 from aerosol_qc.operators.series import with_month
 from aerosol_qc.session import materialize
@@ -63,7 +63,7 @@ def box_stats(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     too_high = value > F.col("q3") + reach + FENCE_TOLERANCE
     inside = F.when(~too_low & ~too_high, value)
     return (
-        join_salted(values, quartiles, keys)
+        join_small(values, quartiles, keys)
         .groupBy(*quartiles.columns)
         .agg(
             F.min(inside).alias("whisker_low"),

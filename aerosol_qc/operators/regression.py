@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions.values import ColumnOrName, as_column, ratio
-from aerosol_qc.operators.joins import join_salted
+from aerosol_qc.operators.joins import join_small
 from aerosol_qc.operators.moments import moments, pearson
 from aerosol_qc.operators.series import complete_rows
 
@@ -78,8 +78,8 @@ def flag_far_from_line(rows: DataFrame, keys: Sequence[str], x: str, y: str, dev
     """
     lines = fit_lines(rows, keys, x, y).select(*keys, "intercept", "slope")
     residual = F.col(y) - on_line(x)
-    spreads = join_salted(rows, lines, keys).groupBy(*lines.columns).agg(F.stddev_samp(residual).alias("residual_std"))
+    spreads = join_small(rows, lines, keys).groupBy(*lines.columns).agg(F.stddev_samp(residual).alias("residual_std"))
     suspect = F.abs(residual) > deviations * F.col("residual_std") + RESIDUAL_TOLERANCE
-    return join_salted(rows, spreads, keys).select(
+    return join_small(rows, spreads, keys).select(
         *rows.columns, on_line(x).alias("expected"), "residual_std", suspect.alias("suspect")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import hour_number
 from aerosol_qc.operators.groups import by_group_size
-from aerosol_qc.operators.joins import join_salted
+from aerosol_qc.operators.joins import join_small
 from aerosol_qc.operators.quantiles import order_statistics
 from aerosol_qc.operators.ranking import top_k
 from aerosol_qc.species import STATION, TIME
@@ -49,7 +49,7 @@ def with_test_flag(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
     def by_cutoff(drawn: DataFrame) -> DataFrame:
         cutoffs = order_statistics(drawn, [STATION], "_draw", {"_cutoff": held_out(F.col("n")) - 1}).drop("n")
         is_test = F.col("_draw") <= F.col("_cutoff")
-        return join_salted(drawn, cutoffs, [STATION]).select(*drawn.columns, is_test.alias("is_test"))
+        return join_small(drawn, cutoffs, [STATION]).select(*drawn.columns, is_test.alias("is_test"))
 
     flagged = by_group_size(rows.withColumn("_draw", random_draw(seed)), [STATION], by_rank, by_cutoff)
     return flagged.select(*rows.columns, "is_test")

@@ -2,8 +2,13 @@
 
 A point is a complete carbon hour with eight unscaled features: particle mass, carbon and the four carbon ratios.
 Its label is 0 if it passes all carbon rules, else 1. No model learns from a station's few extreme hours.
+
+The support vector classifier learns from all training hours, but takes its kernel landmarks from a random sample of
+about `sample_rows` of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +20,9 @@ from aerosol_qc.models import bayes, classifiers
 from aerosol_qc.models.metrics import accuracy, classification_report, confusion_counts
 from aerosol_qc.models.neighbours import NeighbourSearch, kth_squared_distance
 from aerosol_qc.models.points import GROUP, as_points
+from aerosol_qc.models.svm import SAMPLE_ROWS
 from aerosol_qc.operators.checks import drop_extreme_carbon
-from aerosol_qc.operators.joins import join_salted, with_group_stats
+from aerosol_qc.operators.joins import join_small, with_group_stats
 from aerosol_qc.operators.sampling import with_test_flag
 from aerosol_qc.session import materialize, output_folder
 from aerosol_qc.sources.tables import read_complete, write_table
@@ -40,9 +46,9 @@ DIMENSIONS = 8
 TEST_SHARE = 0.2
 
 
-def carbon_points(rows: DataFrame, pooled: bool = False) -> DataFrame:
+def carbon_points(rows: DataFrame, pooled: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Complete carbon hours as labelled points, for one model per station or, if `pooled`, one for all."""
-    return as_points(rows, [*CARBON_VIEW, *carbon_ratios().values()], pooled, keep=[carbon_label().alias("label")])
+    return as_points(rows, [*CARBON_VIEW, *carbon_ratios().values()], pooled, [carbon_label().alias("label"), *keep])
 
 
 def split_at_fullest_station(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -64,9 +70,9 @@ def _split_each_station(spark: SparkSession, data_dir: str, test_share: float, s
     return with_test_flag(features, test_share, seed)
 
 
-def _predict_held_out(rows: DataFrame) -> DataFrame:
+def _predict_held_out(rows: DataFrame, sample_rows: int) -> DataFrame:
     training, held_out = carbon_points(rows.where(~F.col("is_test"))), carbon_points(rows.where("is_test"))
-    return classifiers.classify(training, held_out, DIMENSIONS)
+    return classifiers.classify(training, held_out, DIMENSIONS, sample_rows=sample_rows)
 
 
 def _accuracy_report(predictions: DataFrame) -> DataFrame:
@@ -94,7 +100,12 @@ def carbon_training_set(
 
 
 def carbon_classifier_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_share: float = TEST_SHARE, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = 0,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Train three classifiers at each station, and let them predict its held-out hours.
 
@@ -102,21 +113,27 @@ def carbon_classifier_training(
     """
     folder = output_folder(spark, output_dir)
     rows = materialize(_split_each_station(spark, data_dir, test_share, seed))
-    predictions = materialize(_predict_held_out(rows))
+    predictions = materialize(_predict_held_out(rows, sample_rows))
     write_table(_label_counts(rows), folder, "carbon_label_counts")
     write_table(_accuracy_report(predictions), folder, "held_out_accuracy")
     return classifiers.with_prediction_columns(rows.select(*HOUR_KEY, "label", "is_test"), predictions)
 
 
 def carbon_held_out_accuracy(
-    spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = 0
+    spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = 0, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """Compare the three classifiers at each station by the share of held-out hours that they label correctly."""
-    return _accuracy_report(_predict_held_out(materialize(_split_each_station(spark, data_dir, test_share, seed))))
+    rows = materialize(_split_each_station(spark, data_dir, test_share, seed))
+    return _accuracy_report(_predict_held_out(rows, sample_rows))
 
 
 def carbon_cross_station_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_share: float = TEST_SHARE, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = 0,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Train three classifiers at the fullest station, and validate them on its held-out hours and at all others.
 
@@ -124,15 +141,17 @@ def carbon_cross_station_validation(
     """
     folder = output_folder(spark, output_dir)
     fullest, others = split_at_fullest_station(spark, data_dir)
-    role = F.when(F.col("is_test"), "test").when(~F.col("is_test"), "train").otherwise("other")
-    rows = with_test_flag(fullest, test_share, seed).unionByName(others, allowMissingColumns=True)
-    rows = materialize(rows.withColumns({"label": carbon_label(), "role": role}))
-    is_training = F.col("role") == "train"
-    training, unseen = (carbon_points(rows.where(chosen), pooled=True) for chosen in (is_training, ~is_training))
-    predictions = materialize(classifiers.classify(training, unseen, DIMENSIONS))
+    role = F.when(F.col("is_test"), "test").otherwise("train")
+    own = materialize(carbon_points(with_test_flag(fullest, test_share, seed).withColumn("role", role), True, ["role"]))
+    training = own.where("role = 'train'")
+    unseen = own.where("role = 'test'").union(carbon_points(others.withColumn("role", F.lit("other")), True, ["role"]))
+    predicted = classifiers.with_shared_predictions(training, unseen, DIMENSIONS, sample_rows)
+    hours = predicted.unionByName(training, allowMissingColumns=True).drop(GROUP, "point")
+    stored = write_table(hours, folder, "transferred_predictions")
+    models = [F.col(f"pred_{name}").alias(name) for name in classifiers.CLASSIFIERS]
+    predictions = stored.unpivot([STATION, "label"], models, "model", "prediction").dropna(subset="prediction")
     write_table(classification_report(predictions, [STATION, "model"]), folder, "validation_report")
-    predicted = classifiers.with_prediction_columns(rows.select(*HOUR_KEY, "label", "role"), predictions)
-    return write_table(predicted, folder, "transferred_predictions")
+    return stored
 
 
 def carbon_bayes_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +164,9 @@ def carbon_knn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.classify_by_neighbours(*_transfer(spark, data_dir))
 
 
-def carbon_svm_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def carbon_svm_labels(spark: SparkSession, data_dir: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Label all other stations' carbon hours with a support vector classifier from the fullest station."""
-    return classifiers.classify_by_svm(*_transfer(spark, data_dir))
+    return classifiers.classify_by_svm(*_transfer(spark, data_dir), sample_rows)
 
 
 def carbon_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +189,7 @@ def leave_one_station_out_validation(spark: SparkSession, data_dir: str) -> Data
         GROUP, *[(F.col(f"all_{name}") - F.col(name)).alias(name) for name in names]
     )
     return (
-        join_salted(points, bayes.model_from_totals(rest, [GROUP], DIMENSIONS), [GROUP], "inner")
+        join_small(points, bayes.model_from_totals(rest, [GROUP], DIMENSIONS), [GROUP], "inner")
         .withColumn("prediction", bayes.bayes_scores(DIMENSIONS)["prediction"])
         .groupBy(STATION, "n_train")
         .agg(*confusion_counts(), accuracy())

@@ -11,7 +11,7 @@ from aerosol_qc.functions.hours import hours_between
 from aerosol_qc.functions.values import all_present, named, ratio, within
 from aerosol_qc.operators import profile, ranking, sampling
 from aerosol_qc.operators.checks import EXTREME_CARBON_HOURS, by_organic_carbon
-from aerosol_qc.operators.joins import join_salted
+from aerosol_qc.operators.joins import join_small
 from aerosol_qc.operators.quantiles import percentile_names, select_percentiles
 from aerosol_qc.operators.series import (
     family_gaps,
@@ -229,7 +229,7 @@ def pollution_episode(
     rows, during = read_complete(spark, data_dir, CARBON_VIEW), in_episode(start, end)
     usual = rows.where(~during).groupBy(STATION).agg(*[F.avg(name).alias(f"usual_{name}") for name in measures])
     factors = [ratio(name, f"usual_{name}").alias(f"{name}_factor") for name in measures]
-    return join_salted(rows.where(during), usual, [STATION]).select(*HOUR_KEY, *measures, *factors)
+    return join_small(rows.where(during), usual, [STATION]).select(*HOUR_KEY, *measures, *factors)
 
 
 def top_carbon_hours(spark: SparkSession, data_dir: str, strict_count: int = 5) -> DataFrame:

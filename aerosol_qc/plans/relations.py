@@ -11,7 +11,7 @@ from aerosol_qc.functions.values import all_present, ratio
 from aerosol_qc.models.clipping import clip_repeatedly
 from aerosol_qc.models.points import Points
 from aerosol_qc.operators import imputation, regression
-from aerosol_qc.operators.joins import join_salted, with_group_stats
+from aerosol_qc.operators.joins import join_small, with_group_stats
 from aerosol_qc.operators.moments import correlations, in_both_directions, moments, pairwise_moments, pearson
 from aerosol_qc.operators.sampling import with_test_flag
 from aerosol_qc.operators.series import complete_rows, melt, rows_missing
@@ -84,11 +84,11 @@ def pairwise_fit_lines(
 def nitrate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model nitrate from ammonium and sulfate at each station and, under a null code, for the whole network."""
     scopes = F.explode(F.array(F.col(STATION).cast("string"), F.lit("network")))
-    rows = read_complete(spark, data_dir, ION_VIEW).select(scopes.alias("scope"), *SNA)
+    rows = read_series(spark, data_dir, SNA, required=ION_VIEW).select(scopes.alias("scope"), *SNA)
     planes = regression.fit_planes(rows, ["scope"], "no3", "nh4", "so4", min_rows=4)
     residual = F.col("no3") - regression.on_plane("nh4", "so4")
     return (
-        join_salted(rows, planes, ["scope"])
+        join_small(rows, planes, ["scope"])
         .groupBy(*planes.columns)
         .agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
         .select(F.col("scope").try_cast("bigint").alias(STATION), "n", "intercept", "b_nh4", "b_so4", "rmse")

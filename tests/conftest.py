@@ -3,7 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from aerosol_qc.models import neighbours, points, summary
+from aerosol_qc.models import classifiers, neighbours, points
 from aerosol_qc.operators import groups
 from aerosol_qc.session import build_session
 from tests import made_up
@@ -32,16 +32,23 @@ def odd_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
 
 
-@pytest.fixture(params=["in one task", "split over tasks"])
-def group_layout(request, monkeypatch):
-    """Run a test as usual, and again with limits so low that its stations are handled as huge ones would be."""
-    if request.param == "split over tasks":
+@pytest.fixture
+def split_groups(monkeypatch):
+    """A function that sets limits so low that the tests' stations are from then on handled as huge ones would be."""
+    def lower_limits():
         monkeypatch.setattr(groups, "SMALL_GROUP_ROWS", 100)
         monkeypatch.setattr(points, "SHARD_ROWS", (60, 120))
         monkeypatch.setattr(neighbours, "TILE_ROWS", 50)
-        monkeypatch.setattr(summary, "FIRST_SHARD_ROWS", 100)
-        monkeypatch.setattr(summary, "SUMMARY_POINTS", 80)
-        monkeypatch.setattr(summary, "MERGED_SHARDS", 2)
+        monkeypatch.setattr(classifiers, "BROADCAST_POINTS", 100)
+
+    return lower_limits
+
+
+@pytest.fixture(params=["in one task", "split over tasks"])
+def group_layout(request, split_groups):
+    """Run a test as usual, and again with `split_groups`."""
+    if request.param == "split over tasks":
+        split_groups()
 
 
 @pytest.fixture(scope="module")

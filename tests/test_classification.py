@@ -39,14 +39,22 @@ def test_neighbour_labels(spark, odd_dir, transfer, group_layout):
     assert_array_equal(result["prediction"], votes > 2)
 
 
-def test_svm_margins(spark, odd_dir, transfer, group_layout, monkeypatch):
-    monkeypatch.setattr(svm, "SUM_FAN_IN", 4)
+def test_svm_margins(spark, odd_dir, transfer, group_layout):
     result, margins = by_hour(classification.carbon_svm_labels(spark, odd_dir)), brute_force.svm_margins(*transfer)
     assert np.abs(result["margin"] - margins).mean() < 0.06
     assert_array_equal(result["prediction"], result["margin"] > 0)
     assert (result["prediction"] == (margins > 0)).mean() >= 0.98
 
 
+def test_steps_over_all_points_reach_the_margins_of_one_task(spark, odd_dir, split_groups, monkeypatch):
+    in_one_task = by_hour(classification.carbon_svm_labels(spark, odd_dir))
+    split_groups()
+    monkeypatch.setattr(svm, "SUM_FAN_IN", 4)
+    from_a_sample = by_hour(classification.carbon_svm_labels(spark, odd_dir, sample_rows=300))
+    assert (from_a_sample["margin"] - in_one_task["margin"]).abs().median() < 0.005
+    assert_array_equal(from_a_sample["prediction"], in_one_task["prediction"])
+
+
 def test_a_sole_training_label_is_always_predicted(spark, tmp_path):
     lines = [made_up.line(1, i, pm10=90.0, pm25=50.0, oc=30.0 + i, ec=2.0) for i in range(8)]
     normal_hour_elsewhere = made_up.line(2, 0, pm10=90.0, pm25=50.0, oc=5.0, ec=2.0)
@@ -78,7 +86,7 @@ def test_each_station_predicts_its_held_out_hours(spark, odd_dir, hours, tmp_pat
     assert_same_rows(classification.carbon_held_out_accuracy(spark, odd_dir), stored)
 
 
-def test_cross_station_validation(spark, odd_dir, hours, transfer, tmp_path):
+def test_cross_station_validation(spark, odd_dir, hours, transfer, tmp_path, group_layout):
     result = by_hour(classification.carbon_cross_station_validation(spark, odd_dir, str(tmp_path)))
     held_out = -(-len(transfer[0]) // 5)
     assert dict(result["role"].value_counts()) == {

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from aerosol_qc.models import lloyd, one_class
 from aerosol_qc.models.detectors import draw_subsets, pca_scores
 from aerosol_qc.models.points import Points
 from aerosol_qc.plans import outliers
@@ -80,6 +81,34 @@ def test_one_class_svm_finds_the_outliers_of_the_exact_machine(spark, odd_dir, g
     assert result.join(points).groupby(["stationcode", "oc", "ec"])["score"].nunique().max() == 1
 
 
+@pytest.mark.parametrize("spread", [1, 5])
+def test_one_class_svm_stays_exact_for_thousands_of_widely_spread_points(spread):
+    random = np.random.default_rng(0)
+    points = spread * random.lognormal(0, 0.6, (3000, 1)) * random.lognormal([2, 0.7], 0.3, (3000, 2))
+    found, exact = (pd.Series(score(points)) for score in (one_class.score_group, brute_force.one_class_svm))
+    assert brute_force.top_share(found, 0.1)[brute_force.top_share(exact, 0.1) == 1].mean() >= 0.99
+
+
+def test_clusters_are_the_same_in_one_task_and_over_many(spark, tmp_path, split_groups):
+    # The second station's points all lie in one coarse cell, so its clusters have to be split off step by step.
+    close = [made_up.line(2, i, pm10=9.0, pm25=8.0, oc=4 + i % 13 / 1e4, ec=1 + i % 7 / 1e5) for i in range(200)]
+    data_dir = made_up.write_tables(tmp_path, station_series=[*made_up.plausible_lines(1, range(3000), 0), *close])
+    in_one_task = outliers.cblof_outliers(spark, data_dir).toArrow()
+    split_groups()
+    assert_same_rows(outliers.cblof_outliers(spark, data_dir), in_one_task, tolerance=0)
+    assert in_one_task.group_by(["stationcode", "cluster"]).aggregate([]).num_rows == 16
+
+
+@pytest.mark.parametrize("module, limit, fit", [
+    (lloyd, "MAX_STEPS", lambda points: lloyd.fit_centres(points, 8, 0)),
+    (one_class, "STEPS_PER_CELL", one_class.score_group),
+])
+def test_a_model_that_has_not_settled_is_an_error(monkeypatch, module, limit, fit):
+    monkeypatch.setattr(module, limit, 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit(np.random.default_rng(0).normal(size=(50, 2)))
+
+
 def test_cblof(spark, odd_dir, group_layout):
     result, scores = by_hour(outliers.cblof_outliers(spark, odd_dir)), []
     for _, points in carbon_points(odd_dir).groupby(level=0):
@@ -141,6 +170,11 @@ def test_ion_ensemble_counts_the_labels_of_each_detector(ion_votes, odd_dir):
     assert 0 < scored["outlier"].mean() < 0.1
 
 
+def test_every_detector_votes_the_same_over_many_tasks(spark, ion_votes, odd_dir, split_groups):
+    split_groups()
+    pd.testing.assert_frame_equal(by_hour(outliers.ion_outlier_ensemble(spark, odd_dir)), ion_votes[0])
+
+
 def test_ion_ensemble_keeps_only_hours_voted_normal(ion_votes, odd_dir):
     result, folder = ion_votes
     assert_allclose(result["sna"], brute_force.hours(odd_dir, "SELECT stationcode, obs_time, sna FROM hours")["sna"])

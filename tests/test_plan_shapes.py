@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from aerosol_qc.plans import profiles, quality, readings, relations
+from aerosol_qc.plans import classification, profiles, quality, readings, relations
 
 
 def final_plan(frame) -> str:
@@ -25,6 +25,14 @@ def test_one_scan_and_nothing_in_a_single_task(spark, sample_dir, job):
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|InArrow", plan)
 
 
+@pytest.mark.parametrize("job", [classification.carbon_bayes_labels, relations.nitrate_regression])
+def test_measured_models_are_broadcast_and_the_rows_stay(spark, sample_dir, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(job(session, sample_dir))
+    assert "BroadcastExchange" in plan and not re.search("_salt|SortMergeJoin|ShuffledHashJoin", plan)
+
+
 def test_rows_are_windowed_by_station_month_and_read_only_needed_columns(spark, sample_dir):
     plan = final_plan(quality.sna_neighbour_spikes(spark, sample_dir))
     assert "ReadSchema: struct<time_text:string,stationcode:bigint,no3:double,so4:double,nh4:double>" in plan
