@@ -1,18 +1,20 @@
 """Keeping stored tables current as further readings and hour files are delivered."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import month_key
 from aerosol_qc.functions.values import positive
-from aerosol_qc.operators.assembly import accepted_readings, choose_methods, parameter_values
+from aerosol_qc.operators.assembly import accepted_readings, choose_own_methods, parameter_values
 from aerosol_qc.operators.series import with_month
 from aerosol_qc.operators.stations import station_spellings
 from aerosol_qc.plans.ingestion import delivered_hour_files
 from aerosol_qc.session import materialize, output_folder, scratch_folder
 from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.hour_files import parse_hour_files
-from aerosol_qc.sources.merging import MergedTable
+from aerosol_qc.sources.merging import BUCKET, MergedTable, with_bucket
 from aerosol_qc.sources.tables import read_catalog, read_series, read_table, table_path, write_table
 from aerosol_qc.species import COORDINATES, HOUR_KEY, MEASURES, MONTH
 
@@ -24,35 +26,39 @@ def upsert_late_readings(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The stored table `station_hours` keeps the largest value of every parameter, each carbon method included. Merging
     is thus a maximum, which neither the order of deliveries nor a replay can change, and a better method that
-    arrives late still wins. A later run merges only the deliveries that are new or have grown.
+    arrives late still wins. A later run lists the files of `readings`, and opens only the new or rewritten ones.
     """
-    readings, catalog = read_table(spark, data_dir, "readings"), read_catalog(spark, data_dir)
-    accepted = accepted_readings(readings, station_spellings(read_table(spark, data_dir, "station_list")), catalog)
+    catalog, stations = read_catalog(spark, data_dir), station_spellings(read_table(spark, data_dir, "station_list"))
+    path = table_path(output_folder(spark, output_dir), "station_hours")
+    merged_files, inbox = Folder(spark, f"{path}/_files"), Folder(spark, data_dir)
+    listed, known = read_table(spark, data_dir, "readings"), set(merged_files.names())
+    new_files = {version: file for file in listed.inputFiles() if (version := inbox.version(file)) not in known}
+    readings = spark.read.schema(listed.schema).parquet(*map(unquote, new_files.values()))
     values = [*parameter_values(catalog), F.max("received_at").alias("last_received")]
     arrival = month_key("received_at").alias("arrival")
-    delivered = with_month(accepted.groupBy(arrival, *HOUR_KEY).agg(*values))
-    path = table_path(output_folder(spark, output_dir), "station_hours")
-    table = MergedTable(spark, path, delivered.drop("arrival").schema, MONTH)
-
-    pending = {month: name for month, name in _delivery_names(readings).items() if not table.holds(name)}
-    if pending:
-        # Parquet scans cannot skip by a zone-less time, so one pass sorts all pending deliveries apart.
+    delivered = accepted_readings(readings, stations, catalog).groupBy(arrival, *HOUR_KEY).agg(*values)
+    delivered = with_bucket(with_month(delivered))
+    table = MergedTable(spark, path, delivered.drop("arrival").schema, [MONTH, BUCKET])
+    if new_files:
         scratch = Folder(spark, scratch_folder(spark))
-        split = write_table(delivered.where(F.col("arrival").isin(*pending)), scratch.path, "split", split_by="arrival")
-        for month, name in pending.items():
-            table.merge(split.where(F.col("arrival") == month).drop("arrival"), _keep_largest, name)
+        split = write_table(delivered, scratch.path, "split", split_by="arrival")
+        for month, name in _delivery_names(split).items():
+            if not table.holds(name):
+                table.merge(split.where(F.col("arrival") == month).drop("arrival"), _keep_largest, name)
         scratch.remove("split.parquet")
-    return choose_methods(table.read(), catalog, "station", keep=["last_received"])
+    for version in new_files:
+        merged_files.mark(version)
+    return choose_own_methods(table.read(), catalog, keep=["last_received"])
 
 
-def _delivery_names(readings: DataFrame) -> dict[str, str]:
-    """Each month of arrivals, in order, with a name that changes when further readings arrive in it."""
-    months = readings.groupBy(month_key("received_at")).agg(F.count("*"), F.max("received_at"))
-    return {month: f"{month}-{size}-rows-until-{last:%d-%H%M%S}" for month, size, last in sorted(months.collect())}
+def _delivery_names(deliveries: DataFrame) -> dict[str, str]:
+    """Each month of arrivals, in order, with a name that follows from its rows."""
+    months = deliveries.groupBy("arrival").agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))))
+    return {month: f"{month}-{checksum}" for month, checksum in sorted(months.collect())}
 
 
 def _keep_largest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    keys = [*HOUR_KEY, MONTH]
+    keys = [*HOUR_KEY, MONTH, BUCKET]
     largest = [F.expr(f"max(`{name}`) AS `{name}`") for name in stored.columns if name not in keys]
     return stored.unionByName(delivered).groupBy(*keys).agg(*largest)
 
@@ -66,12 +72,13 @@ def merge_hours_into_series(
     `delivery_dir`, by default the data folder. `origin` tells whether an hour of the first series was 'kept' or
     'replaced', or whether deliveries 'added' it, so merging a delivery again changes nothing.
     """
-    series = read_series(spark, data_dir, COORDINATES + MEASURES).withColumn("origin", F.lit("kept"))
-    table = MergedTable(spark, table_path(output_folder(spark, output_dir), "merged_series"), series.schema, MONTH)
+    series = with_bucket(read_series(spark, data_dir, COORDINATES + MEASURES)).withColumn("origin", F.lit("kept"))
+    path = table_path(output_folder(spark, output_dir), "merged_series")
+    table = MergedTable(spark, path, series.schema, [MONTH, BUCKET])
     table.load_once(series)
     delivered = parse_hour_files(delivered_hour_files(spark, delivery_dir or data_dir), read_catalog(spark, data_dir))
     delivered = delivered.withColumns({name: positive(name) for name in MEASURES}).drop("file_path")
-    table.merge(materialize(with_month(delivered)), _replace_hours)
+    table.merge(materialize(with_bucket(with_month(delivered))), _replace_hours)
     return table.read().select(*HOUR_KEY, "origin", *COORDINATES, *MEASURES)
 
 

@@ -9,32 +9,29 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import parse_hour_text
 from aerosol_qc.functions.rules import ions_balanced, verdict_counts
-from aerosol_qc.operators.assembly import (
-    assemble_hourly,
-    choose_methods,
-    conform_measures,
-    fill_grid,
-    months_with_readings,
-    pivot_months,
-)
+from aerosol_qc.functions.values import positive
+from aerosol_qc.operators import assembly
 from aerosol_qc.operators.joins import Lookup
 from aerosol_qc.operators.series import invalid_lines, series_from_lines, with_month
-from aerosol_qc.operators.stations import listed_stations, stations_from_readings
+from aerosol_qc.operators.stations import listed_stations, station_spellings, stations_from_readings
 from aerosol_qc.session import materialize, output_folder
 from aerosol_qc.sources import hour_files, station_files
+from aerosol_qc.sources.merging import MergedTable
 from aerosol_qc.sources.progress import run_steps
 from aerosol_qc.sources.sheets import read_station_list
 from aerosol_qc.sources.tables import (
     SCHEMAS,
     has_table,
+    months_with_readings,
     read_catalog,
-    read_partitions,
+    read_months,
+    read_readings,
     read_table,
     table_path,
     write_months,
     write_table,
 )
-from aerosol_qc.species import HOUR_KEY, MONTH, STATION, TIME
+from aerosol_qc.species import FAMILY_LABELS, HOUR_KEY, MEASURES, MONTH, STATION, TIME, Catalog
 
 __all__ = [
     "assemble_hour_files",
@@ -42,6 +39,7 @@ __all__ = [
     "load_station_series",
     "hour_files_to_series",
     "readings_to_series",
+    "merge_family_feeds",
     "readings_to_balance_report",
     "hour_file_header_audit",
 ]
@@ -54,11 +52,12 @@ def delivered_hour_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return hour_files.read_hour_files(spark, source_dir)
 
 
-def _stations_to_assemble(spark: SparkSession, data_dir: str, station_list: str | None) -> DataFrame:
+def _stations_for(readings: DataFrame, data_dir: str, station_list: str | None) -> DataFrame:
+    spark = readings.sparkSession
     if station_list is None:
         return read_table(spark, data_dir, "station_list")
     if station_list == "reporting":
-        return materialize(stations_from_readings(read_table(spark, data_dir, "readings")))
+        return materialize(stations_from_readings(readings))
     return read_station_list(spark, station_list)
 
 
@@ -74,24 +73,25 @@ def assemble_hour_files(
     """Turn raw readings into one wide file per hour that holds every listed station, and return what the files hold.
 
     `months` are `yyyyMM` and default to all that have readings. `station_list` is a CSV file to use in place of the
-    folder's table, or 'reporting' for all stations found in the readings. One pass over the readings stores
-    `parameter_hours`; each month then goes from there to `hour_files/yyyyMM`, and a stopped run resumes at its first
-    unfinished month.
+    folder's table, or 'reporting' for all stations found in those months. One pass over their readings stores
+    `hours_to_file`; the months then go from there to `hour_files/yyyyMM` side by side, and a stopped run resumes
+    with its unfinished months.
     """
-    folder = output_folder(spark, output_dir)
-    readings, catalog = read_table(spark, data_dir, "readings"), read_catalog(spark, data_dir)
-    stations = _stations_to_assemble(spark, data_dir, station_list)
-    months = months_with_readings(readings) if months is None else sorted(set(months))
-    pivoted = with_month(pivot_months(readings, stations, catalog, months, merge))
+    folder, catalog = output_folder(spark, output_dir), read_catalog(spark, data_dir)
+    readings = read_readings(spark, data_dir, months)
+    months = months_with_readings(spark, data_dir) if months is None else sorted(set(months))
+
+    def assemble() -> None:
+        stations = _stations_for(readings, data_dir, station_list)
+        hourly = assembly.assemble_hourly(readings, stations, catalog, months, method_scope, merge)
+        write_table(with_month(hourly), folder, "hours_to_file", split_by=MONTH)
 
     def write_month(month: str) -> None:
-        stored = read_partitions(spark, table_path(folder, "parameter_hours"), pivoted.schema, MONTH, [month])
-        hourly = fill_grid(stored, stations, catalog, [month], method_scope)
+        hourly = read_months(spark, folder, "hours_to_file", SCHEMAS["hourly_series"], [month])
         hour_files.write_hour_files(hourly, catalog, f"{folder}/hour_files", month)
 
-    steps = {"pivot": partial(write_table, pivoted, folder, "parameter_hours", split_by=MONTH)}
-    steps |= {month: partial(write_month, month) for month in months}
-    run_steps(spark, folder, "assemble_hour_files", steps, settings=[data_dir, station_list, method_scope, merge])
+    stages = [{"assemble": assemble}, {month: partial(write_month, month) for month in months}]
+    run_steps(spark, folder, "assemble_hour_files", stages, settings=[data_dir, station_list, method_scope, merge])
     return hour_files.read_complete_hour_files(spark, [f"{folder}/hour_files/{month}" for month in months])
 
 
@@ -130,11 +130,19 @@ def load_station_series(spark: SparkSession, source_dir: str, output_dir: str |
     return write_months(series_from_lines(lines), folder, "hourly_series")
 
 
+def _merge_into_series(hours: DataFrame, folder: str) -> DataFrame:
+    """Add rows to `hourly_series`, in place of those of the same station and hour, and return what it then holds."""
+    hours = with_month(hours).selectExpr(*HOUR_KEY, MONTH, *hour_files.NUMBERS)
+    table = MergedTable(hours.sparkSession, table_path(folder, "hourly_series"), hours.schema, [MONTH])
+    table.merge(materialize(hours), lambda stored, new: stored.join(new, list(HOUR_KEY), "left_anti").unionByName(new))
+    return table.read()
+
+
 def hour_files_to_series(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take an archive of hour files through station files into `hourly_series`, ready for analysis."""
-    folder = output_folder(spark, output_dir)
-    regroup_station_files(spark, source_dir, folder)
-    return load_station_series(spark, f"{folder}/{station_files.FOLDER}", folder)
+    """Merge an archive of hour files into `hourly_series`, ready for analysis; all other stored hours stay."""
+    rows = hour_files.parse_hour_files(delivered_hour_files(spark, source_dir), read_catalog(spark, source_dir))
+    series = rows.withColumns({name: positive(name) for name in MEASURES})
+    return _merge_into_series(series, output_folder(spark, output_dir))
 
 
 def readings_to_series(
@@ -146,14 +154,32 @@ def readings_to_series(
 ) -> DataFrame:
     """Take raw readings straight into `hourly_series`, for networks too large to go through text files.
 
-    Only hours with an accepted reading get a row, and by default each station keeps its own best carbon method.
+    Only hours with an accepted reading get a row, and by default each station keeps its own best carbon method. All
+    other stored hours stay.
+    """
+    stations, catalog = read_table(spark, data_dir, "station_list"), read_catalog(spark, data_dir)
+    accepted = assembly.accepted_readings(read_readings(spark, data_dir, months), station_spellings(stations), catalog)
+    measured = assembly.conform_measures(assembly.hourly_measures(accepted, catalog, method_scope))
+    located = Lookup(listed_stations(stations), [STATION]).join(measured)
+    return _merge_into_series(located, output_folder(spark, output_dir))
+
+
+def merge_family_feeds(
+    spark: SparkSession, data_dir: str, feed_dirs: Sequence[str] = (), months: Sequence[str] | None = None
+) -> DataFrame:
+    """Merge the feeds of particle mass, ions, carbon and metals into one row per station and hour that any of them has.
+
+    Each of `feed_dirs` is `FAMILY=FOLDER`, for a family whose readings are delivered apart from the data folder's.
     """
-    readings, catalog = read_table(spark, data_dir, "readings"), read_catalog(spark, data_dir)
-    pivoted = pivot_months(readings, read_table(spark, data_dir, "station_list"), catalog, months)
-    measured = conform_measures(choose_methods(pivoted, catalog, method_scope))
-    located = Lookup(listed_stations(read_table(spark, data_dir, "station_list")), [STATION]).join(measured)
-    series = with_month(located).selectExpr(*HOUR_KEY, MONTH, *hour_files.NUMBERS)
-    return write_months(series, output_folder(spark, output_dir), "hourly_series")
+    folders = dict.fromkeys(FAMILY_LABELS, data_dir) | dict(feed.split("=", 1) for feed in feed_dirs)
+    stations, catalog = station_spellings(read_table(spark, data_dir, "station_list")), read_catalog(spark, data_dir)
+
+    def feed(family: Catalog, folder: str) -> DataFrame:
+        accepted = assembly.accepted_readings(read_readings(spark, folder, months), stations, family)
+        return assembly.hourly_measures(accepted, family, "station")
+
+    families = {catalog.family(name): folder for name, folder in folders.items()}
+    return assembly.merge_feeds([feed(family, folder) for family, folder in families.items() if family.parameters])
 
 
 def readings_to_balance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -168,8 +194,9 @@ def readings_to_balance_report(spark: SparkSession, data_dir: str, output_dir: s
         return spark.read.schema(SCHEMAS["hourly_series"]).parquet(table_path(folder, name))
 
     def assemble() -> None:
-        readings, stations = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "station_list")
-        hourly = assemble_hourly(readings, stations, read_catalog(spark, data_dir), months_with_readings(readings))
+        readings, stations = read_readings(spark, data_dir), read_table(spark, data_dir, "station_list")
+        catalog, months = read_catalog(spark, data_dir), months_with_readings(spark, data_dir)
+        hourly = assembly.assemble_hourly(readings, stations, catalog, months)
         write_table(with_month(hourly), folder, "assembled_hours", split_by=MONTH)
 
     def regroup() -> None:
@@ -180,7 +207,7 @@ def readings_to_balance_report(spark: SparkSession, data_dir: str, output_dir: s
         counts = F.count("*").alias("n_hours"), *verdict_counts(ions_balanced())
         write_table(stored("assembled_series").groupBy(STATION, MONTH).agg(*counts), folder, "balance_report")
 
-    stages = {"assemble": assemble, "regroup": regroup, "check": check}
+    stages = [{"assemble": assemble}, {"regroup": regroup}, {"check": check}]
     run_steps(spark, folder, "readings_to_balance_report", stages, settings=[data_dir])
     return spark.read.parquet(table_path(folder, "balance_report"))
 

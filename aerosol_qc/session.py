@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+CONCURRENT_JOBS = 12
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -77,8 +79,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def side_by_side(spark: SparkSession, run: Callable, items: Collection) -> list:
+    """The result of `run` for each item, from threads, so that their Spark jobs overlap. All end before any raises."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        parts = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+    return [part.result() for part in parts]
+
+
 def union_side_by_side(spark: SparkSession, build: Callable[..., DataFrame], items: Collection) -> DataFrame:
-    """The union of one frame per item. They are built in threads, so that the jobs which building starts overlap."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        parts = [pool.submit(inheritable_thread_target(spark)(build), item) for item in items]
-        return reduce(DataFrame.unionByName, [part.result() for part in parts])
+    """The union of one frame per item, built `side_by_side`."""
+    return reduce(DataFrame.unionByName, side_by_side(spark, build, items))

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers don't offer, on any file system Hadoop knows."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,15 @@ class Folder:
     def _entry(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, for tasks that open it without Hadoop."""
+        return self._files.makeQualified(self._entry("")).toUri().toASCIIString()
+
+    def version(self, uri: str) -> str:
+        """A name for a file in this folder, as Spark lists it, that changes when the file is written again."""
+        status = self._files.getFileStatus(self._path_type(self._jvm.java.net.URI(uri)))
+        return hashlib.sha256(f"{uri} {status.getLen()} {status.getModificationTime()}".encode()).hexdigest()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._entry(name))
 
@@ -27,11 +38,15 @@ class Folder:
             paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(paths))
         return sorted("/".join(path.toString().split("/")[-depth:]) for path in paths)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._entry(""))
+
     def mark(self, name: str) -> None:
         """Leave an empty file as a marker."""
         self._files.create(self._entry(name)).close()
 
     def move(self, name: str, new_name: str) -> None:
+        self._files.mkdirs(self._entry(new_name).getParent())
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 

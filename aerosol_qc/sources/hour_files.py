@@ -3,7 +3,6 @@
 The headers of old files drift, so cells are bound by name and never by position.
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from aerosol_qc.functions.hours import hour_key, local_time, parse_hour_key
 from aerosol_qc.functions.values import SENTINEL, ColumnOrName, decode_sentinel, encode_sentinel, within
 from aerosol_qc.operators.ranking import top_k
 from aerosol_qc.sources.folders import Folder
-from aerosol_qc.sources.sheets import write_lines
+from aerosol_qc.sources.sheets import write_named_files
 from aerosol_qc.species import COORDINATES, FILE_LABELS, HOUR_KEY, MEASURES, STATION, TIME, Catalog
 
 FILE_NAME = "obs_com_%s.txt"
@@ -104,23 +103,10 @@ def audit_headers(files: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def write_hour_files(hourly: DataFrame, catalog: Catalog, folder: str, month: str) -> None:
-    """Replace a month's subfolder with one file per hour of `hourly`, each with the complete header."""
-    spark, target = hourly.sparkSession, f"{folder}/{month}"
+    """Write, or replace, one file per hour of `hourly` in a month's subfolder, each with the complete header."""
     line = F.concat_ws(",", STATION, *map(encode_sentinel, NUMBERS))
     lines = hourly.select(F.format_string(FILE_NAME, hour_key(TIME)).alias("file"), STATION, line.alias("line"))
-    write_lines(lines, target, file_column="file", order=STATION, header=expected_header(catalog))
-    _turn_partitions_into_files(Folder(spark, target))
-
-
-def _turn_partitions_into_files(just_written: Folder) -> None:
-    """Spark cannot name its files, so each partition, of which a month has at most 744, gives its name to its file."""
-    def rename(part: str) -> None:
-        partition = part.partition("/")[0]
-        just_written.move(part, partition.removeprefix("file="))
-        just_written.remove(partition)
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(rename, [part for part in just_written.names(depth=2) if part.startswith("file=")]))
+    write_named_files(lines, f"{folder}/{month}", order=STATION, header=expected_header(catalog))
 
 
 def read_complete_hour_files(spark: SparkSession, folders: list[str]) -> DataFrame:

@@ -2,36 +2,42 @@
 
 import hashlib
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+from aerosol_qc.session import side_by_side
 from aerosol_qc.sources.folders import Folder
 
 FINISHED = "_finished"
 
+Steps = Mapping[str, Callable[[], object]]
+
 logger = logging.getLogger(__name__)
 
 
-def run_steps(
-    spark: SparkSession, output_dir: str, job: str, steps: Mapping[str, Callable[[], object]], settings: Sequence = ()
-) -> None:
-    """Run named steps in order, leaving a marker after each.
+def run_steps(spark: SparkSession, output_dir: str, job: str, stages: Sequence[Steps], settings: Sequence = ()) -> None:
+    """Run stages in order and the named steps of each side by side, leaving a marker after every step.
 
     If the job's last run in this folder had the same steps and settings and stopped early, its finished steps are
     skipped. Otherwise all steps run again, so a step must replace its own output.
     """
-    runs = Folder(spark, f"{output_dir}/_progress/{job}")
+    runs, steps = Folder(spark, f"{output_dir}/_progress/{job}"), dict(ChainMap(*reversed(stages)))
     run = max(map(int, runs.names()), default=0)
     request = "_request-" + hashlib.sha256(repr([*steps, *settings]).encode()).hexdigest()
     if runs.exists(f"{run}/{FINISHED}") or not runs.exists(f"{run}/{request}"):
         run += 1
         runs.mark(f"{run}/{request}")
-    for name, step in steps.items():
+
+    def run_step(name: str) -> None:
         if runs.exists(f"{run}/{name}"):
             logger.info("%s: skipping %s, which an earlier attempt finished", job, name)
-            continue
+            return
         logger.info("%s: running %s", job, name)
-        step()
+        steps[name]()
         runs.mark(f"{run}/{name}")
+
+    for stage in stages:
+        side_by_side(spark, run_step, stage)
     runs.mark(f"{run}/{FINISHED}")

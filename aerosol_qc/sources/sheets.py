@@ -1,12 +1,19 @@
 """Headed UTF-8 CSV: exports for other teams, and the hand-kept lists."""
 
-from collections.abc import Mapping, Sequence
-
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosol_qc.operators.stations import station_number
 from aerosol_qc.session import shuffle_partitions
+from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.tables import replacing
 from aerosol_qc.species import COORDINATES, STATION
 
@@ -46,6 +53,37 @@ def write_lines(lines: DataFrame, path: str, file_column: str, order: str, heade
     writer.csv(path, header=header is not None, sep="\t", encoding="UTF-8")
 
 
+def _text_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The name and the joined lines of each run of rows that belong to one file."""
+    for batch in batches:
+        files = pc.run_end_encode(batch["file"])
+        texts = pc.binary_join(pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["line"]), "")
+        yield from zip(files.values.to_pylist(), (text.as_buffer() for text in texts))
+
+
+def write_named_files(lines: DataFrame, path: str, order: str, header: Sequence[str]) -> None:
+    """Write ordered, ready-made `line`s into the files that `file` names, which Spark's own writers cannot do.
+
+    A task writes each file under a hidden name and then renames it, so a lost or repeated task leaves no part of one.
+    """
+    target = Folder(lines.sparkSession, path).uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = FileSystem.from_uri(target)
+        for name, parts in groupby(_text_by_file(batches), itemgetter(0)):
+            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            with files.open_output_stream(unfinished) as stream:
+                stream.write(f"{','.join(header)}\n".encode())
+                stream.writelines(text for _, text in parts)
+            files.move(unfinished, f"{folder}/{name}")
+        yield from ()
+
+    Folder(lines.sparkSession, path).create()
+    in_files = lines.repartition(shuffle_partitions(lines.sparkSession), "file").sortWithinPartitions("file", order)
+    ended = in_files.select("file", F.concat("line", F.lit("\n")).alias("line"))
+    ended.mapInArrow(write, "file string").write.format("noop").mode("overwrite").save()
+
+
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """An export under the names and types of the frame it was made from. Only text can span lines."""
     has_text = "string" in dict(like.dtypes).values()

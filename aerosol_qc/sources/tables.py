@@ -1,25 +1,30 @@
 """The Parquet tables of a data folder, each stored as `NAME.parquet`, and their declared schemas."""
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerosol_qc.functions.chemistry import QUANTITIES, derived
-from aerosol_qc.functions.hours import in_span, months_of_span
+from aerosol_qc.functions.hours import in_span, month_key, month_span, months_of_span
 from aerosol_qc.operators.series import complete_rows, series_from_lines
 from aerosol_qc.session import apply_runtime_settings, materialize
 from aerosol_qc.sources.folders import Folder
 from aerosol_qc.species import COORDINATES, HOUR_KEY, MEASURES, MONTH, Catalog, Parameter, standard_catalog
 
 _NUMBERS = ", ".join(f"{name} double" for name in COORDINATES + MEASURES)
+_READINGS = (
+    "lst timestamp_ntz, stationcode string, parameterid bigint, value double, qccode bigint, received_at timestamp_ntz"
+)
 
+ARCHIVE = "monthly_readings"
 SCHEMAS = {
-    "readings": (
-        "lst timestamp_ntz, stationcode string, parameterid bigint, value double, qccode bigint, "
-        "received_at timestamp_ntz"
-    ),
+    "readings": _READINGS,
+    ARCHIVE: f"{_READINGS}, {MONTH} string",
     "hour_files": "file_path string, content string",
     "station_series": f"time_text string, stationcode bigint, {_NUMBERS}",
     "hourly_series": f"stationcode bigint, obs_time timestamp_ntz, {_NUMBERS}, month_key string",
@@ -110,15 +115,21 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>)) LIMIT 0")
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, keys: Sequence[str]) -> DataFrame:
-    """Those of the given partitions that a table has. Unlike a filter, this does not even list the others' files."""
+def read_folders(spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str]) -> DataFrame:
+    """Those of some partition folders that a table has. Unlike a filter, this does not even list the others' files."""
     table = Folder(spark, path)
-    folders = [f"{path}/{column}={key}" for key in keys if table.exists(f"{column}={key}")]
+    folders = [f"{path}/{partition}" for partition in partitions if table.exists(partition)]
     if not folders:
         return no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).selectExpr(*schema.names)
 
 
+def read_months(spark: SparkSession, folder: str, name: str, schema: str, months: Sequence[str]) -> DataFrame:
+    """Some months of a table that is split by month."""
+    partitions = [f"{MONTH}={month}" for month in sorted(set(months))]
+    return read_folders(spark, table_path(folder, name), StructType.fromDDL(schema), partitions)
+
+
 def _read_like(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """A table under the schema of the frame that it was written from, which also holds if the table is empty."""
     return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name)).selectExpr(*rows.columns)
@@ -135,14 +146,10 @@ def write_table(rows: DataFrame, folder: str, name: str, split_by: str | None =
     return _read_like(rows, folder, name)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions of a table that the rows fall in, and leave all others as they are."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
-
-
 def write_months(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the months of a table that the rows fall in, and return what the whole table now holds."""
-    replace_partitions(rows, table_path(folder, name), MONTH)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table_path(folder, name), mode="overwrite", partitionBy=MONTH)
     return _read_like(rows, folder, name)
 
 
@@ -152,7 +159,30 @@ def read_reading_archive(
     """The archived readings with `start <= lst < end`, or all of them. Only the months in range are opened."""
     if (start is None) != (end is None):
         raise ValueError("a time range needs both its start and its end")
-    path, schema = table_path(folder, "monthly_readings"), StructType.fromDDL(f"{SCHEMAS['readings']}, {MONTH} string")
     if start is None:
-        return spark.read.schema(schema).parquet(path)
-    return read_partitions(spark, path, schema, MONTH, months_of_span(start, end)).where(in_span("lst", start, end))
+        return read_table(spark, folder, ARCHIVE)
+    in_months = read_months(spark, folder, ARCHIVE, SCHEMAS[ARCHIVE], months_of_span(start, end))
+    return in_months.where(in_span("lst", start, end))
+
+
+def read_readings(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The readings of some `yyyyMM` months, or of all.
+
+    If the folder has the `monthly_readings` archive, only those months are opened. Otherwise `readings` is filtered.
+    """
+    archived = has_table(spark, data_dir, ARCHIVE)
+    if months is None:
+        return read_table(spark, data_dir, ARCHIVE if archived else "readings").drop(MONTH)
+    wanted = reduce(operator.or_, [in_span("lst", *month_span(month)) for month in months], F.lit(False))
+    if archived:
+        return read_months(spark, data_dir, ARCHIVE, SCHEMAS[ARCHIVE], months).drop(MONTH)
+    return read_table(spark, data_dir, "readings").where(wanted)
+
+
+def months_with_readings(spark: SparkSession, data_dir: str) -> list[str]:
+    """The calendar months in which anything was measured, in order. The archive tells them by its file names."""
+    if has_table(spark, data_dir, ARCHIVE):
+        files = read_table(spark, data_dir, ARCHIVE).inputFiles()
+        return sorted({file.split("/")[-2].removeprefix(f"{MONTH}=") for file in files})
+    months = read_table(spark, data_dir, "readings").select(month_key("lst")).distinct()
+    return sorted(month for (month,) in months.collect())

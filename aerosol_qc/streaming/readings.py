@@ -52,7 +52,7 @@ def follow_hourly_values(spark: SparkSession, data_dir: str, feed: Feed, output_
         return reduce_by(rows, [*keys, "measure"], {"value": "max", "n_readings": "sum"})
 
     view = StoredView("hourly_values", "readings", TIME, summarise, combine)
-    return view.follow(spark, feed, output_dir).drop(PERIOD)
+    return view.follow(spark, feed, output_dir)
 
 
 def follow_station_activity(spark: SparkSession, feed: Feed, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def follow_station_activity(spark: SparkSession, feed: Feed, output_dir: str | N
         return reduce_by(rows, [STATION, "obs_date"], sums | {"last_lst": "max"})
 
     view = StoredView("daily_activity", "readings", "obs_date", summarise, combine)
-    return view.follow(spark, feed, output_dir).drop(PERIOD)
+    return view.follow(spark, feed, output_dir)
 
 
 def follow_pm_jump_alerts(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ def follow_pm_jump_alerts(spark: SparkSession, data_dir: str, feed: Feed, output
         return largest.withColumns(pm25_jumps("pm25", "prev_pm25"))
 
     hours = StoredView("pm_jumps", "readings", TIME, summarise, combine).follow(spark, feed, output_dir)
-    return hours.where(F.col("by_rise") | F.col("by_change")).drop(PERIOD)
+    return hours.where(F.col("by_rise") | F.col("by_change"))
 
 
 def follow_ion_balance(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None = None) -> DataFrame:
@@ -114,13 +114,14 @@ def follow_ion_balance(spark: SparkSession, data_dir: str, feed: Feed, output_di
         return largest.withColumns({"balance": sna_balance(), "balance_ok": ions_balanced()})
 
     hours = StoredView("ion_balance", "readings", TIME, summarise, combine).follow(spark, feed, output_dir)
-    return complete_rows(hours, SNA).drop(PERIOD)
+    return complete_rows(hours, SNA)
 
 
 def follow_service_spells(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None = None) -> DataFrame:
     """Track the unbroken spells in which each family of a station's instruments delivers, and the outages between.
 
-    `service_spells` stores them cut at the ends of periods, so that a late reading revises only its own period.
+    `service_spells` holds them after every batch. Its state has them cut at the ends of periods, so that a late
+    reading revises only its own period there.
     """
     catalog = read_catalog(spark, data_dir)
     accept, keys = _acceptance(spark, data_dir, catalog), [STATION, "family"]
@@ -132,5 +133,8 @@ def follow_service_spells(spark: SparkSession, data_dir: str, feed: Feed, output
     def combine(rows: DataFrame) -> DataFrame:
         return merge_spells(rows, [*keys, PERIOD])
 
-    view = StoredView("service_spells", "readings", "first_hour", summarise, combine)
-    return join_across_periods(view.follow(spark, feed, output_dir), keys, PERIOD)
+    def publish(pieces: DataFrame) -> DataFrame:
+        return join_across_periods(pieces, keys, PERIOD)
+
+    view = StoredView("service_spells", "readings", "first_hour", summarise, combine, publish)
+    return view.follow(spark, feed, output_dir)

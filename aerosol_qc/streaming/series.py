@@ -12,7 +12,7 @@ from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.hour_files import parse_hour_files
 from aerosol_qc.sources.tables import read_catalog, table_path, write_table
 from aerosol_qc.species import CARBON_VIEW, HOUR_KEY, STATION, TIME
-from aerosol_qc.streaming.view import PERIOD, Feed, StoredView, reduce_by
+from aerosol_qc.streaming.view import Feed, StoredView, reduce_by
 
 __all__ = ["follow_hour_files", "follow_carbon_scores"]
 
@@ -25,7 +25,7 @@ def follow_hour_files(spark: SparkSession, data_dir: str, feed: Feed, output_dir
         summarise=lambda files: parse_hour_files(files, catalog),
         combine=lambda rows: top_k(rows, HOUR_KEY, ["file_path"], 1).drop("place"),
     )
-    return view.follow(spark, feed, output_dir).drop(PERIOD)
+    return view.follow(spark, feed, output_dir)
 
 
 def _stored_carbon_model(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -66,4 +66,4 @@ def follow_carbon_scores(spark: SparkSession, data_dir: str, feed: Feed, output_
         return days.withColumns({name: count.cast("bigint") for name, count in counts.items()})
 
     days = StoredView("carbon_alarms", "station_series", "obs_date", summarise, combine).follow(spark, feed, folder)
-    return days.drop(PERIOD, *[f"{name}_bits" for name in flags])
+    return days.drop(*[f"{name}_bits" for name in flags])

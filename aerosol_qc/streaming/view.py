@@ -11,7 +11,7 @@ from aerosol_qc.operators.groups import Transform
 from aerosol_qc.session import apply_runtime_settings, output_folder
 from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.hour_files import as_hour_files
-from aerosol_qc.sources.merging import MergedTable
+from aerosol_qc.sources.merging import BUCKET, MergedTable, with_bucket
 from aerosol_qc.sources.tables import SCHEMAS, table_path
 
 PERIOD = "period"
@@ -58,7 +58,9 @@ class StoredView:
     """A table that follows a stream.
 
     `summarise` reduces a batch to rows of the table, and `combine` reduces stored and new rows together; its result
-    must not depend on how the stream was cut into batches. The column `time` places a row in its period.
+    must not depend on how the stream was cut into batches. The column `time` places a row in its period. With
+    `publish`, these rows are only state, kept as `NAME_state`: each batch also updates the table itself with what
+    `publish` makes of all periods of the touched buckets of stations.
     """
 
     name: str
@@ -66,6 +68,7 @@ class StoredView:
     time: str
     summarise: Transform
     combine: Transform
+    publish: Transform | None = None
 
     def follow(self, spark: SparkSession, feed: Feed, output_dir: str | None) -> DataFrame:
         """Take in the feed from where the last run stopped, and return the stored table.
@@ -77,23 +80,32 @@ class StoredView:
             return self.summarise(batch).withColumn(PERIOD, PERIOD_KEYS[feed.period](self.time))
 
         def merge(batch: DataFrame, number: int) -> None:
-            table, summary = MergedTable(batch.sparkSession, path, schema, PERIOD), summarise(batch).persist()
+            summary, delivery = with_bucket(summarise(batch)).persist(), f"batch-{number}"
             try:
-                table.merge(summary, self._combine_with_stored, delivery=f"batch-{number}")
+                state.merge(summary, self._combine_with_stored, delivery=delivery)
+                if self.publish and not result.holds(delivery):
+                    touched = summary.select(BUCKET).distinct().collect()
+                    current = state.read().where(F.col(BUCKET).isin([bucket for (bucket,) in touched])).drop(BUCKET)
+                    result.revise(touched, lambda _: with_bucket(self.publish(current)), delivery)
             finally:
                 summary.unpersist()
 
-        path = table_path(output_folder(spark, output_dir), self.name)
+        folder = output_folder(spark, output_dir)
+        path = table_path(folder, f"{self.name}_state" if self.publish else self.name)
         _keep_period(Folder(spark, f"{path}/_stream/period"), feed.period)
         stream = feed.read(spark, self.source)
-        schema = self.combine(summarise(stream)).schema
+        combined = self.combine(summarise(stream))
+        result = state = MergedTable(spark, path, with_bucket(combined).schema, [PERIOD, BUCKET])
+        if self.publish:
+            schema = with_bucket(self.publish(combined)).schema
+            result = MergedTable(spark, table_path(folder, self.name), schema, [BUCKET])
         trigger = {"processingTime": f"{feed.poll_seconds} seconds"} if feed.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(merge).trigger(**trigger)
         writer.option("checkpointLocation", f"{path}/_stream/checkpoint").start().awaitTermination()
-        return MergedTable(spark, path, schema, PERIOD).read()
+        return result.read().drop(PERIOD, BUCKET)
 
     def _combine_with_stored(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return self.combine(stored.select(*new.columns).unionByName(new))
+        return with_bucket(self.combine(stored.select(*new.columns).unionByName(new).drop(BUCKET)))
 
 
 def _keep_period(record: Folder, period: str) -> None:

@@ -1,6 +1,6 @@
 """Merges into stored tables that are stopped, resumed and replayed."""
 
-import shutil
+import os
 
 import pytest
 
@@ -31,22 +31,38 @@ def test_upsert_resumes_and_takes_in_grown_deliveries(spark, odd_dir, tmp_path,
     assert_same_rows(result, run_sql(sql_definitions()["upsert_late_readings"], odd_dir))
 
 
+def test_upsert_opens_only_new_files_and_rewrites_only_their_stations(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path / "the data", station_list=[(code, None, None) for code in range(20)])
+    first, second = (tmp_path / f"the data/readings.parquet/{name}.parquet" for name in ("first", "second"))
+    made_up.write_rows(first, "readings", [made_up.reading(0, code, "so4", 1.0) for code in range(20)])
+    deliveries.upsert_late_readings(spark, data_dir, str(tmp_path))
+    before, written = set(tmp_path.glob("station_hours.parquet/month_key=*/*/part-*")), first.stat()
+
+    # The first delivery is deliberately corrupted, with its size and time kept, so that opening it again fails.
+    first.write_bytes(bytes(written.st_size))
+    os.utime(first, ns=(written.st_atime_ns, written.st_mtime_ns))
+    made_up.write_rows(second, "readings", [made_up.reading(0, 7, "so4", 2.0)])
+    for _ in range(2):
+        result = deliveries.upsert_late_readings(spark, data_dir, str(tmp_path))
+        assert dict(result.select("stationcode", "so4").collect()) == dict.fromkeys(range(20), 1) | {7: 2}
+    assert len(before) > 4 and sum(not part.exists() for part in before) == 1
+
+
 def test_a_stop_in_the_middle_of_an_overwrite_loses_nothing(spark, odd_dir, tmp_path, monkeypatch):
-    table, replace = tmp_path / "merged_series.parquet", merging.replace_partitions
+    table, move = tmp_path / "merged_series.parquet", merging.Folder.move
 
-    def lose_march_and_stop(rows, path, column):
-        if not (table / "month_key=201903").exists():
-            return replace(rows, path, column)
-        shutil.rmtree(table / "month_key=201903")
-        raise KeyboardInterrupt
+    def stop_once_a_partition_is_gone(folder, name, new_name):
+        if "first-load" not in name:
+            raise KeyboardInterrupt
+        move(folder, name, new_name)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(merging, "replace_partitions", lose_march_and_stop)
+        patch.setattr(merging.Folder, "move", stop_once_a_partition_is_gone)
         deliveries.merge_hours_into_series(spark, odd_dir, str(tmp_path))
-    november = sorted((table / "month_key=201811").iterdir())
+    november = sorted(table.glob("month_key=201811/*/part-*"))
     expected = run_sql(sql_definitions()["merge_hours_into_series"], odd_dir)
     assert_same_rows(deliveries.merge_hours_into_series(spark, odd_dir, str(tmp_path)), expected)
 
     again = deliveries.merge_hours_into_series(spark, odd_dir, str(tmp_path))
     assert_same_rows(again.drop("origin"), expected.drop("origin"))
-    assert sorted((table / "month_key=201811").iterdir()) == november
+    assert sorted(table.glob("month_key=201811/*/part-*")) == november

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 
 from aerosol_qc.plans import ingestion, profiles, quality, readings
 from aerosol_qc.sources import hour_files
-from aerosol_qc.sources.tables import read_reading_archive
+from aerosol_qc.sources.tables import months_with_readings, read_reading_archive
 from tests import made_up
 from tests.comparing import assert_same_rows
 from tests.made_up import hour, reading
@@ -33,11 +34,11 @@ def two_months(tmp_path):
 
 
 def test_from_readings_through_both_kinds_of_files_with_a_stop(spark, two_months, tmp_path, monkeypatch):
-    written, write, out = [], hour_files.write_hour_files, tmp_path / "out"
+    written, write, out = [], hour_files.write_hour_files, tmp_path / "out é"
 
     def stop_once_in_march(hourly, catalog, folder, month):
         written.append(month)
-        if written == ["201902", "201903"]:
+        if month == "201903" and written.count(month) == 1:
             raise KeyboardInterrupt
         write(hourly, catalog, folder, month)
 
@@ -45,7 +46,7 @@ def test_from_readings_through_both_kinds_of_files_with_a_stop(spark, two_months
     with pytest.raises(KeyboardInterrupt):
         ingestion.assemble_hour_files(spark, two_months, str(out))
     assembled = ingestion.assemble_hour_files(spark, two_months, str(out)).toArrow()
-    assert written == ["201902", "201903", "201903"]
+    assert sorted(written) == ["201902", "201903", "201903"]
     ingestion.assemble_hour_files(spark, two_months, str(out), months=["201902"])
     assert written[-1] == "201902" and len(list(out.glob("hour_files/*/[!_.]*"))) == (28 + 31) * 24
 
@@ -149,6 +150,47 @@ def test_archive_is_read_and_rewritten_by_month(spark, two_months, tmp_path):
     assert read_reading_archive(spark, out, datetime(2020, 1, 1), datetime(2020, 3, 1)).count() == 0
 
 
+def test_jobs_open_only_their_months_of_the_archive(spark, two_months):
+    jobs = [readings.qc_code_counts, readings.active_station_list, readings.station_activity_matrix]
+    jobs += [ingestion.readings_to_series, ingestion.assemble_hour_files]
+    made_up.write_tables(Path(two_months), qc_codes=[])
+    expected = [job(spark, two_months, months=["201903"]).toArrow() for job in jobs]
+    readings.archive_monthly_readings(spark, two_months, two_months)
+
+    # The raw table and February are deliberately corrupted, so that any read which opens them fails.
+    for part in [Path(two_months, "readings.parquet"), *Path(two_months).glob("*/month_key=201902/part-*")]:
+        part.write_text("no longer Parquet")
+    for job, rows in zip(jobs, expected):
+        assert rows.num_rows
+        assert_same_rows(job(spark, two_months, months=["201903"]), rows)
+    assert months_with_readings(spark, two_months) == ["201902", "201903"]
+
+
+def test_further_hours_leave_the_stored_series_alone(spark, tmp_path):
+    lines = [made_up.line(station, FEBRUARY + offset, pm25=5.0) for station in (11, 110) for offset in range(3)]
+    data_dir, out = made_up.write_tables(
+        tmp_path,
+        station_series=lines,
+        hour_files=[(f"obs_com_{hour(FEBRUARY + 2):%Y%m%d%H}.txt", "stationcode,PM25\n11,6\n12,7")],
+        readings=[reading(FEBRUARY, 110, "pm25", 8.0), reading(0, 110, "pm25", 9.0)],
+        station_list=[(110, None, None)],
+    ), str(tmp_path / "out")
+    ingestion.load_station_series(spark, data_dir, out)
+    ingestion.hour_files_to_series(spark, data_dir, out)
+    merged = ingestion.readings_to_series(spark, data_dir, out).sort("stationcode", "obs_time")
+    assert merged.select("stationcode", "pm25").collect() == [
+        (11, 5), (11, 5), (11, 6), (12, 7), (110, 8), (110, 5), (110, 5), (110, 9),
+    ]
+
+
+def test_an_hour_that_only_one_feed_has(spark, two_months, tmp_path):
+    ions = made_up.write_tables(tmp_path / "ions", readings=[reading(0, 11, "so4", 3.0), reading(5, 11, "no3", 4.0)])
+    merged = ingestion.merge_family_feeds(spark, two_months, [f"ion={ions}"]).where("stationcode = 11")
+    assert merged.sort("obs_time").select("obs_time", "pm25", "so4", "no3", "tl").collect() == [
+        (hour(FEBRUARY), 7.5, None, None, None), (hour(0), None, 3, None, 0.0005), (hour(5), None, None, 4, None),
+    ]
+
+
 def test_archive_refuses_readings_of_another_schema(spark, tmp_path):
     pq.write_table(pa.table({"lst": ["2019"], "value": [1.0]}), tmp_path / "readings.parquet")
     with pytest.raises(ValueError, match="lst is string, not timestamp_ntz; stationcode is missing"):

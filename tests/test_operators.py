@@ -52,7 +52,7 @@ def test_salt_spreads_identical_rows(spark):
     rows, table = spark.range(0, 8000, 1, 8).select(F.lit(1).alias("key")), spark.range(3).toDF("key").hint("merge")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        per_task = joins.join_salted(rows, table, ["key"], "inner").groupBy(F.spark_partition_id()).count().collect()
+        per_task = joins.join_salting_hot_keys(rows, table, ["key"]).groupBy(F.spark_partition_id()).count().collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(row[1] for row in per_task) == 8000 and max(row[1] for row in per_task) <= 3000
@@ -95,20 +95,22 @@ def test_split_is_exact_and_repeatable(spark, monkeypatch):
     assert set(with_other_seed["obs_time"]) != set(held_out["obs_time"])
 
 
-def test_separate_family_feeds_merge_into_the_single_feed_table(spark, odd_dir):
-    readings, station_list = read_table(spark, odd_dir, "readings"), read_table(spark, odd_dir, "station_list")
+def accepted(spark, data_dir, catalog):
+    listed = stations.station_spellings(read_table(spark, data_dir, "station_list"))
+    return assembly.accepted_readings(read_table(spark, data_dir, "readings"), listed, catalog)
+
 
+def test_separate_family_feeds_merge_into_the_single_feed_table(spark, odd_dir):
     def feed(catalog):
-        pivoted = assembly.pivot_months(readings, station_list, catalog, ["201903"])
-        return assembly.choose_methods(pivoted, catalog, "station")
+        return assembly.hourly_measures(accepted(spark, odd_dir, catalog), catalog, "station")
 
     assert_same_rows(assembly.merge_feeds([feed(CATALOG.family(name)) for name in FAMILY_LABELS]), feed(CATALOG))
 
 
 @pytest.mark.parametrize(("merge", "expected"), [("max", 5), ("min", 3), ("mean", 13 / 3), ("sum", 13)])
 def test_parallel_instruments_can_be_merged_in_other_ways(spark, odd_dir, merge, expected):
-    tables = read_table(spark, odd_dir, "readings"), read_table(spark, odd_dir, "station_list")
-    pivoted = assembly.pivot_months(*tables, CATALOG.only("so4"), ["201903"], merge)
+    sulfate = CATALOG.only("so4")
+    pivoted = assembly.hourly_measures(accepted(spark, odd_dir, sulfate), sulfate, "station", merge)
     assert pivoted.sort(F.desc("obs_time")).first() == (11, hour(40), pytest.approx(expected))
 
 

@@ -87,6 +87,7 @@ def test_a_late_reading_joins_two_spells(spark, odd_dir, inbox):
     def spells_after(*offsets):
         feed = inbox.deliver([reading(offset, 11, "so4", 1.0) for offset in offsets])
         spells = readings.follow_service_spells(spark, odd_dir, feed, inbox.output)
+        assert_same_rows(spark.read.parquet(f"{inbox.output}/service_spells.parquet").drop("station_bucket"), spells)
         return [row[2:] for row in spells.sort("first_hour").collect()]
 
     assert spells_after(0, 3, 4, 6, *range(20, 50), 51, 200) == [
