@@ -76,7 +76,8 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray, width: int) -> Stretch
 
 def _anchor_rows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per stretch. If an anchor is hot within a batch, one row tells the other batches and the rest scatter."""
-    for batch in rebatch(batches, "content"):
+    for rows in rebatch(batches, "content"):
+        batch = rows.take(np.unique_all(rows["slab"].to_numpy()).indices)
         stretches = find_stretches(*bytes_of(batch["content"]), width)
         _, first, group, sizes = np.unique_all(stretches.anchor)
         hot = sizes[group] >= HOT_IN_BATCH

@@ -8,6 +8,8 @@
 
 A hot anchor never gathers in one task. Its stretches are settled against their own batch, then against equal
 stretches, and what is still new is then dealt out window by window.
+
+The documents are read three times, and again if an executor is lost, so they should come from a stored table.
 """
 
 from collections.abc import Callable, Iterator
@@ -56,20 +58,22 @@ def _parts_of(rows: pa.RecordBatch, row: np.ndarray, skip: np.ndarray, length: n
     })
 
 
-def _origins(shard: pa.RecordBatch) -> np.ndarray:
-    """For each stretch, one number that orders its start among all bytes of the shard's documents."""
-    ids, hashes = (shard[name].to_numpy() for name in DOCUMENT_KEY)
-    order, documents = np.lexsort((hashes, ids)), np.empty(len(shard), np.int64)
-    documents[order] = owners(runs(ids[order], hashes[order]))
-    return documents << 32 | shard["start"].to_numpy()
+def _once_each(shard: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The stretches less those of repeated rows, and for each a number that orders its start in the corpus."""
+    columns = [shard[name].to_numpy() for name in (*DOCUMENT_KEY, "start", "stop")]
+    order = np.lexsort(columns[::-1])
+    ids, hashes, starts, stops = (column[order] for column in columns)
+    distinct = runs(ids, hashes, starts, stops)[:-1]
+    return shard.take(order[distinct]), (owners(runs(ids, hashes)) << 32 | starts)[distinct]
 
 
 def _settle(shard: pa.RecordBatch, width: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """Split stretches into spans that repeat earlier text of the shard, and stretches that are new so far."""
     if not len(shard):
         return shard, shard
+    shard, origins = _once_each(shard)
     data, offsets = bytes_of(shard["content"])
-    repeated = repeated_windows(data, offsets, _origins(shard), width)
+    repeated = repeated_windows(data, offsets, origins, width)
     window_offsets = offsets_of(np.diff(offsets) - width + 1)
     rows = owners(window_offsets)
     bounds = runs(rows, repeated)

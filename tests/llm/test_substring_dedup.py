@@ -76,6 +76,13 @@ def test_a_repeated_row_is_not_earlier_than_itself_and_null_ids_come_last(spark)
     assert all(len(row.kept) == (row.n_bytes if row.doc_id else 0) for row in result)
 
 
+def test_thousands_of_copies_with_one_id_or_with_many(spark):
+    first, second = made_up.prose(1, 60), made_up.prose(2, 60)
+    rows = [(0, first)] * 20_000 + [(doc_id, second) for doc_id in range(1, 20_000)]
+    result = substring_dedup.remove_repeated_bytes(made_up.documents(spark, rows)).groupBy("kept").count()
+    assert dict(result.collect()) == {first.encode(): 20_000, second.encode(): 1, b"": 19_998}
+
+
 def test_no_documents(spark):
     assert substring_dedup.remove_repeated_bytes(made_up.documents(spark, [])).collect() == []
 
