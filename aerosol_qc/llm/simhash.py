@@ -13,13 +13,14 @@ from xxhash import xxh64_intdigest
 from aerosol_qc.llm.components import connected_components
 from aerosol_qc.llm.corpus import DOCUMENT_KEY, Scratch, document_key, id_and_text, store, whole_row
 from aerosol_qc.llm.pigeonring import BITS, hamming_links
-from aerosol_qc.llm.ragged import lists, offsets_of, ranges, rebatch
+from aerosol_qc.llm.ragged import lists, offsets_of, owners, ranges, rebatch, runs
 from aerosol_qc.llm.words import split_words
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
-TEXT_BYTES_AT_ONCE = 2**17
+TEXT_BYTES_AT_ONCE = 2**18
+SHINGLES_AT_ONCE = 2**14
 
 
 def fingerprint_texts(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -30,10 +31,14 @@ def fingerprint_texts(texts: pa.Array, shingle_words: int) -> np.ndarray:
     widths = np.minimum(np.diff(offsets), shingle_words)
     counts = np.where(widths > 0, np.diff(offsets) - widths + 1, 0)
     first = ranges(offsets[:-1], counts)
-    spans = zip(word_starts[first].tolist(), (word_starts[first + np.repeat(widths, counts)] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(spaced[start:stop], SEED) for start, stop in spans], "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
-    votes = np.array([of_text.sum(axis=0, dtype=np.uint32) for of_text in np.split(bits, np.cumsum(counts)[:-1])])
+    starts, stops = word_starts[first], word_starts[first + np.repeat(widths, counts)] - 1
+    votes, text_of_shingle = np.zeros((len(texts), BITS), np.int64), owners(offsets_of(counts))
+    bounds = runs(text_of_shingle, np.arange(len(first)) // SHINGLES_AT_ONCE).tolist()
+    for some in map(slice, bounds, bounds[1:]):
+        shingles = map(slice, starts[some].tolist(), stops[some].tolist())
+        hashes = np.array([xxh64_intdigest(spaced[shingle], SEED) for shingle in shingles], "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
+        votes[text_of_shingle[some.start]] += bits.sum(axis=0, dtype=np.uint16)
     return np.packbits(2 * votes > counts[:, None]).view("<i8")
 
 
