@@ -12,36 +12,34 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aerosol_qc.llm.ragged import runs
+from aerosol_qc.llm.ragged import offsets_of, runs, sorting_order
 
 BLOCKS = "shard long, block binary"
-RECORDS_AT_ONCE = 2**19
+RECORDS_AT_ONCE = 2**20
+SHARDS_PER_TASK = 4
 
 
-def add_up(records: np.ndarray, key_rows: int) -> np.ndarray:
-    """One record per key, in the order of the keys."""
-    keys = records[:key_rows]
-    widths = [int(row.view(np.uint64).max(initial=0)).bit_length() for row in keys]
-    words, free = [], 0
-    for row, width in zip(keys.view(np.uint64), widths):
-        if words and width <= free:
-            words[-1], free = words[-1] << width | row, free - width
-        else:
-            words, free = [*words, row], 64 - width
-    order = np.argsort(words[0]) if len(words) == 1 else np.lexsort(words[::-1])
-    starts = runs(*(word[order] for word in words))[:-1]
-    totals = np.empty((len(records), len(starts)), np.int64)
-    np.take(keys, order[starts], axis=1, out=totals[:key_rows], mode="clip")
-    for counts, total in zip(records[key_rows:], totals[key_rows:]):
-        np.add.reduceat(counts[order], starts, out=total)
+def add_runs(records: np.ndarray | list[np.ndarray], key_rows: int) -> np.ndarray:
+    """One record for each run of records with equal keys."""
+    bounds = runs(*records[:key_rows])
+    totals = np.empty((len(records), len(bounds) - 1), np.int64)
+    for number, (row, total) in enumerate(zip(records, totals)):
+        total[:] = row[bounds[:-1]] if number < key_rows else np.diff(offsets_of(row)[bounds])
     return totals
 
 
+def add_up(records: np.ndarray | list[np.ndarray], key_rows: int) -> np.ndarray:
+    """One record per key, in the order of the keys."""
+    order = sorting_order(*records[:key_rows])
+    return add_runs([row[order] for row in records], key_rows)
+
+
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """The first row as differences; then each row byte plane by byte plane, each plane with its own entropy code."""
     records[0, 1:] = np.diff(records[0])
-    widths = [(int(top).bit_length() + 7) // 8 or 1 for top in records.view(np.uint64).max(axis=1)]
+    widths = [(top.bit_length() + 7) // 8 for top in records.view(np.uint64).max(axis=1).tolist()]
     planes = records.astype("<i8", copy=False).view(np.uint8).reshape(*records.shape, 8)
     stream, parts = compressor.compressobj(sum(widths) * records.shape[1]), [bytes(widths)]
     for row, width in zip(planes, widths):
@@ -53,17 +51,17 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 def _unpack(block: bytes, rows: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
     widths = block[:rows]
     planes = np.frombuffer(decompressor.decompress(block[rows:]), np.uint8).reshape(sum(widths), -1)
-    wide, first = np.zeros((rows, planes.shape[1], 8), np.uint8), 0
-    for row, width in zip(wide, widths):
-        row[:, :width], first = planes[first : first + width].T, first + width
+    wide = np.zeros((rows, planes.shape[1], 8), np.uint8)
+    for (row, byte), plane in zip(((row, byte) for row in range(rows) for byte in range(widths[row])), planes):
+        wide[row, :, byte] = plane
     records = wide.view("<i8")[..., 0]
     np.cumsum(records[0], out=records[0])
     return records
 
 
 def deal(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Sorted records as `BLOCKS`, by their shards."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    """Sorted records, none of them all zeros, as `BLOCKS`, by their shards."""
+    order = sorting_order(shards)
     bounds, compressor = runs(shards[order]), zstandard.ZstdCompressor(level=1)
     blocks = [_pack(records.take(order[start:stop], axis=1), compressor) for start, stop in zip(bounds, bounds[1:])]
     return pa.record_batch({"shard": shards[order[bounds[:-1]]], "block": pa.array(blocks, pa.binary())})
@@ -96,5 +94,5 @@ def sum_shards(
             yield finish(shard, _sum_blocks(map(itemgetter(1), of_shard), key_rows, key_rows + count_rows))
 
     every_shard = blocks.sparkSession.range(shards, numPartitions=1).selectExpr("id", "CAST(NULL AS binary)")
-    gathered = blocks.union(every_shard).repartition(shards, "shard").sortWithinPartitions("shard")
-    return gathered.mapInArrow(finish_each, schema)
+    gathered = blocks.union(every_shard).repartitionById(-(-shards // SHARDS_PER_TASK), F.col("shard").cast("int"))
+    return gathered.sortWithinPartitions("shard").mapInArrow(finish_each, schema)

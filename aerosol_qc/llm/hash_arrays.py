@@ -2,7 +2,7 @@
 
 A map is a folder with one Arrow file per shard, each written by the task that holds the shard. The keys of a shard are
 sorted, and their leading bits are replaced by a directory of where each prefix starts, so that only a tag of the
-following bits is stored. Rows repeat a lot, so an entry holds just the number of its row.
+following bits is stored. Rows repeat a lot, so an entry holds just the number of its row; row 0 is all zeros.
 """
 
 import math
@@ -42,7 +42,7 @@ class HashArrays:
     tag_bytes: int = 4
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys & 0xFFFFFFFF) * self.shards >> 32).astype(np.int64)
+        return (keys.astype(np.uint32) % self.shards).astype(np.int64)
 
     def split_keys(self, keys: np.ndarray, prefix_bits: int) -> tuple[np.ndarray, np.ndarray]:
         tags = keys << prefix_bits >> 64 - 8 * self.tag_bytes
@@ -50,17 +50,17 @@ class HashArrays:
 
     def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Store a shard's distinct keys and their columns. A task may do so again after a failure, or at once."""
-        order = np.argsort(keys)
         prefix_bits = max(math.ceil(math.log2(len(keys) / ENTRIES_PER_PREFIX + 1)), 1)
+        order = sorting_order(keys)
         prefixes, tags = self.split_keys(keys[order], prefix_bits)
-        distinct, codes = np.unique_inverse(hash_columns(values))
-        rows = np.zeros((len(distinct), self.columns), np.int64)
-        rows[codes] = values.T
+        coded = pa.array(hash_columns(values)).dictionary_encode()
+        codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        examples[codes] = np.arange(len(codes))
         arrays = {
             "directory": _narrow(np.searchsorted(prefixes, np.arange(2**prefix_bits + 1))),
             "tags": tags,
-            "codes": _narrow(codes)[order],
-            "rows": _narrow(rows.ravel()),
+            "codes": _narrow(codes + 1)[order],
+            "rows": _narrow(np.append(np.zeros(self.columns, np.int64), values[:, examples].T)),
         }
         content = pa.record_batch({name: lists(array, np.array([0, len(array)])) for name, array in arrays.items()})
         files, folder = FileSystem.from_uri(self.folder)
@@ -97,25 +97,24 @@ class MappedArrays:
         return rows[codes, column].astype(np.int64)
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The columns of values of the keys, with zeros for absent ones."""
-        values = np.zeros((len(keys), self._stored.columns), np.int64)
+        """The row of each key, or that of zeros if it is absent."""
         shards = self._stored.shard_of(keys)
         order = sorting_order(shards)
-        bounds = runs(shards[order])
-        for start, stop in zip(bounds[:-1], bounds[1:]):
-            asked = order[start:stop]
-            found, rows = self._search(int(shards[asked[0]]), keys[asked])
-            values[asked[found]] = rows
-        return values.T
-
-    def _search(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, shards, places = keys[order], shards[order], np.empty_like(order)
+        places[order], bounds = np.arange(len(order)), runs(shards).tolist()
+        found = [self._search(shards.item(start), keys[start:stop]) for start, stop in zip(bounds, bounds[1:])]
+        return np.concatenate(found).take(places, axis=0)
+
+    def _search(self, shard: int, keys: np.ndarray) -> np.ndarray:
         directory, tags, codes, rows = self._shard(shard)
         if not len(tags):
-            return np.zeros(len(keys), bool), rows
+            return rows.repeat(len(keys), axis=0)
         prefixes, wanted = self._stored.split_keys(keys, (len(directory) - 2).bit_length())
-        at, end = directory[prefixes].astype(np.int64), directory[prefixes + 1].astype(np.int64)
-        for power in reversed(range(int((end - at).max()).bit_length())):
-            ahead = at + (2**power - 1)
-            at += ((ahead < end) & (tags.take(ahead, mode="clip") < wanted)) << power
-        found = (at < end) & (tags.take(at, mode="clip") == wanted)
-        return found, rows[codes[at[found]]]
+        at = directory.take(prefixes).astype(np.int64)
+        sizes = directory.take(prefixes + 1) - at
+        for _ in range(int(sizes.max() - 1).bit_length()):
+            halves = sizes >> 1
+            sizes -= halves
+            at += halves * (tags.take(at + halves, mode="clip") <= wanted)
+        found = (sizes > 0) & (tags.take(at, mode="clip") == wanted)
+        return rows.take(codes.take(at, mode="clip") * found, axis=0)

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.llm.corpus import id_and_text, text_or_empty
 from aerosol_qc.llm.hash_arrays import HashArrays, MappedArrays
-from aerosol_qc.llm.ngram_counts import BEGIN, CONTEXT_COLUMNS, count_grams, count_words, ending_grams, tokenize
+from aerosol_qc.llm.ngram_counts import BEGIN, CONTEXT_COLUMNS, Tokens, count_grams, count_words, tokenize
 from aerosol_qc.llm.ragged import hash_columns, rebatch, sums
 from aerosol_qc.session import scratch_folder
 
 ORDER = 3
-GRAMS_PER_SHARD = 400_000
+GRAMS_PER_SHARD = 750_000
 TEXT_BYTES_PER_WORD_SHARD = 2**25
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 UNIGRAM_PSEUDO_COUNT = 0.5
@@ -91,18 +91,24 @@ def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageMo
     return LanguageModel(vocabulary, tables, tokens, words, discounts, np.append(tallies[0][:3], tallies[0][3:].sum()))
 
 
-def _probabilities(model: LanguageModel, tables: list[MappedArrays], ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """From the uniform distribution up, each order keeps its discounted counts and gives the rest to the one below."""
-    probability = np.full(len(ids), 1 / (model.words + 1))
-    grams, context = ending_grams(ids, places, len(tables)), model.empty_context[:, None]
-    for order, (table, discounts) in enumerate(zip(tables, model.discounts), 1):
-        values = table.lookup(hash_columns(grams[-order:]))
-        total, ones, twos, more = context
-        given_up = discounts[1] * ones + discounts[2] * twos + discounts[3] * more
-        mass = values[0] - discounts.take(values[0], mode="clip") + given_up * probability
-        np.divide(mass, total, out=probability, where=total > 0)
-        context = np.roll(values[1:], 1, axis=1)
-        context[:, places == 0] = table.lookup(hash_columns(np.full((order, 1), BEGIN)))[1:]
+def _interpolate(lower: np.ndarray, counts: np.ndarray, context: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """An order keeps its discounted counts and gives the rest to the one below, or all if the context is unseen."""
+    total, ones, twos, more = context.T
+    unseen = total == 0
+    given_up = discounts[1] * ones + discounts[2] * twos + discounts[3] * more + unseen
+    return (counts - discounts[np.minimum(counts, 3).astype(np.int64)] + given_up * lower) / (total + unseen)
+
+
+def _probabilities(model: LanguageModel, tables: list[MappedArrays], tokens: Tokens, ids: np.ndarray) -> np.ndarray:
+    """The probability of each token, given the ids of the distinct ones. Below the first order all words are equal."""
+    rows, uniform = tables[0].lookup(hash_columns([ids])), np.full(len(ids), 1 / (model.words + 1))
+    probability = _interpolate(uniform, rows[:, 0], model.empty_context, model.discounts[0])[tokens.codes]
+    rows, grams = rows.take(tokens.codes, axis=0), tokens.ending_grams(ids[tokens.codes], len(tables))
+    for order in range(2, len(tables) + 1):
+        opening = tables[order - 2].lookup(hash_columns(np.full((order - 1, 1), BEGIN)))
+        contexts = tokens.before(rows.astype(np.result_type(rows, opening), copy=False), opening)
+        rows = tables[order - 1].lookup(hash_columns(grams[-order:]))
+        probability = _interpolate(probability, rows[:, 0], contexts[:, 1:], model.discounts[order - 1])
     return probability
 
 
@@ -111,13 +117,14 @@ def _score_rows(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iter
     smoothed_tokens = model.tokens + UNIGRAM_PSEUDO_COUNT * (model.words + 1)
     for batch in rebatch(batches, "text"):
         tokens = tokenize(batch["text"])
-        ids, counts = (column[tokens.codes] for column in vocabulary.lookup(tokens.hashes))
+        ids, counts = vocabulary.lookup(tokens.hashes).T.astype(np.int64, order="C")
+        unigram_scores = np.log10((counts + UNIGRAM_PSEUDO_COUNT) / smoothed_tokens)
         yield pa.record_batch({
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(tokens.offsets),
-            "n_known": sums(counts > 0, tokens.offsets),
-            "unigram_score": sums(np.log10((counts + UNIGRAM_PSEUDO_COUNT) / smoothed_tokens), tokens.offsets),
-            "score": sums(np.log10(_probabilities(model, tables, ids, tokens.places())), tokens.offsets),
+            "n_known": sums((counts > 0)[tokens.codes], tokens.offsets),
+            "unigram_score": sums(unigram_scores[tokens.codes], tokens.offsets),
+            "score": sums(np.log10(_probabilities(model, tables, tokens, ids)), tokens.offsets),
         })
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosol_qc.llm.corpus import releasing_shuffles
-from aerosol_qc.llm.counting import BLOCKS, add_up, deal, sum_shards
+from aerosol_qc.llm.counting import BLOCKS, add_runs, add_up, deal, sum_shards
 from aerosol_qc.llm.hash_arrays import HashArrays, MappedArrays
-from aerosol_qc.llm.ragged import hash_columns, ranges, rebatch
+from aerosol_qc.llm.ragged import hash_columns, rebatch
 from aerosol_qc.llm.words import code_words, hash_strings
 
 UNKNOWN, BEGIN, FIRST_WORD = 0, 1, 2
@@ -33,9 +33,15 @@ class Tokens(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
-    def places(self) -> np.ndarray:
-        """For each token, the number of tokens before it in its text."""
-        return ranges(np.zeros_like(self.offsets[1:]), np.diff(self.offsets))
+    def before(self, values: np.ndarray, first: np.ndarray | int) -> np.ndarray:
+        """For each token the value of the token before it, or `first` at the beginning of a text."""
+        shifted = np.roll(values, 1, axis=0)
+        shifted[self.offsets[:-1]] = first
+        return shifted
+
+    def ending_grams(self, ids: np.ndarray, order: int) -> list[np.ndarray]:
+        """Word by word, the n-gram that ends with each token. Before a text stand as many `BEGIN` as it takes."""
+        return [*self.ending_grams(self.before(ids, BEGIN), order - 1), ids] if order > 1 else [ids]
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -44,15 +50,10 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(np.append(hash_strings(words.distinct), END_HASH), codes, words.offsets + np.arange(len(texts) + 1))
 
 
-def ending_grams(ids: np.ndarray, places: np.ndarray, order: int) -> list[np.ndarray]:
-    """Word by word, the n-gram that ends with each token. Before a text stand as many `BEGIN` as it takes."""
-    return [np.where(places >= back, np.roll(ids, back), BEGIN) for back in reversed(range(order))]
-
-
 def _word_blocks(vocabulary: HashArrays, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rebatch(batches, "text"):
         tokens = tokenize(batch["text"])
-        records = add_up(np.stack([tokens.hashes.view(np.int64), np.bincount(tokens.codes)]), 1)
+        records = add_up([tokens.hashes.view(np.int64), np.bincount(tokens.codes)], 1)
         yield deal(records, vocabulary.shard_of(records[0].view(np.uint64)))
 
 
@@ -78,31 +79,28 @@ def _gram_blocks(
     words = MappedArrays(vocabulary)
     for batch in rebatch(batches, "text"):
         tokens = tokenize(batch["text"])
-        ids = words.lookup(tokens.hashes)[0][tokens.codes]
-        records = add_up(np.stack([*ending_grams(ids, tokens.places(), order), np.ones_like(ids)]), order)
+        ids = words.lookup(tokens.hashes)[:, 0].astype(np.int64)[tokens.codes]
+        records = add_up([*tokens.ending_grams(ids, order), np.ones(len(ids), np.int8)], order)
         yield deal(records, table.shard_of(hash_columns(records[:order])))
 
 
-def _shorter_grams(records: np.ndarray, order: int) -> np.ndarray:
-    """What distinct n-grams add to the records of their contexts and of their suffixes."""
-    grams, counts = records[:order], records[order]
-    shorter = np.zeros((order - 1 + CONTEXT_COLUMNS, 2, len(counts)), np.int64)
-    contexts, suffixes = shorter[:, 0], shorter[:, 1]
-    contexts[: order - 1], suffixes[: order - 1] = grams[:-1], grams[1:]
-    contexts[order:] = [counts, counts == 1, counts == 2, counts > 2]
-    suffixes[order - 1] = np.where(grams[1] == BEGIN, counts, counts > 0)
-    # An n-gram with a second BEGIN only stands in for a shorter one.
-    contexts[order:, grams[1] == BEGIN] = 0
-    return add_up(shorter.reshape(len(shorter), -1), order - 1)
+def _shorter_grams(records: np.ndarray, stored: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """What sorted, distinct n-grams add to the records of their suffixes, and the stored ones to their contexts'."""
+    weights = np.where(records[1] == BEGIN, records[order], records[order] > 0)
+    yield np.pad(add_up([*records[1:order], weights], order - 1), [(0, CONTEXT_COLUMNS - 1), (0, 0)])
+    counts = stored[order]
+    followers = [counts, counts == 1, counts == 2, counts > 2]
+    yield add_runs([*stored[: order - 1], np.zeros(len(counts), bool), *followers], order - 1)
 
 
 def _store_grams(tables: list[HashArrays], order: int, shard: int, records: np.ndarray) -> pa.RecordBatch:
-    stored = records if order == 1 else records[:, records[1] != BEGIN]
+    """An n-gram with a second `BEGIN` only stands in for a shorter one, and is not stored."""
+    stored = records if order == 1 else records.compress(records[1] != BEGIN, axis=1)
     tables[order - 1].write(shard, hash_columns(stored[:order]), stored[order:])
     if order == 1:
         return deal(records[:, :0], records[0, :0])
-    shorter = _shorter_grams(records, order)
-    return deal(shorter, tables[order - 2].shard_of(hash_columns(shorter[: order - 1])))
+    below, parts = tables[order - 2], _shorter_grams(records, stored, order)
+    return pa.concat_batches([deal(part, below.shard_of(hash_columns(part[: order - 1]))) for part in parts])
 
 
 def count_grams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> None:

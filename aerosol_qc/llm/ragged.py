@@ -7,10 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 2 * 2**20
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:
@@ -43,19 +46,35 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return totals
 
 
-def sorting_order(keys: np.ndarray) -> np.ndarray:
-    """An order that sorts non-negative integers. Where key and index fit one word, a plain sort finds it faster."""
-    index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
-        return np.argsort(keys)
-    packed = keys.astype(np.int64) << index_bits | np.arange(len(keys))
-    packed.sort()
-    return packed & (1 << index_bits) - 1
+def sorting_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order that sorts rows of 64-bit integers, taken as unsigned.
+
+    A plain sort is several times faster than `argsort`, so the rows are sorted in digits, from the last, that fit into
+    one word with their index.
+    """
+    index_bits, digits, used = len(columns[0]).bit_length(), [], 64
+    for column in reversed(columns):
+        rest = column.view(np.uint64)
+        bits = int(rest.max(initial=1)).bit_length()
+        while bits > 0:
+            if used == 64:
+                digits, used = [*digits, np.uint64(0)], index_bits
+            taken = min(bits, 64 - used)
+            digits[-1], used, bits = digits[-1] | rest << used, used + taken, bits - taken
+            rest = rest >> taken if bits else rest
+    order = None
+    for digit in digits:
+        packed = digit if order is None else digit[order]
+        packed |= np.arange(len(packed), dtype=np.uint64)
+        packed.sort()
+        packed &= (1 << index_bits) - 1
+        order = packed.view(np.int64) if order is None else order[packed.view(np.int64)]
+    return order
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """A well-mixed, invertible 64-bit hash of integers: the output function of SplitMix64."""
-    mixed = numbers.astype(np.uint64) + 0x9E3779B97F4A7C15
+    mixed = numbers.astype(np.uint64) + GOLDEN_RATIO
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed ^= mixed >> shift
         mixed *= factor
@@ -63,11 +82,11 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """One 64-bit hash for each row of some integer columns."""
+    """One 64-bit hash for each row of some columns of 64-bit integers."""
     hashes = np.uint64(0)
     for column in columns:
-        hashes = scramble(hashes + column.astype(np.uint64))
-    return hashes
+        hashes = hashes * GOLDEN_RATIO + column.view(np.uint64)
+    return scramble(hashes)
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
