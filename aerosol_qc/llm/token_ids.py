@@ -1,5 +1,6 @@
 """Token ids of many texts from a `tokenizers` file, paying for each distinct word once where the tokenizer allows."""
 
+import os
 import string
 
 import numpy as np
@@ -12,32 +13,37 @@ from aerosol_qc.llm.words import code_words
 
 REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 256
-CLOSING_MARKS = b".,;:!?"
 
-# Words of several kinds, with every closing mark and every kind of ASCII white space.
-SPACING_PROBE = " It's  a\ttest, or; is: it?! No...\n12 .\r\n- e\x0b́x\x0cEND "
+# Words of several kinds and cases, with every kind of ASCII white space.
+SPACING_PROBE = " It's  a\tTest, or; is: it?! No...\n12 .\r\n- e\x0b\u0301x\x0cEND a_b c-d e(f) g#1"
 
 
-def _detach_marks(texts: pa.Array) -> pa.Array:
-    """Put a space between a letter and a closing mark, so that "word", "word," and "word." are one word."""
+def _detach_marks(texts: pa.Array, marks: set[str]) -> pa.Array:
+    """Put a space between a letter and a mark after it, so that "word", "word," and "word." are one word."""
     data, offsets = bytes_of(texts)
-    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in CLOSING_MARKS])) + 1
-    marks = marks[np.isin(data[marks - 1], list(string.ascii_letters.encode()))]
-    return binaries(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)).view(pa.string())
+    kinds = np.frombuffer(data.tobytes().translate(bytes(
+        (chr(byte) in string.ascii_letters) + 2 * (chr(byte) in marks) for byte in range(256)
+    )), np.uint8)
+    gaps = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+    return binaries(np.insert(data, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets)).view(pa.string())
 
 
 class TextEncoder:
     """Encodes texts as the tokenizer does without special tokens.
 
-    A tokenizer that marks word ends and drops white space encodes each word alone. For such a one, the ids of a
-    bounded number of words are remembered.
+    A tokenizer that marks word ends and drops white space and case encodes each word alone. For such a one, the ids
+    of a bounded number of words are remembered.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, on which the tokenizer's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._marks = set(string.punctuation).difference("'", *added)
         self._word_by_word = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
@@ -55,8 +61,10 @@ class TextEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        words = code_words(_detach_marks(texts))
-        occurrences = self._ids_of_words(words.distinct).take(words.codes)
+        words = code_words(_detach_marks(texts, self._marks))
+        spelled = words.distinct
+        lowered = pc.if_else(pc.utf8_is_alpha(spelled), pc.ascii_lower(spelled), spelled).dictionary_encode()
+        occurrences = self._ids_of_words(lowered.dictionary).take(lowered.indices.take(words.codes))
         return np.split(occurrences.flatten().to_numpy(), occurrences.offsets.to_numpy()[words.offsets[1:-1]])
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
