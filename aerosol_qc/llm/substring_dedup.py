@@ -164,10 +164,13 @@ def _with_spans(keyed: DataFrame, documents: DataFrame, width: int) -> DataFrame
 
 def _between_spans(content: Column, spans: Column, cut: Callable[..., Column]) -> Column:
     """What `cut(content, start, stop)` gives for the gaps that the spans leave, joined."""
-    starts = F.array_prepend(spans["stop"], 0)
-    stops = F.concat(spans["start"], F.array(F.length(content)))
-    gaps = F.zip_with(starts, stops, lambda start, stop: cut(content, start.cast("int"), stop.cast("int")))
-    return F.array_join(gaps.cast("array<string>"), "")
+
+    def gaps(whole: Column) -> Column:
+        starts, stops = F.array_prepend(spans["stop"], 0), F.concat(spans["start"], F.array(F.length(whole)))
+        return F.zip_with(starts, stops, lambda start, stop: cut(whole, start.cast("int"), stop.cast("int")))
+
+    # As the argument of a lambda, the content is computed once and not copied again for every gap.
+    return F.array_join(F.transform(F.array(content), gaps)[0].cast("array<string>"), "")
 
 
 def _bytes_between(content: Column, start: Column, stop: Column) -> Column:
