@@ -5,6 +5,8 @@ texts, repeated rows and further columns are treated as `aerosol_qc.llm` describ
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from aerosol_qc.llm import packing, quality, simhash, substring_dedup
 from aerosol_qc.llm.corpus import releasing_shuffles
 from aerosol_qc.llm.tables import PACKING_TOKENIZER, read_corpus_table, tokenizer_file, trusted_ids
 from aerosol_qc.session import build_session, output_folder
-from aerosol_qc.sources.tables import table_path
+from aerosol_qc.sources.progress import run_steps
+from aerosol_qc.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,14 +49,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to a folder's documents. Each writes a new table of its name, which the next one reads."""
-    folder, docs = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
+    """Apply the stages to a folder's documents. Each stores a table of its name, which the next one reads.
+
+    A stopped run into the same `output_dir` skips the stages that it had finished.
+    """
+    folder = output_folder(spark, output_dir)
+    tables = [(sf_dir, "documents"), *[(folder, name) for name, _ in STAGES]]
+
+    def run_stage(name: str, stage: Callable[..., DataFrame], source: tuple[str, str]) -> None:
+        result = stage(spark, read_corpus_table(spark, *source), sf_dir)
         with releasing_shuffles(spark):
-            result.write.parquet(table_path(folder, name))
-        docs = read_corpus_table(spark, folder, name)
-    return docs
+            write_table(result, folder, name)
+
+    steps = [{name: partial(run_stage, name, stage, source)} for (name, stage), source in zip(STAGES, tables)]
+    run_steps(spark, folder, "corpus_pipeline", steps, settings=[sf_dir])
+    return read_corpus_table(spark, *tables[-1])
 
 
 if __name__ == "__main__":
