@@ -1,5 +1,7 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Mapping
@@ -52,14 +54,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes with the process.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="aerosol-qc-"))
+        if not configured:
+            configured = temporary = tempfile.mkdtemp(prefix="aerosol-qc-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 
