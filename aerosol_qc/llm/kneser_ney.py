@@ -4,9 +4,10 @@ Every n-gram of the training texts is counted in Spark (`ngram_counts`) and none
 through one machine: tasks write them as sorted hash arrays, and the tasks that score memory-map those.
 """
 
-import os
+import json
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -18,9 +19,11 @@ from aerosol_qc.llm.corpus import id_and_text, text_or_empty
 from aerosol_qc.llm.hash_arrays import HashArrays, MappedArrays
 from aerosol_qc.llm.ngram_counts import BEGIN, CONTEXT_COLUMNS, Tokens, count_grams, count_words, tokenize
 from aerosol_qc.llm.ragged import hash_columns, rebatch, sums
-from aerosol_qc.session import scratch_folder
+from aerosol_qc.session import output_folder
+from aerosol_qc.sources.folders import Folder
 
 ORDER = 3
+MANIFEST = "model.json"
 GRAMS_PER_SHARD = 750_000
 TEXT_BYTES_PER_WORD_SHARD = 2**25
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -39,6 +42,16 @@ class LanguageModel:
     empty_context: np.ndarray
 
 
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that was last trained into a folder."""
+    fields = json.loads(spark.read.text(f"{folder}/{MANIFEST}").first()[0])
+    vocabulary, *tables = (HashArrays(**arrays) for arrays in (fields["vocabulary"], *fields["tables"]))
+    numbers = map(np.array, (fields["discounts"], fields["empty_context"]))
+    for arrays in (vocabulary, *tables):
+        arrays.share(spark)
+    return LanguageModel(vocabulary, tables, fields["tokens"], fields["words"], *numbers)
+
+
 def estimate_discounts(with_count: np.ndarray) -> np.ndarray:
     """The discounts from the numbers of n-grams with counts 1 to 4; fixed ones if those are too few or odd."""
     if with_count.all():
@@ -64,8 +77,8 @@ def _tally(spark: SparkSession, table: HashArrays) -> np.ndarray:
     return np.array(tallies.groupBy().sum().first())
 
 
-def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageModel:
-    """Count a model of all rows' texts into a new folder under `spark.checkpoint.dir`.
+def train_language_model(documents: DataFrame, order: int = ORDER, folder: str | None = None) -> LanguageModel:
+    """Count a model of all rows' texts into a folder, by default a new one under `spark.checkpoint.dir`.
 
     Tokens are the words between ASCII white space, with A to Z lowered, and one end token per text. Repeated rows
     count each time. A model of no rows knows only the unknown word, and gives every text the probability one.
@@ -73,8 +86,8 @@ def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageMo
     if order < 1:
         raise ValueError("the order of a language model is at least one")
     spark, texts = documents.sparkSession, documents.select(text_or_empty().alias("text"))
-    folder = scratch_folder(spark)
-    prefix = f"{folder}/{os.path.basename(folder)}"
+    folder = output_folder(spark, folder)
+    prefix = f"{Folder(spark, folder).uri()}/{uuid.uuid4().hex}"
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     vocabulary = HashArrays(f"{prefix}-words", text_bytes // TEXT_BYTES_PER_WORD_SHARD + 1, columns=2, tag_bytes=8)
     tokens, words = count_words(texts, vocabulary)
@@ -88,7 +101,11 @@ def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageMo
         table.share(spark)
     tallies = [_tally(spark, table) for table in tables]
     discounts = np.array([estimate_discounts(tally[1:5]) for tally in tallies])
-    return LanguageModel(vocabulary, tables, tokens, words, discounts, np.append(tallies[0][:3], tallies[0][3:].sum()))
+    empty_context = np.append(tallies[0][:3], tallies[0][3:].sum())
+    model = LanguageModel(vocabulary, tables, tokens, words, discounts, empty_context)
+    manifest = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model), default=np.ndarray.tolist)))
+    manifest.write.mode("overwrite").text(f"{folder}/{MANIFEST}")
+    return model
 
 
 def _interpolate(lower: np.ndarray, counts: np.ndarray, context: np.ndarray, discounts: np.ndarray) -> np.ndarray:

@@ -64,13 +64,14 @@ def test_the_plain_model_is_a_distribution():
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_match_the_plain_model_over_many_shards(spark, monkeypatch, order):
+def test_scores_match_the_plain_model_over_many_shards(spark, monkeypatch, tmp_path, order):
     monkeypatch.setattr(kneser_ney, "GRAMS_PER_SHARD", 2000)
     monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_WORD_SHARD", 30_000)
     monkeypatch.setattr(counting, "RECORDS_AT_ONCE", 300)
     rows = made_up.odd_rows()
     training = [*rows[::2], *made_up.unidentified_rows()]
-    model = kneser_ney.train_language_model(made_up.documents(spark, training), order)
+    kneser_ney.train_language_model(made_up.documents(spark, training), order, f"{tmp_path}/the model")
+    model = kneser_ney.load_language_model(spark, f"{tmp_path}/the model")
     result = kneser_ney.score_documents(made_up.documents(spark, rows), model).collect()
     plain = PlainModel([text for _, text in training], order)
     assert {row.doc_id: row[1:5] for row in result} == {doc_id: plain.scores(text) for doc_id, text in rows}
