@@ -1,7 +1,7 @@
 """All links between 64-bit fingerprints within a Hamming distance, by the pigeonring principle (Qin and Xiao, 2018).
 
 Lay the segments of a fingerprint on a ring. If two fingerprints differ in at most `d` bits, there is a segment from
-which on every chain of `l` consecutive segments differs in fewer than its share, `l * (d + 1) / segments`, of the
+which on every chain of `l` consecutive segments differs in at most its share, `l * d / segments`, of those
 bits. Short chains leave few patterns of untouched segments, and those are the join keys. The longer chain from the
 same start then prunes the pairs of a bucket, and only the survivors get the full check.
 """
@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosol_qc.llm.components import LINKS, star_links, unite
-from aerosol_qc.llm.corpus import Scratch
 from aerosol_qc.llm.ragged import runs
+from aerosol_qc.operators.joins import join_small
 
 BITS = 64
 BLOCK_ROWS = 1024
-LEAST_KEY_BITS = 20
+WITNESSES_PER_BLOCK = 16
+SPARE_KEY_BITS = 7
 BUCKET = ["probe", "key"]
-TILE = [*BUCKET, "low", "high"]
+TILE = [*BUCKET, "pair"]
 
 
 @dataclass(frozen=True)
@@ -38,15 +39,15 @@ class Ring:
         return 2 * self.max_distance + 1
 
     def budget(self, length: int) -> int:
-        return (length * (self.max_distance + 1) - 1) // self.segments
+        return length * self.max_distance // self.segments
 
     def mask(self, start: int, steps: set[int] | range) -> int:
         chosen = {(start + step) % self.segments for step in steps}
         return sum(1 << bit for bit in range(BITS) if bit * self.segments // BITS in chosen)
 
     def indexed_length(self, fingerprints: int) -> int:
-        """The shortest chain whose keys have enough bits to tell that many fingerprints apart."""
-        wanted = max(fingerprints.bit_length(), LEAST_KEY_BITS) * self.segments / BITS
+        """The shortest chain whose keys are so long that few of that many fingerprints meet by chance."""
+        wanted = (fingerprints.bit_length() + SPARE_KEY_BITS) * self.segments / BITS
         lengths = range(1, self.segments)
         return next((length for length in lengths if length - self.budget(length) >= wanted), self.segments)
 
@@ -97,24 +98,26 @@ def _link_tiles(ring: Ring, length: int, batches: Iterator[pa.RecordBatch]) -> I
         yield star_links(nodes, labels)
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
+def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect distinct values of `fingerprint` exactly as all pairs within `max_distance` bits do.
 
-    More fingerprints get longer keys, which changes the work but not the result. A large bucket is dealt into
-    blocks, and each pair of blocks is a tile for any task.
+    More fingerprints get longer keys. A crowded bucket is dealt into blocks, as many as some witnesses among the
+    fingerprints suggest, and each pair of blocks is a tile for any task. Both change the work but not the result.
     """
     if not 0 <= max_distance < BITS // 4:
         raise ValueError(f"the distance must be from 0 to {BITS // 4 - 1} bits")
     ring = Ring(max_distance)
     length = ring.indexed_length(fingerprints.count())
     masks = np.array([mask for _, mask in ring.probes(length)], np.uint64).view(np.int64)
-    probes = fingerprints.select("fingerprint", F.posexplode(F.lit(masks)).alias("probe", "mask"))
-    keyed = probes.select("fingerprint", "probe", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
-    shared = keyed.groupBy(*BUCKET).count().where("count > 1")
-    buckets = scratch.store(shared.select(*BUCKET, F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")))
+    key = F.col("fingerprint").bitwiseAND(F.get(F.lit(masks), "probe"))
+    probes = fingerprints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("probe"))
+    witnesses = probes.where(F.hash("fingerprint") % (BLOCK_ROWS // WITNESSES_PER_BLOCK) == 0)
+    sizes = witnesses.groupBy("probe", key.alias("key")).agg(F.ceil(F.count("*") / WITNESSES_PER_BLOCK).alias("blocks"))
+    sized = join_small(probes.withColumn("key", key), sizes.where("blocks > 2"), BUCKET).fillna({"blocks": 1})
     own, other = F.pmod(F.xxhash64("fingerprint"), "blocks"), F.col("other")
-    paired = keyed.join(buckets, BUCKET).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = paired.where((other != own) | (F.col("blocks") == 1)).select(
-        "fingerprint", *BUCKET, F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+        "fingerprint", "probe", (F.least(own, other) * F.col("blocks") + F.greatest(own, other)).alias("pair")
     )
-    return tiles.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(partial(_link_tiles, ring, length), LINKS)
+    gathered = tiles.repartition("probe", key, "pair").withColumn("key", key).sortWithinPartitions(*TILE)
+    return gathered.mapInArrow(partial(_link_tiles, ring, length), LINKS)

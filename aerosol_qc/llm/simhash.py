@@ -64,7 +64,7 @@ def near_duplicate_groups(
         rows = scratch.store(hashed)
         named = rows.withColumn("first", F.struct(key.alias("key"), "doc_id"))
         distinct = scratch.store(named.groupBy("fingerprint").agg(first))
-        roots = connected_components(hamming_links(distinct, max_distance, scratch), scratch)
+        roots = connected_components(hamming_links(distinct, max_distance), scratch)
         roots, root = roots.withColumnRenamed("node", "fingerprint"), F.coalesce("parent", "fingerprint").alias("root")
         firsts = scratch.store(distinct.join(roots, "fingerprint", "left").groupBy(root).agg(first))
         grouped = rows.join(roots, "fingerprint", "left").select("*", root).join(firsts, "root", "left")

@@ -31,7 +31,7 @@ def least_reachable(fingerprints: dict[int, int], distance: int = 4) -> dict[int
 
 
 @pytest.mark.parametrize("distance", range(7))
-@pytest.mark.parametrize("fingerprints", [10, 10**8, 10**11])
+@pytest.mark.parametrize("fingerprints", [10, 10**4, 10**6, 10**11])
 def test_every_spread_of_differences_has_a_probe_and_a_viable_chain(distance, fingerprints):
     ring = pigeonring.Ring(distance)
     probes, chains = ring.probes(ring.indexed_length(fingerprints)), ring.chains(range(1, ring.segments + 1))
@@ -53,7 +53,7 @@ def test_a_crowd_and_a_long_chain_of_fingerprints(spark, monkeypatch):
     values = sorted({*chain, *crowd})
     with Scratch(spark) as scratch:
         frame = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-        roots = dict(components.connected_components(pigeonring.hamming_links(frame, 4, scratch), scratch).collect())
+        roots = dict(components.connected_components(pigeonring.hamming_links(frame, 4), scratch).collect())
     assert {value: roots.get(value, value) for value in values} == least_reachable(dict(zip(values, values)))
 
 
