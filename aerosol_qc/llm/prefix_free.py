@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aerosol_qc.llm.ragged import bytes_of, cut_out, owners, ranges, runs, sorting_order
+from aerosol_qc.llm.ragged import GOLDEN_RATIO, bytes_of, cut_out, owners, ranges, runs, sorting_order
 
 TRIGGER_BYTES = 4
 TRIGGER_SPACING = 16
-HASH_BASE = 0x9E3779B97F4A7C15
+HASH_BASE = GOLDEN_RATIO
 COMPARED_AT_ONCE = 2**14
 
 

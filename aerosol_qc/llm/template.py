@@ -21,9 +21,10 @@ from typing import Any, NamedTuple
 TAG = re.compile(r"(?:\s*\{\{-|\{\{)(.*?)(?:-\}\}\s*|\}\})|(?:\s*\{%-|\{%)(.*?)(?:-%\}\s*|%\})", re.DOTALL)
 FUNCTIONS = {"upper": str.upper, "lower": str.lower, "title": str.title, "trim": str.strip, "length": len}
 OPERATORS = {
-    ast.Add: operator.add, ast.Sub: operator.sub, ast.Mod: int.__mod__, ast.Not: operator.not_, ast.USub: operator.neg,
+    ast.Add: operator.add, ast.Sub: operator.sub, ast.Not: operator.not_, ast.USub: operator.neg,
     ast.Eq: operator.eq, ast.NotEq: operator.ne, ast.Lt: operator.lt, ast.LtE: operator.le,
     ast.Gt: operator.gt, ast.GtE: operator.ge,
+    ast.Mod: lambda number, modulus: operator.index(number) % modulus,
     ast.In: lambda item, items: item in items, ast.NotIn: lambda item, items: item not in items,
 }
 

@@ -21,10 +21,10 @@ SPACING_PROBE = " It's  a\tTest, or; is: it?! No...\n12 .\r\n- e\x0b\u0301x\x0cE
 def _detach_marks(texts: pa.Array, marks: set[str]) -> pa.Array:
     """Put a space between a letter and a mark after it, so that "word", "word," and "word." are one word."""
     data, offsets = bytes_of(texts)
-    kinds = np.frombuffer(data.tobytes().translate(bytes(
-        (chr(byte) in string.ascii_letters) + 2 * (chr(byte) in marks) for byte in range(256)
-    )), np.uint8)
-    gaps = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+    letter, mark = 1, 2
+    kind_of = bytes(letter if char in string.ascii_letters else mark * (char in marks) for char in map(chr, range(256)))
+    kinds = np.frombuffer(data.tobytes().translate(kind_of), np.uint8)
+    gaps = np.flatnonzero((kinds[:-1] == letter) & (kinds[1:] == mark)) + 1
     return binaries(np.insert(data, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets)).view(pa.string())
 
 
