@@ -112,8 +112,9 @@ def _ballots_in_task(batch: pa.Table, voters: Mapping[str, Detector], seed: int)
 
 def _ballots_on_spark(large: Points, voters: Mapping[str, Detector], seed: int) -> DataFrame:
     """No detector sees another's labels, so they are fitted side by side, and their thresholds are found together."""
-    most_neighbours = max(detector.neighbours for detector in voters.values())
-    searched = most_neighbours and NeighbourSearch(most_neighbours, exclude=HOUR_KEY, carry=["point"]).shared(large)
+    searched = large
+    if most_neighbours := max(detector.neighbours for detector in voters.values()):
+        searched = NeighbourSearch(most_neighbours, exclude=HOUR_KEY, carry=["point"]).shared(large)
 
     def score(name: str) -> DataFrame:
         scores = voters[name].score(searched if voters[name].neighbours else large, seed)

@@ -8,6 +8,7 @@ about `sample_rows` of them.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,9 +143,10 @@ def carbon_cross_station_validation(
     folder = output_folder(spark, output_dir)
     fullest, others = split_at_fullest_station(spark, data_dir)
     role = F.when(F.col("is_test"), "test").otherwise("train")
-    own = materialize(carbon_points(with_test_flag(fullest, test_share, seed).withColumn("role", role), True, ["role"]))
+    points = partial(carbon_points, pooled=True, keep=["role"])
+    own = materialize(points(with_test_flag(fullest, test_share, seed).withColumn("role", role)))
     training = own.where("role = 'train'")
-    unseen = own.where("role = 'test'").union(carbon_points(others.withColumn("role", F.lit("other")), True, ["role"]))
+    unseen = own.where("role = 'test'").union(points(others.withColumn("role", F.lit("other"))))
     predicted = classifiers.with_shared_predictions(training, unseen, DIMENSIONS, sample_rows)
     hours = predicted.unionByName(training, allowMissingColumns=True).drop(GROUP, "point")
     stored = write_table(hours, folder, "transferred_predictions")

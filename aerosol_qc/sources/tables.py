@@ -173,10 +173,10 @@ def read_readings(spark: SparkSession, data_dir: str, months: Sequence[str] | No
     archived = has_table(spark, data_dir, ARCHIVE)
     if months is None:
         return read_table(spark, data_dir, ARCHIVE if archived else "readings").drop(MONTH)
-    wanted = reduce(operator.or_, [in_span("lst", *month_span(month)) for month in months], F.lit(False))
+    spans = [in_span("lst", *month_span(month)) for month in months]
     if archived:
         return read_months(spark, data_dir, ARCHIVE, SCHEMAS[ARCHIVE], months).drop(MONTH)
-    return read_table(spark, data_dir, "readings").where(wanted)
+    return read_table(spark, data_dir, "readings").where(reduce(operator.or_, spans, F.lit(False)))
 
 
 def months_with_readings(spark: SparkSession, data_dir: str) -> list[str]:
