@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import datetime
 from types import NoneType, UnionType
@@ -56,10 +56,10 @@ def job_arguments(function: Callable, given: argparse.Namespace) -> dict:
     return arguments
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="aerosol_qc", description="Quality control of hourly aerosol data.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -69,11 +69,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("aerosol_qc").setLevel(logging.INFO)
-    job = JOBS[given.job]
+    job = jobs[given.job]
     result = job(build_session(), **job_arguments(job, given))
     if given.save:
         result.write.parquet(given.save)
