@@ -8,6 +8,16 @@ from aerosol_qc.llm.tables import (
     PACKING_TOKENIZER, PIECE_MODEL, UNLABELLED_FOLD, in_fold, read_corpus_table, tokenizer_file, trusted_ids,
 )
 
+__all__ = [
+    "piece_segmentations",
+    "repeated_passages",
+    "packed_pieces",
+    "near_duplicates",
+    "quality_scores",
+    "nearest_embeddings",
+    "language_model_scores",
+]
+
 UNCOUNTED_FOLD = 1
 VECTOR_SCALE = 64
 QUERY_SPACING = 20
