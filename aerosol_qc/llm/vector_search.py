@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from aerosol_qc.llm.ball_tree import NO_SCORE, Search
 from aerosol_qc.llm.corpus import Scratch, store
 
+# Parts are this small while that brings idle cores to work. They then grow, which spares copies, up to a bounded size.
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 1024
+PART_COMPONENTS = 2**22
+
 WAVE_GROWTH = 8
 
 
@@ -52,6 +55,12 @@ def _search_shard(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
     return pa.table({"query_id": query_ids[found[0]], "vec_id": search.ids[found], "score": search.scores[found]})
 
 
+def _count_parts(rows: DataFrame, least_rows: int) -> int:
+    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    per_core = count // rows.sparkSession.sparkContext.defaultParallelism
+    return count // max(least_rows, min(per_core, PART_COMPONENTS // (width or 1))) + 1
+
+
 def _part(column: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
 
@@ -80,7 +89,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
     with Scratch(vectors.sparkSession) as scratch:
         vectors = scratch.store(vectors.select("vec_id", "vector"))
         queries = scratch.store(queries.selectExpr("vec_id AS query_id", "vector"))
-        shards, blocks = vectors.count() // SHARD_VECTORS + 1, queries.count() // BLOCK_QUERIES + 1
+        shards, blocks = _count_parts(vectors, SHARD_VECTORS), _count_parts(queries, BLOCK_QUERIES)
         vectors = vectors.withColumn("shard", _part("vec_id", shards))
         queries = queries.withColumn("block", _part("query_id", blocks))
         best = queries.selectExpr("query_id", "0 AS rank", "0L AS vec_id", "0L AS score").limit(0)
