@@ -28,7 +28,7 @@ THINNING = 0.87
 IDF_BAND = (math.log(10), math.log(10_000))
 BROADCAST_TERMS = 4_000_000
 SIGNATURE_DIGITS = 8
-NO_SIGNATURE = "0" * SIGNATURE_DIGITS
+NO_SIGNATURE = b"0" * SIGNATURE_DIGITS
 TEXT_BYTES_AT_ONCE = 2**19
 TERMS_AT_ONCE = 2**20
 
@@ -79,9 +79,9 @@ def _sign(hashes: np.ndarray, text: np.ndarray, term: np.ndarray, text_hashes: n
     """The fingerprints of texts, from the pairs of `_term_sets` that are in the lexicon."""
     signatures = np.full((len(text_hashes), SUBSETS), NO_SIGNATURE, f"S{SIGNATURE_DIGITS}")
     signatures[:, 0] = [f"{text_hash & 0xFFFFFFFF:08x}" for text_hash in text_hashes.tolist()]
-    for subset, seed in enumerate(scramble(np.arange(SUBSETS))):
-        members = scramble(hashes.view(np.uint64) ^ seed) >> 11 < int(THINNING**subset * 2**53)
-        chosen = np.flatnonzero(members[term])
+    for subset, multiplier in enumerate(scramble(np.arange(SUBSETS)) | 1):
+        members = hashes.view(np.uint64) * multiplier <= int(THINNING**subset * 2**64) - 1
+        chosen = np.flatnonzero(members.take(term))
         bounds, content = runs(text[chosen]), hashes[term[chosen]].astype("<i8").tobytes()
         edges = (8 * bounds).tolist()
         digests = [xxh32_hexdigest(content[start:stop], subset) for start, stop in zip(edges, edges[1:])]
@@ -100,8 +100,8 @@ def _in_small_batches(function: Callable[..., pa.Array], result_type: str) -> Ca
     return apply
 
 
-def _broadcasting_signer(lexicon: Lexicon) -> Callable[[DataFrame, Column], DataFrame]:
-    known = lexicon.terms.sparkSession.sparkContext.broadcast(np.sort(lexicon.terms.toArrow()["term"].to_numpy()))
+def _sign_by_broadcast(rows: DataFrame, lexicon: Lexicon, texts: dict[str, Column]) -> DataFrame:
+    known = rows.sparkSession.sparkContext.broadcast(np.sort(lexicon.terms.toArrow()["term"].to_numpy()))
 
     def sign(texts: pa.Array, text_hashes: pa.Array) -> pa.Array:
         hashes, text, term = _term_sets(texts)
@@ -109,10 +109,11 @@ def _broadcasting_signer(lexicon: Lexicon) -> Callable[[DataFrame, Column], Data
         kept = listed[term]
         return _sign(hashes[listed], text[kept], (np.cumsum(listed) - 1)[term[kept]], text_hashes.to_numpy())
 
-    return lambda rows, text: rows.withColumn("fingerprint", _in_small_batches(sign, "string")(text, F.xxhash64(text)))
+    fingerprint = _in_small_batches(sign, "string")
+    return rows.withColumns({name: fingerprint(text, F.xxhash64(text)) for name, text in texts.items()})
 
 
-def _joining_signer(lexicon: Lexicon) -> Callable[[DataFrame, Column], DataFrame]:
+def _sign_by_join(rows: DataFrame, lexicon: Lexicon, texts: dict[str, Column]) -> DataFrame:
     def list_terms(texts: pa.Array) -> pa.Array:
         hashes, text, term = _term_sets(texts)
         return lists(hashes[term], np.searchsorted(text, np.arange(len(texts) + 1)))
@@ -122,14 +123,14 @@ def _joining_signer(lexicon: Lexicon) -> Callable[[DataFrame, Column], DataFrame
         hashes, term = np.unique_inverse(terms.flatten().to_numpy())
         return _sign(hashes, terms.value_parent_indices().to_numpy(), term, text_hashes.to_numpy())
 
-    def join_terms(rows: DataFrame, text: Column) -> DataFrame:
-        keyed = rows.withColumn("digest", F.unhex(F.md5(text)))
-        pairs = keyed.select("digest", F.explode(_in_small_batches(list_terms, "array<long>")(text)).alias("term"))
-        listed = pairs.join(lexicon.terms, "term", "left_semi").groupBy("digest")
-        joined = keyed.join(store(listed.agg(F.sort_array(F.collect_set("term")).alias("terms"))), "digest", "left")
-        return joined.withColumn("fingerprint", sign("terms", F.xxhash64(text))).drop("digest", "terms")
-
-    return join_terms
+    for name, text in texts.items():
+        digest, terms = F.unhex(F.md5(text)).alias("digest"), _in_small_batches(list_terms, "array<long>")(text)
+        listed = rows.select(digest, F.explode(terms).alias("term")).join(lexicon.terms, "term", "left_semi")
+        by_text = store(listed.groupBy("digest").agg(F.sort_array(F.collect_set("term")).alias("terms")))
+        joined = rows.select(whole_row(), digest, F.xxhash64(text).alias("text_hash")).join(by_text, "digest", "left")
+        signed = joined.select("row", sign("terms", "text_hash").alias("fingerprint"))
+        rows = signed.select(F.col("row").withField(name, F.col("fingerprint")).alias("row")).select("row.*")
+    return rows
 
 
 def add_fingerprints(rows: DataFrame, lexicon: Lexicon, **text_columns: str) -> DataFrame:
@@ -138,12 +139,8 @@ def add_fingerprints(rows: DataFrame, lexicon: Lexicon, **text_columns: str) ->
     Equal texts have equal fingerprints. One without any term of the lexicon, like the empty or the null text, is
     signed by its hash and so is like no other. A lexicon of more than `BROADCAST_TERMS` is joined, not broadcast.
     """
-    signer = (_broadcasting_signer if lexicon.size <= BROADCAST_TERMS else _joining_signer)(lexicon)
-    signed, row = rows.select(whole_row()), F.col("row")
-    for number, (name, column) in enumerate(text_columns.items()):
-        signed = signer(signed, text_or_empty(f"row.`{column}`")).withColumnRenamed("fingerprint", f"signed_{number}")
-        row = row.withField(name, F.col(f"signed_{number}"))
-    return signed.select(row.alias("row")).select("row.*")
+    sign = _sign_by_broadcast if lexicon.size <= BROADCAST_TERMS else _sign_by_join
+    return sign(rows, lexicon, {name: text_or_empty(column) for name, column in text_columns.items()})
 
 
 def likeness(left: str, right: str) -> Column:
@@ -153,8 +150,9 @@ def likeness(left: str, right: str) -> Column:
     """
 
     def agree(subset: Column) -> Column:
-        one, other = (F.substring(name, subset * SIGNATURE_DIGITS + 1, SIGNATURE_DIGITS) for name in (left, right))
-        return (one != NO_SIGNATURE) & (one == other)
+        fingerprints = (F.col(name).cast("binary") for name in (left, right))
+        one, other = (F.substring(whole, subset * SIGNATURE_DIGITS + 1, SIGNATURE_DIGITS) for whole in fingerprints)
+        return (one == other) & (one != NO_SIGNATURE)
 
     agreeing = F.size(F.filter(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), agree))
     return F.when(F.col(left) == F.col(right), 1.0).otherwise(1 - F.pow(THINNING, agreeing))
