@@ -9,13 +9,15 @@ from dataclasses import is_dataclass
 from datetime import datetime
 from types import NoneType, UnionType
 
-from aerosol_qc.plans import classification, deliveries, ingestion, outliers, profiles, quality, readings, relations
+from aerosol_qc.plans import (
+    classification, deliveries, ingestion, outliers, profiles, quality, readings, relations, upkeep,
+)
 from aerosol_qc.session import build_session
 from aerosol_qc.streaming import readings as reading_streams
 from aerosol_qc.streaming import series as series_streams
 
 JOB_MODULES = (
-    ingestion, deliveries, readings, profiles, quality, relations, outliers, classification,
+    ingestion, deliveries, upkeep, readings, profiles, quality, relations, outliers, classification,
     reading_streams, series_streams,
 )
 JOBS = {name: getattr(module, name) for module in JOB_MODULES for name in module.__all__}

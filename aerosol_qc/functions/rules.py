@@ -24,6 +24,7 @@ MAX_CHARGE_RATIO = 2
 MAX_SNA_CHANGE = 0.4
 TIGHT_SULFATE_CHANGE = 0.31
 CLEAN_PM25 = 15
+POLLUTED_PM25 = 75
 HEAVY_PM25 = 150
 DUST_FINE_SHARE = 0.3
 MAX_OC_SHARE = 0.3

@@ -42,8 +42,8 @@ def decode_sentinel(name: str) -> Column:
 
 
 def encode_sentinel(name: str) -> Column:
-    """A number as the text of a cell, with null as the sentinel."""
-    return F.expr(f"coalesce(string(`{name}`), '{SENTINEL}')")
+    """A number as the text of a cell, with null and NaN as the sentinel."""
+    return F.expr(f"if(`{name}` IS NULL OR isnan(`{name}`), '{SENTINEL}', string(`{name}`))")
 
 
 def count_present(names: Iterable[str]) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosol_qc.functions import chemistry, rules
@@ -136,19 +136,30 @@ def frozen_runs(series: DataFrame, measures: Sequence[str], min_hours: int) -> D
     return runs.where(F.col("n_hours") >= min_hours).drop("outage_hours")
 
 
-def clean_series(series: DataFrame) -> DataFrame:
-    """All 41 measures under the masks of all families, each judged on the values before any blanking."""
+def _apply_masks(rows: DataFrame, previous_pm25: Column) -> DataFrame:
+    """The measures after all masks, with the number of values that those took, and the values as struct `blanked`."""
     masks = {
-        "_pm_rose": (rules.pm25_jumps("pm25", "previous.pm25")["by_rise"], ["pm25"]),
+        "_pm_rose": (rules.pm25_jumps("pm25", previous_pm25)["by_rise"], ["pm25"]),
         "_unbalanced": (~rules.ions_balanced(), SNA),
         "_oc_too_large": (rules.oc_too_large(), ["oc"]),
         "_metals_too_heavy": (rules.metals_exceed_mass(), METALS),
     }
     flags = {flag: condition for flag, (condition, _) in masks.items()}
-    blanked = {name: blank_where(F.col(flag), name) for flag, (_, names) in masks.items() for name in names}
+    flag_of = {name: flag for flag, (_, names) in masks.items() for name in names}
+    blanked = F.struct(*[F.expr(f"if({flag}, {name}, NULL) AS {name}") for name, flag in flag_of.items()])
+    n_blanked = (F.col("_n_before") - count_present(MEASURES)).alias("n_blanked")
     return (
-        with_adjacent(series, ["pm25"])
-        .withColumns({**flags, "_n_before": count_present(MEASURES)})
-        .withColumns(blanked)
-        .select(*HOUR_KEY, MONTH, (F.col("_n_before") - count_present(MEASURES)).alias("n_blanked"), *MEASURES)
+        rows.withColumns({**flags, "_n_before": count_present(MEASURES)})
+        .withColumns({"blanked": blanked} | {name: blank_where(F.col(flag), name) for name, flag in flag_of.items()})
+        .select(*HOUR_KEY, MONTH, n_blanked, *MEASURES, "blanked")
     )
+
+
+def clean_series(series: DataFrame) -> DataFrame:
+    """All 41 measures under the masks of all families, each judged on the values before any blanking."""
+    return _apply_masks(with_adjacent(series, ["pm25"]), F.col("previous.pm25")).drop("blanked")
+
+
+def clean_months(series: DataFrame) -> DataFrame:
+    """Like `clean_series`, but no month sees another, and the values that were taken stay on record in `blanked`."""
+    return _apply_masks(with_month(series), F.lag("pm25").over(Window.partitionBy(STATION, MONTH).orderBy(TIME)))

@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerosol_qc.functions.hours import hours_in_month, month_key
+from aerosol_qc.functions.hours import hours_in_month, month_key, parse_hour_key
 from aerosol_qc.functions.rules import verdict_counts
 from aerosol_qc.functions.values import count_present, equal_width_bin, ratio
 from aerosol_qc.operators.joins import join_small, with_group_stats
 from aerosol_qc.operators.quantiles import exact_percentiles, percentile_names
-from aerosol_qc.operators.series import with_month
+from aerosol_qc.operators.series import melt, with_month
 from aerosol_qc.session import materialize
-from aerosol_qc.species import MONTH, STATION, TIME
+from aerosol_qc.species import MEASURES, MONTH, STATION, TIME
 
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
@@ -167,3 +167,20 @@ def monthly_capture(series: DataFrame, measures: Sequence[str]) -> DataFrame:
             ratio("n_measured", "n_hours").alias("capture"),
         )
     )
+
+
+def cleaning_effect(cleaned: DataFrame) -> DataFrame:
+    """Per station, month and measure of `checks.clean_months`: its values before and after, and the hours captured."""
+    keys, masked = [STATION, MONTH], cleaned.schema["blanked"].dataType.names
+    kept = melt(cleaned, keys, MEASURES).withColumn("kept", F.col("value"))
+    blanked = melt(cleaned.where(F.col("n_blanked") > 0).select(*keys, "blanked.*"), keys, masked)
+    month_start = parse_hour_key(F.concat(MONTH, F.lit("0100")))
+    return kept.unionByName(blanked, allowMissingColumns=True).groupBy(*keys, "measure").agg(
+        F.count("value").alias("n_raw"),
+        F.count("kept").alias("n_kept"),
+        F.avg("value").alias("mean_raw"),
+        F.max("value").alias("max_raw"),
+        F.avg("kept").alias("mean_kept"),
+        F.max("kept").alias("max_kept"),
+        (F.count("kept") / hours_in_month(month_start)).alias("capture"),
+    )

@@ -121,11 +121,7 @@ def load_station_series(spark: SparkSession, source_dir: str, output_dir: str |
     The source is a folder of headerless station files, or one with their lines in a `station_series` table. Lines
     without a valid time are kept for review in `rejected_lines`.
     """
-    folder = output_folder(spark, output_dir)
-    if has_table(spark, source_dir, "station_series"):
-        lines = read_table(spark, source_dir, "station_series")
-    else:
-        lines = station_files.read_station_files(spark, source_dir)
+    folder, lines = output_folder(spark, output_dir), station_files.read_station_lines(spark, source_dir)
     write_table(invalid_lines(lines), folder, "rejected_lines")
     return write_months(series_from_lines(lines), folder, "hourly_series")
 
@@ -165,21 +161,29 @@ def readings_to_series(
 
 
 def merge_family_feeds(
-    spark: SparkSession, data_dir: str, feed_dirs: Sequence[str] = (), months: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dirs: Sequence[str] = (),
+    months: Sequence[str] | None = None,
+    method_scope: str = "network",
 ) -> DataFrame:
     """Merge the feeds of particle mass, ions, carbon and metals into one row per station and hour that any of them has.
 
     Each of `feed_dirs` is `FAMILY=FOLDER`, for a family whose readings are delivered apart from the data folder's.
+    The rows say which feeds have them, and replace their months of `merged_feeds`; all of that table is returned.
     """
     folders = dict.fromkeys(FAMILY_LABELS, data_dir) | dict(feed.split("=", 1) for feed in feed_dirs)
     stations, catalog = station_spellings(read_table(spark, data_dir, "station_list")), read_catalog(spark, data_dir)
 
     def feed(family: Catalog, folder: str) -> DataFrame:
         accepted = assembly.accepted_readings(read_readings(spark, folder, months), stations, family)
-        return assembly.hourly_measures(accepted, family, "station")
+        return assembly.hourly_measures(accepted, family, method_scope)
 
-    families = {catalog.family(name): folder for name, folder in folders.items()}
-    return assembly.merge_feeds([feed(family, folder) for family, folder in families.items() if family.parameters])
+    families = {name: catalog.family(name) for name in folders}
+    feeds = {name: feed(family, folders[name]) for name, family in families.items() if family.parameters}
+    merged = with_month(assembly.merge_feeds(feeds))
+    return write_months(merged, output_folder(spark, output_dir), "merged_feeds").drop(MONTH)
 
 
 def readings_to_balance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

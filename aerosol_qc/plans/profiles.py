@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aerosol_qc.functions import chemistry, rules
 from aerosol_qc.functions.hours import hours_between
 from aerosol_qc.functions.values import all_present, named, ratio, within
-from aerosol_qc.operators import profile, ranking, sampling
+from aerosol_qc.operators import episodes, profile, ranking, sampling
 from aerosol_qc.operators.checks import EXTREME_CARBON_HOURS, by_organic_carbon
 from aerosol_qc.operators.joins import join_small
 from aerosol_qc.operators.quantiles import percentile_names, select_percentiles
@@ -61,6 +61,7 @@ __all__ = [
     "carbon_density_grid",
     "metal_values_in_range",
     "pollution_episode",
+    "pollution_episode_drilldown",
     "top_carbon_hours",
     "peak_hours",
     "review_sample",
@@ -232,6 +233,14 @@ def pollution_episode(
     return join_small(rows.where(during), usual, [STATION]).select(*HOUR_KEY, *measures, *factors)
 
 
+def pollution_episode_drilldown(spark: SparkSession, data_dir: str, limit: float = rules.POLLUTED_PM25) -> DataFrame:
+    """Find each station's runs of polluted days, and show which species rose more than PM2.5 in each.
+
+    A day is polluted if its mean PM2.5 exceeds `limit`. An `enrichment` above 1 hints at the source of the episode.
+    """
+    return episodes.episode_enrichment(read_series(spark, data_dir), MEASURES, limit)
+
+
 def top_carbon_hours(spark: SparkSession, data_dir: str, strict_count: int = 5) -> DataFrame:
     """List each station's highest organic carbon hours: of 'all', once those are 'trimmed', and of the 'strict'."""
     rows, count = read_complete(spark, data_dir, CARBON_VIEW), EXTREME_CARBON_HOURS

@@ -1,3 +1,8 @@
-SELECT stationcode, obs_time, w.* EXCLUDE (source, stationcode, obs_time, longitude, latitude)
-FROM (SELECT DISTINCT stationcode, obs_time FROM accepted)
-LEFT JOIN (FROM widened WHERE source = 'station') w USING (stationcode, obs_time)
+WITH delivered AS (
+    SELECT stationcode, obs_time, bool_or(family = 'pm') AS has_pm, bool_or(family = 'ion') AS has_ion,
+           bool_or(family = 'carbon') AS has_carbon, bool_or(family = 'metal') AS has_metal
+    FROM accepted
+    GROUP BY ALL
+)
+SELECT delivered.*, w.* EXCLUDE (source, stationcode, obs_time, longitude, latitude)
+FROM delivered LEFT JOIN (FROM widened WHERE source = 'network') w USING (stationcode, obs_time)

@@ -21,6 +21,10 @@ class Folder:
         """The folder's full address, for tasks that open it without Hadoop."""
         return self._files.makeQualified(self._entry("")).toUri().toASCIIString()
 
+    def encloses(self, other: "Folder") -> bool:
+        """Whether another folder is this one or lies under it."""
+        return f"{other.uri()}/".startswith(f"{self.uri().rstrip('/')}/")
+
     def version(self, uri: str) -> str:
         """A name for a file in this folder, as Spark lists it, that changes when the file is written again."""
         status = self._files.getFileStatus(self._path_type(self._jvm.java.net.URI(uri)))

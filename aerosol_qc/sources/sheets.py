@@ -1,7 +1,7 @@
 """Headed UTF-8 CSV: exports for other teams, and the hand-kept lists."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -61,27 +61,51 @@ def _text_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.B
         yield from zip(files.values.to_pylist(), (text.as_buffer() for text in texts))
 
 
-def write_named_files(lines: DataFrame, path: str, order: str, header: Sequence[str]) -> None:
+def _in_tasks(rows: DataFrame, act: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Hand each partition's batches to a function for its effect, which must bear being repeated."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        act(batches)
+        yield from ()
+
+    rows.mapInArrow(run, rows.schema).write.format("noop").mode("overwrite").save()
+
+
+def write_named_files(lines: DataFrame, path: str, order: str, header: Sequence[str] | None = None) -> None:
     """Write ordered, ready-made `line`s into the files that `file` names, which Spark's own writers cannot do.
 
     A task writes each file under a hidden name and then renames it, so a lost or repeated task leaves no part of one.
     """
     target = Folder(lines.sparkSession, path).uri()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         files, folder = FileSystem.from_uri(target)
         for name, parts in groupby(_text_by_file(batches), itemgetter(0)):
             unfinished = f"{folder}/.{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished) as stream:
-                stream.write(f"{','.join(header)}\n".encode())
+                if header:
+                    stream.write(f"{','.join(header)}\n".encode())
                 stream.writelines(text for _, text in parts)
             files.move(unfinished, f"{folder}/{name}")
-        yield from ()
 
     Folder(lines.sparkSession, path).create()
     in_files = lines.repartition(shuffle_partitions(lines.sparkSession), "file").sortWithinPartitions("file", order)
-    ended = in_files.select("file", F.concat("line", F.lit("\n")).alias("line"))
-    ended.mapInArrow(write, "file string").write.format("noop").mode("overwrite").save()
+    _in_tasks(in_files.select("file", F.concat("line", F.lit("\n")).alias("line")), write)
+
+
+def set_aside_files(names: DataFrame, path: str) -> None:
+    """Move those of the files named by `file_name` that a folder has into a new folder under its `_replaced`."""
+    target, kept_in = Folder(names.sparkSession, path).uri(), f"_replaced/{uuid.uuid4().hex}"
+
+    def move(batches: Iterator[pa.RecordBatch]) -> None:
+        files, folder = FileSystem.from_uri(target)
+        for batch in batches:
+            for found in files.get_file_info([f"{folder}/{name}" for name in batch["file_name"].to_pylist()]):
+                if found.is_file:
+                    files.create_dir(f"{folder}/{kept_in}")
+                    files.move(found.path, f"{folder}/{kept_in}/{found.base_name}")
+
+    _in_tasks(names, move)
 
 
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

@@ -1,18 +1,27 @@
 """Station files: one CSV per station, with a line per hour and 45 columns that are known by their position."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerosol_qc.functions.hours import hour_text
-from aerosol_qc.functions.values import decode_sentinel, encode_sentinel
+from aerosol_qc.functions.hours import hour_text, parse_hour_text
+from aerosol_qc.functions.values import count_present, decode_sentinel, encode_sentinel, positive
 from aerosol_qc.sources.hour_files import NUMBERS, expected_header
-from aerosol_qc.sources.sheets import write_lines
-from aerosol_qc.sources.tables import SCHEMAS
-from aerosol_qc.species import STATION, TIME, Catalog
+from aerosol_qc.sources.sheets import write_lines, write_named_files
+from aerosol_qc.sources.tables import SCHEMAS, has_table, read_table
+from aerosol_qc.species import MEASURES, STATION, TIME, Catalog
 
 FOLDER = "station_files"
 
 
+def _line() -> Column:
+    return F.concat_ws(",", hour_text(TIME), STATION, *map(encode_sentinel, NUMBERS)).alias("line")
+
+
+def file_name() -> Column:
+    """The name under which analysts open a station's file: `<code>.txt`."""
+    return F.concat(F.col(STATION).cast("string"), F.lit(".txt"))
+
+
 def write_station_files(
     series: DataFrame, catalog: Catalog, folder: str, header: bool = False, yearly: bool = False
 ) -> str:
@@ -23,20 +32,42 @@ def write_station_files(
     file of its own, which bounds the task at 8,784 lines.
     """
     path = f"{folder}/{FOLDER}"
-    line = F.concat_ws(",", hour_text(TIME), STATION, *map(encode_sentinel, NUMBERS))
     file = F.concat_ws("_", STATION, F.year(TIME)) if yearly else F.col(STATION)
-    lines = series.select(file.alias("station"), TIME, line.alias("line"))
+    lines = series.select(file.alias("station"), TIME, _line())
     labels = ["time", *expected_header(catalog)] if header else None
     write_lines(lines, path, file_column="station", order=TIME, header=labels)
     return path
 
 
+def write_files_by_code(series: DataFrame, path: str) -> None:
+    """Write, or replace, each station's headerless and time-ordered file under its `file_name`. Other files stay."""
+    write_named_files(series.select(file_name().alias("file"), TIME, _line()), path, order=TIME)
+
+
 def read_station_files(spark: SparkSession, folder: str, header: bool = False) -> DataFrame:
     """The lines of all station files under a folder. A cell that is no number, or is cut off, reads as null."""
     schema = SCHEMAS["station_series"]
     return spark.read.csv(folder, schema=schema, header=header, encoding="UTF-8", recursiveFileLookup=True)
 
 
+def read_station_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A folder's `station_series` table or, if it has none, the lines of the headerless files that lie in it."""
+    if has_table(spark, source_dir, "station_series"):
+        return read_table(spark, source_dir, "station_series")
+    return read_station_files(spark, source_dir)
+
+
+def describe_files(spark: SparkSession, folder: str) -> DataFrame:
+    """For each `file_name` in a folder: its first and last hour, and how many valid measures its lines hold."""
+    lines = read_station_files(spark, folder).select("_metadata.file_name", "time_text", *MEASURES)
+    typed = lines.withColumns({TIME: parse_hour_text("time_text")} | {name: positive(name) for name in MEASURES})
+    return typed.groupBy("file_name").agg(
+        F.min(TIME).alias("first_hour"),
+        F.max(TIME).alias("last_hour"),
+        F.sum(count_present(MEASURES)).alias("n_values"),
+    )
+
+
 def without_sentinels(lines: DataFrame) -> DataFrame:
     """Lines of station files with null for every missing number."""
     return lines.withColumns({name: decode_sentinel(name) for name in NUMBERS})

@@ -179,10 +179,9 @@ def read_readings(spark: SparkSession, data_dir: str, months: Sequence[str] | No
     return read_table(spark, data_dir, "readings").where(reduce(operator.or_, spans, F.lit(False)))
 
 
-def months_with_readings(spark: SparkSession, data_dir: str) -> list[str]:
-    """The calendar months in which anything was measured, in order. The archive tells them by its file names."""
+def months_with_readings(spark: SparkSession, data_dir: str, among: Sequence[str] | None = None) -> list[str]:
+    """The months, of all or `among` some, in which anything was measured, in order. The archive's file names tell."""
+    readings = read_readings(spark, data_dir, among)
     if has_table(spark, data_dir, ARCHIVE):
-        files = read_table(spark, data_dir, ARCHIVE).inputFiles()
-        return sorted({file.split("/")[-2].removeprefix(f"{MONTH}=") for file in files})
-    months = read_table(spark, data_dir, "readings").select(month_key("lst")).distinct()
-    return sorted(month for (month,) in months.collect())
+        return sorted({file.split("/")[-2].removeprefix(f"{MONTH}=") for file in readings.inputFiles()})
+    return sorted(month for (month,) in readings.select(month_key("lst")).distinct().collect())

@@ -185,12 +185,23 @@ def test_further_hours_leave_the_stored_series_alone(spark, tmp_path):
 
 def test_an_hour_that_only_one_feed_has(spark, two_months, tmp_path):
     ions = made_up.write_tables(tmp_path / "ions", readings=[reading(0, 11, "so4", 3.0), reading(5, 11, "no3", 4.0)])
-    merged = ingestion.merge_family_feeds(spark, two_months, [f"ion={ions}"]).where("stationcode = 11")
+    merged = ingestion.merge_family_feeds(spark, two_months, feed_dirs=[f"ion={ions}"]).where("stationcode = 11")
     assert merged.sort("obs_time").select("obs_time", "pm25", "so4", "no3", "tl").collect() == [
         (hour(FEBRUARY), 7.5, None, None, None), (hour(0), None, 3, None, 0.0005), (hour(5), None, None, 4, None),
     ]
 
 
+def test_merged_feeds_tell_who_delivered_and_are_stored_once(spark, tmp_path):
+    rows = [reading(0, 11, "pm25", 0.0), reading(0, 11, "oc_trans", 4.0), reading(0, 110, "oc_refl", 6.0)]
+    data_dir = made_up.write_tables(tmp_path, readings=rows * 2, station_list=[(11, None, None), (110, None, None)])
+    for _ in range(2):
+        merged = ingestion.merge_family_feeds(spark, data_dir, data_dir).sort("stationcode")
+    assert merged.select("has_pm", "has_ion", "has_carbon", "has_metal", "pm25", "so4", "oc").collect() == [
+        (True, False, True, False, None, None, 4), (False, False, True, False, None, None, None),
+    ]
+    assert pq.read_table(tmp_path / "merged_feeds.parquet").num_rows == 2
+
+
 def test_archive_refuses_readings_of_another_schema(spark, tmp_path):
     pq.write_table(pa.table({"lst": ["2019"], "value": [1.0]}), tmp_path / "readings.parquet")
     with pytest.raises(ValueError, match="lst is string, not timestamp_ntz; stationcode is missing"):

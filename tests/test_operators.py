@@ -104,7 +104,8 @@ def test_separate_family_feeds_merge_into_the_single_feed_table(spark, odd_dir):
     def feed(catalog):
         return assembly.hourly_measures(accepted(spark, odd_dir, catalog), catalog, "station")
 
-    assert_same_rows(assembly.merge_feeds([feed(CATALOG.family(name)) for name in FAMILY_LABELS]), feed(CATALOG))
+    merged = assembly.merge_feeds({name: feed(CATALOG.family(name)) for name in reversed(FAMILY_LABELS)})
+    assert_same_rows(merged.drop(*[f"has_{name}" for name in FAMILY_LABELS]), feed(CATALOG))
 
 
 @pytest.mark.parametrize(("merge", "expected"), [("max", 5), ("min", 3), ("mean", 13 / 3), ("sum", 13)])
