@@ -18,7 +18,9 @@ from collections.abc import Callable, Iterator, Mapping
 from itertools import groupby
 from typing import Any, NamedTuple
 
-TAG = re.compile(r"(?:\s*\{\{-|\{\{)(.*?)(?:-\}\}\s*|\}\})|(?:\s*\{%-|\{%)(.*?)(?:-%\}\s*|%\})", re.DOTALL)
+# What stands between two delimiters. Strings are passed over whole, so that they may hold delimiters themselves.
+INSIDE = r"""((?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[^"'])*?)"""
+TAG = re.compile(r"(?:\s*\{\{-|\{\{)" + INSIDE + r"(?:-\}\}\s*|\}\})|(?:\s*\{%-|\{%)" + INSIDE + r"(?:-%\}\s*|%\})")
 FUNCTIONS = {"upper": str.upper, "lower": str.lower, "title": str.title, "trim": str.strip, "length": len}
 OPERATORS = {
     ast.Add: operator.add, ast.Sub: operator.sub, ast.Not: operator.not_, ast.USub: operator.neg,
@@ -43,7 +45,7 @@ class Turn(NamedTuple):
 
 
 class Node(NamedTuple):
-    """A node of the syntax tree: a constant, field, call or choice, or an emit, sequence, generation or loop."""
+    """An expression (constant, field, call, choice, and, or) or a statement (emit, sequence, generation, loop)."""
 
     kind: str
     value: Any = None
@@ -55,11 +57,11 @@ Fragments = list[tuple[str, bool]]
 
 
 def _expression(tree: ast.expr, scope: Mapping[str, Any]) -> Node:
-    def call(function: Callable, *arguments: ast.expr) -> Node:
-        return Node("call", function, tuple(_expression(argument, scope) for argument in arguments))
+    def node(kind: str, *parts: ast.expr, value: Any = None) -> Node:
+        return Node(kind, value, tuple(_expression(part, scope) for part in parts))
 
-    def choice(*parts: ast.expr) -> Node:
-        return Node("choice", children=tuple(_expression(part, scope) for part in parts))
+    def call(function: Callable, *arguments: ast.expr) -> Node:
+        return node("call", *arguments, value=function)
 
     match tree:
         case ast.Constant(str() | int() as value):
@@ -75,11 +77,10 @@ def _expression(tree: ast.expr, scope: Mapping[str, Any]) -> Node:
         case ast.Tuple(items) | ast.List(items):
             return call(lambda *values: values, *items)
         case ast.IfExp(test, then, otherwise):
-            return choice(test, then, otherwise)
+            return node("choice", test, then, otherwise)
         case ast.BoolOp(sign, [first, *others]):
             rest = ast.BoolOp(sign, others) if len(others) > 1 else others[0]
-            decided = ast.Constant(isinstance(sign, ast.Or))
-            return choice(first, decided, rest) if decided.value else choice(first, rest, decided)
+            return node("or" if isinstance(sign, ast.Or) else "and", first, rest)
     raise TemplateError(f"not allowed in a template: {ast.unparse(tree)}")
 
 
@@ -100,8 +101,7 @@ def _tokens(source: str) -> Iterator[tuple[str, str]]:
         if expression is not None:
             yield "{{", expression
         elif statement is not None:
-            keyword, _, argument = statement.strip().partition(" ")
-            yield keyword, argument
+            yield re.fullmatch(r"(\S*)\s*(.*)", statement.strip(), re.DOTALL).groups()
 
 
 def _parse_if(test: str, tokens: Iterator[tuple[str, str]], scope: Mapping[str, Any]) -> Node:
@@ -164,9 +164,13 @@ def _joined(fragments: Fragments) -> Fragments:
 
 def fold_constants(node: Node) -> Node:
     """Compute whatever does not depend on the turn, drop branches that cannot be taken, and join literal text."""
-    children = [fold_constants(child) for child in node.children]
-    if node.kind == "choice" and (children[0].kind == "constant" or children[1] == children[2] == Node("constant", [])):
-        return children[1] if children[0].value else children[2]
+    first, others = [fold_constants(child) for child in node.children[:1]], list(node.children[1:])
+    branches = {"choice": others, "or": first + others, "and": others + first}.get(node.kind)
+    if branches and first[0].kind == "constant":
+        return fold_constants(branches[0] if first[0].value else branches[1])
+    children = first + [fold_constants(child) for child in others]
+    if node.kind == "choice" and children[1] == children[2] == Node("constant", []):
+        return children[1]
     if node.kind == "sequence":
         flat = [part for child in children for part in (child.children if child.kind == "sequence" else [child])]
         children = []
@@ -193,6 +197,10 @@ def generate(node: Node) -> Callable[[Turn | None], Any]:
             return lambda turn: value(*[argument(turn) for argument in arguments])
         case "choice", [test, then, otherwise]:
             return lambda turn: then(turn) if test(turn) else otherwise(turn)
+        case "or", [first, rest]:
+            return lambda turn: first(turn) or rest(turn)
+        case "and", [first, rest]:
+            return lambda turn: first(turn) and rest(turn)
         case "emit", [expression]:
             return lambda turn: [(str(expression(turn)), False)]
         case "generation", [body]:

@@ -38,6 +38,31 @@ def test_constants_are_folded_and_dead_branches_dropped():
     )
 
 
+def in_loop(body: str) -> str:
+    return "{% for m in messages %}" + body + "{% endfor %}"
+
+
+def test_a_branch_that_cannot_be_taken_is_not_computed():
+    source = in_loop("{% if\nsystem %}{{ trim(system) }}{% endif %}{{ system and upper(system) or m.text }}")
+    assert [rendered(source, ("user", "hi"), system=system) for system in (None, " a")] == ["hi", "a A"]
+
+
+def test_a_delimiter_inside_a_string_does_not_end_its_tag():
+    source = in_loop("""{{ '{"call": {"text": "' + m.text + '"}}' }}{% if m.text != "\\"%}" %}!{% endif %}""")
+    assert rendered(source, ("tool", "hi")) == '{"call": {"text": "hi"}}!'
+
+
+def combined(parts: st.SearchStrategy) -> st.SearchStrategy:
+    forms = ["({} or {})", "({} and {} and {})", "({} + {})", "({} if {} else {})", "({} if not {} else upper({}))"]
+    return st.builds(str.format, st.sampled_from(forms), parts, parts, parts)
+
+
+@given(st.recursive(st.sampled_from(["''", "'a'", "m.role", "m.text"]), combined), st.sampled_from(["", "hi"]))
+def test_expressions_have_the_values_that_python_gives_them(expression, text):
+    expected = eval(expression, {"m": Turn("user", text, 1, 1, True, True), "upper": str.upper})
+    assert rendered(in_loop("{{" + expression + "}}"), ("user", text)) == expected
+
+
 @pytest.mark.parametrize("body", [
     "{{ m.text.__class__ }}", "{{ m.__class__ }}", "{{ m }}", "{{ upper }}", "{{ __import__('os') }}",
     "{{ m.text.format(1) }}", "{{ [c for c in m.text] }}", "{{ (lambda: 1)() }}", "{{ 'a' * 9 ** 99 }}", "{{ 1 + }}",
@@ -45,7 +70,7 @@ def test_constants_are_folded_and_dead_branches_dropped():
 ])
 def test_templates_cannot_leave_the_sandbox_or_be_malformed(body):
     with pytest.raises(TemplateError):
-        template.compile_template("{% for m in messages %}" + body + "{% endfor %}")
+        template.compile_template(in_loop(body))
 
 
 @given(st.lists(st.sampled_from([*"\\<>/#\n", "turn", "<text>", "</turn>"])).map("".join))
