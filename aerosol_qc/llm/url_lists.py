@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aerosol_qc.session import materialize, shuffle_partitions
 
 PERIOD_DAYS = 30
+SEVERAL_PERIODS = -(2**62)
 CAPTURE = ["url", "fetched_at"]
 
 # Of entries for one pattern at one instant, the one whose action comes last here holds.
@@ -81,13 +82,24 @@ def _probes(captures: DataFrame, most_labels: int, most_segments: int) -> DataFr
     )
 
 
+def _overlapping(intervals: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each interval with those periods of its pattern in which it is valid between `earliest` and `latest`.
+
+    An interval within one period meets only that one. The others meet all, but at most one begins in each period.
+    """
+    first = _period("valid_from")
+    placed = intervals.withColumn("home", F.when(_period("valid_to") == first, first).otherwise(SEVERAL_PERIODS))
+    asking = spans.withColumn("home", F.explode(F.array("period", F.lit(SEVERAL_PERIODS))))
+    joined = placed.join(asking, ["pattern", "home"])
+    return joined.where("valid_from <= latest AND coalesce(valid_to > earliest, true)")
+
+
 def _active_entries(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: sort probes in among the intervals of their pattern, and give each the last that has begun."""
     spans = probes.groupBy("pattern", "period").agg(
         F.min("fetched_at").alias("earliest"), F.max("fetched_at").alias("latest"), F.collect_set("salt").alias("salts")
     )
-    needed = intervals.join(spans, "pattern").where("valid_from <= latest AND coalesce(valid_to > earliest, true)")
-    beginnings = needed.select(
+    beginnings = _overlapping(intervals, spans).select(
         "pattern", "period", F.explode("salts").alias("salt"), F.col("valid_from").alias("fetched_at"),
         F.struct("labels", "segments", "pattern", "action", "valid_from", "valid_to").alias("begun"),
     )

@@ -59,6 +59,13 @@ def test_against_a_replay_of_the_log(spark):
     assert verdicts(spark, captures, entries) == [is_blocked(*capture) for capture in captures]
 
 
+def test_a_pattern_that_changes_many_times_in_every_period(spark):
+    entries = [("busy.test", step / 8, ["block", "allow"][step % 2]) for step in range(801)]
+    steps = range(-5, 1500, 3)
+    expected = [step >= 800 or step >= 0 and step % 2 == 0 for step in steps]
+    assert verdicts(spark, [("busy.test", step / 8 + 0.01) for step in steps], entries) == expected
+
+
 def test_empty_tables(spark):
     captures = spark.createDataFrame([("http://a.test", day(0), 7)], CAPTURES)
     assert url_lists.drop_blocked(captures, spark.createDataFrame([], ENTRIES)).collect() == captures.collect()
