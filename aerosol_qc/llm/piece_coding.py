@@ -1,8 +1,8 @@
 """N-best SentencePiece segmentation of whole texts, for subword regularisation (Kudo, 2018), and its inverse.
 
-A segmentation scores the sum of its pieces' scores in the model. Those of a BPE model are merge ranks, so its best
-segmentation here need not be the one that its merges reach. Texts get a leading space, as in SentencePiece, and are
-not normalised, so that every segmentation decodes to exactly its text.
+A segmentation scores the sum of its pieces' log probabilities. For a BPE model those are estimated from the order of
+its merges, so the best segmentation is mostly, but not always, the one that the merges reach. Texts get a leading
+space, as in SentencePiece, and are not normalised, so that every segmentation decodes to exactly its text.
 """
 
 from collections.abc import Iterator

@@ -17,9 +17,24 @@ from aerosol_qc.llm.ragged import offsets_of, ranges, sorting_order
 SPACE_MARK = "▁"
 FALLBACK_PENALTY = 10.0
 
+# Scores are multiples of this, so their sums are exact and a tie is a tie in whatever order a path is added up.
+SCORE_STEP = 2.0**-20
+
+
+def log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """The log probabilities of a model's ordinary pieces, from their stored scores in the order of their ids.
+
+    A unigram model stores just those. A BPE model stores whole numbers that only order its merges, and whose sums
+    would favour many early pieces over one late one. It lists frequent merges first, so Zipf's law stands in.
+    """
+    if np.array_equal(scores, np.round(scores)):
+        weights = 1 / np.arange(1, len(scores) + 1)
+        scores = np.log(weights / weights.sum())
+    return np.round(scores / SCORE_STEP) * SCORE_STEP
+
 
 class Pieces:
-    """A model's pieces: the bytes that each spells, its score, and a trie over the ordinary ones."""
+    """A model's pieces: the bytes that each spells, its log probability, and a trie over the ordinary ones."""
 
     def __init__(self, model: bytes):
         processor = SentencePieceProcessor(model_proto=model)
@@ -38,6 +53,7 @@ class Pieces:
         for byte, piece in enumerate(self.byte_ids):
             self.spellings[piece] = bytes([byte])
         self.scores = np.array(processor.get_score(ids))
+        self.scores[self.ordinary] = log_probabilities(self.scores[self.ordinary])
         self.scores[self.byte_ids] = self.scores[self.ordinary].min() - FALLBACK_PENALTY
 
     def trie(self) -> tuple[np.ndarray, np.ndarray]:

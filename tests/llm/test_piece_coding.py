@@ -1,11 +1,14 @@
 """The N best segmentations against a plain dynamic programme, and the way back to the text."""
 
 import heapq
+import math
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from aerosol_qc.llm import piece_coding, queries
+from aerosol_qc.llm.piece_lattice import log_probabilities
 from aerosol_qc.llm.tables import PIECE_MODEL, tokenizer_file
 from tests.llm import made_up
 
@@ -18,9 +21,16 @@ def processor():
 
 
 @pytest.fixture(scope="module")
-def scores(processor):
-    ids = range(FIRST_ORDINARY_PIECE, processor.vocab_size())
-    return {processor.id_to_piece(piece).replace("▁", " "): processor.get_score(piece) for piece in ids}
+def score_of_id(processor):
+    """Zipf's law over the ordinary pieces, to twenty binary places."""
+    ranks = {piece: rank for rank, piece in enumerate(range(FIRST_ORDINARY_PIECE, processor.vocab_size()), 1)}
+    total = math.fsum(1 / rank for rank in ranks.values())
+    return {piece: round(-math.log(rank * total) * 2**20) / 2**20 for piece, rank in ranks.items()}
+
+
+@pytest.fixture(scope="module")
+def scores(processor, score_of_id):
+    return {processor.id_to_piece(piece).replace("▁", " "): score for piece, score in score_of_id.items()}
 
 
 def best_scores(text: str, scores: dict[str, float], wanted: int) -> list[float]:
@@ -34,7 +44,7 @@ def best_scores(text: str, scores: dict[str, float], wanted: int) -> list[float]
 
 
 @pytest.mark.parametrize("wanted", [1, 6])
-def test_segmentations_are_the_best_and_decode_to_their_text(spark, processor, scores, wanted):
+def test_segmentations_are_the_best_and_decode_to_their_text(spark, processor, scores, score_of_id, wanted):
     rows, model, fallback = made_up.odd_rows(), tokenizer_file(PIECE_MODEL), min(scores.values()) - 10
     encoded = piece_coding.encode_documents(made_up.documents(spark, rows), model, wanted)
     listed = piece_coding.list_segmentations(encoded)
@@ -45,7 +55,19 @@ def test_segmentations_are_the_best_and_decode_to_their_text(spark, processor, s
         assert len({tuple(path.ids) for path in paths}) == len(paths)
         for path in paths:
             assert path.text == (text or "") == (processor.decode(path.ids) or "")
-            assert path.score == sum(fallback if processor.is_byte(i) else processor.get_score(i) for i in path.ids)
+            assert path.score == sum(fallback if processor.is_byte(i) else score_of_id[i] for i in path.ids)
+
+
+def test_plain_english_is_segmented_as_the_merges_would(spark, processor):
+    text = "The government said that the development of international education was important for every community."
+    encoded = piece_coding.encode_documents(made_up.documents(spark, [(1, text)]), tokenizer_file(PIECE_MODEL))
+    assert encoded.first().ids == processor.encode(text)
+
+
+def test_stored_probabilities_are_kept_and_merge_ranks_become_some():
+    stored = np.log([0.2, 0.5, 0.3])
+    np.testing.assert_allclose(log_probabilities(stored), stored, atol=1e-6)
+    np.testing.assert_allclose(np.exp(log_probabilities(np.array([-1e9, -1, -2]))), [6 / 11, 3 / 11, 2 / 11], atol=1e-6)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], made_up.unidentified_rows()])
