@@ -4,6 +4,7 @@ Unless its own docstring says otherwise, an operator on documents keeps to these
 
 - It reads only `doc_id` and `text`, so other columns may have any names.
 - A null text is the empty text, and a text of any length is processed whole.
+- Bytes that are not UTF-8, as in a page cut off within a character, are read as U+FFFD.
 - Every input row is answered, so an empty table gives an empty result and a repeated row a repeated answer.
 - Rows with equal id and text are one document. Where order matters, a null id comes after all others, and different
   texts under one id are ordered by their hash.

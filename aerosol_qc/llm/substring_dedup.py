@@ -204,6 +204,6 @@ def remove_repeated_text(documents: DataFrame, width: int = WINDOW_BYTES) -> Dat
     """
     rows = _with_spans(documents.select(*document_key(), whole_row()), documents, width)
     text = F.col("row.text").cast("string")
-    shortened = _between_spans(text.cast("binary"), F.col("spans"), _characters_between)
+    shortened = _between_spans(text_or_empty("row.text").cast("binary"), F.col("spans"), _characters_between)
     changed = F.col("row").withField("text", F.when(F.size("spans") > 0, shortened).otherwise(text))
     return rows.select(changed.alias("row")).select("row.*")
