@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -38,10 +38,14 @@ AUDITS = pa.schema({
 
 
 class ChatFormat(NamedTuple):
-    """A template, and the strings that mark its turns. Each has two or more characters and no backslash."""
+    """A template, and the strings that mark its turns. Each has two or more characters and no backslash.
+
+    A template calls `escape` where it needs to. For one that doesn't, `auto_escape` escapes every role and text first.
+    """
 
     template: str
     control_strings: tuple[str, ...]
+    auto_escape: bool = False
 
 
 TAGGED = ChatFormat(
@@ -62,8 +66,10 @@ TAGGED = ChatFormat(
 TAGGED_TURN = re.compile("<turn>(.*?)<text>(.*?)</turn>\n", re.DOTALL)
 
 
-def escaper(control_strings: Iterable[str]) -> Callable[[str], str]:
+def escaper(control_strings: Collection[str]) -> Callable[[str], str]:
     """A function that doubles backslashes, and breaks every control string with one after its first character."""
+    if any(len(string) < 2 or "\\" in string for string in control_strings):
+        raise ValueError("a control string has two or more characters and no backslash")
     beginnings = [f"{re.escape(string[0])}(?={re.escape(string[1:])})" for string in control_strings]
     return partial(re.compile("|".join([r"\\", *beginnings])).sub, r"\g<0>\\")
 
@@ -72,6 +78,15 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
+def compile_format(chat_format: ChatFormat, **constants: Any) -> Callable[[Turn], Fragments]:
+    """A function that renders a turn in a format."""
+    escape = escaper(chat_format.control_strings)
+    render = compile_template(chat_format.template, escape=escape, **constants)
+    if not chat_format.auto_escape:
+        return render
+    return lambda turn: render(turn._replace(role=escape(turn.role), text=escape(turn.text)))
+
+
 def _map_rows(frame: DataFrame, transform: Callable[[Iterator[dict]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
     """Stream each partition's rows, which have a `text`, through a generator."""
 
@@ -130,8 +145,7 @@ def format_conversations(
     `TURNS_PER_PART` turns that join up in the order of `first_turn`. Every row is a turn, also a repeated one. Turns go
     by number, null last, and then by role and text, in both of which null is empty. Null ids are one conversation.
     """
-    settings = {"escape": escaper(chat_format.control_strings), "add_generation_prompt": add_generation_prompt}
-    render = compile_template(chat_format.template, **settings, **constants)
+    render = compile_format(chat_format, add_generation_prompt=add_generation_prompt, **constants)
     return _map_rows(_blocks_of_turns(turns), partial(_render_parts, render), PARTS)
 
 

@@ -3,12 +3,15 @@
     {{ expression }}
     {% if expression %} ... {% elif expression %} ... {% else %} ... {% endif %}
     {% for name in messages %} ... {% endfor %}
+    {% set name = expression %}
     {% generation %} text that the loss is taken on {% endgeneration %}
+    {# a comment #}
 
 A dash inside a delimiter, as in `{%-` or `-}}`, strips the white space beside it. Expressions are the part of Python's
-that `_expression` lists: they can read given values and call given functions, and reach nothing else. The one loop
-stands at the top level and sees `name.role`, `name.text`, `loop.index`, `loop.length`, `loop.first` and `loop.last`.
-So a template always ends, and any stretch of a conversation can be rendered without the rest.
+that `_expression` lists: they can read given values and call given functions, as `f(x)`, `x.f()` or `x | f`, and
+reach nothing else. The one loop stands at the top level and sees `name.role`, `name.text` (or `name["content"]`),
+`loop.index`, `loop.index0`, `loop.length`, `loop.first` and `loop.last`. What it sets lasts for one turn. So a
+template always ends, and any stretch of a conversation can be rendered without the rest.
 """
 
 import ast
@@ -18,10 +21,25 @@ from collections.abc import Callable, Iterator, Mapping
 from itertools import groupby
 from typing import Any, NamedTuple
 
+STRING = r"""(?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*')"""
+
 # What stands between two delimiters. Strings are passed over whole, so that they may hold delimiters themselves.
-INSIDE = r"""((?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[^"'])*?)"""
-TAG = re.compile(r"(?:\s*\{\{-|\{\{)" + INSIDE + r"(?:-\}\}\s*|\}\})|(?:\s*\{%-|\{%)" + INSIDE + r"(?:-%\}\s*|%\})")
-FUNCTIONS = {"upper": str.upper, "lower": str.lower, "title": str.title, "trim": str.strip, "length": len}
+INSIDE = rf"""((?:{STRING}|[^"'])*?)"""
+TAG = re.compile("|".join([
+    r"(?:\s*\{\{-|\{\{)" + INSIDE + r"(?:-\}\}\s*|\}\})",
+    r"(?:\s*\{%-|\{%)" + INSIDE + r"(?:-%\}\s*|%\})",
+    r"(?:\s*\{#-|\{#)(?s:.*?)(?:-#\}\s*|#\})",
+]))
+NOT_PYTHON = re.compile(rf"(?P<string>{STRING})|\|\s*(?P<filter>\w+)(?P<arguments>\s*\()?|\r?\n")
+
+# A name stands for its whole expression, so a few lines that each use the last one twice could fill any memory.
+MAX_NAMED_NODES = 1000
+
+LITERALS = {"true": True, "false": False, "none": None}
+FUNCTIONS = {
+    "upper": str.upper, "lower": str.lower, "title": str.title, "capitalize": str.capitalize,
+    "trim": str.strip, "strip": str.strip, "startswith": str.startswith, "endswith": str.endswith, "length": len,
+}
 OPERATORS = {
     ast.Add: operator.add, ast.Sub: operator.sub, ast.Not: operator.not_, ast.USub: operator.neg,
     ast.Eq: operator.eq, ast.NotEq: operator.ne, ast.Lt: operator.lt, ast.LtE: operator.le,
@@ -45,7 +63,11 @@ class Turn(NamedTuple):
 
 
 class Node(NamedTuple):
-    """An expression (constant, field, call, choice, and, or) or a statement (emit, sequence, generation, loop)."""
+    """An expression or a statement.
+
+    Expressions are of the kinds constant, field, unset, call, choice, and, or; statements emit, sequence, generation,
+    loop, and again choice.
+    """
 
     kind: str
     value: Any = None
@@ -55,6 +77,19 @@ class Node(NamedTuple):
 # Rendered text, as fragments with whether each is generated.
 Fragments = list[tuple[str, bool]]
 
+# What a name for the conversation stands for. It can be looped over and named again, but it is no value.
+MESSAGES = object()
+
+
+def _is_defined(meaning: Any) -> Node:
+    """Whether a name has a value, given what it stands for."""
+    match meaning:
+        case Node("choice", _, [test, *branches]):
+            return Node("choice", children=(test, *map(_is_defined, branches)))
+        case None | Node("unset"):
+            return Node("constant", False)
+    return Node("constant", True)
+
 
 def _expression(tree: ast.expr, scope: Mapping[str, Any]) -> Node:
     def node(kind: str, *parts: ast.expr, value: Any = None) -> Node:
@@ -68,8 +103,14 @@ def _expression(tree: ast.expr, scope: Mapping[str, Any]) -> Node:
             return Node("constant", value)
         case ast.Name() | ast.Attribute() if isinstance(scope.get(ast.unparse(tree)), Node):
             return scope[ast.unparse(tree)]
+        case ast.Subscript(ast.Name() as owner, ast.Constant(str() as field)):
+            return _expression(ast.Attribute(owner, field), scope)
+        case ast.Compare(ast.Name(name), [ast.Is() | ast.IsNot() as sign], [ast.Name("defined")]):
+            return Node("call", bool if isinstance(sign, ast.Is) else operator.not_, (_is_defined(scope.get(name)),))
         case ast.Call(ast.Name(name), arguments, []) if callable(scope.get(name)):
             return call(scope[name], *arguments)
+        case ast.Call(ast.Attribute(subject, name), arguments, []) if callable(scope.get(name)):
+            return call(scope[name], subject, *arguments)
         case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]) if type(sign) in OPERATORS:
             return call(OPERATORS[type(sign)], left, right)
         case ast.UnaryOp(sign, operand) if type(sign) in OPERATORS:
@@ -84,9 +125,16 @@ def _expression(tree: ast.expr, scope: Mapping[str, Any]) -> Node:
     raise TemplateError(f"not allowed in a template: {ast.unparse(tree)}")
 
 
+def _as_python(part: re.Match) -> str:
+    """A filter becomes a method call, which binds as tightly. Line breaks are spelled out in strings, and else go."""
+    if part["filter"]:
+        return f" .{part['filter']}{'(' if part['arguments'] else '()'}"
+    return part["string"].replace("\n", r"\n").replace("\r", r"\r") if part["string"] else " "
+
+
 def _parse_expression(source: str, scope: Mapping[str, Any]) -> Node:
     try:
-        return _expression(ast.parse(source.strip(), mode="eval").body, scope)
+        return _expression(ast.parse(NOT_PYTHON.sub(_as_python, source.strip()), mode="eval").body, scope)
     except SyntaxError as error:
         raise TemplateError(f"not an expression: {source}") from error
 
@@ -95,7 +143,7 @@ def _tokens(source: str) -> Iterator[tuple[str, str]]:
     """Keywords with their arguments. Literal text has the keyword "" and an expression "{{"."""
     parts = [*TAG.split(source), None, None]
     for text, expression, statement in zip(parts[::3], parts[1::3], parts[2::3]):
-        if "{{" in text or "{%" in text:
+        if re.search(r"\{[{%#]", text):
             raise TemplateError(f"a tag is not closed: {text}")
         yield "", text
         if expression is not None:
@@ -104,20 +152,54 @@ def _tokens(source: str) -> Iterator[tuple[str, str]]:
             yield re.fullmatch(r"(\S*)\s*(.*)", statement.strip(), re.DOTALL).groups()
 
 
-def _parse_if(test: str, tokens: Iterator[tuple[str, str]], scope: Mapping[str, Any]) -> Node:
-    then, keyword, argument = _parse_block(tokens, scope, ("elif", "else", "endif"))
+def _size(node: Node) -> int:
+    return 1 + sum(map(_size, node.children))
+
+
+def _assign(scope: dict[str, Any], name: str, value: Node) -> None:
+    if _size(value) > MAX_NAMED_NODES:
+        raise TemplateError(f"the value of {name} is too involved")
+    scope[name] = value
+
+
+def _parse_set(name: str, source: str, scope: dict[str, Any]) -> None:
+    if scope.get(source) is MESSAGES:
+        scope[name] = MESSAGES
+    else:
+        _assign(scope, name, _parse_expression(source, scope))
+
+
+def _parse_if(source: str, tokens: Iterator[tuple[str, str]], scope: dict[str, Any]) -> Node:
+    """A name that a branch sets stands for a choice between its values from then on."""
+    test, then_scope, other_scope = _parse_expression(source, scope), dict(scope), dict(scope)
+    then, keyword, argument = _parse_block(tokens, then_scope, ("elif", "else", "endif"))
     otherwise = Node("sequence")
     if keyword == "elif":
-        otherwise = _parse_if(argument, tokens, scope)
+        otherwise = _parse_if(argument, tokens, other_scope)
     elif keyword == "else":
-        otherwise = _parse_block(tokens, scope, ("endif",))[0]
-    return Node("choice", children=(_parse_expression(test, scope), then, otherwise))
+        otherwise = _parse_block(tokens, other_scope, ("endif",))[0]
+    for name in then_scope | other_scope:
+        meanings = then_scope.get(name), other_scope.get(name)
+        if meanings[0] is not meanings[1]:
+            values = [meaning if isinstance(meaning, Node) else Node("unset", name) for meaning in meanings]
+            _assign(scope, name, Node("choice", children=(test, *values)))
+    return Node("choice", children=(test, then, otherwise))
+
+
+def _parse_for(name: str, source: str, tokens: Iterator[tuple[str, str]], scope: dict[str, Any]) -> Node:
+    if scope.get(source) is not MESSAGES:
+        raise TemplateError(f"only the messages can be looped over, not {source}")
+    owners = [name if field in ("role", "text") else "loop" for field in Turn._fields]
+    fields = {f"{owner}.{field}": Node("field", field) for owner, field in zip(owners, Turn._fields)}
+    fields[f"{name}.content"] = fields[f"{name}.text"]
+    fields["loop.index0"] = _parse_expression("loop.index - 1", fields)
+    return Node("loop", children=_parse_block(tokens, scope | fields, ("endfor",))[:1])
 
 
 def _parse_block(
-    tokens: Iterator[tuple[str, str]], scope: Mapping[str, Any], ends: tuple[str, ...] = ()
+    tokens: Iterator[tuple[str, str]], scope: dict[str, Any], ends: tuple[str, ...] = ()
 ) -> tuple[Node, str, str]:
-    """The statements up to one of the keywords `ends`, and that keyword with its argument."""
+    """The statements up to one of the keywords `ends`, and that keyword with its argument. They may change `scope`."""
     nodes = []
     for keyword, argument in tokens:
         if keyword in ends:
@@ -128,11 +210,11 @@ def _parse_block(
         elif keyword == "if":
             nodes.append(_parse_if(argument, tokens, scope))
         elif keyword == "generation":
-            nodes.append(Node("generation", children=_parse_block(tokens, scope, ("endgeneration",))[:1]))
-        elif keyword == "for" and not ends and (loop := re.fullmatch(r"\s*(\w+)\s+in\s+messages", argument)):
-            owners = [loop[1] if field in ("role", "text") else "loop" for field in Turn._fields]
-            fields = {f"{owner}.{field}": Node("field", field) for owner, field in zip(owners, Turn._fields)}
-            nodes.append(Node("loop", children=_parse_block(tokens, {**scope, **fields}, ("endfor",))[:1]))
+            nodes.append(Node("generation", children=_parse_block(tokens, dict(scope), ("endgeneration",))[:1]))
+        elif keyword == "set" and (assignment := re.fullmatch(r"(\w+)\s*=\s*(.*)", argument, re.DOTALL)):
+            _parse_set(*assignment.groups(), scope)
+        elif keyword == "for" and not ends and (loop := re.fullmatch(r"(\w+)\s+in\s+(\w+)", argument)):
+            nodes.append(_parse_for(*loop.groups(), tokens, scope))
         else:
             raise TemplateError(f"unexpected tag: {keyword} {argument}")
     if ends:
@@ -145,8 +227,9 @@ def parse(source: str, settings: Mapping[str, Any]) -> Node:
 
     `settings` names the constants and further functions that the template may use.
     """
-    given = {name: value if callable(value) else Node("constant", value) for name, value in settings.items()}
-    nodes = _parse_block(_tokens(source), FUNCTIONS | given)[0].children
+    given = {**LITERALS, **FUNCTIONS, **settings}
+    scope = {name: value if callable(value) else Node("constant", value) for name, value in given.items()}
+    nodes = _parse_block(_tokens(source), scope | {"messages": MESSAGES})[0].children
     loops = [at for at, node in enumerate(nodes) if node.kind == "loop"]
     if len(loops) != 1:
         raise TemplateError("a template has exactly one loop over the messages")
@@ -193,6 +276,8 @@ def generate(node: Node) -> Callable[[Turn | None], Any]:
             return lambda turn: value
         case "field", _:
             return operator.attrgetter(value)
+        case "unset", _:
+            raise TemplateError(f"{value} may be read without having been set")
         case "call", arguments:
             return lambda turn: value(*[argument(turn) for argument in arguments])
         case "choice", [test, then, otherwise]:

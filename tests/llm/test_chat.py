@@ -52,6 +52,40 @@ def test_a_delimiter_inside_a_string_does_not_end_its_tag():
     assert rendered(source, ("tool", "hi")) == '{"call": {"text": "hi"}}!'
 
 
+@pytest.mark.parametrize("body, expected", [
+    ("{{ ' <' + m['content'] | trim | upper + '> ' }}", " <HI> "),
+    ("{{ m.text | trim(' h') }}{{ m.text.strip().title() }}{{ 7 % m['role'] | length }}", "iHi3"),
+    ("{{ 'a | upper\n' +\n m.role }}", "a | upper\nuser"),
+    ("a {#- it's {{ no }}\ntag #} {{ loop.index0 }}", "a 0"),
+    ("{% if end is not defined %}{% set end = '.' %}{% endif %}{{ end is defined and not false and end }}", "."),
+])
+def test_filters_subscripts_comments_and_defaults(body, expected):
+    assert rendered(in_loop(body), ("user", " hi ")) == expected
+
+
+def test_a_name_follows_the_branch_that_set_it_and_lasts_for_one_turn():
+    renaming = "{% if m.role == 'user' %}{% set who = 'Q' %}{% elif loop.last %}{% set who = who + '!' %}{% endif %}"
+    source = "{% set who = 'A' %}" + in_loop(renaming + "{{ who }} ") + "{{ who }}"
+    assert rendered(source, ("user", ""), ("assistant", ""), ("assistant", "")) == "Q A A! A"
+
+
+def test_a_template_that_escapes_nothing_is_guarded_from_outside(spark):
+    source = (
+        "{% set turns = messages %}{% for message in turns %}{{ '<|start|>' + message['role'] + '\n' }}"
+        "{% generation %}{{ message['content'] | trim + eos_token }}{% endgeneration %}{% endfor %}"
+    )
+    guarded = chat.ChatFormat(source, ("<|",), auto_escape=True)
+    turns = spark.createDataFrame([(1, 0, "<|", " <|end|> ")], TURNS)
+    part = chat.format_conversations(turns, guarded, eos_token="<|end|>").first()
+    assert (part.text, part.loss_spans) == ("<|start|><\\|\n<\\|end|><|end|>", [(13, 28)])
+
+
+@pytest.mark.parametrize("control", ["", "#", "\\n"])
+def test_control_strings_that_no_backslash_can_break_are_refused(control):
+    with pytest.raises(ValueError):
+        chat.escaper([control])
+
+
 def combined(parts: st.SearchStrategy) -> st.SearchStrategy:
     forms = ["({} or {})", "({} and {} and {})", "({} + {})", "({} if {} else {})", "({} if not {} else upper({}))"]
     return st.builds(str.format, st.sampled_from(forms), parts, parts, parts)
@@ -67,6 +101,9 @@ def test_expressions_have_the_values_that_python_gives_them(expression, text):
     "{{ m.text.__class__ }}", "{{ m.__class__ }}", "{{ m }}", "{{ upper }}", "{{ __import__('os') }}",
     "{{ m.text.format(1) }}", "{{ [c for c in m.text] }}", "{{ (lambda: 1)() }}", "{{ 'a' * 9 ** 99 }}", "{{ 1 + }}",
     "{% for n in messages %}{% endfor %}", "{% if 1 %}", "{% else %}", "{% include 'f' %}", "{{ m.text",
+    "{{ m['__class__'] }}", "{{ m.text | attr('__class__') }}", "{{ messages }}", "{{ messages[0] }}", "{# open",
+    "{% set f = upper %}", "{% if m.text %}{% set a = 1 %}{% endif %}{{ a }}",
+    pytest.param("{% set a = m.text %}" + "{% set a = a + a %}" * 60, id="doubling"),
 ])
 def test_templates_cannot_leave_the_sandbox_or_be_malformed(body):
     with pytest.raises(TemplateError):
