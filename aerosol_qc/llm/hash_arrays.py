@@ -18,11 +18,20 @@ from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from aerosol_qc.llm.ragged import hash_columns, lists, runs, sorting_order
+from aerosol_qc.llm.ragged import BATCH_BYTES, hash_columns, lists, runs, sorting_order
 
 ENTRIES_PER_PREFIX = 16
 MAPPED_SHARDS = 8192
 
+# A batch of text costs one call per shard. Beyond this many shards both therefore grow, by at most these factors.
+FEW_SHARDS = 256
+SHARD_GROWTH = 2
+BATCH_GROWTH = 4
+
+
+def count_shards(size: int, least_per_shard: int) -> int:
+    return size // int(np.clip(size // FEW_SHARDS, least_per_shard, SHARD_GROWTH * least_per_shard)) + 1
+
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
@@ -41,6 +50,11 @@ class HashArrays:
     columns: int
     tag_bytes: int = 4
 
+    @property
+    def batch_bytes(self) -> int:
+        """How much text to count into this map, or to look up in it, at once."""
+        return int(BATCH_BYTES * np.clip(self.shards / FEW_SHARDS, 1, BATCH_GROWTH))
+
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint32) % self.shards).astype(np.int64)
 

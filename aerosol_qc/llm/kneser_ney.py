@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosol_qc.llm.corpus import id_and_text, text_or_empty
-from aerosol_qc.llm.hash_arrays import HashArrays, MappedArrays
+from aerosol_qc.llm.hash_arrays import HashArrays, MappedArrays, count_shards
 from aerosol_qc.llm.ngram_counts import BEGIN, CONTEXT_COLUMNS, Tokens, count_grams, count_words, tokenize
 from aerosol_qc.llm.ragged import hash_columns, rebatch, sums
 from aerosol_qc.session import output_folder
@@ -89,13 +89,12 @@ def train_language_model(documents: DataFrame, order: int = ORDER, folder: str |
     folder = output_folder(spark, folder)
     prefix = f"{Folder(spark, folder).uri()}/{uuid.uuid4().hex}"
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    vocabulary = HashArrays(f"{prefix}-words", text_bytes // TEXT_BYTES_PER_WORD_SHARD + 1, columns=2, tag_bytes=8)
+    word_shards = count_shards(text_bytes, TEXT_BYTES_PER_WORD_SHARD)
+    vocabulary = HashArrays(f"{prefix}-words", word_shards, columns=2, tag_bytes=8)
     tokens, words = count_words(texts, vocabulary)
     vocabulary.share(spark)
-    tables = [
-        HashArrays(f"{prefix}-{n}", min(words**n, tokens) // GRAMS_PER_SHARD + 1, 1 if n == order else CONTEXT_COLUMNS)
-        for n in range(1, order + 1)
-    ]
+    shards = {n: count_shards(min(words**n, tokens), GRAMS_PER_SHARD) for n in range(1, order + 1)}
+    tables = [HashArrays(f"{prefix}-{n}", shards[n], 1 if n == order else CONTEXT_COLUMNS) for n in shards]
     count_grams(texts, vocabulary, tables)
     for table in tables:
         table.share(spark)
@@ -132,7 +131,7 @@ def _probabilities(model: LanguageModel, tables: list[MappedArrays], tokens: Tok
 def _score_rows(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     vocabulary, tables = MappedArrays(model.vocabulary), [MappedArrays(table) for table in model.tables]
     smoothed_tokens = model.tokens + UNIGRAM_PSEUDO_COUNT * (model.words + 1)
-    for batch in rebatch(batches, "text"):
+    for batch in rebatch(batches, "text", model.tables[-1].batch_bytes):
         tokens = tokenize(batch["text"])
         ids, counts = vocabulary.lookup(tokens.hashes).T.astype(np.int64, order="C")
         unigram_scores = np.log10((counts + UNIGRAM_PSEUDO_COUNT) / smoothed_tokens)

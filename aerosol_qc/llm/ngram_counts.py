@@ -51,7 +51,7 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 
 def _word_blocks(vocabulary: HashArrays, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rebatch(batches, "text"):
+    for batch in rebatch(batches, "text", vocabulary.batch_bytes):
         tokens = tokenize(batch["text"])
         records = add_up([tokens.hashes.view(np.int64), np.bincount(tokens.codes)], 1)
         yield deal(records, vocabulary.shard_of(records[0].view(np.uint64)))
@@ -77,7 +77,7 @@ def _gram_blocks(
     vocabulary: HashArrays, table: HashArrays, order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     words = MappedArrays(vocabulary)
-    for batch in rebatch(batches, "text"):
+    for batch in rebatch(batches, "text", table.batch_bytes):
         tokens = tokenize(batch["text"])
         ids = words.lookup(tokens.hashes)[:, 0].astype(np.int64)[tokens.codes]
         records = add_up([*tokens.ending_grams(ids, order), np.ones(len(ids), np.int8)], order)

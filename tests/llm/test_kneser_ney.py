@@ -77,6 +77,13 @@ def test_scores_match_the_plain_model_over_many_shards(spark, monkeypatch, tmp_p
     assert {row.doc_id: row[1:5] for row in result} == {doc_id: plain.scores(text) for doc_id, text in rows}
 
 
+def test_shards_and_batches_grow_with_the_corpus_but_stay_bounded():
+    sizes = [0, 100_000, 400_000, 10**9]
+    tables = [hash_arrays.HashArrays("unused", hash_arrays.count_shards(size, 1000), 1) for size in sizes]
+    assert [table.shards for table in tables] == [1, 101, 257, 500_001]
+    assert [table.batch_bytes >> 20 for table in tables] == [2, 2, 2, 8]
+
+
 def test_a_model_of_no_documents(spark):
     model = kneser_ney.train_language_model(made_up.documents(spark, []))
     assert kneser_ney.score_documents(made_up.documents(spark, []), model).collect() == []
