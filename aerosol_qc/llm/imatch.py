@@ -4,6 +4,10 @@ The lexicon is the terms whose inverse document frequency lies in a band: freque
 rare ones are mostly noise. A signature hashes the sorted, distinct terms that a text has from one random subset of the
 lexicon. The first subset is the whole lexicon and each further one is thinner, so the more two texts differ, the fewer
 of their signatures agree.
+
+A large group of copies makes all terms of its text frequent, and so leaves it none in the band. A text with more
+frequent terms than terms of the band is therefore signed by the rarest of the frequent ones too, until half of the two
+kinds together take part. They come in one by one, so a small edit changes few of them, however large the group is.
 """
 
 import math
@@ -20,7 +24,7 @@ from xxhash import xxh32_hexdigest
 
 from aerosol_qc.llm.corpus import store, text_or_empty, whole_row
 from aerosol_qc.llm.counting import add_up
-from aerosol_qc.llm.ragged import lists, owners, rebatch, runs, scramble
+from aerosol_qc.llm.ragged import lists, owners, rebatch, runs, scramble, sorting_order
 from aerosol_qc.llm.words import code_words, hash_strings
 
 SUBSETS = 64
@@ -35,11 +39,19 @@ TERMS_AT_ONCE = 2**20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A stored table of `term` hashes, and its number of rows."""
+    """A stored table of the `term` hashes that are not too rare, and its number of rows.
+
+    A term's `crowd` is 0 in the band, and the number of rows that have it if it is more frequent.
+    """
 
-    terms: DataFrame
+    known: DataFrame
     size: int
 
+    @property
+    def terms(self) -> DataFrame:
+        """The terms of the band."""
+        return self.known.where(F.col("crowd") == 0).select("term")
+
 
 def _term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of all terms; and text and index of the hash for each distinct term of each text, in order."""
@@ -66,17 +78,33 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
     """The terms for which the natural logarithm of all rows over the rows that have them lies in the band.
 
-    A term is a word in lower case, without the ASCII punctuation around it.
+    A term is a word in lower case, without the ASCII punctuation around it. More frequent terms are held in reserve.
     """
     texts = documents.select(text_or_empty().alias("text"))
     frequencies = texts.mapInArrow(_document_frequencies, "term long, documents long").groupBy("term")
-    weighted = frequencies.agg(F.log(F.try_divide(F.lit(texts.count()), F.sum("documents"))).alias("idf"))
-    terms = store(weighted.where(F.col("idf").between(*idf_band)).select("term"))
-    return Lexicon(terms, terms.count())
-
-
-def _sign(hashes: np.ndarray, text: np.ndarray, term: np.ndarray, text_hashes: np.ndarray) -> pa.Array:
-    """The fingerprints of texts, from the pairs of `_term_sets` that are in the lexicon."""
+    counted = frequencies.agg(F.sum("documents").alias("documents"))
+    idf = F.log(F.try_divide(F.lit(texts.count()), F.col("documents")))
+    crowd = F.when(idf < idf_band[0], F.col("documents")).otherwise(0)
+    known = store(counted.where(idf <= idf_band[1]).select("term", crowd.alias("crowd")))
+    return Lexicon(known, known.count())
+
+
+def _signing(text: np.ndarray, crowd: np.ndarray) -> np.ndarray:
+    """Which pairs take part: a text leaves out its frequent terms, the commonest first, but at most half of all."""
+    frequent = np.flatnonzero(crowd)
+    frequent = frequent[sorting_order(text[frequent], crowd[frequent])]
+    owner, signing = text[frequent], np.ones(len(text), bool)
+    rank = np.bincount(owner).cumsum()[owner] - np.arange(len(frequent))
+    signing[frequent] = rank > np.bincount(text)[owner] // 2
+    return signing
+
+
+def _sign(
+    hashes: np.ndarray, text: np.ndarray, term: np.ndarray, crowd: np.ndarray, text_hashes: np.ndarray
+) -> pa.Array:
+    """The fingerprints of texts, from the pairs of `_term_sets` that the lexicon knows and the `crowd` of each."""
+    signing = _signing(text, crowd)
+    text, term = text[signing], term[signing]
     signatures = np.full((len(text_hashes), SUBSETS), NO_SIGNATURE, f"S{SIGNATURE_DIGITS}")
     signatures[:, 0] = [f"{text_hash & 0xFFFFFFFF:08x}" for text_hash in text_hashes.tolist()]
     for subset, multiplier in enumerate(scramble(np.arange(SUBSETS)) | 1):
@@ -101,13 +129,17 @@ def _in_small_batches(function: Callable[..., pa.Array], result_type: str) -> Ca
 
 
 def _sign_by_broadcast(rows: DataFrame, lexicon: Lexicon, texts: dict[str, Column]) -> DataFrame:
-    known = rows.sparkSession.sparkContext.broadcast(np.sort(lexicon.terms.toArrow()["term"].to_numpy()))
+    table = lexicon.known.toArrow().sort_by("term")
+    known = rows.sparkSession.sparkContext.broadcast((table["term"].to_numpy(), table["crowd"].to_numpy()))
 
     def sign(texts: pa.Array, text_hashes: pa.Array) -> pa.Array:
         hashes, text, term = _term_sets(texts)
-        listed = np.searchsorted(known.value, hashes, "right") > np.searchsorted(known.value, hashes)
+        terms, crowds = known.value
+        places = np.searchsorted(terms, hashes)
+        listed = np.searchsorted(terms, hashes, "right") > places
         kept = listed[term]
-        return _sign(hashes[listed], text[kept], (np.cumsum(listed) - 1)[term[kept]], text_hashes.to_numpy())
+        text, term = text[kept], (np.cumsum(listed) - 1)[term[kept]]
+        return _sign(hashes[listed], text, term, crowds[places[listed]][term], text_hashes.to_numpy())
 
     fingerprint = _in_small_batches(sign, "string")
     return rows.withColumns({name: fingerprint(text, F.xxhash64(text)) for name, text in texts.items()})
@@ -120,13 +152,15 @@ def _sign_by_join(rows: DataFrame, lexicon: Lexicon, texts: dict[str, Column]) -
 
     @F.arrow_udf("string")
     def sign(terms: pa.Array, text_hashes: pa.Array) -> pa.Array:
-        hashes, term = np.unique_inverse(terms.flatten().to_numpy())
-        return _sign(hashes, terms.value_parent_indices().to_numpy(), term, text_hashes.to_numpy())
+        listed, crowd = (field.to_numpy() for field in terms.flatten().flatten())
+        hashes, term = np.unique_inverse(listed)
+        return _sign(hashes, terms.value_parent_indices().to_numpy(), term, crowd, text_hashes.to_numpy())
 
     for name, text in texts.items():
         digest, terms = F.unhex(F.md5(text)).alias("digest"), _in_small_batches(list_terms, "array<long>")(text)
-        listed = rows.select(digest, F.explode(terms).alias("term")).join(lexicon.terms, "term", "left_semi")
-        by_text = store(listed.groupBy("digest").agg(F.sort_array(F.collect_set("term")).alias("terms")))
+        listed = rows.select(digest, F.explode(terms).alias("term")).join(lexicon.known, "term")
+        in_order = F.sort_array(F.collect_set(F.struct("term", "crowd")))
+        by_text = store(listed.groupBy("digest").agg(in_order.alias("terms")))
         joined = rows.select(whole_row(), digest, F.xxhash64(text).alias("text_hash")).join(by_text, "digest", "left")
         signed = joined.select("row", sign("terms", "text_hash").alias("fingerprint"))
         rows = signed.select(F.col("row").withField(name, F.col("fingerprint")).alias("row")).select("row.*")
@@ -136,7 +170,7 @@ def _sign_by_join(rows: DataFrame, lexicon: Lexicon, texts: dict[str, Column]) -
 def add_fingerprints(rows: DataFrame, lexicon: Lexicon, **text_columns: str) -> DataFrame:
     """Add, or replace, a column of hexadecimal fingerprints for each text column: `fingerprint="text"`.
 
-    Equal texts have equal fingerprints. One without any term of the lexicon, like the empty or the null text, is
+    Equal texts have equal fingerprints. One without any term that the lexicon knows, like the empty or null text, is
     signed by its hash and so is like no other. A lexicon of more than `BROADCAST_TERMS` is joined, not broadcast.
     """
     sign = _sign_by_broadcast if lexicon.size <= BROADCAST_TERMS else _sign_by_join
@@ -144,7 +178,7 @@ def add_fingerprints(rows: DataFrame, lexicon: Lexicon, **text_columns: str) ->
 
 
 def likeness(left: str, right: str) -> Column:
-    """From 0 to 1, an estimate of the share of their lexicon terms that two texts have in common.
+    """From 0 to 1, an estimate of the share of their signing terms that two texts have in common.
 
     For a common share `s`, about `log(1 - s) / log(THINNING)` signatures agree. Equal fingerprints give 1.
     """

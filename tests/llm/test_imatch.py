@@ -61,6 +61,31 @@ def test_likeness_estimates_the_share_of_common_terms(spark):
     assert [means[17], means[50]] == pytest.approx([0.8, 0.5], abs=0.07)
 
 
+@pytest.mark.parametrize("copies, exact, joined", [(100, True, False), (100, False, True), (1800, False, False)])
+def test_near_copies_stay_alike_in_a_large_group(spark, monkeypatch, copies, exact, joined):
+    # Made-up texts: 200 unrelated ones, and a group that holds a third or nine tenths of the rows.
+    def text(*parts: list[str]) -> str:
+        return " ".join(sum(parts, [f"common{number}" for number in range(30)]))
+
+    hot, *others = ([f"w{seed}x{number}" for number in range(150)] for seed in range(201))
+    group = [text(hot) if exact else text(hot, [f"copy{copy}"]) for copy in range(copies)]
+    lexicon = imatch.build_lexicon(made_up.documents(spark, list(enumerate([*group, *map(text, others)]))))
+    pairs = [
+        (kind, text(hot), text(hot[:at], other[:changed], hot[at + changed :]))
+        for start, other in enumerate(others[:40])
+        for kind, at, changed in (("word", start, 1), ("third", start, 50), ("all", 0, 150))
+    ]
+    if joined:
+        monkeypatch.setattr(imatch, "BROADCAST_TERMS", 0)
+    texts = spark.createDataFrame(pairs, "kind string, text string, other string")
+    signed = imatch.add_fingerprints(texts, lexicon, left="text", right="other")
+    result = signed.select("kind", imatch.likeness("left", "right")).collect()
+    near = {kind: [value for of_kind, value in result if of_kind == kind] for kind in ("word", "third", "all")}
+    assert min(near["word"]) > 0.85
+    assert 0.25 < np.mean(near["third"]) < 0.65
+    assert max(near["all"]) == 0
+
+
 def test_no_documents(spark):
     documents = made_up.documents(spark, [])
     assert imatch.add_fingerprints(documents, imatch.build_lexicon(documents), signed="text").collect() == []
