@@ -39,7 +39,7 @@ def build_tree(vectors: np.ndarray, members: np.ndarray) -> Ball:
 
 
 class Search:
-    """The `k` best `scores` of each query and their `ids`, among those that reach its floor; `NO_SCORE` fills up."""
+    """Each query's `k` best distinct `ids` and their `scores`, of those that reach its floor; `NO_SCORE` fills up."""
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int):
         self._query_ids, self._queries, self._floors = query_ids, queries, floors.copy()
@@ -75,6 +75,9 @@ class Search:
         changed, k = np.unique(queries[wanted]), self.scores.shape[1]
         queries = np.append(np.repeat(changed, k), queries[wanted])
         ids, scores = np.append(self.ids[changed], ids[wanted]), np.append(self.scores[changed], scores[wanted])
+        by_id = np.lexsort((~scores, ids, queries))
+        earlier, later = by_id[:-1], by_id[1:]
+        scores[later[(queries[later] == queries[earlier]) & (ids[later] == ids[earlier])]] = NO_SCORE
         order = np.lexsort((ids, ~scores, queries))
         best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = scores[best], ids[best]

@@ -25,16 +25,17 @@ NEIGHBOURS = 20
 
 NEAREST_EMBEDDINGS_SQL = f"""
 WITH vectors AS (
-    SELECT vec_id, min(list_transform(embedding, lambda x: floor({VECTOR_SCALE} * x::DOUBLE))) AS vector
+    SELECT DISTINCT vec_id, list_transform(embedding, lambda x: floor({VECTOR_SCALE} * x::DOUBLE)) AS vector
     FROM embeddings
     WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
-    GROUP BY vec_id
 ), scores AS (
-    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    SELECT q.vec_id AS query_id, v.vec_id, max(list_inner_product(q.vector, v.vector)) AS product
     FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id
     WHERE q.vec_id % {QUERY_SPACING} = 0
+    GROUP BY q.vec_id, v.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY product DESC, vec_id))::INT AS rank, vec_id,
+    TRY_CAST(product AS BIGINT) AS score
 FROM scores
 QUALIFY rank <= {NEIGHBOURS}
 """

@@ -1,10 +1,13 @@
 """Exact top-k search by inner product, with a ball tree per shard and the k-th best score shared between shards.
 
-Vectors are dealt into shards and queries into blocks, both by the hash of their id, so equal vectors never crowd a
-task. Shards are searched in waves that grow geometrically. Each query enters a wave with the k-th best score of the
-waves before, so that a shard prunes from its first ball on and returns only what can still matter.
+Vectors are dealt into shards and queries into blocks, both by the hash of id and vector, so neither equal vectors nor
+equal ids crowd a task. Shards are searched in waves that grow geometrically. Each query enters a wave with the k-th
+best score of the waves before, so that a shard prunes from its first ball on and returns only what can still matter.
 """
 
+import math
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,18 +23,25 @@ PART_COMPONENTS = 2**22
 
 WAVE_GROWTH = 8
 
+# Vectors of a smaller squared length are short: their products with one another fit 64 bits.
+SHORT_SQUARED_LENGTH = 9e18
+
+# A product beyond this `score` is held there, and ordered by `wide`: its exact value as bytes that sort as it does.
+MAX_SCORE = 2**63 - 1
+WIDE_BYTES = 264
+FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "wide": pa.binary()})
+
 
 def quantize(rows: DataFrame, scale: float, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """Rows as `vec_id` and the integer `vector` of `floor(scale * x)`, one per id: of several, the least.
+    """Rows as `vec_id` and the `vector` of the whole numbers `floor(scale * x)`, each distinct pair once.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is so long
-    that its products could overflow 64 bits.
+    A row takes no part if its id or vector is null, or if a scaled component is null or not finite.
     """
     scaled = F.transform(vector_column, lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + (F.abs(component) + 1) ** 2)
-    usable = rows.where(F.col(id_column).isNotNull() & (squared_length < 9e18))
-    by_id = usable.groupBy(F.col(id_column).cast("long").alias("vec_id"))
-    return by_id.agg(F.min(F.transform(scaled, lambda component: F.floor(component))).alias("vector"))
+    usable = rows.where(F.col(id_column).isNotNull() & F.forall(scaled, lambda x: F.abs(x) < math.inf))
+    # Large doubles are whole already, and `floor` would hold them to 64 bits.
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x))
+    return usable.select(F.col(id_column).cast("long").alias("vec_id"), whole.alias("vector")).distinct()
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
@@ -39,20 +49,54 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     columns = [table["vector"].combine_chunks() for table in tables]
     lengths = [column.value_lengths().to_numpy() for column in columns]
     places = np.arange(max(of_table.max() for of_table in lengths))
-    matrices = [np.zeros((len(column), len(places)), np.int64) for column in columns]
+    matrices = [np.zeros((len(column), len(places))) for column in columns]
     for matrix, column, filled in zip(matrices, columns, lengths):
         matrix[places < filled[:, None]] = column.flatten().to_numpy()
     return matrices
 
 
+def _search_short(
+    query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> pa.Table:
+    if not len(queries) or not len(vectors):
+        return FOUND.empty_table()
+    search = Search(query_ids, queries.astype(np.int64), floors, k)
+    search.visit(ids, vectors.astype(np.int64))
+    found = np.nonzero(search.scores != NO_SCORE)
+    wide = pa.nulls(len(found[0]), pa.binary())
+    return pa.table([query_ids[found[0]], search.ids[found], search.scores[found], wide], schema=FOUND)
+
+
+def _search_long(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
+    """All products, in integers of unbounded size."""
+    if not len(queries) or not len(vectors):
+        return FOUND.empty_table()
+    integers, found = np.frompyfunc(int, 1, 1), []
+    vectors = integers(vectors)
+    for query_id, query in zip(query_ids.tolist(), queries):
+        best = {}
+        for negated, vec_id in sorted(zip(vectors @ integers(-query), ids.tolist())):
+            best.setdefault(vec_id, -negated)
+        best.pop(query_id, None)
+        for vec_id, product in islice(best.items(), k):
+            score = max(-MAX_SCORE - 1, min(product, MAX_SCORE))
+            wide = None if score == product else (product + 256**WIDE_BYTES // 2).to_bytes(WIDE_BYTES)
+            found.append({"query_id": query_id, "vec_id": vec_id, "score": score, "wide": wide})
+    return pa.Table.from_pylist(found, FOUND)
+
+
 def _search_shard(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
     if not len(queries) or not len(shard):
-        return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.zeros(0, np.int64)))
-    query_ids, (query_vectors, vectors) = queries["query_id"].to_numpy(), _matrices(queries, shard)
-    search = Search(query_ids, query_vectors, queries["floor"].fill_null(NO_SCORE).to_numpy(), k)
-    search.visit(shard["vec_id"].to_numpy(), vectors)
-    found = np.nonzero(search.scores != NO_SCORE)
-    return pa.table({"query_id": query_ids[found[0]], "vec_id": search.ids[found], "score": search.scores[found]})
+        return FOUND.empty_table()
+    query_ids, ids = queries["query_id"].to_numpy(), shard["vec_id"].to_numpy()
+    floors, (asked, vectors) = queries["floor"].fill_null(NO_SCORE).to_numpy(), _matrices(queries, shard)
+    with np.errstate(over="ignore"):
+        short_query, short = (np.square(matrix).sum(axis=1) < SHORT_SQUARED_LENGTH for matrix in (asked, vectors))
+    return pa.concat_tables([
+        _search_short(query_ids[short_query], asked[short_query], floors[short_query], ids[short], vectors[short], k),
+        _search_long(query_ids[short_query], asked[short_query], ids[~short], vectors[~short], k),
+        _search_long(query_ids[~short_query], asked[~short_query], ids, vectors, k),
+    ])
 
 
 def _count_parts(rows: DataFrame, least_rows: int) -> int:
@@ -62,7 +106,7 @@ def _count_parts(rows: DataFrame, least_rows: int) -> int:
 
 
 def _part(column: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+    return F.pmod(F.xxhash64(column, "vector"), F.lit(parts)).cast("int")
 
 
 def _each(numbers: range) -> Column:
@@ -73,31 +117,35 @@ def _search_wave(queries: DataFrame, vectors: DataFrame, blocks: range, shards:
     asked = queries.withColumn("shard", _each(shards)).groupBy("shard", "block")
     searched = vectors.where(F.col("shard").between(shards[0], shards[-1])).withColumn("block", _each(blocks))
     return asked.cogroup(searched.groupBy("shard", "block")).applyInArrow(
-        lambda block, shard: _search_shard(k, block, shard), "query_id long, vec_id long, score long"
+        lambda block, shard: _search_shard(k, block, shard), "query_id long, vec_id long, score long, wide binary"
     )
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """For each query, the `k` vectors of other ids with the largest products: `query_id`, `rank`, `vec_id`, `score`.
+    """For each id of the queries, the `k` other ids with the largest products: `query_id`, `rank`, `vec_id`, `score`.
 
     Both inputs are as `quantize` returns them. Ties go to the smaller id, and if there are fewer than `k` candidates,
-    all are returned. The shorter of two vectors counts as filled up with zeros.
+    all are returned. The shorter of two vectors counts as filled up with zeros. Where ids have several vectors, all are
+    searched, and the best product of two ids counts. A product beyond 64 bits has its exact rank, but a null `score`.
     """
     if k < 1:
         raise ValueError("at least one neighbour must be asked for")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    beyond = F.when(F.col("wide").isNotNull(), F.signum("score")).otherwise(0)
+    product = F.max(F.struct("score", beyond.alias("beyond"), "wide")).alias("product")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("product"), "vec_id"))
     with Scratch(vectors.sparkSession) as scratch:
         vectors = scratch.store(vectors.select("vec_id", "vector"))
         queries = scratch.store(queries.selectExpr("vec_id AS query_id", "vector"))
         shards, blocks = _count_parts(vectors, SHARD_VECTORS), _count_parts(queries, BLOCK_QUERIES)
         vectors = vectors.withColumn("shard", _part("vec_id", shards))
         queries = queries.withColumn("block", _part("query_id", blocks))
-        best = queries.selectExpr("query_id", "0 AS rank", "0L AS vec_id", "0L AS score").limit(0)
+        best = queries.selectExpr("query_id", "0 AS rank", "0L AS vec_id", "0L AS score", "X'' AS wide").limit(0)
         wave = range(1)
         while wave:
             floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
             found = _search_wave(queries.join(floors, "query_id", "left"), vectors, range(blocks), wave, k)
-            ranked = found.unionByName(best.drop("rank")).select("query_id", rank.alias("rank"), "vec_id", "score")
+            pairs = found.unionByName(best.drop("rank")).groupBy("query_id", "vec_id").agg(product)
+            ranked = pairs.select("query_id", rank.alias("rank"), "vec_id", "product.score", "product.wide")
             wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, shards))
             best = (scratch.store if wave else store)(ranked.where(F.col("rank") <= k))
-    return best
+    return best.withColumn("score", F.when(F.col("wide").isNull(), F.col("score"))).drop("wide")

@@ -2,6 +2,9 @@
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from aerosol_qc.llm import ball_tree, queries, vector_search
 
@@ -27,12 +30,31 @@ def test_ties_and_copies_over_several_waves(spark, monkeypatch):
     assert search(spark, list(enumerate((vectors + 0.5).tolist())), 7) == expected
 
 
+@pytest.mark.parametrize("distinct_ids, stretch", [(60, 1), (300, 2**32), (60, 2**600)], ids=["ids", "long", "both"])
+def test_every_vector_is_searched_whatever_its_id_and_length(spark, monkeypatch, distinct_ids, stretch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 100)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 30)
+    vectors = np.random.default_rng(0).integers(-9, 10, (300, 4)).astype(object)
+    vectors[::70] *= stretch
+    ids = [at % distinct_ids if at % 3 or distinct_ids == 300 else 5 for at in range(300)]
+    expected = []
+    for query in sorted(set(ids) & set(range(0, 300, 5))):
+        products = (vectors[np.equal(ids, query)] @ vectors.T).max(axis=0)
+        scores = {other: max(products[np.equal(ids, other)]) for other in set(ids) - {query}}
+        for rank, other in enumerate(sorted(scores, key=lambda other: (-scores[other], other))[:7], 1):
+            expected.append((query, rank, other, scores[other] if abs(scores[other]) < 2**63 else None))
+    assert search(spark, list(zip(ids, vectors.astype(float).tolist())), 7) == expected
+
+
 def test_odd_vectors(spark):
     vectors = [
         (0, [2e9 + 1, -1.0]), (0, [2e9 + 1, -1.0]), (1, [2e9 + 1]), (2, []), (3, [-1.0, 1.0, 9.0]), (3, [5.0]),
         (None, [1.0]), (5, None), (10, [None]), (15, [float("nan")]), (20, [float("-inf")]), (25, [1e30]),
     ]
-    assert search(spark, vectors, 20) == [(0, 1, 1, 2_000_000_001**2), (0, 2, 2, 0), (0, 3, 3, -2_000_000_002)]
+    assert search(spark, vectors, 20) == [
+        (0, 1, 25, None), (0, 2, 1, 2_000_000_001**2), (0, 3, 3, 10_000_000_005), (0, 4, 2, 0),
+        (25, 1, 0, None), (25, 2, 1, None), (25, 3, 3, None), (25, 4, 2, 0),
+    ]
     assert search(spark, [], 20) == []
 
 
@@ -47,6 +69,16 @@ def test_bounds_and_a_shared_floor_spare_most_products():
     assert second.products < first.products < 0.3 * 50 * len(vectors)
 
 
+def test_report_and_sql_keep_the_best_score_of_a_repeated_id(spark, tmp_path):
+    vectors = pa.array([[1, 0], [-1, 0], [2, 0], [1, 1]], pa.list_(pa.float32()))
+    embeddings = pa.table({"vec_id": [0, 1, 1, 2], "embedding": vectors})
+    pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+    expected = [(0, 1, 1, 2 * 64**2), (0, 2, 2, 64**2)]
+    database = duckdb.connect().register("embeddings", embeddings)
+    assert sorted(database.sql(queries.NEAREST_EMBEDDINGS_SQL).fetchall()) == expected
+    assert sorted(queries.nearest_embeddings(spark, str(tmp_path)).collect()) == expected
+
+
 def test_report_matches_its_sql(spark, sample_dir):
     database = duckdb.connect()
     database.sql(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
