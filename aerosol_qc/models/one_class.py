@@ -3,6 +3,9 @@
 The machine is solved on the cells of a grid, each weighted by its points and placed at their mean. The width of a cell
 follows from the kernel and `KERNEL_ERROR`, so accuracy does not depend on how many points there are or how far they
 spread, and the number of cells grows only with the area that they cover.
+
+A group with more cells than one task should hold is solved by decomposition (Joachims, 1999), to the same tolerance.
+Its cells stay in a table; each pass settles a bounded set of them, and Spark updates the heights of all, in shards.
 """
 
 import math
@@ -10,15 +13,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosol_qc.models.lloyd import distinct_rows
 from aerosol_qc.models.points import (
-    GROUP, SCORES, Points, Shards, apply_to_batches, arrays, coordinates, scored, squared_distances,
+    GROUP, POINT_KEY, SCORES, Points, Shards, apply_to_batches, apply_to_pairs, arrays, coordinates, scored,
+    squared_distances,
 )
+from aerosol_qc.operators.joins import Lookup, join_small
+from aerosol_qc.session import materialize
 
 SUPPORT = f"{GROUP} bigint, point array<double>, alpha double, level double"
+MOVES = f"{GROUP} bigint, cell array<double>, cells bigint, point array<double>, alpha double, settled double"
 NU = 0.5
 
 # The kernel between a point and its cell's mean is, on average, at most this much below one.
@@ -32,6 +39,10 @@ REMEMBERED_KERNEL_VALUES = 2**23
 TOLERANCE = 1e-3
 STEPS_PER_CELL = 1000
 
+CELLS_PER_TASK = 20_000
+PASSES_PER_SHARD = 100
+CELL_KEY = [GROUP, "cell"]
+
 
 def one_class_scores(points: Points, nu: float = NU, gamma: float | None = None) -> DataFrame:
     """How far each point lies outside the region that holds all but `nu` of its group; negative inside it.
@@ -46,13 +57,19 @@ def one_class_scores(points: Points, nu: float = NU, gamma: float | None = None)
         return pa.table({"point": arrays(support), "alpha": alpha, **constants})
 
     def score(shard: pa.Table, model: pa.Table) -> pa.Table:
-        order, _ = distinct_rows(coordinates(model))
-        heights = _heights(coordinates(shard), coordinates(model)[order], model["alpha"].to_numpy()[order], gamma)
-        return scored(shard, model["level"][0].as_py() - heights)
+        return scored(shard, model["level"][0].as_py() - _batch_heights(shard, model, gamma))
 
     def score_large(large: Points) -> DataFrame:
-        models = apply_to_batches(_grid_cells(large, gamma), [GROUP], fit, SUPPORT)
-        return Shards(large.rows, [GROUP]).apply(models, score, SCORES)
+        cells = materialize(_grid_cells(large, gamma))
+        counts = Lookup.stored(cells.groupBy(GROUP).agg(F.count("*").alias("cells")), [GROUP])
+        cells, rows = counts.join(cells), counts.join(large.rows.select(*POINT_KEY, "point"))
+        few, most = F.col("cells") <= CELLS_PER_TASK, counts.table.agg(F.max("cells")).first()[0] or 0
+        models = apply_to_batches(cells.where(few), [GROUP], fit, SUPPORT)
+        scores = Shards(rows.where(few), [GROUP]).apply(models, score, SCORES)
+        if most <= CELLS_PER_TASK:
+            return scores
+        support = _fit_on_spark(cells.where(~few), nu, gamma, PASSES_PER_SHARD * math.ceil(most / CELLS_PER_TASK))
+        return scores.unionByName(_score_on_spark(rows.where(~few), support, gamma))
 
     return points.by_size(lambda group: scored(group, score_group(coordinates(group), nu, gamma)), SCORES, score_large)
 
@@ -79,7 +96,93 @@ def _grid_cells(points: Points, gamma: float) -> DataFrame:
     steps = {f"cell{axis}": F.rint(F.col("point")[axis] / step) for axis in range(points.dimensions)}
     placed = points.rows.withColumns({cell: F.rint(count / CELL_STEPS) * CELL_STEPS for cell, count in steps.items()})
     means = [(F.col(cell) + F.sum(count - F.col(cell)) / F.count("*")) * step for cell, count in steps.items()]
-    return placed.groupBy(GROUP, *steps).agg(F.array(*means).alias("point"), F.count("*").alias("weight"))
+    cells = placed.groupBy(GROUP, "group_size", *steps)
+    columns = F.array(*steps).alias("cell"), F.array(*means).alias("point"), F.count("*").alias("weight")
+    return cells.agg(*columns).drop(*steps)
+
+
+def _parts(size: Column) -> Column:
+    return F.ceil(size / CELLS_PER_TASK)
+
+
+def _with_kernel_sums(
+    rows: DataFrame, size: Column, support: DataFrame, support_size: Column, gamma: float
+) -> DataFrame:
+    """Add to distinct rows the `kernel_sum` over their group's support. The sizes bound each side's rows in a group."""
+
+    def own(side: DataFrame, count: Column) -> Column:
+        return F.pmod(F.xxhash64(*side.columns), _parts(count))
+
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), _parts(count) - 1))
+
+    def add_up(shard: pa.Table, block: pa.Table) -> pa.Table:
+        sums = _batch_heights(shard, block, gamma) if len(shard) and len(block) else np.zeros(len(shard))
+        return shard.drop(["shard", "block"]).append_column("part", pa.array(sums))
+
+    shards = rows.withColumn("shard", own(rows, size)).withColumn("block", each(support_size))
+    blocks = support.withColumn("shard", each(size)).withColumn("block", own(support, support_size))
+    schema = rows.withColumn("part", F.lit(None).cast("double")).schema
+    parts = apply_to_pairs(shards, blocks, [GROUP, "shard", "block"], add_up, schema)
+    # Adding in sorted order keeps the last bits, and so the ties between equal points, the same in every run.
+    total = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda so_far, part: so_far + part)
+    return parts.groupBy(*rows.columns).agg(total.alias("kernel_sum"))
+
+
+def _with_first_alpha(cells: DataFrame, nu: float) -> DataFrame:
+    """Add each cell's `cap`, and an `alpha` that fills the cells of the fewest points first."""
+    by_weight = cells.groupBy(GROUP, "group_size", "weight").agg(F.sum("weight").alias("held"))
+    lighter = F.sum("held").over(Window.partitionBy(GROUP).orderBy("weight")) - F.col("held")
+    filled = F.greatest(F.least((nu * F.col("group_size") - lighter) / F.col("held"), F.lit(1.0)), F.lit(0.0))
+    cells = join_small(cells, by_weight.select(GROUP, "weight", filled.alias("filled")), [GROUP, "weight"])
+    cap = F.col("weight") / (nu * F.col("group_size"))
+    return cells.withColumns({"cap": cap, "alpha": cap * F.col("filled")}).drop("weight", "filled")
+
+
+def _working_set(cells: DataFrame) -> DataFrame:
+    """Of each shard, the lowest cells that can take weight and the highest that can give some."""
+    shards = _parts(F.col("cells"))
+    shard = Window.partitionBy(GROUP, "shard")
+    taking = shard.orderBy(F.col("alpha") >= F.col("cap"), "height", "cell")
+    giving = shard.orderBy(F.col("alpha") <= 0, F.desc("height"), "cell")
+    place = F.least(F.row_number().over(taking), F.row_number().over(giving))
+    placed = cells.withColumn("shard", F.pmod(F.xxhash64("cell"), shards)).withColumn("place", place)
+    return placed.where(F.col("place") <= F.ceil(CELLS_PER_TASK / (2 * shards)))
+
+
+def _fit_on_spark(cells: DataFrame, nu: float, gamma: float, passes: int) -> DataFrame:
+    """The support of `_fit`, with its heights. A working set has the worst pair, so if it is settled, all cells are."""
+
+    def settle(batch: pa.Table) -> pa.Table:
+        batch = batch.take(distinct_rows(coordinates(batch))[0])
+        caps, before, height = (batch[name].to_numpy() for name in ("cap", "alpha", "height"))
+        alpha, _ = _settle(coordinates(batch), caps, before, height, gamma)
+        moves = batch.select([*CELL_KEY, "cells", "point"]).append_column("alpha", [alpha - before])
+        return moves.append_column("settled", [alpha]).filter(alpha != before)
+
+    cells, size = _with_first_alpha(cells, nu), F.col("cells")
+    summed = _with_kernel_sums(cells, size, cells.where(F.col("alpha") > 0), size, gamma)
+    cells = materialize(summed.withColumnRenamed("kernel_sum", "height"))
+    for _ in range(passes):
+        moves = materialize(apply_to_batches(_working_set(cells), [GROUP], settle, MOVES))
+        if moves.isEmpty():
+            return cells.where(F.col("alpha") > 0)
+        moved = join_small(cells, moves.select(*CELL_KEY, "settled"), CELL_KEY)
+        summed = _with_kernel_sums(moved, size, moves, F.lit(CELLS_PER_TASK), gamma)
+        changes = {"alpha": F.coalesce("settled", "alpha"), "height": F.col("height") + F.col("kernel_sum")}
+        cells = materialize(summed.withColumns(changes).select(cells.columns))
+    raise RuntimeError(f"the one-class machine did not settle in {passes} passes")
+
+
+def _score_on_spark(rows: DataFrame, support: DataFrame, gamma: float) -> DataFrame:
+    levelled = join_small(rows, support.groupBy(GROUP).agg(F.max("height").alias("level")), [GROUP])
+    summed = _with_kernel_sums(levelled, F.col("group_size"), support, F.col("cells"), gamma)
+    return summed.select(*POINT_KEY, (F.col("level") - F.col("kernel_sum")).alias("score"))
+
+
+def _batch_heights(batch: pa.Table, support: pa.Table, gamma: float) -> np.ndarray:
+    order, _ = distinct_rows(coordinates(support))
+    return _heights(coordinates(batch), coordinates(support)[order], support["alpha"].to_numpy()[order], gamma)
 
 
 def _heights(points: np.ndarray, support: np.ndarray, alpha: np.ndarray, gamma: float) -> np.ndarray:
@@ -100,16 +203,25 @@ def _fit(cells: np.ndarray, weights: np.ndarray, nu: float, gamma: float) -> tup
     """
     order, _ = distinct_rows(cells)
     cells, caps = cells[order], weights[order] / (nu * weights.sum())
-    row = lru_cache(REMEMBERED_KERNEL_VALUES // len(cells))(lambda cell: _kernel(cells[[cell]], cells, gamma)[0])
     sparsest = np.argsort(_heights(cells, cells, caps, gamma), kind="stable")
     alpha = np.empty(len(caps))
     alpha[sparsest] = np.clip(1 - (np.cumsum(caps[sparsest]) - caps[sparsest]), 0, caps[sparsest])
     height = _heights(cells, cells[alpha > 0], alpha[alpha > 0], gamma)
+    alpha, height = _settle(cells, caps, alpha, height, gamma)
+    return cells[alpha > 0], alpha[alpha > 0], height[alpha > 0].max()
+
+
+def _settle(
+    cells: np.ndarray, caps: np.ndarray, alpha: np.ndarray, height: np.ndarray, gamma: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """`alpha` and `height` once no pair of these cells gains by moving weight."""
+    alpha, height = alpha.copy(), height.copy()
+    row = lru_cache(REMEMBERED_KERNEL_VALUES // len(cells))(lambda cell: _kernel(cells[[cell]], cells, gamma)[0])
     for _ in range(STEPS_PER_CELL * len(cells)):
         taker = np.where(alpha < caps, height, np.inf).argmin()
         excess = np.where(alpha > 0, np.maximum(height - height[taker], 0), 0)
         if alpha[taker] >= caps[taker] or excess.max() <= TOLERANCE * height[taker]:
-            return cells[alpha > 0], alpha[alpha > 0], height[alpha > 0].max()
+            return alpha, height
         curvature = np.maximum(2 - 2 * row(taker), 1e-12)
         giver = (excess * excess / curvature).argmax()
         raised = min(alpha[taker] + min(excess[giver] / curvature[giver], alpha[giver]), caps[taker])

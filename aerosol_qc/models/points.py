@@ -112,6 +112,13 @@ def apply_to_batches(
     return _grouped(rows, keys).applyInArrow(lambda batch: function(batch), schema)
 
 
+def apply_to_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], function: Callable[[pa.Table, pa.Table], pa.Table], schema
+) -> DataFrame:
+    """Call a function on both sides' rows of each key; one may have none. The keys must bound the size of both."""
+    return _grouped(left, keys).cogroup(_grouped(right.toDF(*right.columns), keys)).applyInArrow(function, schema)
+
+
 class Shards:
     """Stored station-hours, with those of each key split into shards of a bounded size."""
 

@@ -89,6 +89,28 @@ def test_one_class_svm_stays_exact_for_thousands_of_widely_spread_points(spread)
     assert brute_force.top_share(found, 0.1)[brute_force.top_share(exact, 0.1) == 1].mean() >= 0.99
 
 
+def test_one_class_svm_fits_many_cells_in_bounded_batches(spark, tmp_path, split_groups, monkeypatch):
+    lines = [*made_up.plausible_lines(1, range(500), 0), *made_up.plausible_lines(2, range(150), 1)]
+    data_dir, apply_to_batches = made_up.write_tables(tmp_path, station_series=lines), one_class.apply_to_batches
+    in_one_task = by_hour(outliers.one_class_svm_outliers(spark, data_dir))
+
+    def apply_to_bounded_batches(rows, keys, function, schema):
+        assert all(size <= 205 for *_, size in rows.groupBy(*keys).count().collect())
+        return apply_to_batches(rows, keys, function, schema)
+
+    split_groups()
+    monkeypatch.setattr(one_class, "CELLS_PER_TASK", 200)
+    monkeypatch.setattr(one_class, "apply_to_batches", apply_to_bounded_batches)
+    result = by_hour(outliers.one_class_svm_outliers(spark, data_dir))
+    assert result.index.equals(in_one_task.index)
+    assert_allclose(result["score"], in_one_task["score"], atol=3 * one_class.TOLERANCE * in_one_task["score"].max())
+    assert_array_equal(result["label"], in_one_task["label"])
+
+    monkeypatch.setattr(one_class, "PASSES_PER_SHARD", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        outliers.one_class_svm_outliers(spark, data_dir)
+
+
 def test_clusters_are_the_same_in_one_task_and_over_many(spark, tmp_path, split_groups):
     # The second station's points all lie in one coarse cell, so its clusters have to be split off step by step.
     close = [made_up.line(2, i, pm10=9.0, pm25=8.0, oc=4 + i % 13 / 1e4, ec=1 + i % 7 / 1e5) for i in range(200)]
