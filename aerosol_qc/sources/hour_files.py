@@ -106,7 +106,8 @@ def write_hour_files(hourly: DataFrame, catalog: Catalog, folder: str, month: st
     """Write, or replace, one file per hour of `hourly` in a month's subfolder, each with the complete header."""
     line = F.concat_ws(",", STATION, *map(encode_sentinel, NUMBERS))
     lines = hourly.select(F.format_string(FILE_NAME, hour_key(TIME)).alias("file"), STATION, line.alias("line"))
-    write_named_files(lines, f"{folder}/{month}", order=STATION, header=expected_header(catalog))
+    header = expected_header(catalog)
+    write_named_files(lines, f"{folder}/{month}", order=STATION, header=header, n_cells=hourly.count() * len(header))
 
 
 def read_complete_hour_files(spark: SparkSession, folders: list[str]) -> DataFrame:

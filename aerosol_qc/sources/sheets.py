@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosol_qc.operators.stations import station_number
-from aerosol_qc.session import shuffle_partitions
+from aerosol_qc.session import shuffle_partitions, tasks_for
 from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.tables import replacing
 from aerosol_qc.species import COORDINATES, STATION
@@ -71,10 +71,13 @@ def _in_tasks(rows: DataFrame, act: Callable[[Iterator[pa.RecordBatch]], None])
     rows.mapInArrow(run, rows.schema).write.format("noop").mode("overwrite").save()
 
 
-def write_named_files(lines: DataFrame, path: str, order: str, header: Sequence[str] | None = None) -> None:
+def write_named_files(
+    lines: DataFrame, path: str, order: str, header: Sequence[str] | None = None, n_cells: int = 0
+) -> None:
     """Write ordered, ready-made `line`s into the files that `file` names, which Spark's own writers cannot do.
 
     A task writes each file under a hidden name and then renames it, so a lost or repeated task leaves no part of one.
+    With `n_cells`, the number of cells in all lines, the files are spread over more tasks as they grow.
     """
     target = Folder(lines.sparkSession, path).uri()
 
@@ -89,7 +92,7 @@ def write_named_files(lines: DataFrame, path: str, order: str, header: Sequence[
             files.move(unfinished, f"{folder}/{name}")
 
     Folder(lines.sparkSession, path).create()
-    in_files = lines.repartition(shuffle_partitions(lines.sparkSession), "file").sortWithinPartitions("file", order)
+    in_files = lines.repartition(tasks_for(lines.sparkSession, n_cells), "file").sortWithinPartitions("file", order)
     _in_tasks(in_files.select("file", F.concat("line", F.lit("\n")).alias("line")), write)
 
 
