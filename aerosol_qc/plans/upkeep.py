@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosol_qc.operators import assembly, checks, profile, repair
-from aerosol_qc.session import materialize, output_folder
+from aerosol_qc.operators.series import with_month
+from aerosol_qc.operators.stations import listed_stations
+from aerosol_qc.session import materialize, output_folder, tasks_for
 from aerosol_qc.sources import station_files
 from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.merging import BUCKET, MergedTable, replace_months, with_bucket
@@ -14,7 +16,7 @@ from aerosol_qc.sources.sheets import read_station_list, set_aside_files
 from aerosol_qc.sources.tables import (
     has_table, months_with_readings, read_catalog, read_readings, read_table, table_path,
 )
-from aerosol_qc.species import STATION
+from aerosol_qc.species import MONTH, STATION
 
 __all__ = ["close_months", "repair_station_files"]
 
@@ -38,7 +40,9 @@ def close_months(
     stations = read_station_list(spark, station_list) if station_list else read_table(spark, lists_dir, "station_list")
     catalog, months = read_catalog(spark, lists_dir), months_with_readings(spark, archive_dir, months)
     raw = assembly.assemble_hourly(read_readings(spark, archive_dir, months), stations, catalog, months)
-    published = replace_months(checks.clean_months(raw), folder, "closed_series", months)
+    n_hours = assembly.station_hour_grid(listed_stations(stations), months).count()
+    series = with_month(raw).repartition(tasks_for(spark, n_hours * len(raw.columns)), STATION, MONTH)
+    published = replace_months(checks.clean_months(series), folder, "closed_series", months)
     return replace_months(profile.cleaning_effect(published), folder, "closing_report", months)
 
 

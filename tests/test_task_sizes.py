@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerosol_qc import session
 from aerosol_qc.operators import assembly
-from aerosol_qc.plans import ingestion
+from aerosol_qc.plans import ingestion, readings, upkeep
 from aerosol_qc.sources import sheets
 from tests import made_up
 from tests.made_up import reading
@@ -59,3 +59,23 @@ def test_a_single_station_is_pivoted_by_many_tasks(spark, small_tasks):
     hourly = assembly.hourly_measures(accepted, made_up.CATALOG, "station")
     shares = [share for _, share in hourly.groupBy(F.spark_partition_id()).agg(F.count("so4")).collect()]
     assert sum(shares) == 10_000 and max(shares) < 1000
+
+
+def test_months_are_closed_by_more_tasks_as_they_grow(spark, network_dir, small_tasks, tmp_path):
+    report = upkeep.close_months(spark, network_dir, output_dir=str(tmp_path))
+    assert sorted(report.select("stationcode", "max_kept").collect()) == [(station, 3) for station in STATIONS]
+    shares = rows_by_file(tmp_path / "closed_series.parquet")
+    assert sum(shares) == len(STATIONS) * MARCH_HOURS and len(shares) > session.shuffle_partitions(spark)
+
+
+def test_the_archive_is_written_with_its_months_open_side_by_side(spark, network_dir, tmp_path, monkeypatch):
+    setting, writer, seen = "spark.sql.maxConcurrentOutputFileWriters", type(spark.range(0).write), []
+    write = writer.parquet
+
+    def watched(*args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        write(*args, **options)
+
+    monkeypatch.setattr(writer, "parquet", watched)
+    assert readings.archive_monthly_readings(spark, network_dir, str(tmp_path)).first().n_rows == 3 * len(STATIONS)
+    assert min(seen) >= 12 and spark.conf.get(setting, None) is None
