@@ -14,7 +14,7 @@ from aerosol_qc.operators import assembly
 from aerosol_qc.operators.joins import Lookup
 from aerosol_qc.operators.series import invalid_lines, series_from_lines, with_month
 from aerosol_qc.operators.stations import listed_stations, station_spellings, stations_from_readings
-from aerosol_qc.session import materialize, output_folder
+from aerosol_qc.session import materialize, output_folder, tasks_for
 from aerosol_qc.sources import hour_files, station_files
 from aerosol_qc.sources.merging import MergedTable
 from aerosol_qc.sources.progress import run_steps
@@ -204,7 +204,9 @@ def readings_to_balance_report(spark: SparkSession, data_dir: str, output_dir: s
         write_table(with_month(hourly), folder, "assembled_hours", split_by=MONTH)
 
     def regroup() -> None:
-        series = stored("assembled_hours").repartition(STATION, MONTH).sortWithinPartitions(MONTH, *HOUR_KEY)
+        hourly = stored("assembled_hours")
+        tasks = tasks_for(spark, hourly.count() * len(hourly.columns))
+        series = hourly.repartition(tasks, STATION, MONTH).sortWithinPartitions(MONTH, *HOUR_KEY)
         write_table(series, folder, "assembled_series", split_by=MONTH)
 
     def check() -> None:

@@ -79,3 +79,9 @@ def test_the_archive_is_written_with_its_months_open_side_by_side(spark, network
     monkeypatch.setattr(writer, "parquet", watched)
     assert readings.archive_monthly_readings(spark, network_dir, str(tmp_path)).first().n_rows == 3 * len(STATIONS)
     assert min(seen) >= 12 and spark.conf.get(setting, None) is None
+
+
+def test_the_series_is_regrouped_by_more_tasks_as_it_grows(spark, network_dir, small_tasks, tmp_path):
+    report = ingestion.readings_to_balance_report(spark, network_dir, str(tmp_path))
+    assert sorted(report.collect()) == [(station, "201903", MARCH_HOURS, 0, 0, MARCH_HOURS) for station in STATIONS]
+    assert len(rows_by_file(tmp_path / "assembled_series.parquet")) > session.shuffle_partitions(spark)
