@@ -16,7 +16,7 @@ from aerosol_qc.operators.spells import join_across_periods, merge_spells
 from aerosol_qc.operators.stations import station_spellings
 from aerosol_qc.sources.tables import read_catalog, read_table
 from aerosol_qc.species import HOUR_KEY, SNA, STATION, TIME, Catalog
-from aerosol_qc.streaming.view import PERIOD, Feed, StoredView, reduce_by
+from aerosol_qc.streaming.view import PARTITION, PERIOD, Feed, StoredView, reduce_by
 
 __all__ = [
     "follow_hourly_values",
@@ -40,16 +40,20 @@ def _catalogued(catalog: Catalog, field: str) -> Column:
 
 
 def follow_hourly_values(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None = None) -> DataFrame:
-    """Keep each station's hourly value of every parameter current, in `hourly_values`."""
+    """Keep each station's hourly value of every parameter current, in `hourly_values`.
+
+    Most values rest on one reading, so a batch is reduced only once, together with the stored rows.
+    """
     catalog = read_catalog(spark, data_dir)
     accept, keys = _acceptance(spark, data_dir, catalog), [*HOUR_KEY, "parameterid"]
 
     def summarise(readings: DataFrame) -> DataFrame:
-        values = accept(readings).groupBy(*keys).agg(F.max(positive("value")).alias("value"), F.count("*").alias("n"))
-        return values.select(*keys, _catalogued(catalog, "measure"), "value", F.col("n").alias("n_readings"))
+        value, count = positive("value").alias("value"), F.lit(1).cast("bigint").alias("n_readings")
+        return accept(readings).select(*keys, value, count)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return reduce_by(rows, [*keys, "measure"], {"value": "max", "n_readings": "sum"})
+        values = reduce_by(rows, keys, {"value": "max", "n_readings": "sum"})
+        return values.select(*keys, _catalogued(catalog, "measure"), "value", "n_readings", *PARTITION)
 
     view = StoredView("hourly_values", "readings", TIME, summarise, combine)
     return view.follow(spark, feed, output_dir)
@@ -131,10 +135,10 @@ def follow_service_spells(spark: SparkSession, data_dir: str, feed: Feed, output
         return hours.distinct().withColumn("last_hour", F.col("first_hour"))
 
     def combine(rows: DataFrame) -> DataFrame:
-        return merge_spells(rows, [*keys, PERIOD])
+        return merge_spells(rows, [*keys, *PARTITION])
 
     def publish(pieces: DataFrame) -> DataFrame:
         return join_across_periods(pieces, keys, PERIOD)
 
-    view = StoredView("service_spells", "readings", "first_hour", summarise, combine, publish)
+    view = StoredView("service_spells", "readings", "first_hour", summarise, combine, publish, across_times=True)
     return view.follow(spark, feed, output_dir)

@@ -12,7 +12,7 @@ from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.hour_files import parse_hour_files
 from aerosol_qc.sources.tables import read_catalog, table_path, write_table
 from aerosol_qc.species import CARBON_VIEW, HOUR_KEY, STATION, TIME
-from aerosol_qc.streaming.view import Feed, StoredView, reduce_by
+from aerosol_qc.streaming.view import PARTITION, Feed, StoredView, reduce_by
 
 __all__ = ["follow_hour_files", "follow_carbon_scores"]
 
@@ -23,7 +23,7 @@ def follow_hour_files(spark: SparkSession, data_dir: str, feed: Feed, output_dir
     view = StoredView(
         "regrouped_series", "hour_files", TIME,
         summarise=lambda files: parse_hour_files(files, catalog),
-        combine=lambda rows: top_k(rows, HOUR_KEY, ["file_path"], 1).drop("place"),
+        combine=lambda rows: top_k(rows, [*HOUR_KEY, *PARTITION], ["file_path"], 1).drop("place"),
     )
     return view.follow(spark, feed, output_dir)
 

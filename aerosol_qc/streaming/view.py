@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from aerosol_qc.functions.hours import day_key, month_key
 from aerosol_qc.operators.groups import Transform
-from aerosol_qc.session import apply_runtime_settings, output_folder
+from aerosol_qc.session import apply_runtime_settings, output_folder, tasks_for
 from aerosol_qc.sources.folders import Folder
 from aerosol_qc.sources.hour_files import as_hour_files
 from aerosol_qc.sources.merging import BUCKET, MergedTable, with_bucket
 from aerosol_qc.sources.tables import SCHEMAS, table_path
+from aerosol_qc.species import STATION
 
 PERIOD = "period"
+PARTITION = (PERIOD, BUCKET)
 PERIOD_KEYS = {"day": day_key, "month": month_key}
 
 
@@ -61,6 +63,9 @@ class StoredView:
     must not depend on how the stream was cut into batches. The column `time` places a row in its period. With
     `publish`, these rows are only state, kept as `NAME_state`: each batch also updates the table itself with what
     `publish` makes of all periods of the touched buckets of stations.
+
+    `combine` has the `PARTITION` columns among its keys, and keeps them. It finds the rows of one station and time in
+    one task; with `across_times`, all rows of a station and period.
     """
 
     name: str
@@ -69,6 +74,7 @@ class StoredView:
     summarise: Transform
     combine: Transform
     publish: Transform | None = None
+    across_times: bool = False
 
     def follow(self, spark: SparkSession, feed: Feed, output_dir: str | None) -> DataFrame:
         """Take in the feed from where the last run stopped, and return the stored table.
@@ -77,10 +83,10 @@ class StoredView:
         that it already holds; the stream's checkpoint lies inside the table, so that the two cannot be parted.
         """
         def summarise(batch: DataFrame) -> DataFrame:
-            return self.summarise(batch).withColumn(PERIOD, PERIOD_KEYS[feed.period](self.time))
+            return with_bucket(self.summarise(batch).withColumn(PERIOD, PERIOD_KEYS[feed.period](self.time)))
 
         def merge(batch: DataFrame, number: int) -> None:
-            summary, delivery = with_bucket(summarise(batch)).persist(), f"batch-{number}"
+            summary, delivery = summarise(batch).persist(), f"batch-{number}"
             try:
                 state.merge(summary, self._combine_with_stored, delivery=delivery)
                 if self.publish and not result.holds(delivery):
@@ -95,17 +101,21 @@ class StoredView:
         _keep_period(Folder(spark, f"{path}/_stream/period"), feed.period)
         stream = feed.read(spark, self.source)
         combined = self.combine(summarise(stream))
-        result = state = MergedTable(spark, path, with_bucket(combined).schema, [PERIOD, BUCKET])
+        result = state = MergedTable(spark, path, combined.schema, PARTITION, gather=False)
         if self.publish:
-            schema = with_bucket(self.publish(combined)).schema
+            schema = with_bucket(self.publish(combined.drop(BUCKET))).schema
             result = MergedTable(spark, table_path(folder, self.name), schema, [BUCKET])
         trigger = {"processingTime": f"{feed.poll_seconds} seconds"} if feed.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(merge).trigger(**trigger)
         writer.option("checkpointLocation", f"{path}/_stream/checkpoint").start().awaitTermination()
-        return result.read().drop(PERIOD, BUCKET)
+        return result.read().drop(*PARTITION)
 
     def _combine_with_stored(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return with_bucket(self.combine(stored.select(*new.columns).unionByName(new).drop(BUCKET)))
+        """One shuffle serves both to combine and to write: ranges keep a partition together, yet split a large one."""
+        rows = stored.select(*new.columns).unionByName(new)
+        tasks = tasks_for(rows.sparkSession, rows.count() * len(rows.columns))
+        order = [*PARTITION, STATION] if self.across_times else [*PARTITION, STATION, self.time]
+        return self.combine(rows.repartitionByRange(tasks, *order)).sortWithinPartitions(*order)
 
 
 def _keep_period(record: Folder, period: str) -> None:
@@ -116,5 +126,6 @@ def _keep_period(record: Folder, period: str) -> None:
 
 
 def reduce_by(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """Reduce the rows of each key and period, each column by the SQL aggregate named for it."""
-    return rows.groupBy(*keys, PERIOD).agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()])
+    """Reduce the rows of each key and partition, each column by the SQL aggregate named for it."""
+    reduced = [F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()]
+    return rows.groupBy(*keys, *PARTITION).agg(*reduced)

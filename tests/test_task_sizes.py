@@ -3,6 +3,8 @@
 All stations and values here are made up.
 """
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +13,11 @@ from aerosol_qc import session
 from aerosol_qc.operators import assembly
 from aerosol_qc.plans import ingestion, readings, upkeep
 from aerosol_qc.sources import sheets
+from aerosol_qc.sources.merging import MergedTable
+from aerosol_qc.streaming.readings import follow_hourly_values
+from aerosol_qc.streaming.view import Feed
 from tests import made_up
-from tests.made_up import reading
+from tests.made_up import hour, reading
 
 STATIONS = range(1, 25)
 MARCH_HOURS = 744
@@ -85,3 +90,18 @@ def test_the_series_is_regrouped_by_more_tasks_as_it_grows(spark, network_dir, s
     report = ingestion.readings_to_balance_report(spark, network_dir, str(tmp_path))
     assert sorted(report.collect()) == [(station, "201903", MARCH_HOURS, 0, 0, MARCH_HOURS) for station in STATIONS]
     assert len(rows_by_file(tmp_path / "assembled_series.parquet")) > session.shuffle_partitions(spark)
+
+
+def test_a_batch_is_merged_with_one_shuffle(spark, network_dir, tmp_path, monkeypatch):
+    replace, plans = MergedTable._replace_partitions, []
+
+    def watched(table, rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(table, rows, *args)
+
+    monkeypatch.setattr(MergedTable, "_replace_partitions", watched)
+    for value in (2.0, 1.0):
+        made_up.write_rows(tmp_path / "inbox" / f"{value}.parquet", "readings", [reading(0, 1, "so4", value)] * 2)
+    values = follow_hourly_values(spark, network_dir, Feed(str(tmp_path / "inbox"), files_per_batch=1))
+    assert values.collect() == [(1, hour(0), made_up.PARAMETER["so4"], "so4", 2, 4)]
+    assert [len(re.findall(r"Exchange \w+partitioning.*(obs_time|period)#", plan)) for plan in plans] == [1, 1]
