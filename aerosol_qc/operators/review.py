@@ -119,7 +119,8 @@ def review_flagged_values(series: DataFrame) -> DataFrame:
     alone = (own != 0) & ~own.eqNullSafe(mass)
     near = [rules.relative_change("value", side) <= rules.MAX_SNA_CHANGE for side in ("prev_value", "next_value")]
     is_excused = F.array_contains(translate(rule, EXCUSING_DAYS), F.col("day_regime"))
-    is_explained = ~rule.isin(*METAL_LIMIT_RULES) & F.bool_or(alone).over(Window.partitionBy(*HOUR_KEY, rule))
+    # With the month among its keys, this window runs where the station-month already lies.
+    is_explained = ~rule.isin(*METAL_LIMIT_RULES) & F.bool_or(alone).over(Window.partitionBy(*HOUR_KEY, MONTH, rule))
     reason = (
         F.when(alone, "isolated_spike")
         .when(rule.isin(*RULES_AGAINST_PM25) & (mass == -1) & (own == 0), "pm25_spike")

@@ -21,20 +21,26 @@ from aerosol_qc.species import COORDINATES, FAMILY_VIEWS, HOUR_KEY, MEASURES, MO
 
 
 def series_from_lines(
-    lines: DataFrame, columns: Sequence[str] = COORDINATES + MEASURES, required: Sequence[str] = ()
+    lines: DataFrame,
+    columns: Sequence[str] = COORDINATES + MEASURES,
+    required: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Turn lines of station files into the series, keeping only hours that have the `required` measures.
 
     Lines without a valid time are left out. Repeated lines are removed in a set per station and month, which holds
     at most 744 rows. Copies thus vanish before the shuffle, and the result is laid out by station and month, which
-    lets windows run in place and aggregates by station combine early.
+    lets windows run in place and aggregates by station combine early. With `tasks`, the station-months are first dealt
+    to exactly so many, and their copies vanish there.
     """
     cleaned = {name: (decode_sentinel if name in COORDINATES else positive)(name) for name in (*columns, *required)}
     typed = complete_rows(lines.withColumns(cleaned | {TIME: parse_hour_text("time_text")}), [STATION, *required])
+    hour = f"if({TIME} IS NULL, NULL, struct({', '.join([TIME, *columns])})) AS hour"
+    hours = with_month(typed).selectExpr(STATION, MONTH, hour)
+    if tasks:
+        hours = hours.where(F.col(MONTH) != "").repartition(tasks, STATION, MONTH)
     return (
-        with_month(typed)
-        .selectExpr(STATION, MONTH, f"if({TIME} IS NULL, NULL, struct({', '.join([TIME, *columns])})) AS hour")
-        .groupBy(STATION, MONTH)
+        hours.groupBy(STATION, MONTH)
         .agg(F.collect_set("hour").alias("hours"))
         .select(STATION, MONTH, F.inline("hours"))
         .selectExpr(*HOUR_KEY, MONTH, *columns)

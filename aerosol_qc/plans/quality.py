@@ -11,7 +11,9 @@ from aerosol_qc.operators.profile import retention
 from aerosol_qc.operators.review import review_flagged_values
 from aerosol_qc.operators.series import melt, with_changes
 from aerosol_qc.session import output_folder
-from aerosol_qc.sources.tables import read_complete, read_series, read_variables, write_months, write_table
+from aerosol_qc.sources.tables import (
+    read_complete, read_series, read_station_months, read_variables, write_months, write_table,
+)
 from aerosol_qc.species import (
     CARBON, CARBON_VIEW, HOUR_KEY, ION_VIEW, MEASURES, METAL_VIEW, METALS, MONTH, PM, SNA, STATION,
 )
@@ -66,7 +68,7 @@ def metal_quality_control(spark: SparkSession, series_dir: str, output_dir: str
 
 def publish_cleaned_series(spark: SparkSession, series_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the particle, ion, carbon and metal masks together, and publish `cleaned_series` by month."""
-    cleaned = checks.clean_series(read_series(spark, series_dir))
+    cleaned = checks.clean_series(read_station_months(spark, series_dir))
     return write_months(cleaned, output_folder(spark, output_dir), "cleaned_series").drop(MONTH)
 
 
@@ -77,7 +79,7 @@ def rule_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contextual_validity_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether flagged ion, carbon and metal values are invalid, given the day's air and the hours around."""
-    return review_flagged_values(read_series(spark, data_dir, RULED_MEASURES))
+    return review_flagged_values(read_station_months(spark, data_dir, RULED_MEASURES))
 
 
 def charge_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +120,14 @@ def sna_neighbour_spikes(spark: SparkSession, data_dir: str, limit: float = rule
 
 def metal_isolated_spikes(spark: SparkSession, data_dir: str, limit: float = rules.MAX_SNA_CHANGE) -> DataFrame:
     """Find single-hour highs and lows of any metal that break away from its trend."""
-    return checks.isolated_spikes(read_series(spark, data_dir, METALS), METALS, limit)
+    return checks.isolated_spikes(read_station_months(spark, data_dir, METALS), METALS, limit)
 
 
 def frozen_instrument_runs(
     spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES, min_hours: int = 6
 ) -> DataFrame:
     """Find stretches in which an instrument repeats one value hour after hour, which no other rule notices."""
-    return checks.frozen_runs(read_series(spark, data_dir, measures), measures, min_hours)
+    return checks.frozen_runs(read_station_months(spark, data_dir, measures), measures, min_hours)
 
 
 def metal_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from aerosol_qc.functions.chemistry import QUANTITIES, derived
 from aerosol_qc.functions.hours import in_span, month_key, month_span, months_of_span
 from aerosol_qc.operators.series import complete_rows, series_from_lines
-from aerosol_qc.session import apply_runtime_settings, materialize
+from aerosol_qc.session import apply_runtime_settings, materialize, tasks_for
 from aerosol_qc.sources.folders import Folder
-from aerosol_qc.species import COORDINATES, HOUR_KEY, MEASURES, MONTH, Catalog, Parameter, standard_catalog
+from aerosol_qc.species import COORDINATES, HOUR_KEY, MEASURES, MONTH, STATION, Catalog, Parameter, standard_catalog
 
 _NUMBERS = ", ".join(f"{name} double" for name in COORDINATES + MEASURES)
 _READINGS = (
@@ -99,6 +99,20 @@ def read_series(
     return materialize(series) if reread else series
 
 
+def read_station_months(spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Like `read_series`, for windows over many columns: whole station-months, in as many tasks as their size needs.
+
+    Each row counts three times, as it will carry the rows before and after it.
+    """
+    loaded = has_table(spark, data_dir, "hourly_series")
+    rows = read_table(spark, data_dir, "hourly_series" if loaded else "station_series")
+    names = [*HOUR_KEY, MONTH, *columns]
+    tasks = tasks_for(spark, 3 * rows.count() * len(names))
+    if loaded:
+        return rows.select(*names).repartition(tasks, STATION, MONTH)
+    return series_from_lines(rows, columns, tasks=tasks)
+
+
 def read_complete(spark: SparkSession, data_dir: str, measures: Sequence[str], reread: bool = False) -> DataFrame:
     """The hours that have all of the measures."""
     return read_series(spark, data_dir, measures, required=measures, reread=reread)

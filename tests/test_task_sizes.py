@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerosol_qc import session
 from aerosol_qc.operators import assembly
-from aerosol_qc.plans import ingestion, readings, upkeep
+from aerosol_qc.plans import ingestion, quality, readings, upkeep
 from aerosol_qc.sources import sheets
 from aerosol_qc.sources.merging import MergedTable
 from aerosol_qc.streaming.readings import follow_hourly_values
@@ -105,3 +105,16 @@ def test_a_batch_is_merged_with_one_shuffle(spark, network_dir, tmp_path, monkey
     values = follow_hourly_values(spark, network_dir, Feed(str(tmp_path / "inbox"), files_per_batch=1))
     assert values.collect() == [(1, hour(0), made_up.PARAMETER["so4"], "so4", 2, 4)]
     assert [len(re.findall(r"Exchange \w+partitioning.*(obs_time|period)#", plan)) for plan in plans] == [1, 1]
+
+
+@pytest.mark.parametrize("loaded", [False, True])
+def test_the_review_stays_in_tasks_of_few_station_months(spark, tmp_path, request, loaded):
+    lines = [line for station in STATIONS for line in made_up.plausible_lines(station, range(-280, -160), station)]
+    folder = made_up.write_tables(tmp_path, station_series=lines + lines[:50])
+    if loaded:
+        ingestion.load_station_series(spark, folder, folder)
+    expected = quality.contextual_validity_review(spark, folder).collect()
+    request.getfixturevalue("small_tasks")
+    reviewed = quality.contextual_validity_review(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in reviewed) == sorted(expected)
+    assert len({row.task for row in reviewed}) > session.shuffle_partitions(spark)
