@@ -118,3 +118,13 @@ def test_the_review_stays_in_tasks_of_few_station_months(spark, tmp_path, reques
     reviewed = quality.contextual_validity_review(spark, folder).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:-1] for row in reviewed) == sorted(expected)
     assert len({row.task for row in reviewed}) > session.shuffle_partitions(spark)
+
+
+def test_parallel_readings_are_shuffled_once(spark, tmp_path):
+    values = {0: (1.0, 4.0, 4.0), 1: (5.0,), 2: (0.0, -0.0)}
+    rows = [reading(offset, 1, "so4", value) for offset in values for value in values[offset]]
+    folder = made_up.write_tables(tmp_path, readings=rows, station_list=[(1, None, None)])
+    summary = readings.parallel_instrument_summary(spark, folder)
+    assert [row[3:] for row in sorted(summary.collect())] == [(3, 2, 4, 1, 3, 9), (2, 1, 0, 0, 0, 0)]
+    plan = summary._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange \w+partitioning.*obs_time#", plan)) == 1
